@@ -8,7 +8,7 @@ from datetime import date
 from cohortlab import catalog
 from cohortlab.session import build_session
 from cohortlab.sources.csv_tables import csv_path, write_csv_table
-from cohortlab.sources.warehouse import save_table
+from cohortlab.sources.warehouse import Warehouse
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -56,4 +56,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif options.format == "csv":
         write_csv_table(result, csv_path(options.save, options.name), result.schema)
     else:
-        save_table(result, options.save, options.name)
+        Warehouse(result.sparkSession, options.save).save(options.name, result)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-_WIDE_MONEY = "decimal(30,2)"
+_WIDE_MONEY = "decimal(38,2)"
 
 
 def _column(value: Column | str) -> Column:
@@ -38,12 +38,10 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, places: in
     whole half-units in the quotient involves no such first rounding. Null for a zero denominator.
     """
     half_unit = Decimal(5).scaleb(-places - 1)
-    half_units = F.call_function(
-        "div",
-        _column(numerator).cast(_WIDE_MONEY) * int(1 / half_unit),
-        F.nullifzero(denominator).cast(_WIDE_MONEY),
-    )
-    return F.round(half_units * half_unit, places)
+    dividend = _column(numerator).cast(_WIDE_MONEY) * int(1 / half_unit)
+    divisor = _column(denominator).cast(_WIDE_MONEY)
+    half_units = F.try_divide(dividend - F.try_mod(dividend, divisor), divisor)
+    return F.round(half_units.cast("decimal(30,0)") * half_unit, places)
 
 
 def percent(part: Column | str, whole: Column | str, places: int) -> Column:

@@ -51,7 +51,8 @@ def lifetime_margins(customers: DataFrame, orders: DataFrame, as_of: date, horiz
 
 def seasonal_demand(cells: DataFrame) -> DataFrame:
     """Demand by ``month_number`` relative to the average month, read from the channels that never had spend."""
-    unpaid = cells.withColumn("most_spend", F.max("spend").over(Window.partitionBy("channel_id"))).where("most_spend <= 0")
+    most_spend = F.max("spend").over(Window.partitionBy("channel_id"))
+    unpaid = cells.withColumn("most_spend", most_spend).where("most_spend <= 0")
     average = unpaid.agg(F.avg("customers")).scalar()
     by_month = unpaid.groupBy("month_number").agg(F.avg("customers").alias("customers")).where("customers > 0")
     return by_month.select("month_number", ratio("customers", average).alias("demand"))
@@ -69,13 +70,9 @@ def acquisition_curves(cells: DataFrame, demand: DataFrame) -> DataFrame:
     lowest, highest = ELASTICITY_RANGE
     return (
         adjusted.join(fit_elasticities(adjusted), "channel_id", "left")
-        .groupBy("channel_id", F.least(F.greatest(blended, F.lit(lowest)), F.lit(highest)).alias("elasticity"))
-        .agg(F.collect_list("spend").alias("spends"), F.sum("customers").alias("customers"))
-        .selectExpr(
-            "channel_id",
-            "elasticity",
-            "customers / aggregate(spends, 0D, (so_far, spend) -> so_far + pow(spend, elasticity)) AS scale",
-        )
+        .withColumn("elasticity", F.least(F.greatest(blended, F.lit(lowest)), F.lit(highest)))
+        .groupBy("channel_id", "elasticity")
+        .agg(ratio(F.sum("customers"), F.sum(F.pow("spend", "elasticity"))).alias("scale"))
     )
 
 

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortlab.functions.dates import month_of
-from cohortlab.functions.money import total, zero_filled
+from cohortlab.functions.money import total
 from cohortlab.models import calibration, exposure
 from cohortlab.models.exposure import CURVE
 from cohortlab.operators import facts
-from cohortlab.relational.grids import days_covered
+from cohortlab.relational.grids import every_day
 from cohortlab.relational.lookups import collect_summary, local_table, stack
 from cohortlab.session import run_together
 from cohortlab.settings import DIRECT_MAIL
@@ -41,11 +41,14 @@ class Prior(NamedTuple):
 
 def daily_revenue(orders: DataFrame, months: DataFrame) -> DataFrame:
     """Revenue on every day of the calendar from the first purchase to the last."""
-    sold = facts.purchases(orders).groupBy(F.col("order_date").alias("day")).agg(total("gross_revenue").alias("revenue"))
-    days = sold.limit(1).select(F.explode(days_covered(sold, "day")).alias("day"))
-    in_calendar = days.withColumn("month_start", month_of("day")).join(months, "month_start")
-    series = in_calendar.join(sold, "day", "left").select("day", "month_id", "month_start", "revenue")
-    return zero_filled(series, "revenue")
+    return (
+        stack([facts.purchases(orders), every_day(facts.purchase_rows(orders), "order_date")])
+        .groupBy(F.col("order_date").alias("day"))
+        .agg(total("gross_revenue").alias("revenue"))
+        .withColumn("month_start", month_of("day"))
+        .join(months, "month_start")
+        .select("day", "month_id", "month_start", "revenue")
+    )
 
 
 def _priors(spend: DataFrame, pieces: DataFrame, effects: DataFrame) -> dict[int, Prior]:
@@ -78,6 +81,13 @@ def _controls(series: list[Row]) -> tuple[np.ndarray, np.ndarray]:
     return np.vander(progress, 3), waves - waves.mean(axis=0)
 
 
+def _noise_variance(residual: np.ndarray) -> float:
+    """Neighbouring days share their surprises, so the variance is inflated by their autocorrelation."""
+    energy = max(residual @ residual, 1e-9)
+    stickiness = np.clip(residual[1:] @ residual[:-1] / energy, 0, 0.9)
+    return energy / len(residual) * (1 + stickiness) / (1 - stickiness)
+
+
 def fit_returns(
     revenue: np.ndarray, controls: np.ndarray, curves: dict[int, np.ndarray], priors: dict[int, Prior]
 ) -> dict[int, tuple[int, float]]:
@@ -88,13 +98,9 @@ def fit_returns(
     inverse = np.linalg.pinv(controls)
     residual = revenue - controls @ (inverse @ revenue)
     curves = {channel: shapes - controls @ (inverse @ shapes) for channel, shapes in curves.items()}
-    # Neighbouring days share their surprises, so they are worth less than independent observations.
-    energy = max(residual @ residual, 1e-9)
-    stickiness = np.clip(residual[1:] @ residual[:-1] / energy, 0, 0.9)
-    noise = energy / len(revenue) * (1 + stickiness) / (1 - stickiness)
     fits = dict.fromkeys(sorted(curves), (0, 0.0))
     for _ in range(MOST_SWEEPS):
-        before = residual
+        before, noise = residual, _noise_variance(residual)
         for channel, (shape, slope) in fits.items():
             shapes, (mean, deviation) = curves[channel], priors[channel]
             residual = residual + slope * shapes[:, shape]

@@ -21,11 +21,9 @@ def first_days(orders: DataFrame, horizon_days: int) -> DataFrame:
     )
     along = Window.partitionBy("customer_id").orderBy("first_purchase_date")
     wait = F.datediff(F.lead("first_purchase_date").over(along), "first_purchase_date")
-    return (
-        days.withColumns({"day_no": F.row_number().over(along), "rebought": F.when(wait <= horizon_days, 1).otherwise(0)})
-        .where("day_no = 1")
-        .drop("day_no")
-    )
+    rebought = F.when(wait <= horizon_days, 1).otherwise(0)
+    numbered = days.withColumns({"day_no": F.row_number().over(along), "rebought": rebought})
+    return numbered.where("day_no = 1").drop("day_no")
 
 
 def _origins(customers: DataFrame) -> DataFrame:

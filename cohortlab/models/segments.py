@@ -28,17 +28,16 @@ _DECIMALS = 9
 
 
 def _standardised(buyers: DataFrame) -> DataFrame:
-    """Add each buyer's point, the standardised logarithms of its measures, and its histogram ``cell``."""
-    logs = {axis: F.log1p(F.greatest(measure, F.lit(0))) for axis, measure in AXES.items()}
-    moments = [F.struct(F.avg(log), F.stddev_pop(log), F.min(log), F.max(log)) for log in logs.values()]
-    point, cell = {}, []
-    for (axis, log), (mean, deviation, low, high) in zip(logs.items(), buyers.agg(*moments).first()):
+    """Standardise the axes, and add each buyer's histogram ``cell``."""
+    moments = [F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis), F.max(axis)) for axis in AXES]
+    point, cell = {}, F.lit(0)
+    for axis, (mean, deviation, low, high) in zip(AXES, buyers.agg(*moments).first()):
         if low == high:
             point[axis] = F.lit(0.0)
         else:
-            point[axis] = (log - round(mean, _DECIMALS)) / float(f"{deviation:.{_DECIMALS}g}")
-            cell.append(F.floor((log - low) / (high - low) * BINS_PER_AXIS))
-    return buyers.withColumns({**point, "cell": sum((n * (BINS_PER_AXIS + 1) ** k for k, n in enumerate(cell)), F.lit(0))})
+            point[axis] = (F.col(axis) - round(mean, _DECIMALS)) / float(f"{deviation:.{_DECIMALS}g}")
+            cell = cell * (BINS_PER_AXIS + 1) + F.floor((F.col(axis) - low) / (high - low) * BINS_PER_AXIS)
+    return buyers.withColumns({**point, "cell": cell})
 
 
 def _mean_point() -> Column:
@@ -102,8 +101,9 @@ def _settle(points: DataFrame, centres: np.ndarray, segments: int) -> tuple[np.n
 
 def buyer_segments(orders: DataFrame, as_of: date, segments: int = 6, seed: int = SEED) -> DataFrame:
     """Each buyer with its segment. Segments are numbered by rising mean revenue."""
-    buyers = materialize(facts.buyer_rfm(orders, as_of))
-    points = _standardised(buyers)
+    buyers = facts.buyer_rfm(orders, as_of)
+    logs = {axis: F.log1p(F.greatest(measure, F.lit(0))) for axis, measure in AXES.items()}
+    points = _standardised(materialize(buyers.withColumns(logs)))
     centres = _starting_centres(points, segments, seed)
     if len(centres) == 0:
         return buyers.withColumn("segment_no", F.lit(1))

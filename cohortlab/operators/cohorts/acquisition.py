@@ -1,11 +1,12 @@
 """Which channel acquired which customers, and when."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.money import or_zero, zero_filled
 from cohortlab.relational.grids import month_channel_grid
 from cohortlab.relational.lookups import broadcast_if_small
+from cohortlab.relational.sequences import first_per_group
 
 
 def with_acquisition_channel(customers: DataFrame, channels: DataFrame) -> DataFrame:
@@ -26,19 +27,13 @@ def channel_acquisition_summary(customers: DataFrame, channels: DataFrame) -> Da
 
 
 def first_customers_per_channel(customers: DataFrame, channels: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` earliest customer rows of each channel name.
-
-    Spark keeps only each task's own first ``n`` before the shuffle, so a dominant channel is no burden.
-    """
-    ranking = ["first_order_date", "customer_id", "acquisition_utm_campaign", "paid_social_subtype"]
-    order = [F.asc_nulls_last(name) for name in ranking]
-    place = F.row_number().over(Window.partitionBy("acquisition_channel").orderBy(*order))
+    """The ``n`` earliest customer rows of each channel name. Undated rows come last."""
+    details = ["acquisition_utm_campaign", "paid_social_subtype"]
+    order = [F.asc_nulls_last(name) for name in ("first_order_date", "customer_id", *details)]
     return (
-        with_acquisition_channel(customers, channels)
-        .withColumn("place", place)
-        .where(F.col("place") <= n)
+        first_per_group(with_acquisition_channel(customers, channels), "acquisition_channel", order, n, "place")
         .orderBy("acquisition_channel", "place")
-        .select("acquisition_channel", "customer_id", "first_order_date", *ranking[2:])
+        .select("acquisition_channel", "customer_id", "first_order_date", *details)
     )
 
 

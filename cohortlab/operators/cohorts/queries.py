@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.functions.money import as_doubles
 from cohortlab.operators.cohorts import acquisition, rebuy, value
 from cohortlab.settings import AS_OF
-from cohortlab.sources.scratch import fresh_folder
-from cohortlab.sources.warehouse import Warehouse, save_table
+from cohortlab.sources.warehouse import Warehouse
 
 
 def channel_acquisition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def reactivation_audience(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Store the win-back list: one-time buyers in the cohorts that lag."""
     wh = Warehouse(spark, data_dir)
     audience = as_doubles(rebuy.reactivation_audience(wh.customers, wh.orders, wh.channels))
-    return save_table(audience, out_dir or fresh_folder(spark, "reactivation"), "reactivation_audience")
+    return Warehouse.for_output(spark, out_dir, "reactivation").save("reactivation_audience", audience)
 
 
 def age_adjusted_rebuy(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

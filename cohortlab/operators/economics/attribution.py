@@ -9,7 +9,7 @@ from cohortlab.relational.skew import HotKeys
 
 
 def _journeys(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per customer: its acquisition channel, and the first purchase on each channel that it has used."""
+    """Per customer: its acquisition channel, and the first purchase on each other channel, in order."""
     first_touches = (
         facts.purchase_rows(orders)
         .groupBy("customer_id", "order_channel_id")
@@ -18,7 +18,18 @@ def _journeys(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("since", "order_channel_id")).alias("touches"))
     )
     origins = facts.cohort_members(customers).selectExpr("customer_id", "channel_id AS acquisition_channel_id")
-    return origins.join(first_touches, "customer_id")
+    others = F.filter("touches", lambda touch: touch["order_channel_id"] != F.col("acquisition_channel_id"))
+    return (
+        origins.join(first_touches, "customer_id")
+        .withColumn("touches", F.sort_array(others))
+        .selectExpr(
+            "customer_id",
+            "acquisition_channel_id",
+            "array_prepend(touches.order_channel_id, acquisition_channel_id) AS path",
+            "touches.since AS turns",
+            "array_max(touches.since) AS last_turn",
+        )
+    )
 
 
 def attribution_comparison(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -30,8 +41,11 @@ def attribution_comparison(customers: DataFrame, orders: DataFrame) -> DataFrame
     """
     placed = orders.where(F.isnotnull("order_channel_id"))
     journeys = HotKeys.find(orders, "customer_id").join(facts.purchases(placed), _journeys(customers, placed))
-    so_far = F.filter("touches", lambda touch: touch["since"] <= F.struct("order_date", "order_id"))
-    touched = F.sort_array(F.array_union(F.array("acquisition_channel_id"), so_far["order_channel_id"]))
+    place = F.struct("order_date", "order_id")
+    turns_taken = F.size(F.filter("turns", lambda turn: turn <= place))
+    # Nearly all purchases of a large account come after its last new channel, and need no search.
+    path_so_far = F.when(place < F.col("last_turn"), F.slice("path", 1, 1 + turns_taken)).otherwise(F.col("path"))
+    touched = F.sort_array(path_so_far)
     patterns = journeys.withColumn("touched", touched).groupBy(
         "acquisition_channel_id", "order_channel_id", "touched"
     )

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.functions.money import as_doubles
 from cohortlab.operators.economics import attribution, margin, social, spend
 from cohortlab.settings import AS_OF
-from cohortlab.sources.scratch import fresh_folder
-from cohortlab.sources.warehouse import Warehouse, save_table
+from cohortlab.sources.warehouse import Warehouse
 
 
 def channel_margin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +35,7 @@ def margin_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Store the dashboard extract of buyers, revenue and margin, with every subtotal."""
     wh = Warehouse(spark, data_dir)
     cube = as_doubles(margin.margin_cube(wh.customers, wh.orders))
-    return save_table(cube, out_dir or fresh_folder(spark, "extracts"), "margin_cube")
+    return Warehouse.for_output(spark, out_dir, "extracts").save("margin_cube", cube)
 
 
 def attribution_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

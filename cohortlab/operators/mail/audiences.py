@@ -1,15 +1,19 @@
 """Who may be mailed, who is drawn, and who is held out."""
 
-from pyspark.sql import Column, DataFrame, Window
+from math import sqrt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.draws import lottery_number, uniform_draw
+from cohortlab.functions.draws import uniform_draw
+from cohortlab.functions.money import total
 from cohortlab.operators import facts
 from cohortlab.relational.grids import on_each_date
 from cohortlab.relational.lookups import broadcast_if_small
-from cohortlab.relational.sequences import Running
+from cohortlab.relational.sequences import first_per_group
 from cohortlab.settings import BUYER_FILE, MAILED_SHARE, MIN_TENURE_DAYS, PROSPECT, SAMPLE_SIZE, SEED
 from cohortlab.sources.schemas import ASSIGNMENTS
+from cohortlab.sources.scratch import materialize
 
 
 def tenure_days() -> Column:
@@ -45,8 +49,13 @@ def prospect_file(contacts: DataFrame, customers: DataFrame) -> DataFrame:
     return dated.withColumn("audience_type", F.lit(PROSPECT))
 
 
+def mailable_people(customers: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The candidates for drops of either type."""
+    return buyer_file(customers).unionByName(prospect_file(contacts, customers))
+
+
 def audience(people: DataFrame, drops: DataFrame, min_tenure_days: int = MIN_TENURE_DAYS) -> DataFrame:
-    """One row per drop and eligible person of a buyer file, a prospect file or their union."""
+    """One row per drop and eligible person of a buyer file, a prospect file or both."""
     return _eligible_for_drops(people, drops, min_tenure_days).select(
         "drop_id", "drop_date", "audience_type", "customer_id", tenure_days().alias("tenure_days")
     )
@@ -59,21 +68,26 @@ def pool_sizes(people: DataFrame, drops: DataFrame, min_tenure_days: int = MIN_T
     return eligible.groupBy("drop_id").agg(F.sum("count").alias("pool_size"))
 
 
-def sample_audience(pool: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
+def sample_audience(
+    pool: DataFrame, sizes: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED, headroom: float = 8.0
+) -> DataFrame:
     """Draw ``size`` people per drop without replacement, or all if there are fewer; adds ``sample_no``.
 
-    The lowest lottery numbers win. For a small draw Spark keeps only each task's own winners before
-    the shuffle. Beyond the size up to which it does so, the pool is numbered in slices.
+    The lowest lottery tickets win. Given each drop's ``pool_size`` in ``sizes``, it is known how low a
+    ticket must be to stand a chance, so only a shortlist is sorted, with ``headroom`` standard deviations
+    to spare. Should a shortlist still fall short, the whole pool is ranked, with the same winners.
     """
-    entered = pool.withColumn("ticket", lottery_number("sample", seed, "drop_id", "customer_id"))
-    order = ["ticket", "customer_id"]
-    if size < int(pool.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        place = F.row_number().over(Window.partitionBy("drop_id").orderBy(*order))
-        ranked = entered.withColumn("sample_no", place)
-    else:
-        ranked = Running(order, number="sample_no").sliced(entered, "drop_id")
-    drawn = ranked.where(F.col("sample_no") <= size)
-    return drawn.select(*pool.columns, F.col("sample_no").cast("int"))
+    ticket = uniform_draw("sample", seed, "drop_id", "customer_id")
+    entered = pool.join(broadcast_if_small(sizes), "drop_id").withColumn("ticket", ticket)
+
+    def winners(entries: DataFrame) -> DataFrame:
+        return first_per_group(entries, "drop_id", ["ticket", "customer_id"], size, "sample_no").drop("ticket")
+
+    shortlist = entered.where(F.col("ticket") * F.col("pool_size") < size + headroom * sqrt(size))
+    drawn = materialize(winners(shortlist))
+    due = sizes.agg(total(F.least("pool_size", F.lit(size)))).scalar()
+    is_complete = drawn.agg(F.count("*").alias("drawn")).select(F.col("drawn") == due).first()[0]
+    return drawn if is_complete else winners(entered)
 
 
 def assign_holdout(members: DataFrame, mailed_share: float = MAILED_SHARE, seed: int = SEED) -> DataFrame:

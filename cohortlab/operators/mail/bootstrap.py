@@ -15,6 +15,7 @@ from cohortlab.functions.draws import lottery_number
 from cohortlab.functions.money import ratio
 from cohortlab.operators.mail.windows import HOLDOUT, MAILED, TEST, in_arm, member_outcomes
 from cohortlab.settings import RESPONSE_DAYS, SEED
+from cohortlab.sources.scratch import materialize
 
 ARM = [*TEST, "is_mailed"]
 VALUES_PER_BLOCK = 2048
@@ -25,7 +26,7 @@ _OBSERVED = 0
 def _blocks(outcomes: DataFrame, values_per_block: int) -> DataFrame:
     """Each arm's revenue histogram in blocks, each knowing the member counts of all blocks of its arm."""
     cents = (F.col("revenue") * 100).cast("double").alias("cents")
-    histogram = outcomes.groupBy(*ARM, cents).agg(F.count("*").alias("members"))
+    histogram = materialize(outcomes.groupBy(*ARM, cents).agg(F.count("*").alias("members")))
     block_counts = histogram.groupBy(*ARM).agg(F.ceil(F.count("*") / values_per_block).alias("blocks"))
     arm = Window.partitionBy(*ARM).orderBy("block")
     whole_arm = arm.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,14 +1,18 @@
-"""Checking that a mail test was set up so that its lift means something."""
+"""Checking that a mail test is set up so that its lift means something."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.money import ratio
+from cohortlab.functions.money import ratio, total, zero_filled
 from cohortlab.operators import facts
 from cohortlab.operators.mail.audiences import is_eligible
-from cohortlab.operators.mail.windows import HOLDOUT, MAILED, TEST, in_arm
+from cohortlab.operators.mail.inference import Z_95
+from cohortlab.operators.mail.windows import EXPOSURE, HOLDOUT, MAILED, TEST, in_arm, members, responses
+from cohortlab.relational.lookups import stack
 from cohortlab.settings import MAILED_SHARE, MIN_TENURE_DAYS, RESPONSE_DAYS
 
+Z_POWER_80 = 0.8416
+
 
 def holdout_design_audit(
     assignments: DataFrame,
@@ -48,3 +52,67 @@ def holdout_design_audit(
             F.count_if(holdout & F.col("got_another")).alias("contaminated_holdout"),
         )
     )
+
+
+def household_leakage(assignments: DataFrame, households: DataFrame) -> DataFrame:
+    """Per drop with rented contacts: catalogs wasted on a household, and holdouts who live with a recipient.
+
+    Such holdouts see the catalog too, which makes the measured lift too small. ``households`` gives
+    each contact's ``household_id``.
+    """
+    homes = (
+        members(assignments)
+        .join(households, "customer_id")
+        .groupBy(*TEST, "household_id")
+        .agg(F.count(in_arm(MAILED)).alias("catalogs"), F.count(in_arm(HOLDOUT)).alias("held_out"))
+    )
+    is_reached = F.col("catalogs") > 0
+    return (
+        homes.groupBy(*TEST)
+        .agg(
+            F.count("*").alias("households"),
+            F.sum("catalogs").alias("mailed"),
+            (F.sum("catalogs") - F.count_if(is_reached)).alias("surplus_catalogs"),
+            F.sum("held_out").alias("holdout"),
+            total(F.when(is_reached, F.col("held_out"))).alias("exposed_holdout"),
+        )
+        .withColumn("exposed_share", ratio("exposed_holdout", "holdout"))
+    )
+
+
+def holdout_power_plan(
+    drops: DataFrame,
+    pool_sizes: DataFrame,
+    assignments: DataFrame,
+    orders: DataFrame,
+    mailed_share: float = MAILED_SHARE,
+    window_days: int = RESPONSE_DAYS,
+) -> DataFrame:
+    """Per scheduled drop: the smallest conversion lift that a test on its whole audience can be expected to show.
+
+    That is the lift found with 80% power at the 5% level. The baseline is the conversion of the audience
+    type's holdouts in all windows that closed before the drop; without any, the lift is null.
+    """
+    held_out = assignments.where(F.col("is_mailed") == HOLDOUT)
+    # A test's results enter the schedule on the day after its window closes.
+    results = (
+        held_out.distinct()
+        .join(responses(held_out, orders, window_days), EXPOSURE, "left")
+        .groupBy("audience_type", F.date_add("drop_date", window_days + 1).alias("drop_date"))
+        .agg(F.count("*").alias("observed"), F.count("response_day").alias("converted"))
+    )
+    known = Window.partitionBy("audience_type").orderBy("drop_date")
+    planned = (
+        stack([drops, results])
+        .select(
+            *TEST,
+            F.sum("observed").over(known).alias("past_holdout"),
+            ratio(F.sum("converted").over(known), F.sum("observed").over(known)).alias("baseline_cvr"),
+        )
+        .where(F.isnotnull("drop_id"))
+        .join(pool_sizes, "drop_id", "left")
+    )
+    baseline = F.col("baseline_cvr")
+    variance = ratio(baseline * (1 - baseline), F.col("pool_size") * (mailed_share * (1 - mailed_share)))
+    detectable = (Z_95 + Z_POWER_80) * F.sqrt(variance)
+    return zero_filled(planned, "past_holdout", "pool_size").withColumn("detectable_lift", detectable)

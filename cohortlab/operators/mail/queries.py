@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.functions.money import as_doubles
 from cohortlab.operators.mail import audiences, bootstrap, design, households, inference, matchback, response
 from cohortlab.settings import MAILED_SHARE, MIN_TENURE_DAYS, RESPONSE_DAYS, SAMPLE_SIZE, SEED
+from cohortlab.sources.scratch import materialize
 from cohortlab.sources.warehouse import Warehouse
 
 
@@ -25,9 +26,9 @@ def sample_audience(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE,
     """A repeatable random draw of fixed size from each buyer-file audience."""
     wh = Warehouse(spark, data_dir)
     people = audiences.buyer_file(wh.customers)
-    drawn = audiences.sample_audience(audiences.audience(people, wh.drops), size, seed)
-    sized = drawn.join(audiences.pool_sizes(people, wh.drops), "drop_id")
-    return sized.select("drop_id", "sample_no", "customer_id", "pool_size")
+    sizes = materialize(audiences.pool_sizes(people, wh.drops))
+    drawn = audiences.sample_audience(audiences.audience(people, wh.drops), sizes, size, seed)
+    return drawn.select("drop_id", "sample_no", "customer_id", "pool_size")
 
 
 def assign_holdout(
@@ -74,6 +75,12 @@ def prospect_list_response(spark: SparkSession, data_dir: str, window_days: int
     return response.prospect_list_response(wh.assignments, wh.contacts, wh.orders, window_days)
 
 
+def mail_fatigue(spark: SparkSession, data_dir: str, memory_days: int = 365) -> DataFrame:
+    """Whether a catalog still works on people who have had several in the past year."""
+    wh = Warehouse(spark, data_dir)
+    return response.mail_fatigue(wh.assignments, wh.orders, memory_days=memory_days)
+
+
 def mail_matchback(spark: SparkSession, data_dir: str, window_days: int = RESPONSE_DAYS) -> DataFrame:
     """Purchases credited to the last catalog before them, each to one drop only."""
     wh = Warehouse(spark, data_dir)
@@ -106,6 +113,19 @@ def holdout_design_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return design.holdout_design_audit(wh.assignments, wh.customers)
 
 
+def household_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drop, second catalogs to one household and holdouts whose household was mailed."""
+    wh = Warehouse(spark, data_dir)
+    return design.household_leakage(wh.assignments, households.prospect_households(wh.contacts))
+
+
+def holdout_power_plan(spark: SparkSession, data_dir: str, mailed_share: float = MAILED_SHARE) -> DataFrame:
+    """The smallest lift that each scheduled drop is large enough to detect."""
+    wh = Warehouse(spark, data_dir)
+    sizes = audiences.pool_sizes(audiences.mailable_people(wh.customers, wh.contacts), wh.drops)
+    return design.holdout_power_plan(wh.drops, sizes, wh.assignments, wh.orders, mailed_share)
+
+
 def mail_incremental_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's direct-mail spend against the margin that mailing really caused."""
     wh = Warehouse(spark, data_dir)

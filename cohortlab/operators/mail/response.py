@@ -4,7 +4,7 @@ A response is a sale from the drop date through ``window_days`` later, on any ch
 needs no customer row, so prospects count.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.dates import span
@@ -95,6 +95,33 @@ def mail_lift_curve(assignments: DataFrame, orders: DataFrame, window_days: int
     )
 
 
+def _conversion_lift(responded: DataFrame, *by: str) -> DataFrame:
+    """Arm sizes, converters and their difference in rate, for members that carry a ``response_day``."""
+    counts = responded.groupBy(*by).agg(
+        F.count(in_arm(MAILED)).alias("mailed"),
+        F.count(in_arm(HOLDOUT)).alias("holdout"),
+        F.count(in_arm(MAILED, "response_day")).alias("mailed_converters"),
+        F.count(in_arm(HOLDOUT, "response_day")).alias("holdout_converters"),
+    )
+    return counts.withColumn("cvr_lift", ratio("mailed_converters", "mailed") - ratio("holdout_converters", "holdout"))
+
+
+def mail_fatigue(
+    assignments: DataFrame, orders: DataFrame, window_days: int = RESPONSE_DAYS, memory_days: int = 365
+) -> DataFrame:
+    """The conversion lift of one more catalog, by how many a person was mailed in the ``memory_days`` before.
+
+    Arms are drawn afresh for every drop, so they stay comparable within each count.
+    """
+    timeline = Window.partitionBy("customer_id").orderBy(F.unix_date("drop_date"))
+    responded = (
+        members(assignments)
+        .withColumn("prior_catalogs", F.count(in_arm(MAILED)).over(timeline.rangeBetween(-memory_days, -1)))
+        .join(responses(assignments, orders, window_days), EXPOSURE, "left")
+    )
+    return _conversion_lift(responded, "audience_type", "prior_catalogs")
+
+
 def prospect_list_response(
     assignments: DataFrame, contacts: DataFrame, orders: DataFrame, window_days: int = RESPONSE_DAYS
 ) -> DataFrame:
@@ -105,17 +132,10 @@ def prospect_list_response(
         .groupBy("customer_id", "list_name")
         .agg(F.min("added_date").alias("listed_since"))
     )
-    return (
+    responded = (
         members(prospects)
         .join(listed, "customer_id")
         .where(F.col("listed_since") <= F.col("drop_date"))
         .join(responses(prospects, orders, window_days), EXPOSURE, "left")
-        .groupBy("list_name")
-        .agg(
-            F.count(in_arm(MAILED)).alias("mailed"),
-            F.count(in_arm(HOLDOUT)).alias("holdout"),
-            F.count(in_arm(MAILED, "response_day")).alias("mailed_converters"),
-            F.count(in_arm(HOLDOUT, "response_day")).alias("holdout_converters"),
-        )
-        .withColumn("cvr_lift", ratio("mailed_converters", "mailed") - ratio("holdout_converters", "holdout"))
     )
+    return _conversion_lift(responded, "list_name")

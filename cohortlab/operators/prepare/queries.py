@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.functions.money import as_doubles
 from cohortlab.operators.prepare import costs, dimensions, versions
-from cohortlab.sources.scratch import fresh_folder
-from cohortlab.sources.warehouse import Warehouse, save_table
+from cohortlab.sources.warehouse import Warehouse
 
 
 def month_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +25,7 @@ def estimate_cogs(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store all versions of the updated orders with their validity, so that past reports can be explained."""
     history = versions.order_version_history(Warehouse(spark, data_dir).order_updates)
-    return save_table(history, out_dir or fresh_folder(spark, "history"), "order_version_history")
+    return Warehouse.for_output(spark, out_dir, "history").save("order_version_history", history)
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,3 +138,24 @@ def missing_dimension_keys(
         for link in _foreign_keys(customers, orders, broadcast_if_small(channels), broadcast_if_small(months))
     ]
     return facts.count_copies(stack(findings))
+
+
+def double_submitted_orders(orders: DataFrame) -> DataFrame:
+    """Groups of orders that are alike in everything but their id, as when a checkout form is sent twice.
+
+    Dropping copies by order id leaves these in. Each group is one row, with the revenue of all but one
+    of its orders. Only purchases with a known amount are compared.
+    """
+    details = ["customer_id", "order_date", "order_channel_id", "gross_revenue", "cogs"]
+    return (
+        facts.purchases(orders.where(F.isnotnull("gross_revenue")))
+        .groupBy(*details)
+        .agg(
+            F.min("order_id").alias("first_order_id"),
+            F.max("order_id").alias("last_order_id"),
+            F.count("*").alias("orders"),
+        )
+        .where(F.col("orders") > 1)
+        .select("first_order_id", "last_order_id", *details[:3], "orders", "gross_revenue")
+        .withColumn("surplus_revenue", (F.col("orders") - 1) * F.col("gross_revenue"))
+    )

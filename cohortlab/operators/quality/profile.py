@@ -1,49 +1,70 @@
 """Column profiles, to confirm that a load or a report run delivered what it should."""
 
 from collections.abc import Mapping
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField
 
 from cohortlab.functions.money import or_zero, total, zero_filled
 from cohortlab.operators import facts
 from cohortlab.relational.lookups import local_table, stack
-from cohortlab.sources.schemas import BOOLEAN, INT, TEXT, layout
+from cohortlab.sources.schemas import BOOLEAN, DATE, INT, TEXT, layout
 
-_COLUMNS = layout(table_name=TEXT, column_name=TEXT, column_position=INT, is_text=BOOLEAN)
+_COLUMNS = layout(column_id=INT, table_name=TEXT, column_name=TEXT, column_position=INT, is_text=BOOLEAN)
+
+
+def _as_integer(field: StructField) -> Column:
+    """A number, date or amount as an integer that is equal only for equal values."""
+    column = F.col(field.name)
+    if field.dataType == DATE:
+        column = F.unix_date(column)
+    elif isinstance(field.dataType, DecimalType):
+        column = column * 10**field.dataType.scale
+    return column.cast("long")
+
+
+def _value_counts(tables: Mapping[str, DataFrame], of_text: bool) -> DataFrame:
+    """How often each value occurs in each text column, or in each other column."""
+    column_ids, unpivoted = count(), []
+    for rows in tables.values():
+        values = [
+            (F.col(field.name) if of_text else _as_integer(field)).alias(str(column_id))
+            for field, column_id in zip(rows.schema, column_ids)
+            if (field.dataType == TEXT) == of_text
+        ]
+        if values:
+            unpivoted.append(rows.unpivot([], values, "column_id", "value"))
+    return facts.count_copies(stack(unpivoted).withColumn("column_id", F.col("column_id").cast("int")))
 
 
 def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls, exact distinct values and, for text, its total length.
 
-    Each table is scanned once, whatever its number of columns.
+    Every column is read once, and all of them are counted in two aggregations.
     """
-    declared = [
+    columns = [
         (name, field.name, position, field.dataType == TEXT)
         for name, rows in tables.items()
         for position, field in enumerate(rows.schema, start=1)
     ]
-
-    def cells(name: str, rows: DataFrame) -> DataFrame:
-        values = ", ".join(f"CAST(`{column}` AS string)" for column in rows.columns)
-        return rows.selectExpr(f"posexplode(array({values}))").select(
-            F.lit(name).alias("table_name"), F.expr("pos + 1 AS column_position"), F.expr("col AS value")
-        )
-
-    column, rows = ["table_name", "column_position"], F.col("row_count")
-    measured = (
-        facts.count_copies(stack(cells(name, table) for name, table in tables.items()))
-        .groupBy(*column)
+    declared = local_table(spark, [(column_id, *column) for column_id, column in enumerate(columns)], _COLUMNS)
+    rows = F.col("row_count")
+    measured = stack(
+        _value_counts(tables, of_text)
+        .groupBy("column_id")
         .agg(
             F.sum(rows).alias("row_count"),
             F.sum(F.when(F.isnull("value"), rows)).alias("null_count"),
             F.count("value").alias("distinct_count"),
-            F.sum(F.length("value") * rows).alias("length"),
+            F.sum(F.length("value") * rows if of_text else F.lit(0)).alias("length"),
         )
+        for of_text in (True, False)
     )
     counts = ["row_count", "null_count", "distinct_count"]
     text_length = F.when(F.col("is_text"), or_zero("length")).alias("text_length")
-    profile = zero_filled(local_table(spark, declared, _COLUMNS).join(measured, column, "left"), *counts)
+    profile = zero_filled(declared.join(measured, "column_id", "left"), *counts)
     return profile.select("table_name", "column_name", "column_position", *counts, text_length)
 
 

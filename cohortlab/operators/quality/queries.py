@@ -28,6 +28,11 @@ def orphan_orders(spark: SparkSession, data_dir: str, prospect_floor: int = SHOP
     return checks.orphan_orders(wh.orders, wh.customers, prospect_floor)
 
 
+def double_submitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases that seem to have been entered again under a new order id."""
+    return as_doubles(checks.double_submitted_orders(Warehouse(spark, data_dir).orders))
+
+
 def missing_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and orders that point at no known channel or month."""
     wh = Warehouse(spark, data_dir)

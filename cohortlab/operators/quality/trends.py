@@ -7,7 +7,7 @@ from cohortlab.functions.dates import month_of
 from cohortlab.functions.money import percent, total
 from cohortlab.functions.orders import is_exchange
 from cohortlab.operators import facts
-from cohortlab.relational.grids import days_covered
+from cohortlab.relational.grids import days_covered, every_day
 from cohortlab.relational.lookups import stack, with_known_flag
 
 
@@ -32,9 +32,9 @@ def _daily_series(orders: DataFrame, channels: DataFrame) -> DataFrame:
     counted = with_known_flag(counts, "order_channel_id", channels, "channel_id", "is_known").select(
         F.explode(series).alias("channel_id"), "order_date", "count"
     )
-    all_series = channels.select("channel_id").union(orders.sparkSession.range(0, 1, 1, 1).select(overall))
-    every_day = all_series.withColumn("order_date", F.explode(days_covered(dated, "order_date")))
-    return stack([counted, every_day]).groupBy("channel_id", "order_date").agg(total("count").alias("orders"))
+    channel_days = channels.select("channel_id", F.explode(days_covered(dated, "order_date")).alias("order_date"))
+    filled = stack([counted, channel_days, every_day(dated, "order_date")])
+    return filled.groupBy("channel_id", "order_date").agg(total("count").alias("orders"))
 
 
 def _median(values: Column, size: int) -> Column:

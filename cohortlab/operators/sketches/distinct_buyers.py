@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.dates import month_of
 from cohortlab.functions.money import total
 from cohortlab.operators import facts
-from cohortlab.relational.grids import days_covered
+from cohortlab.relational.grids import days_covered, every_day
 from cohortlab.relational.lookups import stack
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
@@ -54,9 +54,8 @@ def rolling_buyers(orders: DataFrame, windows: Sequence[int] = (30, 90, 365)) ->
     merging each window's days afresh would take hundreds.
     """
     days = days_covered(facts.purchase_rows(orders), "order_date")
-    calendar = orders.sparkSession.range(0, 1, 1, 1).select(F.explode(days).alias("order_date"))
-    bought = facts.purchases(orders).select("order_date", "customer_id")
-    daily = stack([bought, calendar]).groupBy("order_date").agg(*_summary())
+    calendar = every_day(facts.purchase_rows(orders), "order_date")
+    daily = stack([facts.purchases(orders), calendar]).groupBy("order_date").agg(*_summary())
     day, length = F.col("order_date"), F.col("window_days")
     block_start = F.date_sub(day, F.datediff(day, F.array_min(days)) % length)
     block = Window.partitionBy(length, "block_start")

@@ -44,6 +44,8 @@ def heavy_buyers(orders: DataFrame, min_share: float = 0.001) -> DataFrame:
         orders.where(F.isnotnull("customer_id"))
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
         .agg(sketch.alias("sketch"), F.count("*").alias("orders"))
+        # A constant key yields no row for no orders, where a global aggregate would merge no sketches and fail.
+        .groupBy(F.lit("all"))
         .agg(combined.alias("sketch"), F.sum("orders").alias("total_orders"))
         .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_accounts)), "total_orders")
         .toDF("customer_id", "approx_orders", "total_orders")

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.operators.sketches import distinct_buyers, distributions, overlap
-from cohortlab.sources.scratch import fresh_folder
-from cohortlab.sources.warehouse import Warehouse, save_table
+from cohortlab.sources.warehouse import Warehouse
 
 
 def approx_buyers_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a buyer sketch per month and channel, and roll them up to quarters, years and all time."""
     sketches = distinct_buyers.monthly_buyer_sketches(Warehouse(spark, data_dir).orders)
-    stored = save_table(sketches, out_dir or fresh_folder(spark, "sketches"), "monthly_buyer_sketches")
+    stored = Warehouse.for_output(spark, out_dir, "sketches").save("monthly_buyer_sketches", sketches)
     return distinct_buyers.roll_up_buyers(stored)
 
 

@@ -93,7 +93,8 @@ class CohortMarginTable:
         amounts = sales.agg(
             F.count("*").alias("orders"), F.sum("gross_revenue").alias("revenue"), F.sum(margin()).alias("margin")
         )
-        self.opening.create(zero_filled(facts.cohort_members(customers).join(amounts, "customer_id", "left"), *_AMOUNTS))
+        members = facts.cohort_members(customers).join(amounts, "customer_id", "left")
+        self.opening.create(zero_filled(members, *_AMOUNTS))
         cohorts = self.opening.read().groupBy(*COHORT)
         self.totals.create(
             cohorts.agg(

@@ -1,63 +1,56 @@
 """Jobs that build, repair and extend the customer table."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlab.operators.mail.matchback import converted_prospects
 from cohortlab.operators.prepare import customers as derive
 from cohortlab.operators.prepare import landed
 from cohortlab.operators.prepare.dimensions import months_covering
 from cohortlab.operators.quality.records import wrong_cohort_months
-from cohortlab.session import run_together
 from cohortlab.settings import RESPONSE_DAYS
 from cohortlab.sources.schemas import CUSTOMERS
-from cohortlab.sources.scratch import fresh_folder, materialize
-from cohortlab.sources.warehouse import Warehouse, save_table
+from cohortlab.sources.scratch import materialized
+from cohortlab.sources.warehouse import Warehouse
 
 
 def warehouse_prepare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive the month calendar and a first-touch customer table from the orders, and store both."""
-    wh = Warehouse(spark, data_dir)
-    out_dir = out_dir or fresh_folder(spark, "prepared")
-    months = save_table(months_covering(wh.orders), out_dir, "calendar_months")
+    source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, out_dir, "prepared")
+    source.require_apart_from(target)
+    months = target.save("calendar_months", months_covering(source.orders))
     customers = (
-        derive.first_touch_customers(wh.orders, wh.channels)
-        .transform(derive.carry_over_subtypes, wh.customers)
+        derive.first_touch_customers(source.orders, source.channels)
+        .transform(derive.carry_over_subtypes, source.customers)
         .transform(derive.assign_cohort_month, months)
         .transform(derive.tag_campaigns)
     )
-    return save_table(customers.select(CUSTOMERS.names), out_dir, "shop_customers")
+    return target.save("shop_customers", customers.select(CUSTOMERS.names))
 
 
 def cohort_month_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the customers with each cohort month set from the first order date, and list the rows that changed."""
-    wh = Warehouse(spark, data_dir)
-    repaired = derive.assign_cohort_month(wh.customers, wh.months)
-    save_table(repaired, out_dir or fresh_folder(spark, "repaired"), "shop_customers")
-    return wrong_cohort_months(wh.customers, wh.months)
+    source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, out_dir, "repaired")
+    source.require_apart_from(target)
+    target.save("shop_customers", derive.assign_cohort_month(source.customers, source.months))
+    return wrong_cohort_months(source.customers, source.months)
 
 
 def customer_files_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the landed customer files, and return the table with each row's ``change_kind``.
 
     The record that landed last replaces all rows of its id. Rejected lines are kept, with their raw
-    text, in ``rejected_customer_lines``. The first run copies the customer table into ``out_dir``.
+    text, in ``rejected_customer_lines``. The first run copies the customer table into ``out_dir``,
+    which may be ``data_dir`` itself.
     """
-    wh = Warehouse(spark, data_dir)
-    out_dir = out_dir or fresh_folder(spark, "customers")
-    table = Warehouse(spark, out_dir).versioned("shop_customers")
-    _, parsed = run_together(
-        spark, [partial(table.create, wh.customers), lambda: materialize(landed.parse_customer_lines(wh.landed_lines))]
-    )
-    records, version = landed.latest_customer_records(parsed), table.next_version()
-    save_table(landed.rejected_lines(parsed), out_dir, "rejected_customer_lines")
-    table.upsert(records, version)
+    source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, out_dir, "customers")
+    table = target.for_upserts("shop_customers", source.customers)
+    version = table.next_version()
+    with materialized(spark, landed.parse_customer_lines(source.landed_lines)) as parsed:
+        target.save("rejected_customer_lines", landed.rejected_lines(parsed))
+        table.upsert(landed.latest_customer_records(parsed), version)
 
     known = table.read(before=version).selectExpr("customer_id", "'replaced' AS change_kind").distinct()
-    changed = table.changes(version).select("customer_id").join(known, "customer_id", "left")
-    kinds = changed.withColumn("change_kind", F.coalesce("change_kind", F.lit("inserted")))
+    kinds = table.changes(version).select("customer_id").join(known, "customer_id", "left").fillna("inserted")
     return table.read().join(kinds, "customer_id", "left").fillna({"change_kind": "kept"})
 
 
@@ -67,12 +60,13 @@ def promote_prospects(
     """Add the mailed prospects who bought to the customer table, and return the new rows.
 
     Prospects are checked against the stored table, so a rerun adds nobody twice. The first run copies
-    the customer table into ``out_dir``.
+    the customer table into ``out_dir``, which may be ``data_dir`` itself.
     """
-    wh = Warehouse(spark, data_dir)
-    table = Warehouse(spark, out_dir or fresh_folder(spark, "customers")).versioned("shop_customers")
-    table.create(wh.customers)
+    source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, out_dir, "customers")
+    table = target.for_upserts("shop_customers", source.customers)
     version = table.next_version()
-    newcomers = converted_prospects(table.read(), wh.assignments, wh.orders, wh.channels, wh.months, window_days)
+    newcomers = converted_prospects(
+        table.read(), source.assignments, source.orders, source.channels, source.months, window_days
+    )
     table.upsert(newcomers, version)
     return table.changes(version)

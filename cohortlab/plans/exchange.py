@@ -10,7 +10,7 @@ from cohortlab.sources import folders
 from cohortlab.sources.csv_tables import csv_path, read_csv_table, write_csv_table
 from cohortlab.sources.schemas import CORE_TABLES, CUSTOMERS
 from cohortlab.sources.scratch import fresh_folder
-from cohortlab.sources.warehouse import InputError, Warehouse, save_tables
+from cohortlab.sources.warehouse import InputError, Warehouse
 
 
 def export_tables(warehouse: Warehouse, csv_dir: str) -> None:
@@ -47,9 +47,9 @@ def warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     A missing input, a different header or a malformed row fails the job before any table is touched.
     Afterwards the tables can be queried by name with ``spark.sql``.
     """
-    out_dir = out_dir or fresh_folder(spark, "warehouse")
-    stored = save_tables(spark, read_checked_tables(spark, data_dir), out_dir)
-    Warehouse(spark, out_dir).create_views()
+    target = Warehouse.for_output(spark, out_dir, "warehouse")
+    stored = target.save_all(read_checked_tables(spark, data_dir))
+    target.create_views()
     return column_profile(spark, stored)
 
 

@@ -10,7 +10,7 @@ from cohortlab.operators.mail import audiences
 from cohortlab.operators.mail.windows import HOLDOUT, MAILED, in_arm
 from cohortlab.relational.lookups import stack
 from cohortlab.settings import MAILED_SHARE, SAMPLE_SIZE, SEED
-from cohortlab.sources.scratch import fresh_folder, materialize
+from cohortlab.sources.scratch import materialize
 from cohortlab.sources.warehouse import Warehouse
 
 
@@ -28,15 +28,13 @@ def mail_drop_build(
     With ``drop_ids`` only those drops are built. A rebuilt drop loses its earlier rows, even if its
     audience is now empty; other drops keep theirs.
     """
-    source, target = Warehouse(spark, data_dir), Warehouse(spark, out_dir or fresh_folder(spark, "drops"))
+    source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, out_dir, "drops")
     drops = source.drops.where(F.col("drop_id").isin(*drop_ids)) if drop_ids else source.drops
-    files = [audiences.buyer_file(source.customers), audiences.prospect_file(source.contacts, source.customers)]
-    people = materialize(stack(files))
-    drawn = audiences.sample_audience(audiences.audience(people, drops), size, seed)
+    people = materialize(audiences.mailable_people(source.customers, source.contacts))
+    sizes = materialize(audiences.pool_sizes(people, drops))
+    drawn = audiences.sample_audience(audiences.audience(people, drops), sizes, size, seed)
 
-    table = target.versioned("mail_assignments")
-    if target.has("mail_assignments"):
-        table.create(target.assignments)
+    table = target.for_upserts("mail_assignments")
     # Each drop's own row marks it as rebuilt, whether or not it has members.
     table.upsert(stack([audiences.assign_holdout(drawn, mailed_share, seed), drops]), table.next_version())
 
@@ -45,5 +43,5 @@ def mail_drop_build(
         F.count(in_arm(MAILED)).alias("mailed"),
         F.count(in_arm(HOLDOUT)).alias("holdout"),
     )
-    summary = drops.join(audiences.pool_sizes(people, drops), "drop_id", "left").join(arms, "drop_id", "left")
+    summary = drops.join(sizes, "drop_id", "left").join(arms, "drop_id", "left")
     return zero_filled(summary, "pool_size", "assigned", "mailed", "holdout")

@@ -9,9 +9,8 @@ from cohortlab.operators.prepare.versions import latest_versions
 from cohortlab.relational.lookups import stack
 from cohortlab.session import cached
 from cohortlab.sources.schemas import ORDERS
-from cohortlab.sources.scratch import fresh_folder
 from cohortlab.sources.versioned import VersionedTable
-from cohortlab.sources.warehouse import Warehouse, save_tables
+from cohortlab.sources.warehouse import Warehouse
 
 
 def order_files_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -22,7 +21,7 @@ def order_files_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
             "staged_orders": parsed.where(F.col("status") == landed.OK).select(columns),
             "rejected_order_lines": landed.rejected_lines(parsed),
         }
-        stored = save_tables(spark, outputs, out_dir or fresh_folder(spark, "staging"))
+        stored = Warehouse.for_output(spark, out_dir, "staging").save_all(outputs)
     return stack(stored.values()).select(columns)
 
 
@@ -43,11 +42,9 @@ def order_updates_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     """Merge new, corrected and cancelled orders into the order table, and return it.
 
     Updates may come in any order, in any batches and more than once. The first run copies the distinct
-    orders into ``out_dir``.
+    orders into ``out_dir``, which may be ``data_dir`` itself.
     """
-    source, target = Warehouse(spark, data_dir), Warehouse(spark, out_dir or fresh_folder(spark, "orders"))
-    untouched = {"last_update_id": F.lit(None), "changed_at": F.lit(None), "is_cancelled": F.lit(0)}
-    table = target.versioned("shop_orders")
-    table.create(facts.drop_copies(source.orders, "order_id").withColumns(untouched))
+    source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, out_dir, "orders")
+    table = target.for_upserts("shop_orders", facts.drop_copies(source.orders, "order_id"))
     apply_order_updates(table, source.order_updates)
     return target.current_rows("shop_orders").select(*ORDERS.names, "last_update_id")

@@ -1,5 +1,7 @@
 """Publishing the customer and order rows that can be trusted."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,27 +10,24 @@ from cohortlab.operators.quality import verdicts
 from cohortlab.relational.lookups import stack
 from cohortlab.session import run_together
 from cohortlab.settings import SHOP_PROSPECT_FLOOR
-from cohortlab.sources.folders import subpath
-from cohortlab.sources.scratch import fresh_folder, materialize
-from cohortlab.sources.warehouse import Warehouse, save_table
+from cohortlab.sources.scratch import materialized
+from cohortlab.sources.warehouse import Warehouse
 
 
-def _publish(judged: DataFrame, out_dir: str, name: str, revenue: Column) -> DataFrame:
+def _publish(judged: DataFrame, target: Warehouse, name: str, record_id: str, revenue: Column) -> DataFrame:
     """Store one table's clean and quarantined rows, and count them by verdict as stored."""
-    judged = materialize(judged)
-    clean, quarantined = run_together(
-        judged.sparkSession,
-        [
-            lambda: save_table(verdicts.trusted_rows(judged), subpath(out_dir, "clean"), name),
-            lambda: save_table(verdicts.rejected_rows(judged), subpath(out_dir, "quarantine"), name),
-        ],
-    )
+    with materialized(target.spark, judged) as rows:
+        writes = [
+            partial(target.below("clean").save, name, verdicts.trusted_rows(rows)),
+            partial(target.below("quarantine").save, name, verdicts.rejected_rows(rows)),
+        ]
+        clean, quarantined = run_together(target.spark, writes)
     return (
         stack([clean.withColumn("verdict", F.lit(verdicts.PUBLISHED)), quarantined])
         .groupBy(F.lit(name).alias("table_name"), "verdict")
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct(clean.columns[0]).alias("distinct_ids"),
+            F.count_distinct(record_id).alias("distinct_ids"),
             revenue.cast("double").alias("revenue"),
         )
     )
@@ -41,15 +40,16 @@ def quality_quarantine_publish(
 
     Every input row lands exactly once, in ``<out_dir>/clean`` or in ``<out_dir>/quarantine``.
     """
-    wh = Warehouse(spark, data_dir)
-    out_dir = out_dir or fresh_folder(spark, "published")
+    source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, out_dir, "published")
+    for outlet in ("clean", "quarantine"):
+        source.require_apart_from(target.below(outlet))
 
     def publish_customers() -> DataFrame:
-        judged = verdicts.judge_customers(wh.customers, wh.channels, wh.months)
-        return _publish(judged, out_dir, "shop_customers", F.lit(None))
+        judged = verdicts.judge_customers(source.customers, source.channels, source.months)
+        return _publish(judged, target, "shop_customers", "customer_id", F.lit(None))
 
     def publish_orders() -> DataFrame:
-        judged = verdicts.judge_orders(wh.orders, wh.customers, wh.channels, prospect_floor)
-        return _publish(judged, out_dir, "shop_orders", total("gross_revenue"))
+        judged = verdicts.judge_orders(source.orders, source.customers, source.channels, prospect_floor)
+        return _publish(judged, target, "shop_orders", "order_id", total("gross_revenue"))
 
     return stack(run_together(spark, [publish_customers, publish_orders]))

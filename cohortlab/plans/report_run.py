@@ -18,8 +18,7 @@ from cohortlab.session import run_together
 from cohortlab.settings import SHOP_PROSPECT_FLOOR
 from cohortlab.sources import folders
 from cohortlab.sources.schemas import CORE_TABLES
-from cohortlab.sources.scratch import fresh_folder
-from cohortlab.sources.warehouse import Warehouse, save_table, table_path
+from cohortlab.sources.warehouse import Warehouse, table_path
 
 
 def standard_reports(prospect_floor: int) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -39,20 +38,19 @@ def standard_reports(prospect_floor: int) -> dict[str, Callable[[SparkSession, s
     }
 
 
-def _store_once(
-    spark: SparkSession, builders: dict[str, Callable[[], DataFrame]], folder: str, run_id: str
-) -> list[DataFrame]:
+def _store_once(target: Warehouse, builders: dict[str, Callable[[], DataFrame]], run_id: str) -> list[DataFrame]:
     """Build and store the tables that this run has not finished yet.
 
     A finished table holds a marker with the run's id. Replacing the table removes the marker with it.
     """
+    spark = target.spark
 
     def store(name: str) -> DataFrame:
-        path = table_path(folder, name)
+        path = table_path(target.folder, name)
         marker = folders.subpath(path, f"_RUN_{run_id}")
         if folders.exists(spark, marker):
             return spark.read.parquet(path)
-        stored = save_table(builders[name](), folder, name)
+        stored = target.save(name, builders[name]())
         folders.touch(spark, marker)
         return stored
 
@@ -75,15 +73,14 @@ def warehouse_report_run(
     run_id = run_id or uuid4().hex
     if not re.fullmatch(r"[\w.-]+", run_id):
         raise ValueError("A run id may hold only letters, digits, points, hyphens and underscores.")
-    source = Warehouse(spark, data_dir)
+    source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, out_dir, "report-run")
+    copy = target.below("warehouse")
     source.require()
-    out_dir = out_dir or fresh_folder(spark, "report-run")
+    source.require_apart_from(copy)
 
-    stored_dir = folders.subpath(out_dir, "warehouse")
-    _store_once(spark, {name: partial(source.table, name) for name in CORE_TABLES}, stored_dir, run_id)
-
-    reports = {name: partial(query, spark, stored_dir) for name, query in standard_reports(prospect_floor).items()}
-    written = _store_once(spark, reports, folders.subpath(out_dir, "reports"), run_id)
+    _store_once(copy, {name: partial(source.table, name) for name in CORE_TABLES}, run_id)
+    reports = {name: partial(query, spark, copy.folder) for name, query in standard_reports(prospect_floor).items()}
+    written = _store_once(target.below("reports"), reports, run_id)
     return stack(
         table_size(rows).select(F.lit(name).alias("report_name"), F.lit(number).alias("report_no"), "*")
         for number, (name, rows) in enumerate(zip(reports, written), start=1)

@@ -2,7 +2,8 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Its
 number of passes grows with the logarithm of a component's size, not with the length of its chains.
-Before each pass, every task shortcuts the edges that it holds, as a map-side combine would.
+Before each pass, every task shortcuts the edges that it holds, as a map-side combine would, and the
+components that are finished leave the loop.
 
 An edge always points from a ``node`` to a lower ``parent``.
 """
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.relational.lookups import stack
 from cohortlab.relational.skew import HotKeys
 from cohortlab.settings import CHUNK_ROWS
 from cohortlab.sources.scratch import materialize
@@ -24,29 +26,35 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     edges = links.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("parent")
     )
+    finished = []
     while True:
         edges = materialize(_shortcut_within_tasks(edges.distinct()).distinct())
-        if _is_star_forest(edges):
-            return edges.withColumnRenamed("parent", "component")
-        edges = _small_star(materialize(_large_star(edges).distinct()))
+        unfinished = materialize(_unfinished_parents(edges))
+        if unfinished.isEmpty():
+            return stack([*finished, edges]).select("node", F.col("parent").alias("component"))
+        hubs = HotKeys.find(edges, "parent")
+        finished.append(hubs.join(edges, unfinished, "left_anti"))
+        edges = _small_star(materialize(_large_star(hubs.join(edges, unfinished, "left_semi"), hubs)))
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node has one parent and no children, or else is a root."""
+def _unfinished_parents(edges: DataFrame) -> DataFrame:
+    """The parents that are not the root of a star, all of whose children have no other edge."""
     ends = edges.select("node", F.lit(True).alias("is_child")).union(edges.select("parent", F.lit(False)))
     degrees = ends.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("degree"))
-    return degrees.where("is_child AND degree > 1").isEmpty()
+    tangled = degrees.where("is_child AND degree > 1")
+    around = edges.join(tangled, "node", "left_semi")
+    return around.select(F.explode(F.array("node", "parent")).alias("parent")).distinct()
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Hand each node's children to its lowest parent, if it has one."""
     grandparents = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    joined = HotKeys.find(edges, "parent").join(edges, grandparents, "left")
-    return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
+    joined = hubs.join(edges, grandparents, "left")
+    return joined.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -21,6 +21,11 @@ def days_covered(rows: DataFrame, column: str) -> Column:
     return rows.agg(F.sequence(F.min(column), F.max(column))).scalar()
 
 
+def every_day(rows: DataFrame, column: str) -> DataFrame:
+    """The same days as a table, with one row each."""
+    return rows.agg(F.sequence(F.min(column), F.max(column)).alias("days")).select(F.explode("days").alias(column))
+
+
 def daily_spine(keys: DataFrame, start: date, end: date, column: str = "day") -> DataFrame:
     """Repeat every row for each day from start to end, both included."""
     return keys.withColumn(column, F.explode(span(F.lit(start), F.lit(end))))

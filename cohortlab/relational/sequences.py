@@ -20,11 +20,11 @@ from cohortlab.sources.scratch import materialize
 class Running:
     """The columns to add along a sequence. Each mapping goes from a new name to its source column.
 
-    The ``order`` columns sort ascending; they must be non-null and tell a sequence's rows apart.
-    The sources of ``totals`` must be non-null too.
+    Rows can be numbered in any ``order``. The other columns need one of plain, non-null columns that
+    tell a sequence's rows apart. The sources of ``totals`` must be non-null too.
     """
 
-    order: Sequence[str]
+    order: Sequence[Column | str]
     number: str = "position"
     totals: Mapping[str, str] = field(default_factory=dict)
     previous: Mapping[str, str] = field(default_factory=dict)
@@ -82,3 +82,16 @@ class Running:
             *(F.lead(name).over(along).alias(name) for name in self.following),
         )
         return summaries.select(*by, "_slice", around.alias("_around"))
+
+
+def first_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], n: int, number: str) -> DataFrame:
+    """The first ``n`` rows of each group, numbered from 1.
+
+    For a small ``n``, Spark keeps only each task's own first rows before the shuffle. Beyond the size
+    up to which it does so, groups are numbered in slices.
+    """
+    if n < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = rows.withColumn(number, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    else:
+        ranked = Running(order, number).sliced(rows, group)
+    return ranked.where(F.col(number) <= n).select(*rows.columns, F.col(number).cast("int"))

@@ -12,7 +12,7 @@ def subpath(folder: str | PathLike, *names: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,6 +26,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def is_same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two spellings name the same location."""
+    first, second = (files.makeQualified(location) for files, location in (_locate(spark, p) for p in (path, other)))
+    return first.equals(second)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     files, location = _locate(spark, pattern)

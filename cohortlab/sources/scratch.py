@@ -1,6 +1,8 @@
 """Working storage in the cluster's shared folder, where it outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return subpath(shared_folder(spark), f"{purpose}-{uuid4().hex}")
 
 
+def _store(spark: SparkSession, rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them to the shared folder as Parquet.
 
@@ -36,6 +43,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = OwnFolder(spark, fresh_folder(spark, "scratch"))
     folder.remove_on_exit()
-    path = subpath(folder.path, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(spark, rows, folder)
+
+
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but removed at the end of the block, for jobs that go on running."""
+    folder = OwnFolder(spark, fresh_folder(spark, "scratch"))
+    try:
+        yield _store(spark, rows, folder)
+    finally:
+        folder.remove()

@@ -9,11 +9,13 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlab.session import run_together
 from cohortlab.sources import folders
 from cohortlab.sources.schemas import ASSIGNMENTS, CORE_TABLES, CUSTOMERS, MERGED_ORDERS, TABLES
+from cohortlab.sources.scratch import fresh_folder
 from cohortlab.sources.versioned import VersionedTable
 
 # A backlog is worked off in micro-batches of this much input, so that a restart loses little work.
@@ -29,36 +31,28 @@ class _Updatable(NamedTuple):
 # A removed key keeps a marker row that is not present: a cancelled order, or a drop without members.
 _UPDATABLE = {
     "shop_customers": _Updatable(CUSTOMERS, "customer_id", "true"),
-    "shop_orders": _Updatable(MERGED_ORDERS, "order_id", "is_cancelled != 1"),
+    "shop_orders": _Updatable(MERGED_ORDERS, "order_id", "is_cancelled IS DISTINCT FROM 1"),
     "mail_assignments": _Updatable(ASSIGNMENTS, "drop_id", "customer_id IS NOT NULL"),
 }
 
 
 class InputError(ValueError):
-    """An input table is missing or does not have its declared columns."""
+    """An input table is missing, lacks declared columns, or would be overwritten by the job that reads it."""
 
 
 def table_path(folder: str, name: str) -> str:
     return folders.subpath(folder, f"{name}.parquet")
 
 
-def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Create or replace a table in a folder, and return it as stored."""
-    path = table_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def save_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Create or replace several independent tables at once."""
-    writes = [partial(save_table, rows, folder, name) for name, rows in tables.items()]
-    return dict(zip(tables, run_together(spark, writes)))
-
-
 def _table(name: str) -> property:
     return property(lambda warehouse: warehouse.table(name), doc=f"The ``{name}`` table.")
 
 
+def _with_bookkeeping(rows: DataFrame, name: str) -> DataFrame:
+    extra = [column for column in _UPDATABLE[name].stored_schema.names if column not in TABLES[name].names]
+    return rows.select("*", *(F.lit(None).alias(column) for column in extra))
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Typed, lazy access to the tables in a folder. A table need exist only if it is used."""
@@ -84,24 +78,6 @@ class Warehouse:
             return self.current_rows(name).select(TABLES[name].names)
         return self.spark.read.schema(TABLES[name]).parquet(table_path(self.folder, name))
 
-    def has(self, name: str) -> bool:
-        return self._is_versioned(name) or folders.exists(self.spark, table_path(self.folder, name))
-
-    def versioned(self, name: str) -> VersionedTable:
-        """The form of the customer, order or assignment table that takes upserts."""
-        schema, key, _ = _UPDATABLE[name]
-        return VersionedTable(self.spark, folders.subpath(self.folder, f"{name}.versions"), schema, [key])
-
-    def current_rows(self, name: str) -> DataFrame:
-        """The rows of a versioned table, with its bookkeeping columns."""
-        return self.versioned(name).read().where(_UPDATABLE[name].is_present)
-
-    def _is_versioned(self, name: str) -> bool:
-        return name in _UPDATABLE and self.versioned(name).latest_version() is not None
-
-    def core_tables(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in CORE_TABLES}
-
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that are in it or land in it later."""
         reader = self.spark.readStream.schema(TABLES[name])
@@ -115,6 +91,45 @@ class Warehouse:
             path = table_path(self.folder, f"{{{name}}}")
         return reader.parquet(path)
 
+    def create_views(self, names: Iterable[str] = CORE_TABLES) -> None:
+        """Make the tables available to ``spark.sql`` under their names."""
+        for name in names:
+            self.table(name).createOrReplaceTempView(name)
+
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Create or replace a table, and return it as stored."""
+        if self._is_versioned(name):
+            versions = self._versions(name)
+            versions.replace(_with_bookkeeping(rows, name), versions.next_version())
+            return self.table(name)
+        path = table_path(self.folder, name)
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def save_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Create or replace several independent tables at once."""
+        writes = [partial(self.save, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, run_together(self.spark, writes)))
+
+    def for_upserts(self, name: str, first_rows: DataFrame | None = None) -> VersionedTable:
+        """The customer, order or assignment table in the form that takes upserts.
+
+        The first time, it is filled with ``first_rows``, or else with the folder's plain table if there is one.
+        """
+        versions = self._versions(name)
+        if first_rows is None and self.has(name):
+            first_rows = self.table(name)
+        if first_rows is not None:
+            versions.create(_with_bookkeeping(first_rows, name))
+        return versions
+
+    def current_rows(self, name: str) -> DataFrame:
+        """The rows of a table that takes upserts, with its bookkeeping columns."""
+        return self._versions(name).read().where(_UPDATABLE[name].is_present)
+
+    def has(self, name: str) -> bool:
+        return self._is_versioned(name) or folders.exists(self.spark, table_path(self.folder, name))
+
     def require(self, names: Collection[str] = CORE_TABLES) -> None:
         """Fail unless the tables exist with their declared columns. An absent column would read as null."""
         missing = [name for name in names if not self.has(name)]
@@ -127,7 +142,23 @@ class Warehouse:
             if absent:
                 raise InputError(f"{paths[name]} lacks the columns {', '.join(absent)}")
 
-    def create_views(self, names: Iterable[str] = CORE_TABLES) -> None:
-        """Make the tables available to ``spark.sql`` under their names."""
-        for name in names:
-            self.table(name).createOrReplaceTempView(name)
+    def require_apart_from(self, target: "Warehouse") -> None:
+        """Spark empties a table before it replaces it, so a job must not replace the tables that it reads."""
+        if folders.is_same(self.spark, self.folder, target.folder):
+            raise InputError(f"The job would overwrite its own input in {self.folder}")
+
+    def below(self, name: str) -> "Warehouse":
+        """The warehouse in a subfolder."""
+        return Warehouse(self.spark, folders.subpath(self.folder, name))
+
+    @classmethod
+    def for_output(cls, spark: SparkSession, out_dir: str | None, purpose: str) -> "Warehouse":
+        """Where a job writes: the given folder, or a new one in the session's shared folder."""
+        return cls(spark, out_dir or fresh_folder(spark, purpose))
+
+    def _versions(self, name: str) -> VersionedTable:
+        schema, key, _ = _UPDATABLE[name]
+        return VersionedTable(self.spark, folders.subpath(self.folder, f"{name}.versions"), schema, [key])
+
+    def _is_versioned(self, name: str) -> bool:
+        return name in _UPDATABLE and self._versions(name).latest_version() is not None

@@ -24,7 +24,8 @@ SPELLS = layout(customer_id=LONG, spell_start=DATE, spell_end=DATE, purchases=LO
 
 
 def _new_purchases(orders: DataFrame, *amounts: str) -> DataFrame:
-    return first_arrivals(facts.purchase_rows(orders).select("order_id", "customer_id", "order_date", *amounts))
+    purchases = facts.purchase_rows(orders).select("order_id", "customer_id", "order_date", *amounts)
+    return first_arrivals(purchases, "order_id")
 
 
 class CustomerValue(StreamJob):

@@ -23,6 +23,7 @@ class CohortRebuy(StreamJob):
     """The rebuy rate of each cohort. The customers are those stored when the job first ran."""
 
     name = "cohort_rebuy"
+    output_mode = "append"
 
     def __init__(self, customers: DataFrame, out_dir: str | None = None):
         super().__init__(customers.sparkSession, out_dir)
@@ -73,6 +74,7 @@ class NewCustomers(StreamJob):
     """
 
     name = "new_customers"
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)

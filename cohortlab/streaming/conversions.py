@@ -37,7 +37,8 @@ class HoldoutConversions(StreamJob):
 
     def prepare(self, assignments: DataFrame, orders: DataFrame) -> DataFrame:
         members = assignments.where(F.col("is_mailed").isin(MAILED, HOLDOUT)).select(ASSIGNMENTS.names)
-        return first_arrivals(stack([members, facts.purchase_rows(orders).select(PURCHASES.names)]))
+        purchases = facts.purchase_rows(orders).select(PURCHASES.names)
+        return stack([first_arrivals(members, *members.columns), first_arrivals(purchases, "order_id")])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_members = batch.where(F.isnull("order_id")).select(ASSIGNMENTS.names)

@@ -37,7 +37,7 @@ class DailyChannelMargin(StreamJob):
         self.days = self.versioned("daily_channel_margin", DAILY_MARGIN, ["order_date", "channel_code"])
 
     def prepare(self, orders: DataFrame) -> DataFrame:
-        return first_arrivals(orders)
+        return first_arrivals(orders, "order_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(batch.where(F.isnull("order_date")), batch_id)

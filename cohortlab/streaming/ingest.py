@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.csv_records import header_line, is_record
 from cohortlab.operators.prepare.landed import SOURCES
 from cohortlab.relational.lookups import stack
-from cohortlab.session import run_together
+from cohortlab.session import cached, run_together
 from cohortlab.sources.schemas import BOOLEAN, INT, LANDED_LINES, LONG, TEXT, layout
 from cohortlab.streaming.job import StreamJob
 
@@ -33,6 +33,7 @@ class FileIngest(StreamJob):
     """
 
     name = "file_ingest"
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
@@ -72,7 +73,8 @@ class FileIngest(StreamJob):
             partial(self.quarantine.append, batch.where("is_malformed"), batch_id),
             partial(self.ledger.upsert, ledger, batch_id),
         ]
-        run_together(self.spark, writes)
+        with cached(batch):
+            run_together(self.spark, writes)
 
     def result(self) -> DataFrame:
         return self.ledger.read()

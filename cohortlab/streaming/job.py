@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from cohortlab.functions.money import total
 from cohortlab.relational.lookups import stack
-from cohortlab.session import cached, overridden
+from cohortlab.session import overridden
 from cohortlab.sources.folders import subpath
-from cohortlab.sources.scratch import fresh_folder
+from cohortlab.sources.scratch import fresh_folder, materialized
 from cohortlab.sources.versioned import AppendTable, VersionedTable
 
 # State that never expires belongs on disk, not on the heap. A session's own settings take precedence.
@@ -25,15 +25,21 @@ STATE_DEFAULTS = {
 }
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch in which it first arrives.
+def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
+    """Each row once, in the micro-batch in which it first arrives. Rows with the same key are copies.
 
     ``dropDuplicates`` would ship all copies of a row to one task; an aggregation merges them before
     the shuffle. In a stream, the current time is that of the batch, and is the same on a replay. So a
     row is new as long as all its copies have arrived at one time.
     """
-    arrivals = stream.withColumn("arrived_at", F.current_timestamp()).groupBy(*stream.columns)
-    return arrivals.agg(F.expr("min(arrived_at) = max(arrived_at) AS is_new")).where("is_new").drop("is_new")
+    others = [F.max(name).alias(name) for name in stream.columns if name not in key]
+    return (
+        stream.withColumn("arrived_at", F.current_timestamp())
+        .groupBy(*key)
+        .agg(*others, F.expr("min(arrived_at) = max(arrived_at) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def add_to_totals(table: VersionedTable, additions: DataFrame, batch_id: int) -> DataFrame:
@@ -51,6 +57,7 @@ class StreamJob(ABC):
     """
 
     name: str
+    # Jobs that keep no streaming state use "append".
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
@@ -95,8 +102,10 @@ class StreamJob(ABC):
         return AppendTable(self.spark, subpath(self.out_dir, name), schema, partition_by)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off for the stream's sake, but the batch work here needs it.
-        with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": True}), cached(batch):
-            # State is committed only by reading the batch in full, which a replay would otherwise skip.
-            batch.write.format("noop").mode("append").save()
+        if self.output_mode == "append":
             self.apply(batch, batch_id)
+            return
+        # Every read of a stateful batch updates the state again, and only a full read commits it.
+        # Storing the batch reads it exactly once, however ``apply`` goes on to use it.
+        with materialized(self.spark, batch) as stored:
+            self.apply(stored, batch_id)

@@ -5,4 +5,5 @@ WITH winners AS (
 )
 SELECT order_id, update_id AS last_update_id, changed_at, is_cancelled, customer_id, order_date, gross_revenue,
        cogs, is_size_exchange, order_channel_id, versions
-FROM winners JOIN (SELECT order_id, count(DISTINCT update_id) AS versions FROM order_updates GROUP BY ALL) USING (order_id)
+FROM winners
+JOIN (SELECT order_id, count(DISTINCT update_id) AS versions FROM order_updates GROUP BY ALL) USING (order_id)

@@ -38,13 +38,13 @@ class OrderState(StreamJob):
         self.orders = self.versioned("order_state", ORDER_STATE, ["order_id"])
 
     def prepare(self, updates: DataFrame) -> DataFrame:
-        return first_arrivals(updates.drop("received_at"))
+        return first_arrivals(updates.drop("received_at"), "update_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.orders.read(before=batch_id, keys=batch.select("order_id").distinct())
-        contenders = stack([batch.withColumn("versions", F.lit(1)), stored.withColumnRenamed("last_update_id", "update_id")])
         winners = (
-            contenders.groupBy("order_id")
+            stack([batch.withColumn("versions", F.lit(1)), stored.withColumnRenamed("last_update_id", "update_id")])
+            .groupBy("order_id")
             .agg(latest_version(batch).alias("latest"), F.sum("versions").alias("versions"))
             .select("order_id", "latest.*", "versions")
         )
@@ -85,7 +85,7 @@ class QualityMonitor(StreamJob):
             (F.col("received_at") > deadline).alias("is_late"),
             F.isnull("cogs").alias("lacks_cogs"),
         )
-        return first_arrivals(watched)
+        return first_arrivals(watched, "update_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counts = (

@@ -1,8 +1,10 @@
 """Helpers shared by the tests: building small warehouses, and comparing Spark with DuckDB."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -52,7 +54,10 @@ def add_file(folder: Path, name: str, rows: Iterable[Sequence]) -> None:
     """Let one more Parquet file land in a table's folder."""
     table_dir = folder / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table_dir / f"part-{len(list(table_dir.iterdir())):03d}.parquet")
+    # Spark skips names with a leading underscore, so a running stream never sees half a file.
+    unfinished = table_dir / "_landing"
+    pq.write_table(arrow_table(name, rows), unfinished)
+    unfinished.rename(table_dir / f"part-{len(list(table_dir.iterdir())):03d}.parquet")
 
 
 def write_warehouse(folder: Path, **tables: Iterable[Sequence]) -> str:
@@ -64,13 +69,17 @@ def write_warehouse(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for every table in a warehouse folder."""
+    """An in-process DuckDB with a view for every table in a warehouse folder, and one of its ``purchases``."""
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    connection.execute(
+        """CREATE VIEW purchases AS SELECT DISTINCT * FROM shop_orders
+           WHERE is_size_exchange = 0 AND customer_id IS NOT NULL AND order_date IS NOT NULL"""
+    )
     return connection
 
 
@@ -83,6 +92,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(plain(row[name]) for name in columns or result.columns) for row in result.collect()]
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: Sequence) -> list:
     """Exact columns first, so that the last bits of a double cannot change the order."""
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
