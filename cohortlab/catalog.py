@@ -52,8 +52,12 @@ def summary(query: Query) -> str:
     return inspect.getdoc(query).splitlines()[0]
 
 
-def plain_sql(query: Query) -> str | None:
-    """A naive DuckDB statement of a query's result with default parameters, if the result is exact."""
+def plain_sql(query: Query, name: str | None = None) -> str | None:
+    """A naive DuckDB statement of a query's result with default parameters, if it has one.
+
+    Estimates and models have none. With ``name``, this gives one of the statements beside them instead,
+    which compute the exact figures that they are measured against.
+    """
     package = query.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    statement = resources.files(package) / "sql" / f"{name or query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -7,7 +7,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.money import ratio, total
+from cohortlab.functions.money import amount_sum, ratio
+from cohortlab.functions.orders import revenue
 from cohortlab.operators import facts
 from cohortlab.sources.scratch import materialize
 
@@ -25,7 +26,7 @@ def _histories(orders: DataFrame, cutoff: date) -> DataFrame:
         return F.add_months(F.lit(cutoff), 12 * (years - F.col("years_back")))
 
     def revenue_if(condition: Column) -> Column:
-        return total(F.when(condition, F.col("gross_revenue")))
+        return amount_sum(F.when(condition, revenue()).otherwise(0))
 
     is_past = day <= anniversary(0)
     days_ago = F.when(is_past, F.datediff(anniversary(0), day))

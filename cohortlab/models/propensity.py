@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.money import total
+from cohortlab.functions.money import amount_sum
+from cohortlab.functions.orders import revenue
 from cohortlab.functions.text import clean_key
 from cohortlab.models.classifier import ProbabilityModel
 from cohortlab.operators import facts
@@ -17,7 +18,7 @@ def first_days(orders: DataFrame, horizon_days: int) -> DataFrame:
     days = (
         facts.purchases(orders)
         .groupBy("customer_id", F.col("order_date").alias("first_purchase_date"))
-        .agg(total("gross_revenue").alias("first_day_revenue"), F.count("*").alias("first_day_purchases"))
+        .agg(amount_sum(revenue()).alias("first_day_revenue"), F.count("*").alias("first_day_purchases"))
     )
     along = Window.partitionBy("customer_id").orderBy("first_purchase_date")
     wait = F.datediff(F.lead("first_purchase_date").over(along), "first_purchase_date")

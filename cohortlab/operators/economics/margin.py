@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.dates import month_index, month_of
-from cohortlab.functions.money import percent, ratio, rounded_ratio, total, zero_filled
-from cohortlab.functions.orders import margin
+from cohortlab.functions.money import amount_sum, percent, ratio, rounded_ratio, total, zero_filled
+from cohortlab.functions.orders import margin, revenue
 from cohortlab.operators import facts
 from cohortlab.operators.cohorts.acquisition import with_acquisition_channel
 from cohortlab.operators.facts import COHORT
@@ -94,7 +94,7 @@ def cac_payback(
     daily = facts.purchases(orders, as_of).groupBy("customer_id", "order_date")
     day, first_day = F.col("order_date"), F.col("first_order_date")
     by_age = (
-        daily.agg(F.sum(margin()).alias("margin"))
+        daily.agg(amount_sum(margin()).alias("margin"))
         .join(members, "customer_id")
         .where(day >= first_day)
         .groupBy(*COHORT, (month_index(day) - month_index(first_day)).alias("age_months"))
@@ -133,8 +133,8 @@ def margin_cube(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("customer_id", month_of("order_date").alias("order_month"), "order_channel_id")
         .agg(
             F.count("*").alias("purchases"),
-            total("gross_revenue").alias("revenue"),
-            F.sum(margin()).alias("margin"),
+            amount_sum(revenue()).alias("revenue"),
+            amount_sum(margin()).alias("margin"),
         )
         .join(origins, "customer_id", "left")
     )

@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.dates import month_of
-from cohortlab.functions.money import total
-from cohortlab.functions.orders import if_sale, is_purchase, is_sale, is_traceable, margin
+from cohortlab.functions.money import amount_sum
+from cohortlab.functions.orders import if_sale, is_purchase, is_sale, is_traceable, margin, revenue
 
 COHORT = ["cohort_month", "channel_id"]
 
 
-def drop_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One row per key, for tables in which rows with the same key are exact copies."""
-    return rows.groupBy(key).agg(*(F.max(name).alias(name) for name in rows.columns if name != key))
+def drop_copies(rows: DataFrame, *key: str) -> DataFrame:
+    """One row per key, for tables in which rows with the same key are exact copies.
+
+    Unlike ``distinct``, this lets Catalyst prune unused columns. Only filters on the key move ahead of it.
+    """
+    return rows.groupBy(*key).agg(*(F.max(name).alias(name) for name in rows.columns if name not in key))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -35,7 +38,7 @@ def purchase_rows(orders: DataFrame, through: date | None = None) -> DataFrame:
 
 def purchases(orders: DataFrame, through: date | None = None) -> DataFrame:
     """Sales with a buyer and a date, each once."""
-    return drop_copies(purchase_rows(orders, through), "order_id")
+    return drop_copies(purchase_rows(orders, through), "order_id", "customer_id")
 
 
 def purchase_days(orders: DataFrame, through: date | None = None) -> DataFrame:
@@ -46,7 +49,7 @@ def purchase_days(orders: DataFrame, through: date | None = None) -> DataFrame:
 def buyer_months(orders: DataFrame) -> DataFrame:
     """Revenue and margin per buyer and ``order_month``."""
     by_month = purchases(orders).groupBy("customer_id", month_of("order_date").alias("order_month"))
-    return by_month.agg(total("gross_revenue").alias("revenue"), F.sum(margin()).alias("margin"))
+    return by_month.agg(amount_sum(revenue()).alias("revenue"), amount_sum(margin()).alias("margin"))
 
 
 def buyer_totals(orders: DataFrame, through: date | None = None) -> DataFrame:
@@ -57,8 +60,8 @@ def buyer_totals(orders: DataFrame, through: date | None = None) -> DataFrame:
         .agg(
             F.max("order_date").alias("last_purchase_date"),
             F.count("*").alias("purchases"),
-            total("gross_revenue").alias("revenue"),
-            F.sum(margin()).alias("margin"),
+            amount_sum(revenue()).alias("revenue"),
+            amount_sum(margin()).alias("margin"),
         )
     )
 
@@ -72,7 +75,7 @@ def buyer_rfm(orders: DataFrame, as_of: date) -> DataFrame:
 def lifetime_revenue(orders: DataFrame) -> DataFrame:
     """Per customer id, the revenue of its distinct sales, dated or not."""
     sales = drop_copies(orders.where(is_sale() & F.isnotnull("customer_id")), "order_id")
-    return sales.groupBy("customer_id").agg(total("gross_revenue").alias("lifetime_revenue"))
+    return sales.groupBy("customer_id").agg(amount_sum(revenue()).alias("lifetime_revenue"))
 
 
 def order_totals(orders: DataFrame, *also_by: str) -> DataFrame:
@@ -87,9 +90,9 @@ def order_totals(orders: DataFrame, *also_by: str) -> DataFrame:
         .agg(
             F.count("*").alias("order_rows"),
             F.count_if(is_sale()).alias("sales"),
-            F.sum(if_sale(gross)).alias("revenue"),
-            F.sum(if_sale(cogs)).alias("cogs"),
-            F.sum(if_sale(gross - cogs)).alias("margin"),
+            amount_sum(if_sale(gross)).alias("revenue"),
+            amount_sum(if_sale(cogs)).alias("cogs"),
+            amount_sum(if_sale(gross - cogs)).alias("margin"),
             F.max(F.when(is_sale(), F.col("order_date"))).alias("last_sale_date"),
         )
     )

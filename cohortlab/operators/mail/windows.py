@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.dates import span
-from cohortlab.functions.money import total, zero_filled
-from cohortlab.functions.orders import margin
+from cohortlab.functions.money import amount_sum, zero_filled
+from cohortlab.functions.orders import margin, revenue
 from cohortlab.operators import facts
 from cohortlab.relational.lookups import broadcast_if_small
 
@@ -50,7 +50,7 @@ def responses(assignments: DataFrame, orders: DataFrame, window_days: int) -> Da
         facts.purchase_rows(orders)
         .join(window_calendar(assignments, window_days), "order_date")
         .groupBy(*EXPOSURE)
-        .agg(F.min("days_after_drop").alias("response_day"), total("gross_revenue").alias("revenue"))
+        .agg(F.min("days_after_drop").alias("response_day"), amount_sum(revenue()).alias("revenue"))
     )
 
 
@@ -62,9 +62,9 @@ def member_outcomes(assignments: DataFrame, orders: DataFrame, window_days: int,
         .groupBy(*EXPOSURE)
         .agg(
             F.max(is_after.cast("int")).alias("converted"),
-            F.sum(F.when(is_after, F.col("gross_revenue"))).alias("revenue"),
-            F.sum(F.when(is_after, margin())).alias("margin"),
-            F.sum(F.when(~is_after, F.col("gross_revenue"))).alias("prior_revenue"),
+            amount_sum(F.when(is_after, F.col("gross_revenue"))).alias("revenue"),
+            amount_sum(F.when(is_after, margin())).alias("margin"),
+            amount_sum(F.when(~is_after, F.col("gross_revenue"))).alias("prior_revenue"),
         )
     )
     joined = members(assignments).join(outcomes, EXPOSURE, "left")

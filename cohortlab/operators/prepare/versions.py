@@ -32,7 +32,7 @@ def latest_versions(updates: DataFrame) -> DataFrame:
 def order_version_history(updates: DataFrame) -> DataFrame:
     """Every version with the period in which it held and the change that it made to net revenue."""
     net_revenue = F.when(is_live() & is_sale(), revenue()).otherwise(0).cast(MONEY)
-    versions = facts.drop_copies(updates, "update_id").select(
+    versions = facts.drop_copies(updates, "update_id", "order_id").select(
         "order_id", *VERSION_ORDER, "is_cancelled", net_revenue.alias("net_revenue")
     )
     history = Running(VERSION_ORDER, previous={"before": "net_revenue"}, following={"valid_to": "changed_at"})

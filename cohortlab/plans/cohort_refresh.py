@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.dates import month_index
-from cohortlab.functions.money import as_doubles, total, zero_filled
+from cohortlab.functions.money import amount_sum, as_doubles, total, zero_filled
 from cohortlab.functions.orders import is_sale, margin, revenue
 from cohortlab.operators import facts
 from cohortlab.operators.facts import COHORT
@@ -91,7 +91,7 @@ class CohortMarginTable:
         """Store the totals before any update, unless they are stored already."""
         sales = facts.drop_copies(orders.where(is_sale()), "order_id").groupBy("customer_id")
         amounts = sales.agg(
-            F.count("*").alias("orders"), F.sum("gross_revenue").alias("revenue"), F.sum(margin()).alias("margin")
+            F.count("*").alias("orders"), amount_sum(revenue()).alias("revenue"), amount_sum(margin()).alias("margin")
         )
         members = facts.cohort_members(customers).join(amounts, "customer_id", "left")
         self.opening.create(zero_filled(members, *_AMOUNTS))

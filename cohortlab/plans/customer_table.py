@@ -49,9 +49,10 @@ def customer_files_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
         target.save("rejected_customer_lines", landed.rejected_lines(parsed))
         table.upsert(landed.latest_customer_records(parsed), version)
 
-    known = table.read(before=version).selectExpr("customer_id", "'replaced' AS change_kind").distinct()
-    kinds = table.changes(version).select("customer_id").join(known, "customer_id", "left").fillna("inserted")
-    return table.read().join(kinds, "customer_id", "left").fillna({"change_kind": "kept"})
+    before, written = table.read(before=version), table.changes(version)
+    known = before.selectExpr("customer_id", "'replaced' AS change_kind").distinct()
+    kept = before.join(written, "customer_id", "left_anti").selectExpr("*", "'kept' AS change_kind")
+    return kept.unionByName(written.join(known, "customer_id", "left").fillna({"change_kind": "inserted"}))
 
 
 def promote_prospects(

@@ -3,15 +3,24 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cohortlab.operators.quality.profile import column_profile
 from cohortlab.session import overridden, run_together
 from cohortlab.sources import folders
 from cohortlab.sources.csv_tables import csv_path, read_csv_table, write_csv_table
-from cohortlab.sources.schemas import CORE_TABLES, CUSTOMERS
+from cohortlab.sources.schemas import CORE_TABLES, CUSTOMERS, INT, MONTHS, ORDERS, SOCIAL_SPEND, layout
 from cohortlab.sources.scratch import fresh_folder
 from cohortlab.sources.warehouse import InputError, Warehouse
 
+# Hand-kept CSV folders often use these shorter file names, and call the calendar's year just "year".
+SHORT_NAMES = {
+    "calendar_months": ("months", layout(MONTHS[:3], layout(year=INT), MONTHS[4:])),
+    "shop_customers": ("customers", CUSTOMERS),
+    "shop_orders": ("orders", ORDERS),
+    "social_spend": ("meta_spend", SOCIAL_SPEND),
+}
+
 
 def export_tables(warehouse: Warehouse, csv_dir: str) -> None:
     """Write the seven core tables as CSV folders, replacing earlier exports."""
@@ -22,34 +31,45 @@ def export_tables(warehouse: Warehouse, csv_dir: str) -> None:
     run_together(warehouse.spark, writes)
 
 
+def _find_input(spark: SparkSession, csv_dir: str, name: str) -> tuple[str, StructType]:
+    """The path of a table's CSV input, and the layout that its header must have."""
+    spellings = [(name, CORE_TABLES[name]), *([SHORT_NAMES[name]] if name in SHORT_NAMES else [])]
+    for file_name, schema in spellings:
+        if folders.exists(spark, csv_path(csv_dir, file_name)):
+            return csv_path(csv_dir, file_name), schema
+    raise InputError(f"{csv_dir} lacks the CSV input {name}")
+
+
 def read_checked_tables(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
     """The seven CSV inputs, after a dry run has shown that all exist and that every header and row is sound."""
-    missing = [name for name in CORE_TABLES if not folders.exists(spark, csv_path(csv_dir, name))]
-    if missing:
-        raise InputError(f"{csv_dir} lacks the CSV inputs {', '.join(missing)}")
+    inputs = {name: _find_input(spark, csv_dir, name) for name in CORE_TABLES}
 
     def read_checked(name: str) -> DataFrame:
-        path = csv_path(csv_dir, name)
+        path, schema = inputs[name]
         if spark.read.text(path).isEmpty():
             raise InputError(f"{path} has no header")
-        rows = read_csv_table(spark, path, CORE_TABLES[name])
+        rows = read_csv_table(spark, path, schema)
         rows.write.format("noop").mode("append").save()
-        return rows
+        return rows.toDF(*CORE_TABLES[name].names)
 
     # Spark compares headers with the schema case-sensitively only under this setting.
     with overridden(spark, {"spark.sql.caseSensitive": True}):
-        return dict(zip(CORE_TABLES, run_together(spark, [partial(read_checked, name) for name in CORE_TABLES])))
+        return dict(zip(inputs, run_together(spark, [partial(read_checked, name) for name in inputs])))
 
 
-def warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def warehouse_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Replace the seven stored tables with the CSV files in a folder, and profile what arrived.
 
     A missing input, a different header or a malformed row fails the job before any table is touched.
-    Afterwards the tables can be queried by name with ``spark.sql``.
+    Afterwards this session can query the tables by name. With ``database``, other sessions can too.
     """
     target = Warehouse.for_output(spark, out_dir, "warehouse")
     stored = target.save_all(read_checked_tables(spark, data_dir))
     target.create_views()
+    if database:
+        target.copy_to_catalog(database)
     return column_profile(spark, stored)
 
 

@@ -35,8 +35,9 @@ def mail_drop_build(
     drawn = audiences.sample_audience(audiences.audience(people, drops), sizes, size, seed)
 
     table = target.for_upserts("mail_assignments")
-    # Each drop's own row marks it as rebuilt, whether or not it has members.
-    table.upsert(stack([audiences.assign_holdout(drawn, mailed_share, seed), drops]), table.next_version())
+    # A drop without members needs a marker row to displace the members it may have had before.
+    markers = drops.join(sizes, "drop_id", "left_anti")
+    table.upsert(stack([audiences.assign_holdout(drawn, mailed_share, seed), markers]), table.next_version())
 
     arms = target.assignments.groupBy("drop_id").agg(
         F.count("*").alias("assigned"),

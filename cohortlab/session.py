@@ -28,6 +28,10 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def overridden(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
     """Apply settings for the length of a block, then put the earlier ones back."""

@@ -96,6 +96,11 @@ class Warehouse:
         for name in names:
             self.table(name).createOrReplaceTempView(name)
 
+    def copy_to_catalog(self, database: str, names: Iterable[str] = CORE_TABLES) -> None:
+        """Create or replace the tables in a database of the session's catalog, where other sessions see them."""
+        for name in names:
+            self.table(name).write.mode("overwrite").saveAsTable(f"{database}.{name}")
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table, and return it as stored."""
         if self._is_versioned(name):

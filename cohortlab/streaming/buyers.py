@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlab.functions.money import amount_sum
 from cohortlab.functions.orders import margin, revenue
 from cohortlab.operators import facts
 from cohortlab.relational.lookups import stack
@@ -46,7 +47,11 @@ class CustomerValue(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = (
             batch.groupBy("customer_id", F.col("order_date").alias("first_purchase_date"))
-            .agg(F.count("*").alias("purchases"), F.sum(revenue()).alias("revenue"), F.sum(margin()).alias("margin"))
+            .agg(
+                F.count("*").alias("purchases"),
+                amount_sum(revenue()).alias("revenue"),
+                amount_sum(margin()).alias("margin"),
+            )
             .selectExpr("*", "first_purchase_date AS last_purchase_date", "0 AS rebuys")
         )
         stored = self.buyers.read(before=batch_id, keys=batch.select("customer_id").distinct())
@@ -89,7 +94,7 @@ class BuyingSpells(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = (
             batch.groupBy("customer_id", F.col("order_date").alias("spell_start"))
-            .agg(F.count("*").alias("purchases"), F.sum(revenue()).alias("revenue"))
+            .agg(F.count("*").alias("purchases"), amount_sum(revenue()).alias("revenue"))
             .withColumn("spell_end", F.col("spell_start"))
         )
         stored = self.spells.read(before=batch_id, keys=batch.select("customer_id").distinct())

@@ -33,10 +33,10 @@ class CohortRebuy(StreamJob):
         self.cohorts = self.versioned("cohort_rebuy", REBUY_COUNTS, COHORT)
 
     def prepare(self, orders: DataFrame) -> DataFrame:
-        self.members.create(facts.cohort_members(self.customers))
         return facts.purchase_rows(orders).select("customer_id", "order_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.members.create(facts.cohort_members(self.customers))
         newly_rebought = (
             batch.groupBy("customer_id")
             .agg(F.max("order_date").alias("last_sale_date"))
@@ -47,16 +47,17 @@ class CohortRebuy(StreamJob):
         self.rebuyers.upsert(newly_rebought, batch_id)
         additions = self.rebuyers.changes(batch_id).withColumn("rebuyers", F.lit(1))
         if batch_id == 0:
-            additions = stack([additions, self._opening_counts()])
+            additions = stack([additions, facts.cohort_sizes(self.members.read())])
         self.cohorts.replace(add_to_totals(self.cohorts, additions, batch_id), batch_id)
 
     def result(self) -> DataFrame:
-        counts = self._opening_counts() if self.cohorts.latest_version() is None else self.cohorts.read()
+        if self.cohorts.latest_version() is None:
+            sizes = facts.cohort_sizes(facts.cohort_members(self.customers))
+            counts = sizes.withColumn("rebuyers", F.lit(0).cast("long"))
+        else:
+            counts = self.cohorts.read()
         return counts.withColumn("rebuy_rate_pct", percent("rebuyers", "customers", 1))
 
-    def _opening_counts(self) -> DataFrame:
-        return facts.cohort_sizes(self.members.read()).withColumn("rebuyers", F.lit(0).cast("long"))
-
 
 def _acquisitions(first_orders: DataFrame, sign: int) -> DataFrame:
     return first_orders.select(

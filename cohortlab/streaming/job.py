@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from cohortlab.functions.money import total
 from cohortlab.relational.lookups import stack
-from cohortlab.session import overridden
-from cohortlab.sources.folders import subpath
+from cohortlab.session import is_local, overridden
+from cohortlab.sources.folders import exists, subpath
 from cohortlab.sources.scratch import fresh_folder, materialized
 from cohortlab.sources.versioned import AppendTable, VersionedTable
 
@@ -25,6 +25,13 @@ STATE_DEFAULTS = {
 }
 
 
+def _state_settings(spark: SparkSession) -> dict[str, object]:
+    """The settings for streaming state that the session has left open."""
+    # State partitions are never coalesced, so Spark's default of 200 would swamp a single machine.
+    sizing = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
+    return {key: value for key, value in (STATE_DEFAULTS | sizing).items() if spark.conf.get(key, None) is None}
+
+
 def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
     """Each row once, in the micro-batch in which it first arrives. Rows with the same key are copies.
 
@@ -63,6 +70,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.spark = spark
         self.out_dir = out_dir or fresh_folder(spark, self.name)
+        self._table_paths: list[str] = []
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -78,16 +86,19 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"5 minutes"``; without one, stop once the input is used up."""
+        checkpoint = subpath(self.out_dir, "checkpoints", self.name)
+        if not exists(self.spark, checkpoint) and any(exists(self.spark, path) for path in self._table_paths):
+            # Batch numbers would start again, and new batches would be taken for replays.
+            raise FileExistsError(f"{self.out_dir} has tables of {self.name} but not their checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", subpath(self.out_dir, "checkpoints", self.name))
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(self._run_batch)
         )
-        unset = {key: value for key, value in STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
-        with overridden(self.spark, unset):
+        with overridden(self.spark, _state_settings(self.spark)):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -96,10 +107,14 @@ class StreamJob(ABC):
         return self.result()
 
     def versioned(self, name: str, schema: StructType, key: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, subpath(self.out_dir, name), schema, key)
+        return VersionedTable(self.spark, self._table_path(name), schema, key)
 
     def appended(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> AppendTable:
-        return AppendTable(self.spark, subpath(self.out_dir, name), schema, partition_by)
+        return AppendTable(self.spark, self._table_path(name), schema, partition_by)
+
+    def _table_path(self, name: str) -> str:
+        self._table_paths.append(subpath(self.out_dir, name))
+        return self._table_paths[-1]
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.output_mode == "append":

@@ -69,20 +69,21 @@ def write_warehouse(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for every table in a warehouse folder, and one of its ``purchases``."""
+    """An in-process DuckDB with a view for every table in a warehouse folder."""
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-    connection.execute(
-        """CREATE VIEW purchases AS SELECT DISTINCT * FROM shop_orders
-           WHERE is_size_exchange = 0 AND customer_id IS NOT NULL AND order_date IS NOT NULL"""
-    )
     return connection
 
 
+def exact_rows(query: catalog.Query, name: str, data_dir: str) -> list[tuple]:
+    """The rows of one of the statements that lie beside an estimate or a model."""
+    return duck(data_dir).sql(catalog.plain_sql(query, name)).fetchall()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result's rows in its own order, with dates as text and money as floats."""
 

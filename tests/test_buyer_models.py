@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortlab import Warehouse
 from cohortlab.models import forecast, propensity, queries, segments, uplift
 from cohortlab.settings import AS_OF
-from tests.support import assert_same_rows, duck, rows_of
+from tests.support import assert_same_rows, exact_rows, rows_of
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir"])
@@ -21,12 +21,9 @@ def data_dir(request):
 
 
 def test_the_long_run_mix_is_the_limit_of_repeated_moves(spark, data_dir):
-    paths = duck(data_dir).sql(
-        """SELECT list(channel_id ORDER BY order_date, order_id)
-           FROM purchases JOIN marketing_channels ON channel_id = order_channel_id GROUP BY customer_id"""
-    )
-    moves = Counter(move for (path,) in paths.fetchall() for move in zip(path, path[1:]))
-    ids = [channel_id for (channel_id,) in duck(data_dir).sql("SELECT channel_id FROM marketing_channels").fetchall()]
+    paths = exact_rows(queries.channel_long_run_mix, "channel_paths", data_dir)
+    moves = Counter(move for (path,) in paths for move in zip(path, path[1:]))
+    ids = [channel.channel_id for channel in Warehouse(spark, data_dir).channels.collect()]
     counts = np.array([[moves[source, target] for target in ids] for source in ids])
     chances = np.array([row / row.sum() if row.any() else np.full(len(ids), 1 / len(ids)) for row in counts])
     shares = np.full(len(ids), 1 / len(ids))
@@ -38,12 +35,9 @@ def test_the_long_run_mix_is_the_limit_of_repeated_moves(spark, data_dir):
 
 
 def test_recency_values_equal_a_month_by_month_count(spark, data_dir):
-    monthly = duck(data_dir).sql(
-        """SELECT customer_id, 12 * year(order_date) + month(order_date), coalesce(sum(gross_revenue - cogs), 0)
-           FROM purchases GROUP BY ALL"""
-    )
+    monthly = exact_rows(queries.recency_state_value, "monthly_buyer_margins", data_dir)
     buyers, next_months = defaultdict(dict), defaultdict(list)
-    for buyer, month, margin in monthly.fetchall():
+    for buyer, month, margin in monthly:
         buyers[buyer][month] = float(margin)
     for margins in buyers.values():
         for month in range(min(margins), 12 * 2026 + 12):
@@ -73,12 +67,8 @@ def log_terms(history, r, alpha, a, b):
 
 def test_no_nearby_parameters_fit_repeat_purchases_better(spark, data_dir):
     rows = queries.repeat_purchase_model(spark, data_dir).collect()
-    histories = duck(data_dir).sql(
-        """SELECT customer_id, count(DISTINCT order_date) - 1, (max(order_date) - min(order_date)) / 7,
-                  (DATE '2026-12-31' - min(order_date)) / 7
-           FROM purchases WHERE order_date <= DATE '2026-12-31' GROUP BY customer_id"""
-    )
-    assert_same_rows([row[:4] for row in rows], histories.fetchall())
+    histories = exact_rows(queries.repeat_purchase_model, "purchase_histories", data_dir)
+    assert_same_rows([row[:4] for row in rows], histories)
     (fitted,) = {row[4:8] for row in rows}
 
     def log_likelihood(parameters):
@@ -108,14 +98,9 @@ def test_rebuy_scores_beat_the_basket_size_on_later_cohorts(spark, medium_dir):
 
 
 def test_rebuy_scores_ignore_what_the_scored_buyers_did_later(spark, data_dir):
-    expected = duck(data_dir).sql(
-        """SELECT customer_id, began, coalesce(sum(gross_revenue) FILTER (order_date = began), 0)::DOUBLE,
-                  bool_or(order_date - began BETWEEN 1 AND 180)::INT
-           FROM (SELECT *, min(order_date) OVER (PARTITION BY customer_id) AS began FROM purchases)
-           WHERE began BETWEEN DATE '2026-01-01' AND DATE '2026-06-30' GROUP BY ALL"""
-    )
+    expected = exact_rows(queries.rebuy_propensity, "first_purchase_outcomes", data_dir)
     scored = queries.rebuy_propensity(spark, data_dir)
-    assert_same_rows(scored.drop("rebuy_score").collect(), expected.fetchall())
+    assert_same_rows(scored.drop("rebuy_score").collect(), expected)
 
     shop = Warehouse(spark, data_dir)
     is_later = (F.col("customer_id") == F.col("buyer")) & (F.col("order_date") > F.col("first_purchase_date"))
@@ -133,14 +118,9 @@ def test_the_forecast_beats_the_mean_and_last_years_revenue(spark, medium_dir):
 
 
 def test_the_forecast_ignores_orders_after_its_cutoff(spark, data_dir):
-    expected = duck(data_dir).sql(
-        """SELECT customer_id, count(*) FILTER (year(order_date) <= 2025) AS past,
-                  coalesce(sum(gross_revenue) FILTER (year(order_date) = 2025), 0)::DOUBLE,
-                  coalesce(sum(gross_revenue) FILTER (year(order_date) = 2026), 0)::DOUBLE
-           FROM purchases GROUP BY customer_id HAVING past > 0"""
-    )
+    expected = exact_rows(queries.customer_value_forecast, "yearly_buyer_revenue", data_dir)
     predicted = queries.customer_value_forecast(spark, data_dir)
-    assert_same_rows(predicted.drop("predicted_revenue").collect(), expected.fetchall())
+    assert_same_rows(predicted.drop("predicted_revenue").collect(), expected)
     assert all(0 <= row.predicted_revenue < np.inf for row in predicted.collect())
 
     known = Warehouse(spark, data_dir).orders.where("year(order_date) <= 2025")
@@ -161,13 +141,9 @@ def test_the_highest_uplift_scores_go_to_people_whom_mail_sways(spark, medium_di
 
 
 def test_uplift_ignores_a_members_own_arm_and_outcome(spark, awkward_dir):
-    expected = duck(awkward_dir).sql(
-        """SELECT drop_id, drop_date, m.customer_id, is_mailed, (count(order_id) > 0)::INT FROM mail_assignments m
-           LEFT JOIN purchases p ON p.customer_id = m.customer_id AND order_date - drop_date BETWEEN 0 AND 45
-           WHERE audience_type = 'buyer_file' AND is_mailed IN (0, 1) AND year(drop_date) >= 2026 GROUP BY ALL"""
-    )
+    expected = exact_rows(queries.mail_uplift_scores, "buyer_file_conversions", awkward_dir)
     scored = queries.mail_uplift_scores(spark, awkward_dir)
-    assert_same_rows(scored.drop("uplift").collect(), expected.fetchall())
+    assert_same_rows(scored.drop("uplift").collect(), expected)
 
     shop = Warehouse(spark, awkward_dir)
     swapped = shop.assignments.withColumn("is_mailed", F.expr("if(year(drop_date) >= 2026, 1 - is_mailed, is_mailed)"))

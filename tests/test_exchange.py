@@ -70,11 +70,21 @@ def test_single_files_with_windows_line_endings_and_no_rows_load(spark, tmp_path
     assert rows_of(profile.where("column_name = 'drop_id'")) == [("mail_assignments", "drop_id", 1, 0, 0, 0, 0)]
 
 
+def test_short_file_names_load_into_a_catalog_database(spark, tmp_path):
+    csv_dir = write_inputs(tmp_path / "in", calendar_months=None, shop_orders=None)
+    months = "month_id,month_start,month_end,year,month_number,month_label\n1,2023-01-01,2023-01-31,2023,1,2023-01"
+    (tmp_path / "in" / "months.csv").write_text(months)
+    (tmp_path / "in" / "orders.csv").write_text(f"{ORDER_HEADER}\n1,1,2023-01-05,45.5,20.0,0,2")
+    warehouse_load(spark, csv_dir, str(tmp_path / "out"), database="default")
+    assert rows_of(spark.table("default.calendar_months"), "calendar_year", "month_label") == [(2023, "2023-01")]
+    assert rows_of(spark.table("default.shop_orders"), "gross_revenue") == [(45.5,)]
+
+
 # The damaged files are made up for this test.
 @pytest.mark.parametrize(
     ("orders", "complaint"),
     [
-        (None, "lacks the CSV inputs shop_orders"),
+        (None, "lacks the CSV input shop_orders"),
         ("", "has no header"),
         (ORDER_HEADER.replace("gross_revenue,cogs", "cogs,gross_revenue"), "header does not conform"),
         (ORDER_HEADER.upper(), "header does not conform"),

@@ -10,7 +10,7 @@ from cohortlab.operators.mail import audiences, bootstrap, queries, response
 from cohortlab.plans.mail_drops import mail_drop_build
 from cohortlab.relational.lookups import stack
 from cohortlab.session import overridden
-from tests.support import LARGE_DATA_PATHS, assert_same_rows, duck, rows_of
+from tests.support import LARGE_DATA_PATHS, assert_same_rows, exact_rows, rows_of
 
 
 def draw(warehouse, customers, **options):
@@ -73,20 +73,8 @@ def test_built_drops_are_split_80_to_20_and_can_be_measured(spark, medium_dir, t
 
 
 def test_bootstrap_intervals_agree_with_the_standard_error(spark, medium_dir):
-    expected = duck(medium_dir).sql(
-        """WITH outcomes AS (
-               SELECT drop_id, is_mailed, m.customer_id, coalesce(sum(gross_revenue), 0) AS spent
-               FROM (SELECT DISTINCT * FROM mail_assignments WHERE is_mailed IN (0, 1)) m
-               LEFT JOIN purchases p ON p.customer_id = m.customer_id AND order_date - drop_date BETWEEN 0 AND 45
-               GROUP BY ALL
-           ), arms AS (
-               SELECT drop_id, is_mailed, count(*) AS n, avg(spent) AS mean, var_pop(spent) AS v
-               FROM outcomes GROUP BY ALL
-           )
-           SELECT drop_id, (sum(mean * (2 * is_mailed - 1)), sqrt(sum(v / n)), min(n))
-           FROM arms GROUP BY ALL HAVING count(*) = 2"""
-    )
-    expected = dict(expected.fetchall())
+    errors = exact_rows(queries.holdout_bootstrap_interval, "revenue_lift_standard_errors", medium_dir)
+    expected = {drop_id: figures for drop_id, *figures in errors}
     shop = Warehouse(spark, medium_dir)
     in_many_blocks = bootstrap.holdout_bootstrap_interval(shop.assignments, shop.orders, values_per_block=16)
     for intervals in (queries.holdout_bootstrap_interval(spark, medium_dir).collect(), in_many_blocks.collect()):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.functions import csv_records
-from cohortlab.functions.money import rounded_ratio
+from cohortlab.functions.money import amount_sum, rounded_ratio
 from cohortlab.functions.text import clean_key
 from cohortlab.operators.prepare.costs import estimate_cogs
 from cohortlab.operators.prepare.dimensions import month_dimension
@@ -31,6 +31,13 @@ def test_a_ratio_without_a_denominator_is_null(spark):
     assert spark.range(1).select(*ratios).first() == (None, None)
 
 
+def test_amounts_add_up_exactly_beyond_the_range_of_a_long(table):
+    amounts = {1: ["9999999999999999.99"] * 20 + ["-0.01"], 2: ["-10000.01", "9999.99", None], 3: [None]}
+    orders = table("shop_orders", [(0, buyer, None, amount) for buyer in amounts for amount in amounts[buyer]])
+    sums = orders.groupBy("customer_id").agg(amount_sum("gross_revenue"), F.sum("gross_revenue")).collect()
+    assert [fast for _, fast, _ in sums] == [plain for _, _, plain in sums]
+
+
 def test_records_are_split_only_when_their_quoting_is_sound(spark):
     fields = {
         "a,b,c": ["a", "b", "c"],

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from cohortlab.operators.sketches import distinct_buyers, distributions, overlap, queries
-from tests.support import duck
+from tests.support import exact_rows
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -13,9 +13,9 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def assert_close_counts(result, exact_rows):
+def assert_close_counts(result, counted):
     """Rows end in an exact purchase count and an estimated buyer count."""
-    exact = {row[:-2]: row[-2:] for row in exact_rows}
+    exact = {row[:-2]: row[-2:] for row in counted}
     rows = result.collect()
     assert Counter(row[:-2] for row in rows) == Counter(exact.keys())
     for row in rows:
@@ -25,43 +25,17 @@ def assert_close_counts(result, exact_rows):
 
 
 def test_rolled_up_buyers(spark, data_dir):
-    exact = duck(data_dir).sql(
-        """WITH periods AS (
-               SELECT *, date_trunc(nullif(grain, 'all'), order_date)::DATE AS period_start
-               FROM purchases, unnest(['month', 'quarter', 'year', 'all']) grains (grain)
-               WHERE order_channel_id IS NOT NULL
-           )
-           SELECT grain, period_start, order_channel_id, count(*), count(DISTINCT customer_id)
-           FROM periods GROUP BY grain, period_start, ROLLUP (order_channel_id)"""
-    )
-    assert_close_counts(queries.approx_buyers_rollup(spark, data_dir), exact.fetchall())
+    exact = exact_rows(queries.approx_buyers_rollup, "buyers_by_period", data_dir)
+    assert_close_counts(queries.approx_buyers_rollup(spark, data_dir), exact)
 
 
 def test_rolling_buyers(spark, data_dir):
-    exact = duck(data_dir).sql(
-        """WITH days AS (
-               SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS day
-               FROM purchases
-           )
-           SELECT day, length, count(order_id), count(DISTINCT customer_id)
-           FROM (SELECT * FROM days, unnest([30, 90, 365]) lengths (length))
-           LEFT JOIN purchases ON order_date > day - length AND order_date <= day GROUP BY ALL"""
-    )
-    assert_close_counts(queries.approx_rolling_buyers(spark, data_dir), exact.fetchall())
+    exact = exact_rows(queries.approx_rolling_buyers, "buyers_in_trailing_windows", data_dir)
+    assert_close_counts(queries.approx_rolling_buyers(spark, data_dir), exact)
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
-    exact = duck(data_dir).sql(
-        """WITH origins AS (
-               SELECT customer_id, min((first_order_date, acquisition_channel_id)) AS origin FROM shop_customers
-               WHERE first_order_date IS NOT NULL AND acquisition_channel_id IS NOT NULL GROUP BY ALL
-           ), buyers AS (
-               SELECT customer_id, coalesce(sum(gross_revenue), 0)::DOUBLE AS value FROM purchases GROUP BY ALL
-           )
-           SELECT (date_trunc('month', origin[1])::DATE, origin[2]), list(value ORDER BY value)
-           FROM origins JOIN buyers USING (customer_id) GROUP BY ALL"""
-    )
-    cohorts = dict(exact.fetchall())
+    cohorts = dict(exact_rows(queries.approx_ltv_quantiles, "buyer_values_by_cohort", data_dir))
     rows = queries.approx_ltv_quantiles(spark, data_dir).collect()
     assert {row[:2]: row.buyers for row in rows} == {cohort: len(values) for cohort, values in cohorts.items()}
     for row in rows:
@@ -71,10 +45,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_overlap_of_every_two_drops(spark, data_dir):
-    mailed = duck(data_dir).sql(
-        "SELECT drop_id, list(customer_id) FROM mail_assignments WHERE is_mailed = 1 GROUP BY drop_id"
-    )
-    people = {drop_id: set(ids) for drop_id, ids in mailed.fetchall()}
+    mailed = exact_rows(queries.approx_audience_overlap, "mailed_people_by_drop", data_dir)
+    people = {drop_id: set(ids) for drop_id, ids in mailed}
     rows = queries.approx_audience_overlap(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted((a, b) for a in people for b in people if a < b)
     for row in rows:
@@ -86,8 +58,7 @@ def test_overlap_of_every_two_drops(spark, data_dir):
 
 
 def test_heavy_buyers(spark, data_dir):
-    counted = duck(data_dir).sql("SELECT customer_id, count(*) FROM shop_orders WHERE customer_id NOT NULL GROUP BY 1")
-    exact = dict(counted.fetchall())
+    exact = dict(exact_rows(queries.approx_heavy_buyers, "order_rows_by_customer", data_dir))
     size = sum(exact.values())
     found = {row.customer_id: row for row in queries.approx_heavy_buyers(spark, data_dir).collect()}
     assert {buyer for buyer, orders in exact.items() if orders >= 0.001 * size} <= set(found)

@@ -8,7 +8,7 @@ import pytest
 from cohortlab import Warehouse
 from cohortlab.models import budget, calibration, queries
 from tests.awkward import CHANNELS, calendar
-from tests.support import duck, write_warehouse
+from tests.support import exact_rows, write_warehouse
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -17,11 +17,7 @@ def data_dir(request):
 
 
 def test_mix_components_add_up_to_each_months_revenue(spark, data_dir):
-    revenue = duck(data_dir).sql(
-        """SELECT month_start, sum(gross_revenue)::DOUBLE
-           FROM purchases JOIN calendar_months ON order_date BETWEEN month_start AND month_end GROUP BY ALL"""
-    )
-    revenue = dict(revenue.fetchall())
+    revenue = dict(exact_rows(queries.marketing_mix_model, "monthly_revenue", data_dir))
     parts = queries.marketing_mix_model(spark, data_dir).toPandas()
     assert not parts.duplicated(["month_start", "component"]).any()
     assert set(revenue) <= set(parts.month_start)
@@ -65,9 +61,8 @@ def test_the_mail_return_of_the_mix_model_agrees_with_the_holdouts(spark, medium
 
 def test_reallocation_keeps_the_total_and_the_bounds_and_loses_no_margin(spark, data_dir):
     plan = queries.budget_reallocation(spark, data_dir, max_shift=0.3).toPandas()
-    (funded,) = duck(data_dir).execute(
-        "SELECT count(*) FROM channel_budgets JOIN marketing_channels USING (channel_code) WHERE monthly_budget > 0"
-    ).fetchone()
+    shop = Warehouse(spark, data_dir)
+    funded = shop.budgets.where("monthly_budget > 0").join(shop.channels, "channel_code").count()
     assert len(plan) == 12 * funded and {start.year for start in plan.month_start} == {2027}
     assert plan.recommended_spend.sum() == pytest.approx(plan.planned_spend.sum(), abs=1e-6)
     assert ((plan.recommended_spend - plan.planned_spend).abs() <= 0.3 * plan.planned_spend + 0.011).all()

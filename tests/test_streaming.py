@@ -7,7 +7,7 @@ from cohortlab import Warehouse, catalog
 from cohortlab.settings import AS_OF
 from cohortlab.sources import versioned
 from cohortlab.streaming.buyers import BuyingSpells, CustomerValue
-from cohortlab.streaming.cohorts import NewCustomers
+from cohortlab.streaming.cohorts import CohortRebuy, NewCustomers
 from cohortlab.streaming.daily import DailyChannelMargin
 from cohortlab.streaming.ingest import FileIngest
 from cohortlab.streaming.job import StreamJob
@@ -110,3 +110,16 @@ def test_undated_orders_are_set_aside_once(spark, awkward_dir):
     job.catch_up(warehouse.stream("shop_orders"))
     undated = warehouse.orders.where("order_date IS NULL").distinct()
     assert sorted(job.quarantine.read().collect()) == sorted(undated.collect())
+
+
+def test_cohorts_are_listed_before_any_order_has_arrived(spark, table, tmp_path):
+    (tmp_path / "shop_orders.parquet").mkdir()
+    job = CohortRebuy(table("shop_customers", [(1, "2026-01-05", 3)]))
+    cohorts = job.catch_up(Warehouse(spark, str(tmp_path)).stream("shop_orders"))
+    assert rows_of(cohorts) == [("2026-01-01", 3, 1, 0, 0.0)]
+
+
+def test_tables_without_their_checkpoint_are_not_written_to(spark, awkward_dir, tmp_path):
+    (tmp_path / "first_orders").mkdir()
+    with pytest.raises(FileExistsError, match="checkpoint"):
+        NewCustomers(spark, str(tmp_path)).start(Warehouse(spark, awkward_dir).stream("shop_orders"))
