@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.money import ratio
 from cohortlab.operators import facts
 from cohortlab.relational.lookups import collect_summary
-from cohortlab.relational.sequences import Running
+from cohortlab.relational.sequences import Running, numbered
 from cohortlab.sources.scratch import materialize
 
 RFM_LEVELS = 5
@@ -45,11 +45,9 @@ def rfm_scores(orders: DataFrame, as_of: date) -> DataFrame:
 def revenue_concentration(orders: DataFrame) -> DataFrame:
     """Buyers in 100 equal groups by falling revenue, with each group's totals and the cumulative share."""
     buyers = facts.buyer_totals(orders).select("customer_id", "revenue", "margin")
-    ranked = Running(["shortfall", "customer_id"]).sliced(buyers.withColumn("shortfall", -F.col("revenue")))
-    size = ranked.agg(F.count("*")).scalar()
-    percentile = F.call_function("div", PERCENTILES * F.col("position") + size - 1, size).cast("int")
     groups = (
-        ranked.withColumn("percentile_no", percentile)
+        numbered(buyers, [F.desc("revenue"), "customer_id"])
+        .withColumn("percentile_no", F.expr(f"int(({PERCENTILES} * position + length - 1) div length)"))
         .groupBy("percentile_no")
         .agg(
             F.count("*").alias("buyers"),

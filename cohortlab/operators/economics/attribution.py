@@ -9,7 +9,11 @@ from cohortlab.relational.skew import HotKeys
 
 
 def _journeys(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per customer: its acquisition channel, and the first purchase on each other channel, in order."""
+    """Per customer: the ``path`` of distinct channels that it touched, and the ``turns`` at which it grew.
+
+    The path starts with the acquisition channel. A turn is the date and id of the first purchase on a
+    further channel, so both lists are bounded by the number of channels.
+    """
     first_touches = (
         facts.purchase_rows(orders)
         .groupBy("customer_id", "order_channel_id")
@@ -45,16 +49,13 @@ def attribution_comparison(customers: DataFrame, orders: DataFrame) -> DataFrame
     turns_taken = F.size(F.filter("turns", lambda turn: turn <= place))
     # Nearly all purchases of a large account come after its last new channel, and need no search.
     path_so_far = F.when(place < F.col("last_turn"), F.slice("path", 1, 1 + turns_taken)).otherwise(F.col("path"))
-    touched = F.sort_array(path_so_far)
-    patterns = journeys.withColumn("touched", touched).groupBy(
-        "acquisition_channel_id", "order_channel_id", "touched"
-    )
 
     def credited_to(channel: str) -> Column:
         return total(F.when(F.col("channel_id") == F.col(channel), F.col("revenue")))
 
     return (
-        patterns.agg(total("gross_revenue").alias("revenue"))
+        journeys.groupBy("acquisition_channel_id", "order_channel_id", F.sort_array(path_so_far).alias("touched"))
+        .agg(total("gross_revenue").alias("revenue"))
         .withColumn("channel_id", F.explode("touched"))
         .groupBy("channel_id")
         .agg(

@@ -15,13 +15,12 @@ def _links(contacts: DataFrame) -> DataFrame:
     """Tie each holder of a shared key to its lowest holder: one link per holder, however many share it."""
     tagged = [F.concat(F.lit(f"{kind}:"), clean_key(name)) for kind, name in enumerate(MATCH_KEYS)]
     keys = contacts.select("customer_id", F.explode(F.array(*tagged)).alias("match_key")).dropna()
-    holders = keys.distinct()
     shared = (
-        holders.groupBy("match_key")
-        .agg(F.min("customer_id").alias("lowest_holder"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
+        keys.groupBy("match_key")
+        .agg(F.min("customer_id").alias("lowest_holder"), F.max("customer_id").alias("highest_holder"))
+        .where("lowest_holder < highest_holder")
     )
-    return HotKeys.find(keys, "match_key").join(holders, shared)
+    return HotKeys.find(keys, "match_key").join(keys.distinct(), shared)
 
 
 def prospect_households(contacts: DataFrame) -> DataFrame:

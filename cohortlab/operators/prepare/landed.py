@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from cohortlab.functions import csv_records
 from cohortlab.relational.skew import HotKeys
 from cohortlab.sources.schemas import CUSTOMERS, ORDERS
+from cohortlab.sources.scratch import materialize
 
 OK = "ok"
 # The layout of each source that lands as files.
@@ -16,7 +17,8 @@ SOURCES = {"orders": ORDERS, "customers": CUSTOMERS}
 def _with_header_flag(lines: DataFrame, header: str) -> DataFrame:
     """All lines but the correct headers, with ``has_header`` true if their file has one and else null."""
     is_header = (F.col("line_no") == 1) & F.col("line_text").eqNullSafe(header)
-    sound_files = lines.where(is_header).select("file_name").distinct().withColumn("has_header", F.lit(True))
+    # Once the list is stored Spark knows its size, and if it is small broadcasts it instead of shuffling the lines.
+    sound_files = materialize(lines.where(is_header).selectExpr("file_name", "true AS has_header").distinct())
     return HotKeys.find(lines, "file_name").join(lines.where(~is_header), sound_files, "left")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.dates import span
 from cohortlab.functions.money import ratio
 from cohortlab.operators.mail.windows import MAILED
-from cohortlab.relational.sequences import Running
+from cohortlab.relational.sequences import numbered
 
 # Theta sketches of 2^15 entries: exact up to that many people, and a standard error of 0.6% beyond.
 LG_ENTRIES = 15
@@ -24,9 +24,9 @@ def audience_overlap(assignments: DataFrame) -> DataFrame:
         .groupBy("drop_id")
         .agg(F.count("*").alias("audience"), F.theta_sketch_agg("customer_id", LG_ENTRIES).alias("sketch"))
     )
-    numbered = Running(["drop_id"]).sliced(audiences)
-    earlier = numbered.selectExpr("position", "drop_id AS drop_a", "audience AS audience_a", "sketch AS a")
-    later = numbered.selectExpr("position", "drop_id AS drop_b", "audience AS audience_b", "sketch AS b")
+    drops = numbered(audiences, ["drop_id"])
+    earlier = drops.selectExpr("position", "drop_id AS drop_a", "audience AS audience_a", "sketch AS a")
+    later = drops.selectExpr("position", "drop_id AS drop_b", "audience AS audience_b", "sketch AS b")
     partners = F.explode(span(F.lit(1), F.col("position") - 1))
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return (

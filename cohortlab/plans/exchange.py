@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlab.operators.quality.profile import column_profile
@@ -40,14 +41,30 @@ def _find_input(spark: SparkSession, csv_dir: str, name: str) -> tuple[str, Stru
     raise InputError(f"{csv_dir} lacks the CSV input {name}")
 
 
+def _check_text(spark: SparkSession, path: str) -> None:
+    """Catch what the CSV parser lets pass: no header at all, and an open quote, which swallows the rows after it."""
+    lines = spark.read.text(path)
+    if lines.isEmpty():
+        raise InputError(f"{path} has no header")
+    unclosed = (
+        lines.where(F.col("value").contains('"'))
+        .select("_metadata.file_path", F.regexp_count("value", F.lit('"')).alias("quotes"))
+        .groupBy("file_path")
+        .agg(F.sum("quotes").alias("quotes"))
+        .where("quotes % 2 = 1")
+        .first()
+    )
+    if unclosed:
+        raise InputError(f"{unclosed.file_path} has an unclosed quote")
+
+
 def read_checked_tables(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
     """The seven CSV inputs, after a dry run has shown that all exist and that every header and row is sound."""
     inputs = {name: _find_input(spark, csv_dir, name) for name in CORE_TABLES}
 
     def read_checked(name: str) -> DataFrame:
         path, schema = inputs[name]
-        if spark.read.text(path).isEmpty():
-            raise InputError(f"{path} has no header")
+        _check_text(spark, path)
         rows = read_csv_table(spark, path, schema)
         rows.write.format("noop").mode("append").save()
         return rows.toDF(*CORE_TABLES[name].names)

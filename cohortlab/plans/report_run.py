@@ -8,13 +8,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.operators import facts
 from cohortlab.operators.cohorts import queries as cohorts
 from cohortlab.operators.economics import queries as economics
 from cohortlab.operators.mail import queries as mail
 from cohortlab.operators.quality import queries as quality
 from cohortlab.operators.quality.profile import table_size
 from cohortlab.relational.lookups import stack
-from cohortlab.session import run_together
+from cohortlab.session import cached, run_together
 from cohortlab.settings import SHOP_PROSPECT_FLOOR
 from cohortlab.sources import folders
 from cohortlab.sources.schemas import CORE_TABLES
@@ -80,7 +81,9 @@ def warehouse_report_run(
 
     _store_once(copy, {name: partial(source.table, name) for name in CORE_TABLES}, run_id)
     reports = {name: partial(query, spark, copy.folder) for name, query in standard_reports(prospect_floor).items()}
-    written = _store_once(target.below("reports"), reports, run_id)
+    # Four reports start from each customer's order totals; Spark finds the cached plan within theirs.
+    with cached(facts.order_totals(copy.orders)):
+        written = _store_once(target.below("reports"), reports, run_id)
     return stack(
         table_size(rows).select(F.lit(name).alias("report_name"), F.lit(number).alias("report_no"), "*")
         for number, (name, rows) in enumerate(zip(reports, written), start=1)

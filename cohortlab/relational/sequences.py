@@ -1,8 +1,10 @@
 """Row numbers, running totals and neighbouring values over sequences too long for one task.
 
 A window sorts each key's rows in a single task. Here a long sequence is cut into consecutive slices
-by range partitioning. Each slice is windowed on its own, and then corrected with a one-row summary
-of the slices around it.
+by range partitioning. Each slice is processed on its own, and then corrected with a one-row summary
+of the slices around it. The only windows over a whole sequence are those over these summaries.
+
+Range boundaries come from a random probe, so the slices are stored before they are read twice.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,26 +14,58 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.money import or_zero
+from cohortlab.relational.lookups import broadcast_if_small
 from cohortlab.relational.skew import HotKeys
+from cohortlab.session import shuffle_partitions
 from cohortlab.sources.scratch import materialize
 
 
+def numbered(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
+    """Add each row's ``position`` from 1 and the ``length`` of its sequence: its group, or the whole table."""
+    ranged = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    marks = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    slices = materialize(ranged.withColumns(marks))
+    summaries = slices.groupBy(*by, "_slice").agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
+    sequence = Window.partitionBy(*by)
+    offsets = summaries.select(
+        *by,
+        "_slice",
+        (F.sum("size").over(sequence.orderBy("_slice")) - F.col("last_row")).alias("_offset"),
+        F.sum("size").over(sequence).alias("length"),
+    )
+    joined = slices.join(broadcast_if_small(offsets), [*by, "_slice"])
+    return joined.select(*rows.columns, (F.col("_row") + F.col("_offset")).alias("position"), "length")
+
+
+def first_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], n: int, number: str) -> DataFrame:
+    """The first ``n`` rows of each group, numbered from 1.
+
+    For a small ``n``, Spark keeps only each task's own first rows before the shuffle. Beyond the size
+    up to which it does so, groups are numbered in slices.
+    """
+    if n < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    else:
+        ranked = numbered(rows, order, [group])
+    return ranked.where(F.col("position") <= n).select(*rows.columns, F.col("position").cast("int").alias(number))
+
+
 @dataclass(frozen=True)
 class Running:
-    """The columns to add along a sequence. Each mapping goes from a new name to its source column.
+    """The columns to add along each key's sequence. Each mapping goes from a new name to its source column.
 
-    Rows can be numbered in any ``order``. The other columns need one of plain, non-null columns that
-    tell a sequence's rows apart. The sources of ``totals`` must be non-null too.
+    The ``order`` columns must be non-null and tell a key's rows apart. The sources of ``totals`` must be
+    non-null too.
     """
 
-    order: Sequence[Column | str]
+    order: Sequence[str]
     number: str = "position"
     totals: Mapping[str, str] = field(default_factory=dict)
     previous: Mapping[str, str] = field(default_factory=dict)
     following: Mapping[str, str] = field(default_factory=dict)
 
     def per_key(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
-        """One sequence per key; only the hot keys pay for slicing."""
+        """For a mix of short and long sequences. Only the hot keys pay for slicing."""
         ordinary, heavy = hot.split(rows)
         result = self.windowed(ordinary, hot.key)
         return result.unionByName(self.sliced(heavy, hot.key)) if hot else result
@@ -47,33 +81,34 @@ class Running:
             | {name: F.lead(source).over(along) for name, source in self.following.items()}
         )
 
-    def sliced(self, rows: DataFrame, *by: str) -> DataFrame:
-        """For sequences of any length. Without ``by``, the whole table is one sequence."""
-        # Range boundaries come from a random probe, so the slices are stored before they are read twice.
-        ranged = rows.repartitionByRange(*by, *self.order)
-        slices = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-        joined = self.windowed(slices, *by, "_slice").join(self._surroundings(slices, by), [*by, "_slice"])
+    def sliced(self, rows: DataFrame, key: str) -> DataFrame:
+        """For sequences of any length."""
+        slices = materialize(rows.repartitionByRange(key, *self.order).withColumn("_slice", F.spark_partition_id()))
+        joined = slices.join(broadcast_if_small(self._surroundings(slices, key)), [key, "_slice"])
+        # Hashing would put several slices into one task and leave others idle.
+        placed = joined.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
 
         def at_edge(edge: Column, name: str) -> Column:
             return F.when(edge, F.col(f"_around.{name}")).otherwise(F.col(name))
 
         is_first, is_last = F.col(self.number) == 1, F.col(self.number) == F.col("_around.size")
-        return joined.withColumns(
+        corrected = (
             {name: F.col(name) + or_zero(f"_around.{name}") for name in (self.number, *self.totals)}
             | {name: at_edge(is_first, name) for name in self.previous}
             | {name: at_edge(is_last, name) for name in self.following}
-        ).drop("_slice", "_around")
+        )
+        return self.windowed(placed, key, "_slice").withColumns(corrected).drop("_slice", "_around")
 
-    def _surroundings(self, slices: DataFrame, by: Sequence[str]) -> DataFrame:
+    def _surroundings(self, slices: DataFrame, key: str) -> DataFrame:
         """Per slice: its size, the totals of earlier slices, and the values just outside its two ends."""
         place = F.struct(*self.order)
-        summaries = slices.groupBy(*by, "_slice").agg(
+        summaries = slices.groupBy(key, "_slice").agg(
             F.count("*").alias(self.number),
             *(F.sum(source).alias(name) for name, source in self.totals.items()),
             *(F.max_by(source, place).alias(name) for name, source in self.previous.items()),
             *(F.min_by(source, place).alias(name) for name, source in self.following.items()),
         )
-        along = Window.partitionBy(*by).orderBy("_slice")
+        along = Window.partitionBy(key).orderBy("_slice")
         earlier = along.rowsBetween(Window.unboundedPreceding, -1)
         around = F.struct(
             F.col(self.number).alias("size"),
@@ -81,17 +116,4 @@ class Running:
             *(F.lag(name).over(along).alias(name) for name in self.previous),
             *(F.lead(name).over(along).alias(name) for name in self.following),
         )
-        return summaries.select(*by, "_slice", around.alias("_around"))
-
-
-def first_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], n: int, number: str) -> DataFrame:
-    """The first ``n`` rows of each group, numbered from 1.
-
-    For a small ``n``, Spark keeps only each task's own first rows before the shuffle. Beyond the size
-    up to which it does so, groups are numbered in slices.
-    """
-    if n < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        ranked = rows.withColumn(number, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
-    else:
-        ranked = Running(order, number).sliced(rows, group)
-    return ranked.where(F.col(number) <= n).select(*rows.columns, F.col(number).cast("int"))
+        return summaries.select(key, "_slice", around.alias("_around"))

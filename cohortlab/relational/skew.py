@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.relational.lookups import local_table
+from cohortlab.session import shuffle_partitions
 from cohortlab.settings import CHUNK_ROWS, HOT_KEY_ROWS
 from cohortlab.sources.schemas import INT, layout
 
@@ -42,7 +43,7 @@ class HotKeys:
         heaviest = frequent.orderBy(F.desc("count")).take(MOST_HOT_KEYS)
         if not heaviest:
             return cls(key, None)
-        most_salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most_salts = 4 * shuffle_partitions(spark)
         salts = [(value, min(ceil(4 * count / hits), most_salts)) for value, count in heaviest]
         return cls(key, F.broadcast(local_table(spark, salts, layout(probe.schema, _salts=INT))))
 

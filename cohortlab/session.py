@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A report run or a stream cycles through more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,6 +34,10 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overridden(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
     """Apply settings for the length of a block, then put the earlier ones back."""

@@ -37,12 +37,11 @@ class CohortRebuy(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.members.create(facts.cohort_members(self.customers))
+        buyers = batch.groupBy("customer_id").agg(F.max("order_date").alias("last_sale_date"))
         newly_rebought = (
-            batch.groupBy("customer_id")
-            .agg(F.max("order_date").alias("last_sale_date"))
-            .join(self.members.read(), "customer_id")
+            buyers.join(self.members.read(), "customer_id")
             .where(F.col("last_sale_date") > F.col("first_order_date"))
-            .join(self.rebuyers.read(before=batch_id), "customer_id", "left_anti")
+            .join(self.rebuyers.read(before=batch_id, keys=buyers), "customer_id", "left_anti")
         )
         self.rebuyers.upsert(newly_rebought, batch_id)
         additions = self.rebuyers.changes(batch_id).withColumn("rebuyers", F.lit(1))

@@ -1,6 +1,5 @@
 """Matching the stream of mail assignments with the stream of orders."""
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,25 +42,29 @@ class HoldoutConversions(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_members = batch.where(F.isnull("order_id")).select(ASSIGNMENTS.names)
         new_purchases = batch.where(F.isnotnull("order_id")).select(PURCHASES.names)
+        # Literal date bounds let the scans skip the stored files that no new row can match.
+        first_drop, last_drop, first_order, last_order = batch.agg(
+            F.min("drop_date"), F.max("drop_date"), F.min("order_date"), F.max("order_date")
+        ).first()
+        pairs = []
+        if first_order:
+            in_reach = F.col("drop_date").between(F.date_sub(F.lit(first_order), self.window_days), last_order)
+            members = stack([new_members, self.members.read(before=batch_id)]).where(in_reach)
+            pairs.append(self._match(members, new_purchases))
+        if first_drop and batch_id > 0:
+            in_reach = F.col("order_date").between(first_drop, F.date_add(F.lit(last_drop), self.window_days))
+            pairs.append(self._match(new_members, self.purchases.read(before=batch_id).where(in_reach)))
         writes = [
-            partial(self._append_responses, new_members, new_purchases, batch_id),
             partial(self.members.append, new_members, batch_id),
             partial(self.purchases.append, new_purchases, batch_id),
         ]
+        if pairs:
+            writes.append(partial(self.responses.append, stack(pairs), batch_id))
         run_together(self.spark, writes)
 
     def result(self) -> DataFrame:
         return self.responses.read()
 
-    def _append_responses(self, new_members: DataFrame, new_purchases: DataFrame, batch_id: int) -> None:
-        pairs = [self._match(stack([new_members, self.members.read(before=batch_id)]), new_purchases)]
-        first_drop, last_drop = new_members.agg(F.min("drop_date"), F.max("drop_date")).first()
-        if batch_id > 0 and first_drop:
-            # Literal bounds let the scan skip the stored files that lie outside the new members' windows.
-            in_reach = F.col("order_date").between(first_drop, last_drop + timedelta(self.window_days))
-            pairs.append(self._match(new_members, self.purchases.read(before=batch_id).where(in_reach)))
-        self.responses.append(stack(pairs), batch_id)
-
     def _match(self, members: DataFrame, purchases: DataFrame) -> DataFrame:
         nearby = purchases.join(window_calendar(members, self.window_days), "order_date")
         return HotKeys.find(purchases, "customer_id").join(nearby, members, also_on=["drop_date"])

@@ -100,11 +100,13 @@ class QualityMonitor(StreamJob):
                 F.count("is_size_exchange").alias("flagged_updates"),
             )
         )
+        # Narrowing the customers to the batch's ids first spares a small batch the shuffle of all of them.
+        known = self.customer_ids.join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
         orphans = (
             batch.where(F.col("customer_id") < self.prospect_floor)
             .groupBy("customer_id", "day")
             .count()
-            .join(self.customer_ids, "customer_id", "left_anti")
+            .join(known, "customer_id", "left_anti")
             .groupBy("day")
             .agg(F.sum("count").alias("orphan_updates"))
         )

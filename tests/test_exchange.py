@@ -91,8 +91,9 @@ def test_short_file_names_load_into_a_catalog_database(spark, tmp_path):
         (f"{ORDER_HEADER}\n1,1,2024-02-30,1,1,0,1", "MALFORMED"),
         (f"{ORDER_HEADER}\n1,1,2024-02-03,1,1,0", "MALFORMED"),
         (f"{ORDER_HEADER}\n1,one,2024-02-03,1,1,0,1", "MALFORMED"),
+        (f'{ORDER_HEADER}\n1,1,2024-02-03,1,1,0,"1', "unclosed quote"),
     ],
-    ids=["missing", "blank", "swapped header", "upper-case header", "bad date", "short row", "bad number"],
+    ids=["missing", "blank", "swapped header", "upper-case header", "bad date", "short row", "bad number", "quote"],
 )
 def test_bad_input_fails_before_any_table_is_written(spark, tmp_path, orders, complaint):
     with pytest.raises(Exception, match=complaint):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.relational.components import connected_components
 from cohortlab.relational.lookups import broadcast_if_small
-from cohortlab.relational.sequences import Running, first_per_group
+from cohortlab.relational.sequences import Running, first_per_group, numbered
 from cohortlab.relational.skew import HotKeys, repeat_rows
 from cohortlab.session import overridden
 from cohortlab.settings import BROADCAST_ROWS, HOT_KEY_ROWS
@@ -55,8 +55,9 @@ def test_sliced_sequences_equal_windowed_ones(skewed, large_data_paths):
 
 
 def test_a_whole_table_can_be_numbered(skewed, large_data_paths):
-    numbered = Running([F.desc("id")]).sliced(skewed)
-    assert {row.id + row.position for row in numbered.collect()} == {600}
+    rows = numbered(skewed, [F.desc("id")]).collect()
+    assert len(rows) == 600
+    assert {(row.id + row.position, row.length) for row in rows} == {(600, 600)}
 
 
 def test_small_heads_of_groups_are_cut_before_the_shuffle(skewed):
