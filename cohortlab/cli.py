@@ -2,12 +2,14 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Sequence
 from datetime import date
 
 from cohortlab import catalog
 from cohortlab.session import build_session
 from cohortlab.sources.csv_tables import csv_path, write_csv_table
+from cohortlab.sources.scratch import fresh_folder
 from cohortlab.sources.warehouse import Warehouse
 
 
@@ -50,10 +52,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one query. Errors are not caught, so a failed job ends with a non-zero status."""
     options = build_parser().parse_args(arguments)
     keywords = {parameter.name: getattr(options, parameter.name) for parameter in _keyword_parameters(options.query)}
-    result = options.query(build_session(options.master), options.data_dir, **keywords)
+    spark = build_session(options.master)
+    if "out_dir" in keywords and not keywords["out_dir"]:
+        keywords["out_dir"] = fresh_folder(spark, options.name)
+        print(f"Writing to {keywords['out_dir']}", file=sys.stderr)
+    result = options.query(spark, options.data_dir, **keywords)
     if not options.save:
         result.show(options.rows, truncate=60)
     elif options.format == "csv":
         write_csv_table(result, csv_path(options.save, options.name), result.schema)
     else:
-        Warehouse(result.sparkSession, options.save).save(options.name, result)
+        Warehouse(spark, options.save).save(options.name, result)

@@ -1,7 +1,7 @@
 """Strict checks on single CSV lines.
 
-Spark's CSV parser forgives stray quotes, pads short records and rounds surplus decimals. Landed
-files are held to a stricter standard, so that a damaged line is quarantined instead of guessed at.
+Spark's CSV parser forgives stray quotes, short records and surplus decimals. Landed files are
+held to a stricter standard, so that a damaged line is quarantined instead of guessed at.
 """
 
 from pyspark.sql import Column

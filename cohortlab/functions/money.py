@@ -46,7 +46,7 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int) -> Column:
     """A quotient of counts or amounts, with exact halves rounded away from zero.
 
-    Decimal division rounds at a fixed scale, which can push a near tie over the edge. Counting the
+    A decimal quotient is rounded at a fixed scale, which can push a near tie over the edge. Counting the
     whole half-units in the quotient involves no such first rounding. Null for a zero denominator.
     """
     half_unit = Decimal(5).scaleb(-places - 1)

@@ -133,6 +133,8 @@ def budget_reallocation(
     draws from existing customers. Other channels are taken at ``untested_caused_share``. No budget moves
     by more than ``max_shift``, since the curves are not known far from past spend.
     """
+    if not 0 <= max_shift <= 1:
+        raise ValueError(f"max_shift is a fraction from 0 to 1, not {max_shift}")
     spark = orders.sparkSession
     past_months = months.where(F.col("month_end") <= as_of)
     summaries = [

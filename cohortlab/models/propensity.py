@@ -1,4 +1,4 @@
-"""Which new buyers will come back, judged from their first day alone."""
+"""Which new buyers will come back, assessed from their first day alone."""
 
 from datetime import date
 

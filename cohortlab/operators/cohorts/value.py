@@ -70,7 +70,7 @@ def channel_cohort_ltv(
     )
     rows = F.col("row_count")
     # An id's value counts once per row of the id, and enters a cohort's mean once per row in the cohort.
-    weight = rows.cast("decimal(12,0)") * F.col("id_rows").cast("decimal(12,0)")
+    weight = rows.cast("decimal(18,0)") * F.col("id_rows").cast("decimal(18,0)")
     sums = (
         cells.join(facts.order_totals(orders), "customer_id", "left")
         .groupBy("month_id", "channel_id")

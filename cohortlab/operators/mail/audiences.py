@@ -92,5 +92,7 @@ def sample_audience(
 
 def assign_holdout(members: DataFrame, mailed_share: float = MAILED_SHARE, seed: int = SEED) -> DataFrame:
     """Put each member into an arm. The arm depends only on the seed, the drop and the person."""
+    if not 0 <= mailed_share <= 1:
+        raise ValueError(f"mailed_share is a fraction from 0 to 1, not {mailed_share}")
     is_mailed = uniform_draw("arm", seed, "drop_id", "customer_id") < mailed_share
     return members.withColumn("is_mailed", is_mailed.cast("int")).select(ASSIGNMENTS.names)

@@ -1,6 +1,6 @@
 """The hygiene checks as a verdict on every row, to separate trusted rows from the rest.
 
-Rows are judged once per group of exact copies, and carry the group's ``row_count``.
+Rows are assessed once per group of exact copies, and carry the group's ``row_count``.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ PUBLISHED = "published"
 CONFLICT = "conflict"
 
 
-def judge_customers(customers: DataFrame, channels: DataFrame, months: DataFrame) -> DataFrame:
+def assess_customers(customers: DataFrame, channels: DataFrame, months: DataFrame) -> DataFrame:
     """Distinct customer rows with the first verdict that applies: conflict, bad_channel, bad_month, published."""
     distinct = facts.count_copies(customers)
     conflicts = distinct.groupBy("customer_id").agg(F.count("*").alias("variants")).where("variants > 1")
@@ -32,7 +32,7 @@ def judge_customers(customers: DataFrame, channels: DataFrame, months: DataFrame
     return rows.select(*distinct.columns, verdict.alias("verdict"))
 
 
-def judge_orders(
+def assess_orders(
     orders: DataFrame, customers: DataFrame, channels: DataFrame, prospect_floor: int = DEFAULT_PROSPECT_FLOOR
 ) -> DataFrame:
     """Distinct order rows with the first verdict that applies: orphan, bad_channel, published."""
@@ -47,12 +47,12 @@ def judge_orders(
     return rows.select(*distinct.columns, verdict.alias("verdict"))
 
 
-def trusted_rows(judged: DataFrame) -> DataFrame:
+def trusted_rows(assessed: DataFrame) -> DataFrame:
     """One unchanged copy of each row that passed."""
-    return judged.where(F.col("verdict") == PUBLISHED).drop("row_count", "verdict")
+    return assessed.where(F.col("verdict") == PUBLISHED).drop("row_count", "verdict")
 
 
-def rejected_rows(judged: DataFrame) -> DataFrame:
+def rejected_rows(assessed: DataFrame) -> DataFrame:
     """Every other input row with its verdict. Copies beyond the first are ``copy``, unless in conflict."""
     verdict, row_count = F.col("verdict"), F.col("row_count")
     surplus = F.when(verdict == CONFLICT, 0).otherwise(row_count - 1)
@@ -60,6 +60,6 @@ def rejected_rows(judged: DataFrame) -> DataFrame:
         F.struct(verdict, (row_count - surplus).alias("times")),
         F.struct(F.lit("copy").alias("verdict"), surplus.alias("times")),
     )
-    columns = [name for name in judged.columns if name not in ("row_count", "verdict")]
-    counted = judged.where((verdict != PUBLISHED) | (row_count > 1)).select(*columns, F.inline(shares))
+    columns = [name for name in assessed.columns if name not in ("row_count", "verdict")]
+    counted = assessed.where((verdict != PUBLISHED) | (row_count > 1)).select(*columns, F.inline(shares))
     return repeat_rows(counted.where(verdict != PUBLISHED), "times")

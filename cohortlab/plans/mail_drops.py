@@ -11,7 +11,15 @@ from cohortlab.operators.mail.windows import HOLDOUT, MAILED, in_arm
 from cohortlab.relational.lookups import stack
 from cohortlab.settings import MAILED_SHARE, SAMPLE_SIZE, SEED
 from cohortlab.sources.scratch import materialize
-from cohortlab.sources.warehouse import Warehouse
+from cohortlab.sources.warehouse import InputError, Warehouse
+
+
+def _chosen_drops(schedule: DataFrame, drop_ids: Sequence[str]) -> DataFrame:
+    chosen = schedule.where(F.col("drop_id").isin(*drop_ids))
+    unknown = set(drop_ids) - {row.drop_id for row in chosen.take(len(drop_ids))}
+    if unknown:
+        raise InputError(f"The schedule lacks the drops {', '.join(sorted(unknown))}")
+    return chosen
 
 
 def mail_drop_build(
@@ -29,7 +37,7 @@ def mail_drop_build(
     audience is now empty; other drops keep theirs.
     """
     source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, out_dir, "drops")
-    drops = source.drops.where(F.col("drop_id").isin(*drop_ids)) if drop_ids else source.drops
+    drops = _chosen_drops(source.drops, drop_ids) if drop_ids else source.drops
     people = materialize(audiences.mailable_people(source.customers, source.contacts))
     sizes = materialize(audiences.pool_sizes(people, drops))
     drawn = audiences.sample_audience(audiences.audience(people, drops), sizes, size, seed)

@@ -14,9 +14,9 @@ from cohortlab.sources.scratch import materialized
 from cohortlab.sources.warehouse import Warehouse
 
 
-def _publish(judged: DataFrame, target: Warehouse, name: str, record_id: str, revenue: Column) -> DataFrame:
+def _publish(assessed: DataFrame, target: Warehouse, name: str, record_id: str, revenue: Column) -> DataFrame:
     """Store one table's clean and quarantined rows, and count them by verdict as stored."""
-    with materialized(target.spark, judged) as rows:
+    with materialized(target.spark, assessed) as rows:
         writes = [
             partial(target.below("clean").save, name, verdicts.trusted_rows(rows)),
             partial(target.below("quarantine").save, name, verdicts.rejected_rows(rows)),
@@ -45,11 +45,11 @@ def quality_quarantine_publish(
         source.require_apart_from(target.below(outlet))
 
     def publish_customers() -> DataFrame:
-        judged = verdicts.judge_customers(source.customers, source.channels, source.months)
-        return _publish(judged, target, "shop_customers", "customer_id", F.lit(None))
+        assessed = verdicts.assess_customers(source.customers, source.channels, source.months)
+        return _publish(assessed, target, "shop_customers", "customer_id", F.lit(None))
 
     def publish_orders() -> DataFrame:
-        judged = verdicts.judge_orders(source.orders, source.customers, source.channels, prospect_floor)
-        return _publish(judged, target, "shop_orders", "order_id", total("gross_revenue"))
+        assessed = verdicts.assess_orders(source.orders, source.customers, source.channels, prospect_floor)
+        return _publish(assessed, target, "shop_orders", "order_id", total("gross_revenue"))
 
     return stack(run_together(spark, [publish_customers, publish_orders]))

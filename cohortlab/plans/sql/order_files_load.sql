@@ -21,7 +21,7 @@ typed AS (
            try_cast(regexp_extract(f[7], '^-?[0-9]+$') AS BIGINT) AS v7
     FROM split WHERE NOT is_header
 ),
-judged AS (
+assessed AS (
     SELECT *, CASE WHEN NOT has_header THEN 'bad_header' WHEN NOT has_shape THEN 'bad_shape'
                    WHEN v1 IS NULL OR year(v3) = 0
                      OR list_count(f) <> list_count([v1, v2, year(v3), v4, v5, v6, v7]) THEN 'bad_value'
@@ -31,4 +31,4 @@ judged AS (
 SELECT line_id, line.file_name, line.line_no, line.status, ok.v1 AS order_id, ok.v2 AS customer_id,
        ok.v3 AS order_date, ok.v4 AS gross_revenue, ok.v5 AS cogs, ok.v6 AS is_size_exchange,
        ok.v7 AS order_channel_id
-FROM judged line LEFT JOIN (SELECT * FROM judged WHERE status = 'ok') ok USING (line_id)
+FROM assessed line LEFT JOIN (SELECT * FROM assessed WHERE status = 'ok') ok USING (line_id)

@@ -5,7 +5,7 @@ WITH numbered_customers AS (
     FROM shop_customers person
 ),
 numbered_orders AS (SELECT *, row_number() OVER (PARTITION BY order_id) AS copy_no FROM shop_orders),
-judged AS (
+assessed AS (
     SELECT 'shop_customers' AS table_name, customer_id AS id, NULL AS amount,
            CASE WHEN variants > 1 THEN 'conflict' WHEN copy_no > 1 THEN 'copy'
                 WHEN channel_id IS NULL THEN 'bad_channel' WHEN month_id IS NULL THEN 'bad_month'
@@ -22,4 +22,4 @@ judged AS (
     FROM numbered_orders LEFT JOIN marketing_channels ON channel_id = order_channel_id
 )
 SELECT table_name, verdict, count(*) AS row_count, count(DISTINCT id) AS distinct_ids, sum(amount)::DOUBLE AS revenue
-FROM judged GROUP BY ALL
+FROM assessed GROUP BY ALL

@@ -37,7 +37,7 @@ _UPDATABLE = {
 
 
 class InputError(ValueError):
-    """An input table is missing, lacks declared columns, or would be overwritten by the job that reads it."""
+    """An input is missing, lacks its declared layout, or would be overwritten by the job that reads it."""
 
 
 def table_path(folder: str, name: str) -> str:

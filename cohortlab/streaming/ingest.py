@@ -28,7 +28,7 @@ LEDGER = layout(
 class FileIngest(StreamJob):
     """Stages well-formed lines by source, quarantines the others, and keeps a ledger per file.
 
-    A file's lines may arrive in any order, so a line is judged by its shape alone. The ledger tells
+    A file's lines may arrive in any order, so a line is assessed by its shape alone. The ledger tells
     whether the file's header has arrived and is right.
     """
 

@@ -31,3 +31,22 @@ def test_a_report_is_printed(spark, small_dir, capsys):
 def test_a_result_is_saved_whole(spark, small_dir, tmp_path, file_format):
     cli.main(["cohort_spine", small_dir, "--save", str(tmp_path), "--format", file_format])
     assert spark.read.load(str(tmp_path / f"cohort_spine.{file_format}"), file_format, header=True).count() == 360
+
+
+def test_a_job_without_an_output_folder_says_where_it_writes(spark, small_dir, capsys):
+    cli.main(["margin_cube", small_dir])
+    out_dir = capsys.readouterr().err.removeprefix("Writing to ").strip()
+    assert not spark.read.parquet(f"{out_dir}/margin_cube.parquet").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("name", "option", "value"),
+    [
+        ("assign_holdout", "--mailed-share", "80"),
+        ("budget_reallocation", "--max-shift", "20"),
+        ("mail_drop_build", "--drop-ids", "no_such_drop"),
+    ],
+)
+def test_a_mistaken_value_is_named_and_refused(spark, small_dir, name, option, value):
+    with pytest.raises(ValueError, match=value):
+        cli.main([name, small_dir, option, value])
