@@ -1,37 +1,37 @@
 """How much the choice of attribution rule moves revenue between channels."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.money import ratio, total
+from cohortlab.functions.money import amount_sum, ratio, total
+from cohortlab.functions.orders import revenue
 from cohortlab.operators import facts
 from cohortlab.relational.skew import HotKeys
 
 
-def _journeys(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per customer: the ``path`` of distinct channels that it touched, and the ``turns`` at which it grew.
+def _place() -> Column:
+    """A purchase's place in its customer's history."""
+    return F.struct("order_date", "order_id")
 
-    The path starts with the acquisition channel. A turn is the date and id of the first purchase on a
-    further channel, so both lists are bounded by the number of channels.
+
+def _stages(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each customer's history in stages, from ``since`` up to ``until``, with the channels ``touched`` by then.
+
+    A stage begins with the first purchase on a channel, so a customer has no more stages than there are channels.
     """
-    first_touches = (
-        facts.purchase_rows(orders)
-        .groupBy("customer_id", "order_channel_id")
-        .agg(F.min(F.struct("order_date", "order_id")).alias("since"))
-        .groupBy("customer_id")
-        .agg(F.collect_list(F.struct("since", "order_channel_id")).alias("touches"))
-    )
     origins = facts.cohort_members(customers).selectExpr("customer_id", "channel_id AS acquisition_channel_id")
-    others = F.filter("touches", lambda touch: touch["order_channel_id"] != F.col("acquisition_channel_id"))
+    along = Window.partitionBy("customer_id").orderBy("since")
+    used = F.collect_list("order_channel_id").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        origins.join(first_touches, "customer_id")
-        .withColumn("touches", F.sort_array(others))
-        .selectExpr(
-            "customer_id",
-            "acquisition_channel_id",
-            "array_prepend(touches.order_channel_id, acquisition_channel_id) AS path",
-            "touches.since AS turns",
-            "array_max(touches.since) AS last_turn",
+        facts.purchase_rows(orders)
+        .groupBy("customer_id", "order_channel_id")
+        .agg(F.min(_place()).alias("since"))
+        .join(origins, "customer_id")
+        .select(
+            *origins.columns,
+            "since",
+            F.lead("since").over(along).alias("until"),
+            F.sort_array(F.array_union(F.array("acquisition_channel_id"), used)).alias("touched"),
         )
     )
 
@@ -40,22 +40,20 @@ def attribution_comparison(customers: DataFrame, orders: DataFrame) -> DataFrame
     """Revenue per channel under three rules that all hand out the same total.
 
     First touch credits the acquiring channel and the second rule the order's own. The shared rule splits
-    an order evenly over all channels that its customer had touched by then. Knowing when each channel
-    was first touched settles that for every order on its own, so no history has to be sorted.
+    an order evenly over all channels that its customer had touched by then. Each purchase finds those by
+    looking up its stage, so no customer's purchases have to be sorted.
     """
     placed = orders.where(F.isnotnull("order_channel_id"))
-    journeys = HotKeys.find(orders, "customer_id").join(facts.purchases(placed), _journeys(customers, placed))
-    place = F.struct("order_date", "order_id")
-    turns_taken = F.size(F.filter("turns", lambda turn: turn <= place))
-    # Nearly all purchases of a large account come after its last new channel, and need no search.
-    path_so_far = F.when(place < F.col("last_turn"), F.slice("path", 1, 1 + turns_taken)).otherwise(F.col("path"))
 
     def credited_to(channel: str) -> Column:
         return total(F.when(F.col("channel_id") == F.col(channel), F.col("revenue")))
 
     return (
-        journeys.groupBy("acquisition_channel_id", "order_channel_id", F.sort_array(path_so_far).alias("touched"))
-        .agg(total("gross_revenue").alias("revenue"))
+        HotKeys.find(orders, "customer_id")
+        .join(facts.purchases(placed), _stages(customers, placed))
+        .where((_place() >= F.col("since")) & (F.isnull("until") | (_place() < F.col("until"))))
+        .groupBy("acquisition_channel_id", "order_channel_id", "touched")
+        .agg(amount_sum(revenue()).alias("revenue"))
         .withColumn("channel_id", F.explode("touched"))
         .groupBy("channel_id")
         .agg(

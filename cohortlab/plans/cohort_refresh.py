@@ -13,12 +13,13 @@ from cohortlab.operators.facts import COHORT
 from cohortlab.operators.prepare.versions import VERSION_ORDER, is_live
 from cohortlab.relational.lookups import collect_summary, stack
 from cohortlab.sources.folders import subpath
-from cohortlab.sources.schemas import DATE, LONG, MONEY_TOTAL, layout
+from cohortlab.sources.schemas import DATE, LONG, MONEY, MONEY_TOTAL, layout
 from cohortlab.sources.scratch import fresh_folder, materialize
 from cohortlab.sources.versioned import VersionedTable
 from cohortlab.sources.warehouse import Warehouse
 
 _COHORT = layout(cohort_month=DATE, channel_id=LONG)
+_SALES = layout(order_id=LONG, customer_id=LONG, revenue=MONEY, margin=MONEY_TOTAL)
 _CUSTOMER_TOTALS = layout(_COHORT, customer_id=LONG, orders=LONG, revenue=MONEY_TOTAL, margin=MONEY_TOTAL)
 _COHORT_TOTALS = layout(_COHORT, customers=LONG, orders=LONG, buyers=LONG, revenue=MONEY_TOTAL, margin=MONEY_TOTAL)
 _AMOUNTS = ["orders", "revenue", "margin"]
@@ -29,19 +30,23 @@ _VERSION_FORMAT = "%Y%m%d%H%M%S%f"
 _STORED, _APPLIED = -2, -1
 
 
-def _sale(counts: Column) -> Column:
-    """What an order version adds to its customer; null if it adds nothing."""
-    amounts = F.struct("customer_id", revenue().alias("revenue"), margin().alias("margin"))
-    return F.when(counts & F.isnotnull("customer_id"), amounts).alias("sale")
+def _counts() -> Column:
+    return is_sale() & F.isnotnull("customer_id")
 
 
-def _customer_changes(orders: DataFrame, batches: DataFrame) -> DataFrame:
+def _contribution() -> list[Column]:
+    """What an order that counts adds, and to whom."""
+    return [F.col("customer_id"), revenue().alias("revenue"), margin().alias("margin")]
+
+
+def _customer_changes(opening_sales: DataFrame, batches: DataFrame) -> DataFrame:
     """Per customer and batch, the amounts of the versions that took effect less those they displaced."""
-    stored = facts.drop_copies(orders, "order_id").join(batches.select("order_id").distinct(), "order_id")
+    stored = opening_sales.join(batches.select("order_id").distinct(), "order_id")
+    sale = F.when(is_live() & _counts(), F.struct(*_contribution())).alias("sale")
     versions = stack(
         [
-            batches.select("order_id", "batch", *VERSION_ORDER, _sale(is_live() & is_sale())),
-            stored.select("order_id", F.lit(_STORED).alias("batch"), _sale(is_sale())),
+            batches.select("order_id", "batch", *VERSION_ORDER, sale),
+            stored.select("order_id", F.lit(_STORED).alias("batch"), F.struct(*_SALES.names[1:]).alias("sale")),
         ]
     )
     # A stored row has a null change time, which sorts before that of any update.
@@ -80,17 +85,20 @@ def _cohort_changes(changes: DataFrame, opening: DataFrame) -> DataFrame:
 class CohortMarginTable:
     """Stored totals per cohort, with one version for each batch of updates that has been applied.
 
-    A version's number is the record of its batch, so the totals and the record change in one step.
+    A version's number is the record of its batch, so the totals and the record change in one step. The
+    opening state is stored too, so it does no harm if the updates are merged into the orders meanwhile.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.sales = VersionedTable(spark, subpath(folder, "opening_sales"), _SALES)
         self.opening = VersionedTable(spark, subpath(folder, "opening_customer_totals"), _CUSTOMER_TOTALS)
         self.totals = VersionedTable(spark, subpath(folder, "cohort_margin"), _COHORT_TOTALS, keep_history=True)
 
     def create(self, customers: DataFrame, orders: DataFrame) -> None:
         """Store the totals before any update, unless they are stored already."""
-        sales = facts.drop_copies(orders.where(is_sale()), "order_id").groupBy("customer_id")
-        amounts = sales.agg(
+        self.sales.create(facts.drop_copies(orders.where(_counts()), "order_id").select("order_id", *_contribution()))
+        by_customer = self.sales.read().groupBy("customer_id")
+        amounts = by_customer.agg(
             F.count("*").alias("orders"), amount_sum(revenue()).alias("revenue"), amount_sum(margin()).alias("margin")
         )
         members = facts.cohort_members(customers).join(amounts, "customer_id", "left")
@@ -108,11 +116,11 @@ class CohortMarginTable:
         """The time at which the last update of each applied batch was received."""
         return [datetime.strptime(f"{version:020d}", _VERSION_FORMAT) for version in self.totals.versions()[1:]]
 
-    def refresh(self, orders: DataFrame, updates: DataFrame) -> None:
+    def refresh(self, updates: DataFrame) -> None:
         """Apply, month by month, the updates that were received after the last applied one.
 
-        ``orders`` is the table that the totals were created from, and ``updates`` the log since then.
-        The large tables are read once for all pending months; applying a month touches only cohort rows.
+        ``updates`` is the whole log since the table was created. The large tables are read once for all
+        pending months; applying a month touches only cohort rows.
         """
         received = F.col("received_at")
         applied_through = max(self.applied_batches(), default=datetime.min)
@@ -121,7 +129,7 @@ class CohortMarginTable:
         pending = sorted(collect_summary(batches.where(is_pending).groupBy("batch").agg(F.max(received))))
         if not pending:
             return
-        changes = materialize(_cohort_changes(_customer_changes(orders, batches), self.opening.read()))
+        changes = materialize(_cohort_changes(_customer_changes(self.sales.read(), batches), self.opening.read()))
         sums = [total(name).alias(name) for name in ("customers", "buyers", *_AMOUNTS)]
         for batch, last_received in pending:
             updated = stack([self.totals.read(), changes.where(F.col("batch") == batch)]).groupBy(*COHORT).agg(*sums)
@@ -133,5 +141,5 @@ def cohort_margin_refresh(spark: SparkSession, data_dir: str, out_dir: str | Non
     wh = Warehouse(spark, data_dir)
     table = CohortMarginTable(spark, out_dir or fresh_folder(spark, "cohort-margin"))
     table.create(wh.customers, wh.orders)
-    table.refresh(wh.orders, wh.order_updates)
+    table.refresh(wh.order_updates)
     return as_doubles(table.totals.read())

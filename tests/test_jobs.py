@@ -138,6 +138,16 @@ def test_cohort_margins_equal_a_rebuild_after_every_batch(spark, tmp_path, monke
         assert_matches_sql(totals, "cohort_margin_refresh", data_dir)
 
 
+def test_merging_the_orders_between_two_refreshes_does_no_harm(spark, awkward_dir, tmp_path):
+    tables = awkward_tables(seed=1)
+    data_dir, out_dir = write_warehouse(tmp_path / "in", **(tables | {"order_updates": []})), str(tmp_path / "out")
+    cohort_refresh.cohort_margin_refresh(spark, data_dir, out_dir)
+    add_file(tmp_path / "in", "order_updates", tables["order_updates"])
+    order_table.order_updates_merge(spark, data_dir, data_dir)
+    totals = cohort_refresh.cohort_margin_refresh(spark, data_dir, out_dir)
+    assert_matches_sql(totals, "cohort_margin_refresh", awkward_dir)
+
+
 def test_rebuilding_a_drop_replaces_only_its_own_rows(spark, awkward_dir, tmp_path):
     stored = Warehouse(spark, str(tmp_path / "out"))
     summary = mail_drop_build(spark, awkward_dir, stored.folder, size=10).collect()
