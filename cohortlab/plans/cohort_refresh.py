@@ -99,7 +99,7 @@ class CohortMarginTable:
         self.sales.create(facts.drop_copies(orders.where(_counts()), "order_id").select("order_id", *_contribution()))
         by_customer = self.sales.read().groupBy("customer_id")
         amounts = by_customer.agg(
-            F.count("*").alias("orders"), amount_sum(revenue()).alias("revenue"), amount_sum(margin()).alias("margin")
+            F.count("*").alias("orders"), amount_sum("revenue").alias("revenue"), amount_sum("margin").alias("margin")
         )
         members = facts.cohort_members(customers).join(amounts, "customer_id", "left")
         self.opening.create(zero_filled(members, *_AMOUNTS))
