@@ -8,28 +8,44 @@ from pyspark.sql import functions as F
 from cohortlab.functions.money import ratio
 from cohortlab.operators import facts
 from cohortlab.relational.lookups import collect_summary
-from cohortlab.relational.sequences import Running, numbered
+from cohortlab.relational.sequences import numbered
 from cohortlab.sources.scratch import materialize
 
 RFM_LEVELS = 5
 PERCENTILES = 100
+# A band spans values within this fraction of each other, so there are few bands and few values in each.
+BAND_WIDTH = 0.004
 
 
 def _score_thresholds(buyers: DataFrame, merits: dict[str, Column]) -> DataFrame:
     """Per measure and score, the lowest ``merit`` that earns it.
 
     A score is 1 + floor(levels * worse buyers / all buyers). It is worked out on the histogram of each
-    measure, where the many buyers with the same value are one row.
+    measure, where the many buyers with the same value are one row. The worse buyers are those of the
+    lower bands plus those with lower values in the same band.
     """
+    band = F.floor(F.signum("merit") * F.log1p(F.abs("merit")) / BAND_WIDTH)
     histogram = (
         buyers.unpivot([], [merit.alias(name) for name, merit in merits.items()], "measure", "merit")
         .groupBy("measure", "merit")
         .count()
+        .withColumn("band", band)
+    )
+    count, measure = F.col("count"), Window.partitionBy("measure")
+    bands = (
+        histogram.groupBy("measure", "band")
+        .agg(F.sum(count).alias("count"))
+        .withColumn("in_lower_bands", F.sum(count).over(measure.orderBy("band")) - count)
+        .withColumn("buyers", F.sum(count).over(measure))
+        .drop("count")
+    )
+    lower_in_band = F.sum(count).over(Window.partitionBy("measure", "band").orderBy("merit")) - count
+    return (
+        histogram.withColumn("lower_in_band", lower_in_band)
+        .join(bands, ["measure", "band"])
+        .groupBy("measure", F.expr(f"1 + {RFM_LEVELS} * (in_lower_bands + lower_in_band) div buyers AS score"))
+        .agg(F.min("merit").alias("merit"))
     )
-    cumulated = Running(["merit"], totals={"up_to": "count"}).sliced(histogram, "measure")
-    worse = F.col("up_to") - F.col("count")
-    score = 1 + F.call_function("div", RFM_LEVELS * worse, buyers.agg(F.count("*")).scalar())
-    return cumulated.withColumn("score", score).groupBy("measure", "score").agg(F.min("merit").alias("merit"))
 
 
 def rfm_scores(orders: DataFrame, as_of: date) -> DataFrame:
