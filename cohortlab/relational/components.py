@@ -9,6 +9,7 @@ An edge always points from a ``node`` to a lower ``parent``.
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortlab.relational.lookups import stack
 from cohortlab.relational.skew import HotKeys
 from cohortlab.settings import CHUNK_ROWS
-from cohortlab.sources.scratch import materialize
+from cohortlab.sources.scratch import Scratch, materialize
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -26,15 +27,22 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     edges = links.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("parent")
     )
+    chunk_rows = CHUNK_ROWS.get(links.sparkSession)
     finished = []
-    while True:
-        edges = materialize(_shortcut_within_tasks(edges.distinct()).distinct())
-        unfinished = materialize(_unfinished_parents(edges))
-        if unfinished.isEmpty():
-            return stack([*finished, edges]).select("node", F.col("parent").alias("component"))
-        hubs = HotKeys.find(edges, "parent")
-        finished.append(hubs.join(edges, unfinished, "left_anti"))
-        edges = _small_star(materialize(_large_star(hubs.join(edges, unfinished, "left_semi"), hubs)))
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.store(edges.distinct())
+        while (n_edges := edges.count()) > chunk_rows:
+            stars = scratch.store(_shortcut_within_tasks(edges, n_edges).distinct())
+            scratch.release(edges)
+            unfinished = scratch.store(_unfinished_parents(stars))
+            hubs = HotKeys.find(stars, "parent")
+            finished.append(materialize(hubs.join(stars, unfinished, "left_anti")))
+            widened = scratch.store(_large_star(hubs.join(stars, unfinished, "left_semi"), hubs))
+            edges = scratch.store(_small_star(widened).distinct())
+            scratch.release(stars, unfinished, widened)
+        # What is left fits in one chunk, which the shortcut resolves completely.
+        finished.append(materialize(_shortcut_within_tasks(edges, n_edges)))
+    return stack(finished).select("node", F.col("parent").alias("component"))
 
 
 def _unfinished_parents(edges: DataFrame) -> DataFrame:
@@ -64,7 +72,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return joined.select(attached.alias("node"), F.col("lowest").alias("parent"))
 
 
-def _shortcut_within_tasks(edges: DataFrame) -> DataFrame:
+def _shortcut_within_tasks(edges: DataFrame, n_edges: int) -> DataFrame:
     """Replace each bounded chunk of edges with stars that connect the same nodes."""
     chunk_rows = CHUNK_ROWS.get(edges.sparkSession)
 
@@ -92,5 +100,6 @@ def _shortcut_within_tasks(edges: DataFrame) -> DataFrame:
         if held:
             yield stars(held)
 
-    # Sorting makes a retried task form the same chunks.
-    return edges.sortWithinPartitions("parent", "node").mapInArrow(shortcut, "node long, parent long")
+    # Full chunks shortcut the most, and sorting makes a retried task form the same ones.
+    filled = edges.coalesce(max(ceil(n_edges / chunk_rows), 1))
+    return filled.sortWithinPartitions("parent", "node").mapInArrow(shortcut, "node long, parent long")

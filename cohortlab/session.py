@@ -31,7 +31,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run inside this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -26,10 +26,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system, which means the same on every machine."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def is_same(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two spellings name the same location."""
-    first, second = (files.makeQualified(location) for files, location in (_locate(spark, p) for p in (path, other)))
-    return first.equals(second)
+    return qualified(spark, path) == qualified(spark, other)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -38,6 +43,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(location) or []]
 
 
+def make(spark: SparkSession, path: str) -> None:
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     files, location = _locate(spark, path)
     files.create(location).close()

@@ -1,8 +1,9 @@
 """Working storage in the cluster's shared folder, where it outlives any executor."""
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +12,21 @@ from cohortlab.session import is_local
 from cohortlab.sources.folders import OwnFolder, subpath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "COHORTLAB_SCRATCH_DIR"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a local session may do without one."""
-    context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    """The folder that the session names for checkpoints.
+
+    Only a session on a single machine may do without one. It works in the folder that ``COHORTLAB_SCRATCH_DIR``
+    names, or else below its SQL warehouse.
+    """
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlab-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or subpath(spark.conf.get("spark.sql.warehouse.dir"), "cohortlab")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -39,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them to the shared folder as Parquet.
 
     Unlike an RDD checkpoint, the table can be read column by column and tells Spark its size.
-    It is removed when the application ends.
+    It is removed when the application ends, so it suits the tables that a lazy result still reads.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, fresh_folder(spark, "scratch"))
@@ -47,11 +51,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(spark, rows, folder)
 
 
+class Scratch:
+    """The intermediate tables of one ``with`` block. Each is removed when it is released or the block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = OwnFolder(self._spark, fresh_folder(self._spark, "scratch"))
+        try:
+            stored = _store(self._spark, rows, folder)
+        except BaseException:
+            folder.remove()
+            raise
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but removed at the end of the block, for jobs that go on running."""
-    folder = OwnFolder(spark, fresh_folder(spark, "scratch"))
-    try:
-        yield _store(spark, rows, folder)
-    finally:
-        folder.remove()
+    """One table that is removed at the end of the block."""
+    with Scratch(spark) as scratch:
+        yield scratch.store(rows)
