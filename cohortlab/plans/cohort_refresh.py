@@ -13,10 +13,11 @@ from cohortlab.operators.facts import COHORT
 from cohortlab.operators.prepare.versions import VERSION_ORDER, is_live
 from cohortlab.relational.lookups import collect_summary, stack
 from cohortlab.sources.folders import subpath
-from cohortlab.sources.schemas import DATE, LONG, MONEY, MONEY_TOTAL, layout
-from cohortlab.sources.scratch import fresh_folder, materialize
-from cohortlab.sources.versioned import VersionedTable
+from cohortlab.sources.schemas import DATE, LONG, MONEY, MONEY_TOTAL, ORDER_UPDATES, layout
+from cohortlab.sources.scratch import Scratch, fresh_folder
+from cohortlab.sources.versioned import AppendTable, VersionedTable
 from cohortlab.sources.warehouse import Warehouse
+from cohortlab.sources.watch import InputWatch
 
 _COHORT = layout(cohort_month=DATE, channel_id=LONG)
 _SALES = layout(order_id=LONG, customer_id=LONG, revenue=MONEY, margin=MONEY_TOTAL)
@@ -24,8 +25,6 @@ _CUSTOMER_TOTALS = layout(_COHORT, customer_id=LONG, orders=LONG, revenue=MONEY_
 _COHORT_TOTALS = layout(_COHORT, customers=LONG, orders=LONG, buyers=LONG, revenue=MONEY_TOTAL, margin=MONEY_TOTAL)
 _AMOUNTS = ["orders", "revenue", "margin"]
 
-# A version of the cohort table is numbered by the time at which its last update was received.
-_VERSION_FORMAT = "%Y%m%d%H%M%S%f"
 # Pending batches are numbered by month. The stored orders and the applied updates come before them all.
 _STORED, _APPLIED = -2, -1
 
@@ -82,64 +81,78 @@ def _cohort_changes(changes: DataFrame, opening: DataFrame) -> DataFrame:
     )
 
 
+def _cohort_sums(*parts: DataFrame) -> DataFrame:
+    return stack(parts).groupBy(*COHORT).agg(*(total(name).alias(name) for name in ("customers", "buyers", *_AMOUNTS)))
+
+
 class CohortMarginTable:
     """Stored totals per cohort, with one version for each batch of updates that has been applied.
 
-    A version's number is the record of its batch, so the totals and the record change in one step. The
-    opening state is stored too, so it does no harm if the updates are merged into the orders meanwhile.
+    A batch's updates are stored under its version's number first, and count as applied once that version exists.
+    So an update is known by its id, however late it lands and whatever times it carries.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.watch = InputWatch(spark, subpath(folder, "inputs"))
         self.sales = VersionedTable(spark, subpath(folder, "opening_sales"), _SALES)
         self.opening = VersionedTable(spark, subpath(folder, "opening_customer_totals"), _CUSTOMER_TOTALS)
+        self.updates = AppendTable(spark, subpath(folder, "applied_updates"), ORDER_UPDATES)
         self.totals = VersionedTable(spark, subpath(folder, "cohort_margin"), _COHORT_TOTALS, keep_history=True)
 
-    def create(self, customers: DataFrame, orders: DataFrame) -> None:
-        """Store the totals before any update, unless they are stored already."""
-        self.sales.create(facts.drop_copies(orders.where(_counts()), "order_id").select("order_id", *_contribution()))
-        by_customer = self.sales.read().groupBy("customer_id")
-        amounts = by_customer.agg(
-            F.count("*").alias("orders"), amount_sum("revenue").alias("revenue"), amount_sum("margin").alias("margin")
-        )
-        members = facts.cohort_members(customers).join(amounts, "customer_id", "left")
-        self.opening.create(zero_filled(members, *_AMOUNTS))
-        cohorts = self.opening.read().groupBy(*COHORT)
-        self.totals.create(
-            cohorts.agg(
-                F.count("*").alias("customers"),
-                F.count_if(F.col("orders") > 0).alias("buyers"),
-                *(F.sum(name).alias(name) for name in _AMOUNTS),
-            )
-        )
+    def align(self, customers: DataFrame, orders: DataFrame) -> None:
+        """Build the totals from the tables and the applied updates, at first and whenever the tables have changed."""
+        customers = customers.select("customer_id", "first_order_date", "acquisition_channel_id")
+        sales = orders.where(_counts()).select("order_id", *_contribution())
+        self.watch.if_changed([customers, sales], lambda: self._rebuild(customers, sales))
+
+    def applied_updates(self) -> DataFrame:
+        return self.updates.read_with_batch(before=self.totals.next_version())
 
     def applied_batches(self) -> list[datetime]:
         """The time at which the last update of each applied batch was received."""
-        return [datetime.strptime(f"{version:020d}", _VERSION_FORMAT) for version in self.totals.versions()[1:]]
+        batches = self.applied_updates().groupBy("batch").agg(F.max("received_at"))
+        return [received for _, received in sorted(collect_summary(batches))]
 
     def refresh(self, updates: DataFrame) -> None:
-        """Apply, month by month, the updates that were received after the last applied one.
+        """Apply the updates that have not been applied yet, in batches by the month in which they were received.
 
-        ``updates`` is the whole log since the table was created. The large tables are read once for all
-        pending months; applying a month touches only cohort rows.
+        The large tables are read once for all pending months; applying a month touches only cohort rows.
         """
-        received = F.col("received_at")
-        applied_through = max(self.applied_batches(), default=datetime.min)
-        is_pending = received > F.lit(applied_through.isoformat()).cast("timestamp_ntz")
-        batches = updates.withColumn("batch", F.when(is_pending, month_index(received)).otherwise(_APPLIED))
-        pending = sorted(collect_summary(batches.where(is_pending).groupBy("batch").agg(F.max(received))))
-        if not pending:
-            return
-        changes = materialize(_cohort_changes(_customer_changes(self.sales.read(), batches), self.opening.read()))
-        sums = [total(name).alias(name) for name in ("customers", "buyers", *_AMOUNTS)]
-        for batch, last_received in pending:
-            updated = stack([self.totals.read(), changes.where(F.col("batch") == batch)]).groupBy(*COHORT).agg(*sums)
-            self.totals.replace(updated, int(last_received.strftime(_VERSION_FORMAT)))
+        applied = self.applied_updates().withColumn("batch", F.lit(_APPLIED))
+        new = facts.drop_copies(updates, "update_id").join(applied, "update_id", "left_anti")
+        with Scratch(updates.sparkSession) as scratch:
+            pending = scratch.store(new.withColumn("batch", month_index("received_at")).sortWithinPartitions("batch"))
+            batches = sorted(collect_summary(pending.select("batch").distinct()))
+            changes = scratch.store(self._changes(stack([applied, pending]))) if batches else None
+            for (batch,) in batches:
+                is_due = F.col("batch") == batch
+                self._commit(_cohort_sums(self.totals.read(), changes.where(is_due)), pending.where(is_due))
+
+    def _rebuild(self, customers: DataFrame, sales: DataFrame) -> None:
+        self.sales.replace(facts.drop_copies(sales, "order_id"))
+        by_customer = self.sales.read().groupBy("customer_id")
+        amounts = by_customer.agg(
+            F.count("*").alias("orders"), amount_sum("revenue").alias("revenue"), amount_sum("margin").alias("margin")
+        )
+        members = facts.cohort_members(customers).join(amounts, "customer_id", "left")
+        self.opening.replace(zero_filled(members, *_AMOUNTS))
+        opening = self.opening.read().selectExpr("*", "1 AS customers", "CAST(orders > 0 AS int) AS buyers")
+        applied = self.applied_updates().withColumn("batch", F.lit(_APPLIED))
+        self._commit(_cohort_sums(opening, self._changes(applied)), applied.limit(0))
+
+    def _changes(self, batches: DataFrame) -> DataFrame:
+        return _cohort_changes(_customer_changes(self.sales.read(), batches), self.opening.read())
+
+    def _commit(self, totals: DataFrame, updates: DataFrame) -> None:
+        version = self.totals.next_version()
+        self.updates.append(updates, version)
+        self.totals.replace(totals, version)
 
 
 def cohort_margin_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored cohort totals up to date with the order updates, and return them."""
     wh = Warehouse(spark, data_dir)
     table = CohortMarginTable(spark, out_dir or fresh_folder(spark, "cohort-margin"))
-    table.create(wh.customers, wh.orders)
+    table.align(wh.customers, wh.orders)
     table.refresh(wh.order_updates)
     return as_doubles(table.totals.read())

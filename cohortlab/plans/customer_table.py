@@ -7,6 +7,7 @@ from cohortlab.operators.prepare import customers as derive
 from cohortlab.operators.prepare import landed
 from cohortlab.operators.prepare.dimensions import months_covering
 from cohortlab.operators.quality.records import wrong_cohort_months
+from cohortlab.relational.skew import join_lookup
 from cohortlab.settings import RESPONSE_DAYS
 from cohortlab.sources.schemas import CUSTOMERS
 from cohortlab.sources.scratch import materialized
@@ -43,7 +44,7 @@ def customer_files_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
     which may be ``data_dir`` itself.
     """
     source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, out_dir, "customers")
-    table = target.for_upserts("shop_customers", source.customers)
+    table = target.for_upserts("shop_customers", source)
     version = table.next_version()
     with materialized(spark, landed.parse_customer_lines(source.landed_lines)) as parsed:
         target.save("rejected_customer_lines", landed.rejected_lines(parsed))
@@ -51,7 +52,8 @@ def customer_files_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     before, written = table.read(before=version), table.changes(version)
     known = before.selectExpr("customer_id", "'replaced' AS change_kind").distinct()
-    kept = before.join(written, "customer_id", "left_anti").selectExpr("*", "'kept' AS change_kind")
+    untouched = join_lookup(before, written.select("customer_id"), "customer_id", "left_anti")
+    kept = untouched.selectExpr("*", "'kept' AS change_kind")
     return kept.unionByName(written.join(known, "customer_id", "left").fillna({"change_kind": "inserted"}))
 
 
@@ -64,7 +66,7 @@ def promote_prospects(
     the customer table into ``out_dir``, which may be ``data_dir`` itself.
     """
     source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, out_dir, "customers")
-    table = target.for_upserts("shop_customers", source.customers)
+    table = target.for_upserts("shop_customers", source)
     version = table.next_version()
     newcomers = converted_prospects(
         table.read(), source.assignments, source.orders, source.channels, source.months, window_days

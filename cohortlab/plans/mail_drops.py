@@ -10,6 +10,7 @@ from cohortlab.operators.mail import audiences
 from cohortlab.operators.mail.windows import HOLDOUT, MAILED, in_arm
 from cohortlab.relational.lookups import stack
 from cohortlab.settings import MAILED_SHARE, SAMPLE_SIZE, SEED
+from cohortlab.sources import folders
 from cohortlab.sources.scratch import materialize
 from cohortlab.sources.warehouse import InputError, Warehouse
 
@@ -22,6 +23,13 @@ def _chosen_drops(schedule: DataFrame, drop_ids: Sequence[str]) -> DataFrame:
     return chosen
 
 
+def _refuse_to_replace_history(warehouse: Warehouse) -> None:
+    if warehouse.has("mail_assignments"):
+        built = warehouse.drops.join(warehouse.assignments.select("drop_id").distinct(), "drop_id").first()
+        if built:
+            raise InputError(f"Drops such as {built.drop_id!r} already have assignments; name the drop_ids to build")
+
+
 def mail_drop_build(
     spark: SparkSession,
     data_dir: str,
@@ -34,9 +42,11 @@ def mail_drop_build(
     """Draw and split the audience of each scheduled drop, store the assignments, and count them per drop.
 
     With ``drop_ids`` only those drops are built. A rebuilt drop loses its earlier rows, even if its
-    audience is now empty; other drops keep theirs.
+    audience is now empty; other drops keep theirs. Within the warehouse itself, a drop is rebuilt only by name.
     """
     source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, out_dir, "drops")
+    if not drop_ids and folders.is_same(spark, source.folder, target.folder):
+        _refuse_to_replace_history(source)
     drops = _chosen_drops(source.drops, drop_ids) if drop_ids else source.drops
     people = materialize(audiences.mailable_people(source.customers, source.contacts))
     sizes = materialize(audiences.pool_sizes(people, drops))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators import facts
 from cohortlab.operators.prepare import landed
 from cohortlab.operators.prepare.versions import latest_versions
 from cohortlab.relational.lookups import stack
@@ -42,9 +41,9 @@ def order_updates_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     """Merge new, corrected and cancelled orders into the order table, and return it.
 
     Updates may come in any order, in any batches and more than once. The first run copies the distinct
-    orders into ``out_dir``, which may be ``data_dir`` itself.
+    orders into ``out_dir``, which may be ``data_dir`` itself, and later runs add those that are new.
     """
     source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, out_dir, "orders")
-    table = target.for_upserts("shop_orders", facts.drop_copies(source.orders, "order_id"))
+    table = target.for_upserts("shop_orders", source)
     apply_order_updates(table, source.order_updates)
     return target.current_rows("shop_orders").select(*ORDERS.names, "last_update_id")

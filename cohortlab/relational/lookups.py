@@ -2,9 +2,10 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,12 +14,35 @@ from cohortlab.settings import BROADCAST_ROWS
 
 # The most rows of a summary that a model's solver takes.
 SUMMARY_ROWS = 1_000_000
+# Keys are summarised in at most so many cells of so many bits, and then covered by at most so many ranges.
+_MOST_CELLS, _CELL_BITS, _MOST_RANGES = 100_000, 12, 256
+
+
+def is_small(table: DataFrame) -> bool:
+    return table.offset(BROADCAST_ROWS.get(table.sparkSession)).isEmpty()
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if it is within the row limit; a larger one is shuffled."""
-    is_small = table.offset(BROADCAST_ROWS.get(table.sparkSession)).isEmpty()
-    return F.broadcast(table) if is_small else table
+    return F.broadcast(table) if is_small(table) else table
+
+
+def near_keys(keys: DataFrame, column: str) -> Column:
+    """A test that all the integer keys pass, made of literal ranges, by which a sorted Parquet scan can skip.
+
+    The ranges leave out the widest gaps between the keys. Keys that lie all over give a test that is always true.
+    """
+    cells = keys.select(column).dropna().groupBy(F.shiftright(column, _CELL_BITS)).agg(F.min(column), F.max(column))
+    bounds = sorted(row[1:] for row in cells.take(_MOST_CELLS + 1))
+    if not 0 < len(bounds) <= _MOST_CELLS:
+        return F.lit(bool(bounds))
+    by_gap = sorted(range(1, len(bounds)), key=lambda cell: bounds[cell - 1][1] - bounds[cell][0])
+    cuts = [0, *sorted(by_gap[: _MOST_RANGES - 1]), len(bounds)]
+    tests = [f"{column} >= {bounds[a][0]}L AND {column} <= {bounds[b - 1][1]}L" for a, b in pairwise(cuts)]
+    # Joining them in pairs keeps the expression shallow.
+    while len(tests) > 1:
+        tests = [f"({' OR '.join(tests[at : at + 2])})" for at in range(0, len(tests), 2)]
+    return F.expr(tests[0])
 
 
 def with_known_flag(rows: DataFrame, key: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:

@@ -11,7 +11,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.relational.lookups import local_table
+from cohortlab.relational.lookups import is_small, local_table
 from cohortlab.session import shuffle_partitions
 from cohortlab.settings import CHUNK_ROWS, HOT_KEY_ROWS
 from cohortlab.sources.schemas import INT, layout
@@ -75,6 +75,15 @@ class HotKeys:
         return scattered.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", also_on: Sequence[str] = ()
+) -> DataFrame:
+    """Join rows that may be skewed to a lookup: by broadcast if it is small, and else with the hot keys split."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), [key, *also_on], how)
+    return HotKeys.find(rows, key).join(rows, lookup, how, also_on)
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Expand counted rows into that many copies. A huge count is cut into chunks for separate tasks."""
     chunk_rows = CHUNK_ROWS.get(rows.sparkSession)

@@ -43,6 +43,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(location) or []]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below a path."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def make(spark: SparkSession, path: str) -> None:
     files, location = _locate(spark, path)
     files.mkdirs(location)

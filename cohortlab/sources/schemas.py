@@ -66,6 +66,9 @@ MONTHLY_SPEND = layout(
     month_id=LONG, month_label=TEXT, channel_id=LONG, channel_name=TEXT, channel_code=TEXT, spend=MONEY
 )
 BUDGETS = layout(channel_code=TEXT, monthly_budget=MONEY)
+DROP_COSTS = layout(drop_id=TEXT, print_cost=MONEY, postage_cost=MONEY)
+CHANNEL_TESTS = layout(test_id=LONG, channel_id=LONG, start_date=DATE, end_date=DATE)
+TEST_ASSIGNMENTS = layout(test_id=LONG, customer_id=LONG, is_exposed=INT)
 CONTACTS = layout(customer_id=LONG, list_name=TEXT, added_date=DATE, email_key=TEXT, address_key=TEXT)
 ORDER_UPDATES = layout(
     layout(update_id=LONG, changed_at=UTC_TIME, received_at=UTC_TIME, is_cancelled=INT), ORDERS
@@ -86,10 +89,20 @@ CORE_TABLES = {
     "social_spend": SOCIAL_SPEND,
     "channel_monthly_spend": MONTHLY_SPEND,
 }
+# Analysts' own files and queries know four of them by shorter names, and call the calendar's year just "year".
+SHORT_NAMES = {
+    "calendar_months": ("months", layout(MONTHS[:3], layout(year=INT), MONTHS[4:])),
+    "shop_customers": ("customers", CUSTOMERS),
+    "shop_orders": ("orders", ORDERS),
+    "social_spend": ("meta_spend", SOCIAL_SPEND),
+}
 TABLES = {
     **CORE_TABLES,
     "channel_budgets": BUDGETS,
     "mail_drops": DROPS,
+    "mail_drop_costs": DROP_COSTS,
+    "channel_tests": CHANNEL_TESTS,
+    "channel_test_assignments": TEST_ASSIGNMENTS,
     "prospect_contacts": CONTACTS,
     "order_updates": ORDER_UPDATES,
     "landed_lines": LANDED_LINES,

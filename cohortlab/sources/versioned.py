@@ -6,13 +6,14 @@ One job writes to a table at a time.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortlab.relational.lookups import near_keys, stack
+from cohortlab.relational.skew import join_lookup
 from cohortlab.sources import folders
 from cohortlab.sources.folders import OwnFolder, subpath
 from cohortlab.sources.schemas import LONG, layout
@@ -21,8 +22,8 @@ from cohortlab.sources.schemas import LONG, layout
 _COMPLETE = "_SUCCESS"
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-# Reads slow down with every folder of changes, so after this many they are folded into a snapshot.
-CHANGES_PER_SNAPSHOT = 16
+# Reads slow down with every folder, so beyond this many the newest are folded into one.
+MOST_FOLDERS = 16
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -47,33 +48,43 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before the given one."""
+        return self.read_with_batch(before).select(self.schema.names)
+
+    def read_with_batch(self, before: int | None = None) -> DataFrame:
+        schema = layout(self.schema, batch=LONG)
         if before == 0 or not folders.exists(self.spark, self.path):
-            return empty_table(self.spark, self.schema)
-        rows = self.spark.read.schema(layout(self.schema, batch=LONG)).parquet(self.path)
-        if before is not None:
-            rows = rows.where(F.col("batch") < before)
-        return rows.select(self.schema.names)
+            return empty_table(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        return rows if before is None else rows.where(F.col("batch") < before)
 
 
 class _Part(NamedTuple):
+    """A folder with the outcome of the versions from ``first`` through ``version``. A snapshot starts at -1."""
+
     version: int
-    is_snapshot: bool
+    first: int
 
     @classmethod
     def parse(cls, name: str) -> "_Part":
         version, kind = name.split("-")
-        return cls(int(version), kind == "snapshot")
+        return cls(int(version), int({"snapshot": -1, "changes": version}.get(kind, kind.removeprefix("since"))))
 
     @property
     def name(self) -> str:
-        return f"{self.version:012d}-{'snapshot' if self.is_snapshot else 'changes'}"
+        kind = {-1: "snapshot", self.version: "changes"}.get(self.first, f"since{self.first}")
+        return f"{self.version:012d}-{kind}"
+
+    def supersedes(self, other: "_Part") -> bool:
+        return self != other and self.first <= other.first and other.version <= self.version
 
 
 class VersionedTable:
     """A table that is replaced as a whole, or upserted by key, in numbered versions.
 
-    An upsert writes only the changed rows. They take the place of all earlier rows with their key.
-    Writing a version that is already there does nothing.
+    An upsert writes only the changed rows. They take the place of all earlier rows with their key, or are
+    simply added if the table has no key. Writing a version that is already there does nothing.
+
+    Rows are stored in ranges of ``sort_by``, so that a read for some of its values skips the other Parquet pages.
     """
 
     def __init__(
@@ -82,10 +93,11 @@ class VersionedTable:
         path: str,
         schema: StructType,
         key: Sequence[str] = (),
+        sort_by: str | None = None,
         keep_history: bool = False,
     ):
         self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
-        self.keep_history = keep_history
+        self.sort_by, self.keep_history = sort_by, keep_history
         self._written_here: dict[_Part, OwnFolder] = {}
 
     def versions(self) -> list[int]:
@@ -103,51 +115,75 @@ class VersionedTable:
         if self.latest_version() is None:
             self.replace(rows, 0)
 
-    def replace(self, rows: DataFrame, version: int) -> None:
-        self._write(rows, _Part(version, is_snapshot=True))
-        if not self.keep_history:
-            self._retire_old_parts()
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Store the whole table, by default as its next version."""
+        self._write(rows, _Part(self.next_version() if version is None else version, -1))
+        self._retire_old_parts()
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        self._write(rows, _Part(version, is_snapshot=False))
-        if len(self._parts_in_use()) > CHANGES_PER_SNAPSHOT:
-            self.compact()
+        self._write(rows, _Part(version, version))
+        parts = self._parts_in_use()
+        if len(parts) > MOST_FOLDERS:
+            self._fold_newest(parts)
 
     def compact(self) -> str:
         """Fold all changes into one snapshot, and return its path: a plain Parquet folder."""
         version = self.latest_version() or 0
         self.replace(self.read(), version)
-        return subpath(self.path, _Part(version, is_snapshot=True).name)
+        return subpath(self.path, _Part(version, -1).name)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table now, or as it was before a version; optionally only the rows with certain keys."""
+        """The table now, or as it was before a version; optionally only the rows with certain integer keys."""
         parts = self._parts_in_use(before)
         if not parts:
             return empty_table(self.spark, self.schema)
-        oldest, *later = [self._scan(part, keys) for part in parts]
-        if not later:
-            return oldest
-        changes = reduce(DataFrame.union, (rows.withColumn("_n", F.lit(n)) for n, rows in enumerate(later)))
-        last_changed = changes.groupBy(*self.key).agg(F.max("_n").alias("_n"))
-        newest = changes.join(last_changed, [*self.key, "_n"], "left_semi").drop("_n")
-        return newest.unionByName(oldest.join(last_changed, self.key, "left_anti"))
+        if keys is None:
+            return self._newest_rows([self._scan(part) for part in parts])
+        (key,) = self.key
+        is_near = near_keys(keys, key)
+        nearby = self._newest_rows([self._scan(part).where(is_near) for part in parts])
+        return join_lookup(nearby, keys.select(key).distinct(), key, "left_semi").select(self.schema.names)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one upsert wrote."""
-        return self._scan(_Part(version, is_snapshot=False))
+        return self._scan(_Part(version, version))
+
+    def _scan(self, part: _Part) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(subpath(self.path, part.name))
 
-    def _scan(self, part: _Part, keys: DataFrame | None = None) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(subpath(self.path, part.name))
-        return rows if keys is None else rows.join(keys, self.key, "left_semi")
+    def _newest_rows(self, scans: list[DataFrame]) -> DataFrame:
+        oldest, *later = scans
+        if not later or not self.key:
+            return stack(scans)
+        key, *others = self.key
+        changes = stack(rows.withColumn("_n", F.lit(n)) for n, rows in enumerate(later))
+        last_changed = changes.groupBy(*self.key).agg(F.max("_n").alias("_n"))
+        newest = join_lookup(changes, last_changed, key, "left_semi", [*others, "_n"]) if later[1:] else changes
+        untouched = join_lookup(oldest, last_changed, key, "left_anti", others)
+        return stack([newest, untouched]).select(self.schema.names)
+
+    def _fold_newest(self, parts: list[_Part]) -> None:
+        """Merge the newest folders, back to one that outweighs them. A large one so waits until they rival it."""
+        sizes = [folders.size(self.spark, subpath(self.path, part.name)) for part in parts]
+        start = len(parts) - 2
+        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        merged = self._newest_rows([self._scan(part) for part in parts[start:]])
+        self._write(merged, _Part(parts[-1].version, parts[start].first if start else -1))
+        self._retire_old_parts()
 
     def _parts(self) -> list[_Part]:
-        marks = folders.matching(self.spark, subpath(self.path, "*-{snapshot,changes}", _COMPLETE))
-        return sorted(_Part.parse(mark.split("/")[-2]) for mark in marks)
+        """By version, and within one from the narrowest to the widest."""
+        marks = folders.matching(self.spark, subpath(self.path, "*-{snapshot,changes,since*}", _COMPLETE))
+        return sorted((_Part.parse(mark.split("/")[-2]) for mark in marks), key=lambda part: (part.version, -part.first))
 
     def _parts_in_use(self, before: int | None = None) -> list[_Part]:
-        """The last snapshot and the changes that follow it."""
-        parts = [part for part in self._parts() if before is None or part.version < before]
-        return parts[max((n for n, part in enumerate(parts) if part.is_snapshot), default=0) :]
+        """The fewest folders that make up the table, oldest first."""
+        in_use = []
+        for part in reversed(self._parts()):
+            if before is None or part.version < before:
+                in_use, before = [part, *in_use], part.first
+        return in_use
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
         path = subpath(self.path, part.name)
@@ -155,11 +191,16 @@ class VersionedTable:
             return
         if not folders.exists(self.spark, path):
             self._written_here[part] = OwnFolder(self.spark, path)
-        _conform(rows, self.schema).write.options(**_MARK_COMPLETE).mode("overwrite").parquet(path)
+        rows = _conform(rows, self.schema)
+        if self.sort_by:
+            # The hash lets the rows of one frequent value span several ranges.
+            rows = rows.repartitionByRange(self.sort_by, F.hash(*rows.columns)).sortWithinPartitions(self.sort_by)
+        rows.write.options(**_MARK_COMPLETE).mode("overwrite").parquet(path)
 
     def _retire_old_parts(self) -> None:
-        """Remove this run's own parts once two snapshots supersede them; readers and replays use the rest."""
-        snapshots = [part for part in self._parts() if part.is_snapshot]
-        if len(snapshots) >= 2:
-            for part in [part for part in self._written_here if part < snapshots[-2]]:
-                self._written_here.pop(part).remove()
+        """Remove this run's own parts once a fold before the last supersedes them; readers and replays use the rest."""
+        if self.keep_history:
+            return
+        folds = [part for part in self._parts() if part.first != part.version][:-1]
+        for part in [part for part in self._written_here if any(fold.supersedes(part) for fold in folds)]:
+            self._written_here.pop(part).remove()

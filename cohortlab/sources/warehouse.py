@@ -1,6 +1,7 @@
 """A warehouse is a folder with one ``<table>.parquet`` file or folder per table.
 
-Jobs that change single rows keep the table in ``<table>.versions`` instead, which then takes precedence.
+Jobs that change single rows keep the table in ``<table>.versions`` instead. Files that land in
+``<table>.parquet`` afterwards still count: reads add them, and the next such job takes them in.
 """
 
 from collections.abc import Collection, Iterable, Mapping
@@ -12,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortlab.relational.lookups import collect_summary, stack
+from cohortlab.relational.skew import join_lookup
 from cohortlab.session import run_together
 from cohortlab.sources import folders
-from cohortlab.sources.schemas import ASSIGNMENTS, CORE_TABLES, CUSTOMERS, MERGED_ORDERS, TABLES
+from cohortlab.sources.schemas import ASSIGNMENTS, CORE_TABLES, CUSTOMERS, MERGED_ORDERS, SHORT_NAMES, TABLES
 from cohortlab.sources.scratch import fresh_folder
 from cohortlab.sources.versioned import VersionedTable
 
@@ -26,12 +29,14 @@ class _Updatable(NamedTuple):
     stored_schema: StructType
     key: str
     is_present: str
+    # Whether a landed row with a known key is only a copy, rather than one more row of that key.
+    has_unique_key: bool = False
 
 
 # A removed key keeps a marker row that is not present: a cancelled order, or a drop without members.
 _UPDATABLE = {
     "shop_customers": _Updatable(CUSTOMERS, "customer_id", "true"),
-    "shop_orders": _Updatable(MERGED_ORDERS, "order_id", "is_cancelled IS DISTINCT FROM 1"),
+    "shop_orders": _Updatable(MERGED_ORDERS, "order_id", "is_cancelled IS DISTINCT FROM 1", has_unique_key=True),
     "mail_assignments": _Updatable(ASSIGNMENTS, "drop_id", "customer_id IS NOT NULL"),
 }
 
@@ -69,6 +74,9 @@ class Warehouse:
     monthly_spend = _table("channel_monthly_spend")
     budgets = _table("channel_budgets")
     drops = _table("mail_drops")
+    drop_costs = _table("mail_drop_costs")
+    channel_tests = _table("channel_tests")
+    test_assignments = _table("channel_test_assignments")
     contacts = _table("prospect_contacts")
     order_updates = _table("order_updates")
     landed_lines = _table("landed_lines")
@@ -80,6 +88,11 @@ class Warehouse:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that are in it or land in it later."""
+        if self._is_versioned(name):
+            raise InputError(
+                f"{name} in {self.folder} has taken upserts, which a stream of its files would miss. "
+                "Merge into another folder than the one that is streamed."
+            )
         reader = self.spark.readStream.schema(TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -92,20 +105,28 @@ class Warehouse:
         return reader.parquet(path)
 
     def create_views(self, names: Iterable[str] = CORE_TABLES) -> None:
-        """Make the tables available to ``spark.sql`` under their names."""
+        """Make the tables available to ``spark.sql`` under their names, and their short names."""
         for name in names:
-            self.table(name).createOrReplaceTempView(name)
+            rows = self.table(name)
+            rows.createOrReplaceTempView(name)
+            if name in SHORT_NAMES:
+                short_name, schema = SHORT_NAMES[name]
+                rows.toDF(*schema.names).createOrReplaceTempView(short_name)
 
     def copy_to_catalog(self, database: str, names: Iterable[str] = CORE_TABLES) -> None:
         """Create or replace the tables in a database of the session's catalog, where other sessions see them."""
         for name in names:
             self.table(name).write.mode("overwrite").saveAsTable(f"{database}.{name}")
+            if name in SHORT_NAMES:
+                short_name, schema = SHORT_NAMES[name]
+                view = f"{database}.{short_name} ({', '.join(schema.names)})"
+                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {database}.{name}")
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table, and return it as stored."""
         if self._is_versioned(name):
-            versions = self._versions(name)
-            versions.replace(_with_bookkeeping(rows, name), versions.next_version())
+            self._note_files_taken(name, self._plain_files(name))
+            self._versions(name).replace(_with_bookkeeping(rows, name))
             return self.table(name)
         path = table_path(self.folder, name)
         rows.write.mode("overwrite").parquet(path)
@@ -116,21 +137,29 @@ class Warehouse:
         writes = [partial(self.save, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, writes)))
 
-    def for_upserts(self, name: str, first_rows: DataFrame | None = None) -> VersionedTable:
+    def for_upserts(self, name: str, source: "Warehouse | None" = None) -> VersionedTable:
         """The customer, order or assignment table in the form that takes upserts.
 
-        The first time, it is filled with ``first_rows``, or else with the folder's plain table if there is one.
+        First the files that have landed in this folder's plain table are taken in, and then the rows of another
+        ``source`` whose keys are new.
         """
-        versions = self._versions(name)
-        if first_rows is None and self.has(name):
-            first_rows = self.table(name)
-        if first_rows is not None:
-            versions.create(_with_bookkeeping(first_rows, name))
+        versions, key = self._versions(name), _UPDATABLE[name].key
+        files = self._plain_files(name)
+        if (landed := self._landed_rows(name, files)) is not None:
+            self._note_files_taken(name, files)
+            if versions.latest_version() is None:
+                versions.create(landed)
+            else:
+                same_keys = join_lookup(self._stored_rows(name), landed.select(key).distinct(), key, "left_semi")
+                versions.upsert(stack([same_keys, landed]), versions.next_version())
+        if source and not folders.is_same(self.spark, source.folder, self.folder):
+            versions.upsert(self._with_new_keys(name, source.table(name)), versions.next_version())
         return versions
 
     def current_rows(self, name: str) -> DataFrame:
         """The rows of a table that takes upserts, with its bookkeeping columns."""
-        return self._versions(name).read().where(_UPDATABLE[name].is_present)
+        stored, landed = self._stored_rows(name), self._landed_rows(name, self._plain_files(name))
+        return stored if landed is None else stored.unionByName(landed)
 
     def has(self, name: str) -> bool:
         return self._is_versioned(name) or folders.exists(self.spark, table_path(self.folder, name))
@@ -162,8 +191,53 @@ class Warehouse:
         return cls(spark, out_dir or fresh_folder(spark, purpose))
 
     def _versions(self, name: str) -> VersionedTable:
-        schema, key, _ = _UPDATABLE[name]
+        schema, key, *_ = _UPDATABLE[name]
         return VersionedTable(self.spark, folders.subpath(self.folder, f"{name}.versions"), schema, [key])
 
     def _is_versioned(self, name: str) -> bool:
         return name in _UPDATABLE and self._versions(name).latest_version() is not None
+
+    def _stored_rows(self, name: str) -> DataFrame:
+        return self._versions(name).read().where(_UPDATABLE[name].is_present)
+
+    def _with_new_keys(self, name: str, rows: DataFrame) -> DataFrame:
+        versions, table = self._versions(name), _UPDATABLE[name]
+        if table.has_unique_key:
+            rows = rows.distinct()
+        if versions.latest_version() is not None:
+            rows = join_lookup(rows, versions.read().select(table.key).distinct(), table.key, "left_anti")
+        return _with_bookkeeping(rows, name)
+
+    def _plain_files(self, name: str) -> DataFrame | None:
+        """The ``file`` name and ``length`` of what lies in the plain table now."""
+        path = table_path(self.folder, name)
+        if not folders.exists(self.spark, path):
+            return None
+        listed = self.spark.read.format("binaryFile").load(path)
+        return listed.select(F.col("_metadata.file_name").alias("file"), "length")
+
+    def _note_files_taken(self, name: str, files: DataFrame | None) -> None:
+        """Note the files under the next version's number. The note counts once that version is complete."""
+        if files is not None:
+            versions = self._versions(name)
+            files.write.mode("overwrite").parquet(folders.subpath(versions.path, f"files-{versions.next_version()}"))
+
+    def _landed_rows(self, name: str, files: DataFrame | None) -> DataFrame | None:
+        """What the plain files add that no version has taken in, or None if there are no such files."""
+        if files is None:
+            return None
+        versions = self._versions(name)
+        rows = self.spark.read.schema(TABLES[name]).parquet(table_path(self.folder, name))
+        notes = folders.matching(self.spark, folders.subpath(versions.path, "files-*"))
+        notes = {int(path.rpartition("-")[2]): path for path in notes}
+        if complete := [number for number in notes if number < versions.next_version()]:
+            taken = self.spark.read.parquet(notes[max(complete)]).withColumnRenamed("length", "taken_length")
+            new_files = collect_summary(files.join(taken, "file", "left").where("length IS DISTINCT FROM taken_length"))
+            if any(file.taken_length is not None for file in new_files):
+                raise InputError(f"A file of {name} in {self.folder} was rewritten after upserts had been based on it")
+        else:
+            new_files = collect_summary(files)
+        if not new_files:
+            return None
+        rows = rows.where(F.col("_metadata.file_name").isin([file.file for file in new_files]))
+        return self._with_new_keys(name, rows) if _UPDATABLE[name].has_unique_key else _with_bookkeeping(rows, name)

@@ -39,7 +39,7 @@ class CustomerValue(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self.buyers = self.versioned("customer_value", CUSTOMER_VALUE, ["customer_id"])
+        self.buyers = self.by_id("customer_value", CUSTOMER_VALUE, "customer_id")
 
     def prepare(self, orders: DataFrame) -> DataFrame:
         return _new_purchases(orders, "gross_revenue", "cogs")
@@ -54,7 +54,7 @@ class CustomerValue(StreamJob):
             )
             .selectExpr("*", "first_purchase_date AS last_purchase_date", "0 AS rebuys")
         )
-        stored = self.buyers.read(before=batch_id, keys=batch.select("customer_id").distinct())
+        stored = self.buyers.read(before=batch_id, keys=batch)
         began = F.min("first_purchase_date").over(Window.partitionBy("customer_id"))
         rebuys = F.when(F.col("first_purchase_date") > began, F.col("purchases")).otherwise(F.col("rebuys"))
         merged = (
@@ -86,7 +86,7 @@ class BuyingSpells(StreamJob):
     def __init__(self, spark: SparkSession, as_of: date, out_dir: str | None = None, quiet_days: int = 90):
         super().__init__(spark, out_dir)
         self.as_of, self.quiet_days = as_of, quiet_days
-        self.spells = self.versioned("buying_spells", SPELLS, ["customer_id"])
+        self.spells = self.by_id("buying_spells", SPELLS, "customer_id")
 
     def prepare(self, orders: DataFrame) -> DataFrame:
         return _new_purchases(orders, "gross_revenue")
@@ -97,7 +97,7 @@ class BuyingSpells(StreamJob):
             .agg(F.count("*").alias("purchases"), amount_sum(revenue()).alias("revenue"))
             .withColumn("spell_end", F.col("spell_start"))
         )
-        stored = self.spells.read(before=batch_id, keys=batch.select("customer_id").distinct())
+        stored = self.spells.read(before=batch_id, keys=batch)
         along = Window.partitionBy("customer_id").orderBy("spell_start")
         active_until = F.max("spell_end").over(along.rowsBetween(Window.unboundedPreceding, -1))
         merged = (

@@ -9,53 +9,71 @@ from cohortlab.functions.orders import if_sale, is_traceable, revenue
 from cohortlab.operators import facts
 from cohortlab.operators.facts import COHORT
 from cohortlab.relational.lookups import stack
+from cohortlab.sources.folders import subpath
 from cohortlab.sources.schemas import DATE, LONG, MONEY, MONEY_TOTAL, layout
+from cohortlab.sources.scratch import materialized
+from cohortlab.sources.watch import InputWatch
 from cohortlab.streaming.job import StreamJob, add_to_totals
 
 _COHORT = layout(cohort_month=DATE, channel_id=LONG)
 MEMBERS = layout(layout(customer_id=LONG, first_order_date=DATE), _COHORT)
+LAST_SALES = layout(customer_id=LONG, last_sale_date=DATE)
 REBUY_COUNTS = layout(_COHORT, customers=LONG, rebuyers=LONG)
 FIRST_ORDERS = layout(customer_id=LONG, order_date=DATE, order_id=LONG, order_channel_id=LONG, revenue=MONEY)
 ACQUISITIONS = layout(_COHORT, new_customers=LONG, first_order_revenue=MONEY_TOTAL)
+# A version of the rebuy counts numbers the customer list in its high digits, and the batch in these low ones.
+_MOST_BATCHES = 10**10
 
 
 class CohortRebuy(StreamJob):
-    """The rebuy rate of each cohort. The customers are those stored when the job first ran."""
+    """The rebuy rate of each cohort, for the customers as they are when a run starts.
+
+    Every buyer's last sale is kept, with or without a customer row. If the customers have changed since the last
+    run, the counts are rebuilt from these before the stream resumes.
+    """
 
     name = "cohort_rebuy"
     output_mode = "append"
 
     def __init__(self, customers: DataFrame, out_dir: str | None = None):
         super().__init__(customers.sparkSession, out_dir)
-        self.customers = customers
-        self.members = self.versioned("cohort_members", MEMBERS)
-        self.rebuyers = self.versioned("rebuyers", MEMBERS, ["customer_id"])
+        self.customers = customers.select("customer_id", "first_order_date", "acquisition_channel_id")
+        self.watch = InputWatch(self.spark, subpath(self.out_dir, "cohort_inputs"))
+        self.members = self.by_id("cohort_members", MEMBERS, "customer_id")
+        self.last_sales = self.by_id("last_sales", LAST_SALES, "customer_id")
         self.cohorts = self.versioned("cohort_rebuy", REBUY_COUNTS, COHORT)
 
     def prepare(self, orders: DataFrame) -> DataFrame:
+        self.watch.if_changed([self.customers], self._rebuild)
         return facts.purchase_rows(orders).select("customer_id", "order_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.members.create(facts.cohort_members(self.customers))
+        known = self.last_sales.read(before=batch_id, keys=batch).withColumnRenamed("last_sale_date", "known_date")
         buyers = batch.groupBy("customer_id").agg(F.max("order_date").alias("last_sale_date"))
-        newly_rebought = (
-            buyers.join(self.members.read(), "customer_id")
-            .where(F.col("last_sale_date") > F.col("first_order_date"))
-            .join(self.rebuyers.read(before=batch_id, keys=buyers), "customer_id", "left_anti")
-        )
-        self.rebuyers.upsert(newly_rebought, batch_id)
-        additions = self.rebuyers.changes(batch_id).withColumn("rebuyers", F.lit(1))
-        if batch_id == 0:
-            additions = stack([additions, facts.cohort_sizes(self.members.read())])
-        self.cohorts.replace(add_to_totals(self.cohorts, additions, batch_id), batch_id)
+        later = buyers.join(known, "customer_id", "left").where("known_date IS NULL OR last_sale_date > known_date")
+        with materialized(self.spark, later) as advanced:
+            self.last_sales.upsert(advanced, batch_id)
+            newly_rebought = (
+                advanced.join(self.members.read(keys=advanced), "customer_id")
+                .where("last_sale_date > first_order_date AND (known_date IS NULL OR known_date <= first_order_date)")
+                .withColumn("rebuyers", F.lit(1))
+            )
+            version = self._counts_version(batch_id + 1)
+            self.cohorts.replace(add_to_totals(self.cohorts, newly_rebought, version), version)
 
     def result(self) -> DataFrame:
-        if self.cohorts.latest_version() is None:
-            sizes = facts.cohort_sizes(facts.cohort_members(self.customers))
-            counts = sizes.withColumn("rebuyers", F.lit(0).cast("long"))
-        else:
-            counts = self.cohorts.read()
-        return counts.withColumn("rebuy_rate_pct", percent("rebuyers", "customers", 1))
+        return self.cohorts.read().withColumn("rebuy_rate_pct", percent("rebuyers", "customers", 1))
+
+    def _rebuild(self) -> None:
+        self.members.replace(facts.cohort_members(self.customers))
+        cohorts = self.members.read().join(self.last_sales.read(), "customer_id", "left").groupBy(*COHORT)
+        has_rebought = F.col("last_sale_date") > F.col("first_order_date")
+        counts = cohorts.agg(F.count("*").alias("customers"), F.count_if(has_rebought).alias("rebuyers"))
+        self.cohorts.replace(counts, self._counts_version(self.last_sales.next_version()))
+
+    def _counts_version(self, batches_counted: int) -> int:
+        """A batch that a rebuild has already counted finds its version taken, and so adds nothing."""
+        return self.members.latest_version() * _MOST_BATCHES + batches_counted
 
 
 def _acquisitions(first_orders: DataFrame, sign: int) -> DataFrame:
@@ -86,17 +104,17 @@ class NewCustomers(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         place = F.struct("order_date", "order_id")
-        known = self.first_orders.read(before=batch_id, keys=batch.select("customer_id").distinct())
+        known = self.first_orders.read(before=batch_id, keys=batch).select("customer_id", F.struct("*").alias("known"))
         earlier = (
             facts.first_orders(batch)
-            .join(known.select("customer_id", place.alias("known")), "customer_id", "left")
-            .where(F.isnull("known") | (place < F.col("known")))
+            .join(known, "customer_id", "left")
+            .where(F.isnull("known") | (place < F.struct("known.order_date", "known.order_id")))
         )
-        self.first_orders.upsert(earlier, batch_id)
-        arrived = self.first_orders.changes(batch_id)
-        displaced = self.first_orders.read(before=batch_id, keys=arrived)
-        moves = stack([_acquisitions(arrived, +1), _acquisitions(displaced, -1)])
-        self.cohorts.replace(add_to_totals(self.cohorts, moves, batch_id).where("new_customers > 0"), batch_id)
+        with materialized(self.spark, earlier) as arrived:
+            self.first_orders.upsert(arrived, batch_id)
+            displaced = arrived.where(F.isnotnull("known")).select("known.*")
+            moves = stack([_acquisitions(arrived, +1), _acquisitions(displaced, -1)])
+            self.cohorts.replace(add_to_totals(self.cohorts, moves, batch_id).where("new_customers > 0"), batch_id)
 
     def result(self) -> DataFrame:
         return self.cohorts.read()

@@ -22,7 +22,8 @@ class HoldoutConversions(StreamJob):
     """Appends each pair of a member and a purchase in its response window, when the later of the two arrives.
 
     Either side may be arbitrarily late, so both are kept. They are kept as tables rather than in a
-    stream-stream join, which would pin all purchases of the largest account to one task.
+    stream-stream join, which would pin all purchases of the largest account to one task. The tables
+    are sorted by date and compacted as they grow, so a batch reads only the weeks within its reach.
     """
 
     name = "holdout_conversions"
@@ -30,8 +31,8 @@ class HoldoutConversions(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str | None = None, window_days: int = RESPONSE_DAYS):
         super().__init__(spark, out_dir)
         self.window_days = window_days
-        self.members = self.appended("seen_members", ASSIGNMENTS)
-        self.purchases = self.appended("seen_purchases", PURCHASES)
+        self.members = self.versioned("seen_members", ASSIGNMENTS, sort_by="drop_date")
+        self.purchases = self.versioned("seen_purchases", PURCHASES, sort_by="order_date")
         self.responses = self.appended("mail_responses", RESPONSES)
 
     def prepare(self, assignments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ class HoldoutConversions(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_members = batch.where(F.isnull("order_id")).select(ASSIGNMENTS.names)
         new_purchases = batch.where(F.isnotnull("order_id")).select(PURCHASES.names)
-        # Literal date bounds let the scans skip the stored files that no new row can match.
+        # Literal date bounds let the scans skip the stored pages that no new row can match.
         first_drop, last_drop, first_order, last_order = batch.agg(
             F.min("drop_date"), F.max("drop_date"), F.min("order_date"), F.max("order_date")
         ).first()
@@ -55,8 +56,8 @@ class HoldoutConversions(StreamJob):
             in_reach = F.col("order_date").between(first_drop, F.date_add(F.lit(last_drop), self.window_days))
             pairs.append(self._match(new_members, self.purchases.read(before=batch_id).where(in_reach)))
         writes = [
-            partial(self.members.append, new_members, batch_id),
-            partial(self.purchases.append, new_purchases, batch_id),
+            partial(self.members.upsert, new_members, batch_id),
+            partial(self.purchases.upsert, new_purchases, batch_id),
         ]
         if pairs:
             writes.append(partial(self.responses.append, stack(pairs), batch_id))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from cohortlab.functions.money import total
 from cohortlab.relational.lookups import stack
 from cohortlab.session import is_local, overridden
-from cohortlab.sources.folders import exists, subpath
+from cohortlab.sources.folders import exists, make, subpath
 from cohortlab.sources.scratch import fresh_folder, materialized
 from cohortlab.sources.versioned import AppendTable, VersionedTable
 
@@ -90,6 +90,7 @@ class StreamJob(ABC):
         if not exists(self.spark, checkpoint) and any(exists(self.spark, path) for path in self._table_paths):
             # Batch numbers would start again, and new batches would be taken for replays.
             raise FileExistsError(f"{self.out_dir} has tables of {self.name} but not their checkpoint")
+        make(self.spark, checkpoint)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(*streams)
@@ -106,8 +107,14 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
-    def versioned(self, name: str, schema: StructType, key: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, self._table_path(name), schema, key)
+    def versioned(
+        self, name: str, schema: StructType, key: Sequence[str] = (), sort_by: str | None = None
+    ) -> VersionedTable:
+        return VersionedTable(self.spark, self._table_path(name), schema, key, sort_by)
+
+    def by_id(self, name: str, schema: StructType, key: str) -> VersionedTable:
+        """A large table in ranges of an id, of which a batch reads only the stretches around its own ids."""
+        return self.versioned(name, schema, [key], sort_by=key)
 
     def appended(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> AppendTable:
         return AppendTable(self.spark, self._table_path(name), schema, partition_by)

@@ -35,13 +35,13 @@ class OrderState(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self.orders = self.versioned("order_state", ORDER_STATE, ["order_id"])
+        self.orders = self.by_id("order_state", ORDER_STATE, "order_id")
 
     def prepare(self, updates: DataFrame) -> DataFrame:
         return first_arrivals(updates.drop("received_at"), "update_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.orders.read(before=batch_id, keys=batch.select("order_id").distinct())
+        stored = self.orders.read(before=batch_id, keys=batch)
         winners = (
             stack([batch.withColumn("versions", F.lit(1)), stored.withColumnRenamed("last_update_id", "update_id")])
             .groupBy("order_id")

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cohortlab import Warehouse
+from cohortlab.relational.components import connected_components
 from cohortlab.session import overridden, run_together
 from cohortlab.sources import scratch, versioned
 from cohortlab.sources.folders import OwnFolder
@@ -56,7 +57,7 @@ def test_a_failed_write_leaves_the_earlier_version_readable(spark, store, pairs)
 
 
 def test_changes_are_folded_into_snapshots_and_only_own_parts_are_removed(spark, store, pairs, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "CHANGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(versioned, "MOST_FOLDERS", 2)
     earlier_run = VersionedTable(spark, str(tmp_path), PAIRS, ["key"])
     earlier_run.create(pairs((0, 0)))
     for version in range(1, 5):
@@ -89,6 +90,23 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.shared_folder(cluster)
 
 
+def test_a_single_machine_works_where_the_caller_or_the_session_says(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/tables"}, sparkContext=context)
+    monkeypatch.delenv(scratch.LOCAL_FOLDER_VARIABLE, raising=False)
+    assert scratch.shared_folder(session) == "file:/tables/cohortlab"
+    monkeypatch.setenv(scratch.LOCAL_FOLDER_VARIABLE, "/fast-disk")
+    assert scratch.shared_folder(session) == "/fast-disk"
+
+
+def test_connected_components_leave_only_the_tables_that_they_return(spark, large_data_paths):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    labels = connected_components(spark.range(8).selectExpr("id", "id + 1 AS next"), "id", "next")
+    assert rows_of(labels.select("component").distinct()) == [(0,)]
+    assert set(shared.iterdir()) - before == {Path(file.removeprefix("file://")).parent for file in labels.inputFiles()}
+
+
 def test_an_existing_folder_cannot_be_claimed(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))

@@ -40,7 +40,7 @@ def then_stop(method):
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_shuffled_batches_with_a_stop_and_a_replay(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(versioned, "CHANGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(versioned, "MOST_FOLDERS", 2)
     tables = awkward_tables(seed=2)
     arriving = {table: tables[table] for table in STREAMED_TABLES[name]}
     data_dir = write_warehouse(tmp_path / "in", **(tables | {table: rows[::3] for table, rows in arriving.items()}))
