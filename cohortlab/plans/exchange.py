@@ -3,25 +3,16 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlab.operators.quality.profile import column_profile
-from cohortlab.session import overridden, run_together
+from cohortlab.session import run_together
 from cohortlab.sources import folders
 from cohortlab.sources.csv_tables import csv_path, read_csv_table, write_csv_table
-from cohortlab.sources.schemas import CORE_TABLES, CUSTOMERS, INT, MONTHS, ORDERS, SOCIAL_SPEND, layout
-from cohortlab.sources.scratch import fresh_folder
+from cohortlab.sources.schemas import CORE_TABLES, CUSTOMERS, SHORT_NAMES
+from cohortlab.sources.scratch import Scratch, fresh_folder
 from cohortlab.sources.warehouse import InputError, Warehouse
 
-# Hand-kept CSV folders often use these shorter file names, and call the calendar's year just "year".
-SHORT_NAMES = {
-    "calendar_months": ("months", layout(MONTHS[:3], layout(year=INT), MONTHS[4:])),
-    "shop_customers": ("customers", CUSTOMERS),
-    "shop_orders": ("orders", ORDERS),
-    "social_spend": ("meta_spend", SOCIAL_SPEND),
-}
-
 
 def export_tables(warehouse: Warehouse, csv_dir: str) -> None:
     """Write the seven core tables as CSV folders, replacing earlier exports."""
@@ -41,37 +32,14 @@ def _find_input(spark: SparkSession, csv_dir: str, name: str) -> tuple[str, Stru
     raise InputError(f"{csv_dir} lacks the CSV input {name}")
 
 
-def _check_text(spark: SparkSession, path: str) -> None:
-    """Catch what the CSV parser lets pass: no header at all, and an open quote, which swallows the rows after it."""
-    lines = spark.read.text(path)
-    if lines.isEmpty():
-        raise InputError(f"{path} has no header")
-    unclosed = (
-        lines.where(F.col("value").contains('"'))
-        .select("_metadata.file_path", F.regexp_count("value", F.lit('"')).alias("quotes"))
-        .groupBy("file_path")
-        .agg(F.sum("quotes").alias("quotes"))
-        .where("quotes % 2 = 1")
-        .first()
-    )
-    if unclosed:
-        raise InputError(f"{unclosed.file_path} has an unclosed quote")
-
-
-def read_checked_tables(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
-    """The seven CSV inputs, after a dry run has shown that all exist and that every header and row is sound."""
+def _staged_tables(spark: SparkSession, csv_dir: str, scratch: Scratch) -> dict[str, DataFrame]:
+    """The seven CSV inputs, each parsed once into a scratch table."""
     inputs = {name: _find_input(spark, csv_dir, name) for name in CORE_TABLES}
 
-    def read_checked(name: str) -> DataFrame:
-        path, schema = inputs[name]
-        _check_text(spark, path)
-        rows = read_csv_table(spark, path, schema)
-        rows.write.format("noop").mode("append").save()
-        return rows.toDF(*CORE_TABLES[name].names)
+    def stage(name: str) -> DataFrame:
+        return scratch.store(read_csv_table(spark, *inputs[name]).toDF(*CORE_TABLES[name].names))
 
-    # Spark compares headers with the schema case-sensitively only under this setting.
-    with overridden(spark, {"spark.sql.caseSensitive": True}):
-        return dict(zip(inputs, run_together(spark, [partial(read_checked, name) for name in inputs])))
+    return dict(zip(inputs, run_together(spark, [partial(stage, name) for name in inputs])))
 
 
 def warehouse_load(
@@ -80,10 +48,12 @@ def warehouse_load(
     """Replace the seven stored tables with the CSV files in a folder, and profile what arrived.
 
     A missing input, a different header or a malformed row fails the job before any table is touched.
-    Afterwards this session can query the tables by name. With ``database``, other sessions can too.
+    Afterwards this session can query the tables by their long or short names.
+    With ``database``, other sessions can too.
     """
     target = Warehouse.for_output(spark, out_dir, "warehouse")
-    stored = target.save_all(read_checked_tables(spark, data_dir))
+    with Scratch(spark) as scratch:
+        stored = target.save_all(_staged_tables(spark, data_dir, scratch))
     target.create_views()
     if database:
         target.copy_to_catalog(database)

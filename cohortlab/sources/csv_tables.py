@@ -1,9 +1,14 @@
 """Lossless CSV exchange, in the RFC 4180 dialect that other warehouses and dashboards read."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from cohortlab.functions.csv_records import header_line, parse_value
+from cohortlab.functions.text import non_empty
 from cohortlab.sources.folders import subpath
+from cohortlab.sources.schemas import TEXT, layout
+from cohortlab.sources.warehouse import InputError
 
 # Spark's own defaults escape with backslashes and trim white space on writing.
 _DIALECT = {
@@ -28,17 +33,43 @@ def write_csv_table(rows: DataFrame, path: str, schema: StructType) -> None:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV with a declared schema. The scan fails on a different header or a malformed row.
+    """Read CSV with a declared schema, and change no value to make it fit.
 
-    Only text can hold line breaks, so the files of a table without text columns stay splittable.
+    A different header or an unclosed quote fails at once. The scan fails on a malformed row or value, such as an
+    amount with a comma or a third decimal. Files are split among tasks unless a field holds a line break.
     """
-    has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    reader = spark.read.schema(schema).options(
+    reader = spark.read.schema(layout(**dict.fromkeys(schema.names, TEXT))).options(
         **_DIALECT,
-        multiLine=has_text,
+        multiLine=_check_lines(spark, path, schema),
         mode="FAILFAST",
         enforceSchema=False,
         unescapedQuoteHandling="RAISE_ERROR",
-        enableDateTimeParsingFallback=False,
     )
-    return reader.csv(path)
+    return reader.csv(path).select(*map(_strictly_typed, schema))
+
+
+def _check_lines(spark: SparkSession, path: str, schema: StructType) -> bool:
+    """Catch what Spark's parser lets pass, without parsing. Returns whether any record spans lines."""
+    unquoted = F.replace("value", F.lit('"'), F.lit(""))
+    has_open_quote = (F.octet_length("value") - F.octet_length(unquoted)) % 2 == 1
+    files = (
+        spark.read.text(path)
+        .groupBy(F.col("_metadata.file_path").alias("file"))
+        .agg(F.count_if(has_open_quote).alias("open_lines"), F.max(unquoted == header_line(schema)).alias("has_header"))
+    )
+    most_open_lines, misnamed, unclosed = files.selectExpr(
+        "max(open_lines)", "min(file) FILTER (WHERE NOT has_header)", "min(file) FILTER (WHERE open_lines % 2 = 1)"
+    ).first()
+    if most_open_lines is None:
+        raise InputError(f"{path} has no header")
+    if misnamed:
+        raise InputError(f"In {misnamed}, the header does not conform to {header_line(schema)}")
+    if unclosed:
+        raise InputError(f"{unclosed} has an unclosed quote")
+    return most_open_lines > 0
+
+
+def _strictly_typed(field: StructField) -> Column:
+    text = non_empty(F.col(field.name))
+    complaint = F.raise_error(F.concat(F.lit(f"MALFORMED {field.name}: "), text))
+    return F.coalesce(parse_value(text, field.dataType), F.when(text.isNotNull(), complaint)).alias(field.name)

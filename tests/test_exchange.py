@@ -78,6 +78,9 @@ def test_short_file_names_load_into_a_catalog_database(spark, tmp_path):
     warehouse_load(spark, csv_dir, str(tmp_path / "out"), database="default")
     assert rows_of(spark.table("default.calendar_months"), "calendar_year", "month_label") == [(2023, "2023-01")]
     assert rows_of(spark.table("default.shop_orders"), "gross_revenue") == [(45.5,)]
+    for prefix in ("", "default."):
+        joined = spark.sql(f"SELECT year, gross_revenue FROM {prefix}months JOIN {prefix}orders ON month_id = order_id")
+        assert rows_of(joined) == [(2023, 45.5)]
 
 
 # The damaged files are made up for this test.
@@ -92,8 +95,10 @@ def test_short_file_names_load_into_a_catalog_database(spark, tmp_path):
         (f"{ORDER_HEADER}\n1,1,2024-02-03,1,1,0", "MALFORMED"),
         (f"{ORDER_HEADER}\n1,one,2024-02-03,1,1,0,1", "MALFORMED"),
         (f'{ORDER_HEADER}\n1,1,2024-02-03,1,1,0,"1', "unclosed quote"),
+        (f'{ORDER_HEADER}\n1,1,2024-02-03,"45,50",1,0,1', "MALFORMED gross_revenue: 45,50"),
+        (f"{ORDER_HEADER}\n1,1,2024-02-03,45.555,1,0,1", "MALFORMED gross_revenue: 45.555"),
     ],
-    ids=["missing", "blank", "swapped header", "upper-case header", "bad date", "short row", "bad number", "quote"],
+    ids=["missing", "blank", "swapped", "upper case", "date", "short row", "number", "quote", "comma", "third decimal"],
 )
 def test_bad_input_fails_before_any_table_is_written(spark, tmp_path, orders, complaint):
     with pytest.raises(Exception, match=complaint):
