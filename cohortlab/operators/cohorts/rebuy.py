@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.dates import month_of
 from cohortlab.functions.money import percent, ratio, rounded_ratio, zero_filled
+from cohortlab.functions.orders import is_sale
 from cohortlab.operators import facts
 from cohortlab.operators.cohorts.acquisition import with_acquisition_channel
 from cohortlab.operators.facts import COHORT
+from cohortlab.relational.lookups import broadcast_if_small
+from cohortlab.relational.skew import join_lookup
+from cohortlab.sources.scratch import materialize, materialized
 
 NAMED_COHORT = ["cohort_month", "acquisition_channel"]
 LAGGING = "needs_reactivation"
@@ -78,15 +82,14 @@ def reactivation_audience(
     customers: DataFrame, orders: DataFrame, channels: DataFrame, lookback: int = 3, threshold_pp: float = 5
 ) -> DataFrame:
     """The win-back list: customers of lagging, dated cohorts who never rebought, with their revenue."""
-    status = _rebuy_status(customers, orders, channels)
-    lagging = flag_lagging_cohorts(_rates(status), lookback, threshold_pp).where(F.col("health_flag") == LAGGING)
-    audience = (
-        status.where(~F.col("rebought"))
-        .join(lagging, NAMED_COHORT)
-        .join(facts.lifetime_revenue(orders), "customer_id", "left")
-        .select(*NAMED_COHORT, "customer_id", "first_order_date", "gap_pp", "lifetime_revenue")
-    )
-    return zero_filled(audience, "lifetime_revenue")
+    with materialized(orders.sparkSession, _rebuy_status(customers, orders, channels)) as status:
+        lagging = flag_lagging_cohorts(_rates(status), lookback, threshold_pp).where(F.col("health_flag") == LAGGING)
+        lapsed = status.where(~F.col("rebought")).join(broadcast_if_small(lagging), NAMED_COHORT)
+        audience = materialize(lapsed.select(*NAMED_COHORT, "customer_id", "first_order_date", "gap_pp"))
+    sales = orders.where(is_sale()).select("order_id", "customer_id", "gross_revenue", "is_size_exchange")
+    own_sales = join_lookup(sales, audience.select("customer_id"), "customer_id", "left_semi")
+    valued = audience.join(facts.lifetime_revenue(own_sales), "customer_id", "left")
+    return zero_filled(valued.select(*audience.columns, "lifetime_revenue"), "lifetime_revenue")
 
 
 def _days_to_rebuy(customers: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:

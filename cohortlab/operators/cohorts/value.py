@@ -5,7 +5,6 @@ row of its id, so repeats multiply, and the quality checks say by how much. The
 never produced.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -18,42 +17,30 @@ from cohortlab.operators.facts import COHORT
 from cohortlab.relational.lookups import stack
 
 
-def paired_totals(customers: DataFrame, order_days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key with both customer rows and orders: totals over all pairs of one of each.
+def customer_value(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lifetime revenue, sales and rebuys of each customer that has orders.
 
-    ``order_days`` holds ``facts.order_totals`` per key and ``order_date``. Customer rows and order days
-    go onto one timeline per key, where a running count tells how many customer rows began before each
-    day. A timeline has at most two entries per calendar day, however busy the account.
+    A rebuy is a sale strictly after the stored first order date. Customer rows and order days go onto one
+    timeline per id, where a running count tells how many customer rows began before each day. A timeline has at
+    most two entries per calendar day, however busy the account.
     """
-    beginnings = customers.groupBy(*keys, F.col("first_order_date").alias("order_date")).agg(
+    beginnings = customers.groupBy("customer_id", F.col("first_order_date").alias("order_date")).agg(
         F.count("*").alias("customer_rows"), F.count("first_order_date").alias("dated_rows")
     )
-    timeline = Window.partitionBy(*keys).orderBy(F.unix_date("order_date"))
+    order_days = facts.order_totals(orders, "order_date").select("customer_id", "order_date", "sales", "revenue")
+    timeline = Window.partitionBy("customer_id").orderBy(F.unix_date("order_date"))
     begun_before = or_zero(F.sum("dated_rows").over(timeline.rangeBetween(Window.unboundedPreceding, -1)))
-    begun_that_day = or_zero(F.sum("dated_rows").over(timeline.rangeBetween(0, 0)))
     customer_rows = F.sum("customer_rows")
     return (
-        stack([beginnings, order_days.select(*keys, "order_date", "sales", "revenue")])
-        .withColumns({"begun_before": begun_before, "begun_that_day": begun_that_day})
-        .groupBy(*keys)
+        stack([beginnings, order_days])
+        .withColumn("begun_before", begun_before)
+        .groupBy("customer_id")
         .agg(
-            (F.sum("revenue") * customer_rows).alias("revenue"),
-            (F.sum("sales") * customer_rows).alias("sales"),
-            F.sum(F.col("sales") * F.col("begun_that_day")).alias("first_day_sales"),
-            F.sum(F.col("sales") * F.col("begun_before")).alias("later_sales"),
+            (F.sum("revenue") * customer_rows).alias("ltv_revenue"),
+            (F.sum("sales") * customer_rows).alias("order_count"),
+            F.sum(F.col("sales") * F.col("begun_before")).alias("rebuy_orders"),
         )
-        .where(F.isnotnull("sales"))
-    )
-
-
-def customer_value(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Lifetime revenue, sales and rebuys of each customer that has orders.
-
-    A rebuy is a sale strictly after the stored first order date.
-    """
-    totals = paired_totals(customers, facts.order_totals(orders, "order_date"), ["customer_id"])
-    return totals.selectExpr(
-        "customer_id", "revenue AS ltv_revenue", "sales AS order_count", "later_sales AS rebuy_orders"
+        .where(F.isnotnull("order_count"))
     )
 
 
@@ -98,8 +85,8 @@ def channel_cohort_ltv(
     )
 
 
-def cohort_value_curve(customers: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
-    """The cohort triangle: retention, and cumulative revenue and margin per customer, by age in months.
+def cohort_triangle(customers: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
+    """Each cohort's ``customers``, and its ``active_customers``, ``revenue`` and ``margin`` by age in months.
 
     Every age up to the month of ``as_of`` has a row, with or without purchases.
     """
@@ -121,8 +108,13 @@ def cohort_value_curve(customers: DataFrame, orders: DataFrame, as_of: date) ->
         .withColumn("age_months", F.explode(ages))
         .join(activity, [*COHORT, "age_months"], "left")
     )
+    return zero_filled(triangle, "active_customers", "revenue", "margin")
+
+
+def cohort_value_curve(customers: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
+    """Retention, and cumulative revenue and margin per customer, at every age that a cohort has reached."""
     so_far = Window.partitionBy(*COHORT).orderBy("age_months")
-    return zero_filled(triangle, "active_customers", "revenue", "margin").select(
+    return cohort_triangle(customers, orders, as_of).select(
         *COHORT,
         "age_months",
         "customers",

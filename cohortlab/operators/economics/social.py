@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.dates import span
-from cohortlab.functions.money import percent, ratio, rounded_ratio, total, zero_filled
+from cohortlab.functions.money import amount_sum, percent, ratio, rounded_ratio, total, zero_filled
 from cohortlab.functions.orders import is_sale
 from cohortlab.functions.text import clean_key
 from cohortlab.operators import facts
-from cohortlab.operators.cohorts.value import paired_totals
 from cohortlab.relational.grids import days_covered
 from cohortlab.relational.lookups import stack
+from cohortlab.relational.skew import HotKeys
 from cohortlab.settings import PAID_SOCIAL, SOCIAL_SUBTYPES
 
 
@@ -49,16 +49,23 @@ def paid_social_audit(
     acquired = customers.withColumnRenamed("paid_social_subtype", "meta_bucket").where(
         (F.col("acquisition_channel_id") == channel_id) & F.col("meta_bucket").isin(*subtypes)
     )
-    keys = ["customer_id", "meta_bucket"]
-    sale_days = facts.order_totals(orders.where(is_sale()), "order_date")
+    beginnings = facts.count_copies(acquired.select("customer_id", "meta_bucket", "first_order_date"))
+    sales = orders.where(is_sale()).select("customer_id", "order_date", "gross_revenue")
+    # A large account's sales shrink to one row a day before the join; for all others that would only add a shuffle.
+    ordinary, heavy = HotKeys.find(sales, "customer_id").split(sales)
+    heavy_days = heavy.groupBy("customer_id", "order_date").agg(
+        F.count("*").alias("sales"), amount_sum("gross_revenue").alias("gross_revenue")
+    )
+    pairs, elapsed = F.col("sales") * F.col("row_count"), F.datediff("order_date", "first_order_date")
     results = (
-        paired_totals(acquired, sale_days.join(acquired.select(keys).distinct(), "customer_id"), keys)
+        stack([ordinary.withColumn("sales", F.lit(1)), heavy_days])
+        .join(beginnings, "customer_id")
         .groupBy("meta_bucket")
         .agg(
-            F.sum("sales").alias("orders"),
-            F.sum("first_day_sales").alias("first_purchase_orders"),
-            F.sum("later_sales").alias("existing_customer_orders"),
-            F.sum("revenue").alias("revenue"),
+            F.sum(pairs).alias("orders"),
+            total(F.when(elapsed == 0, pairs)).alias("first_purchase_orders"),
+            total(F.when(elapsed > 0, pairs)).alias("existing_customer_orders"),
+            F.sum(F.col("gross_revenue") * F.col("row_count")).alias("revenue"),
         )
     )
     return (

@@ -8,13 +8,16 @@ is exact and no task ever holds a whole arm.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cohortlab.functions.draws import lottery_number
 from cohortlab.functions.money import ratio
 from cohortlab.operators.mail.windows import HOLDOUT, MAILED, TEST, in_arm, member_outcomes
+from cohortlab.relational.lookups import broadcast_if_small
 from cohortlab.settings import RESPONSE_DAYS, SEED
+from cohortlab.sources.schemas import LONG, layout
 from cohortlab.sources.scratch import materialize
 
 ARM = [*TEST, "is_mailed"]
@@ -24,48 +27,44 @@ _OBSERVED = 0
 
 
 def _blocks(outcomes: DataFrame, values_per_block: int) -> DataFrame:
-    """Each arm's revenue histogram in blocks, each knowing the member counts of all blocks of its arm."""
+    """Each arm's revenue histogram, with every value in a ``block``."""
     cents = (F.col("revenue") * 100).cast("double").alias("cents")
     histogram = materialize(outcomes.groupBy(*ARM, cents).agg(F.count("*").alias("members")))
     block_counts = histogram.groupBy(*ARM).agg(F.ceil(F.count("*") / values_per_block).alias("blocks"))
-    arm = Window.partitionBy(*ARM).orderBy("block")
-    whole_arm = arm.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        histogram.join(block_counts, ARM)
-        .groupBy(*ARM, F.pmod(F.xxhash64("cents"), "blocks").alias("block"))
-        .agg(
-            F.sort_array(F.collect_list(F.struct("cents", "members"))).alias("bins"),
-            F.sum("members").alias("members"),
-        )
-        .select(
-            *ARM,
-            "bins",
-            (F.row_number().over(arm) - 1).alias("block_no"),
-            F.collect_list("members").over(whole_arm).alias("block_sizes"),
-        )
-    )
+    block = F.pmod(F.xxhash64("cents"), "blocks")
+    return histogram.join(broadcast_if_small(block_counts), ARM).withColumn("block", block)
+
+
+def _block_draws(blocks: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """The first stage: per block, its number of ``draws`` in each resample. It sees only the blocks' sizes."""
+
+    def deal(arm: pd.DataFrame) -> pd.DataFrame:
+        arm = arm.sort_values("block")
+        random, size = np.random.default_rng(int(arm.arm_seed.iloc[0]) % 2**64), arm.members.sum()
+        return arm.assign(draws=list(random.multinomial(size, arm.members / size, resamples).T))
+
+    sizes = blocks.groupBy(*ARM, "block").agg(F.sum("members").alias("members"))
+    seeded = sizes.withColumn("arm_seed", lottery_number("bootstrap", seed, *ARM))
+    return seeded.groupBy(*ARM).applyInPandas(deal, layout(seeded.schema, draws=ArrayType(LONG)))
 
 
 def _resample(blocks: DataFrame, resamples: int, seed: int) -> DataFrame:
     """Per block and ``sample_no``: how many members were drawn from it, and their revenue in cents."""
 
-    def draw(cents, members, block_sizes, block_no, arm_seed) -> tuple[np.ndarray, np.ndarray]:
-        entropy = int(arm_seed) % 2**64
-        arm_size = block_sizes.sum()
-        # All blocks of an arm repeat this first stage from the same seed, and so agree on it.
-        shares = np.random.default_rng([entropy, 0]).multinomial(arm_size, block_sizes / arm_size, resamples)
-        within = np.random.default_rng([entropy, 1 + block_no])
-        counts = np.vstack([members, within.multinomial(shares[:, block_no], members / members.sum())])
+    def draw(cents, members, draws, block, arm_seed) -> tuple[np.ndarray, np.ndarray]:
+        random = np.random.default_rng([int(arm_seed) % 2**64, 1 + block])
+        counts = np.vstack([members, random.multinomial(draws, members / members.sum())])
         return counts.sum(axis=1), (counts * cents).sum(axis=1)
 
     @F.pandas_udf("drawn array<long>, cents array<double>")
     def draw_blocks(*columns: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([draw(*block) for block in zip(*columns)], columns=["drawn", "cents"])
 
-    arm_seed = lottery_number("bootstrap", seed, *ARM)
-    sums = draw_blocks("bins.cents", "bins.members", "block_sizes", "block_no", arm_seed)
+    sums = draw_blocks("bins.cents", "bins.members", "draws", "block", "arm_seed")
+    bins = blocks.groupBy(*ARM, "block").agg(F.sort_array(F.collect_list(F.struct("cents", "members"))).alias("bins"))
+    dealt = bins.join(_block_draws(blocks, resamples, seed), [*ARM, "block"])
     # Blocks are small in bytes but heavy to compute, so Spark must not coalesce them by size.
-    spread = blocks.repartition(blocks.sparkSession.sparkContext.defaultParallelism, *ARM, "block_no")
+    spread = dealt.repartition(blocks.sparkSession.sparkContext.defaultParallelism, *ARM, "block")
     return (
         spread.select(*ARM, sums.alias("sums"))
         .select(*ARM, F.posexplode(F.arrays_zip("sums.drawn", "sums.cents")).alias("sample_no", "sum"))

@@ -55,16 +55,20 @@ def holdout_design_audit(
 
 
 def household_leakage(assignments: DataFrame, households: DataFrame) -> DataFrame:
-    """Per drop with rented contacts: catalogs wasted on a household, and holdouts who live with a recipient.
+    """Per drop: catalogs wasted on a household, and holdouts who live with a recipient.
 
     Such holdouts see the catalog too, which makes the measured lift too small. ``households`` gives
-    each contact's ``household_id``.
+    each contact's ``household_id``. The ``unmatched`` members have no contact row, and count as living alone.
     """
     homes = (
         members(assignments)
-        .join(households, "customer_id")
-        .groupBy(*TEST, "household_id")
-        .agg(F.count(in_arm(MAILED)).alias("catalogs"), F.count(in_arm(HOLDOUT)).alias("held_out"))
+        .join(households, "customer_id", "left")
+        .groupBy(*TEST, F.coalesce("household_id", "customer_id"))
+        .agg(
+            F.count(in_arm(MAILED)).alias("catalogs"),
+            F.count(in_arm(HOLDOUT)).alias("held_out"),
+            F.count_if(F.isnull("household_id")).alias("unmatched"),
+        )
     )
     is_reached = F.col("catalogs") > 0
     return (
@@ -75,6 +79,7 @@ def household_leakage(assignments: DataFrame, households: DataFrame) -> DataFram
             (F.sum("catalogs") - F.count_if(is_reached)).alias("surplus_catalogs"),
             F.sum("held_out").alias("holdout"),
             total(F.when(is_reached, F.col("held_out"))).alias("exposed_holdout"),
+            F.sum("unmatched").alias("unmatched"),
         )
         .withColumn("exposed_share", ratio("exposed_holdout", "holdout"))
     )

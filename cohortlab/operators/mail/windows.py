@@ -12,7 +12,8 @@ from cohortlab.functions.dates import span
 from cohortlab.functions.money import amount_sum, zero_filled
 from cohortlab.functions.orders import margin, revenue
 from cohortlab.operators import facts
-from cohortlab.relational.lookups import broadcast_if_small
+from cohortlab.relational.lookups import local_table
+from cohortlab.settings import BROADCAST_ROWS
 
 TEST = ["drop_id", "drop_date", "audience_type"]
 EXPOSURE = ["customer_id", "drop_date"]
@@ -31,12 +32,15 @@ def members(assignments: DataFrame) -> DataFrame:
 
 def window_calendar(assignments: DataFrame, last_day: int, first_day: int = 0) -> DataFrame:
     """For each drop date, every ``order_date`` in its window with its ``days_after_drop``; ends included."""
-    days = (
-        assignments.select("drop_date")
-        .distinct()
-        .withColumn("days_after_drop", F.explode(span(F.lit(first_day), F.lit(last_day))))
+    spark, dates = assignments.sparkSession, assignments.select("drop_date").distinct()
+    most_dates = BROADCAST_ROWS.get(spark) // max(last_day - first_day + 1, 1)
+    fetched = dates.take(most_dates + 1)
+    is_small = len(fetched) <= most_dates
+    days = (local_table(spark, fetched, dates.schema) if is_small else dates).withColumn(
+        "days_after_drop", F.explode(span(F.lit(first_day), F.lit(last_day)))
     )
-    return broadcast_if_small(days.withColumn("order_date", F.date_add("drop_date", "days_after_drop")))
+    calendar = days.withColumn("order_date", F.date_add("drop_date", "days_after_drop"))
+    return F.broadcast(calendar) if is_small else calendar
 
 
 def purchases_in_windows(orders: DataFrame, calendar: DataFrame) -> DataFrame:
