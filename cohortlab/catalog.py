@@ -12,6 +12,7 @@ Query = Callable[..., DataFrame]
 SUBJECTS = {
     "Warehouse jobs": (
         "plans.report_run",
+        "plans.catch_up",
         "plans.exchange",
         "plans.customer_table",
         "plans.order_table",

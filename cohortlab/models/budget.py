@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from cohortlab.functions.money import or_zero, ratio
 from cohortlab.models import calibration
 from cohortlab.models.elasticity import fit_elasticities, spend_and_customers
-from cohortlab.operators.cohorts.value import cohort_value_curve
+from cohortlab.operators.cohorts.projection import margin_rates
+from cohortlab.operators.cohorts.value import cohort_triangle
 from cohortlab.operators.economics.spend import spend_plan
-from cohortlab.operators.facts import COHORT
 from cohortlab.operators.prepare.dimensions import month_dimension
 from cohortlab.relational.lookups import collect_summary, local_table
 from cohortlab.session import run_together
@@ -27,26 +27,19 @@ from cohortlab.sources.scratch import materialize
 PRIOR_ELASTICITY = 0.5
 PRIOR_VARIANCE = 0.2**2
 ELASTICITY_RANGE = (0.05, 0.95)
+# The share of its customers that a channel's spend is assumed to cause, where the mail holdouts do not tell.
+UNTESTED_CAUSED_SHARE = 0.6
 
 _ALLOCATION = layout(month_start=DATE, channel_id=LONG, recommended_spend=DOUBLE)
 
 
-def lifetime_margins(customers: DataFrame, orders: DataFrame, as_of: date, horizon_months: int) -> DataFrame:
-    """Per channel, the margin of a new customer over the horizon.
+def lifetime_margins(customers: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
+    """Per channel, the margin of a new customer over all ages that have been observed.
 
-    Each age is averaged over the cohorts that have reached it, so young cohorts do not drag it down.
+    A channel that is too young to have reached an age is given the others' median for it.
     """
-    cumulative = F.col("cumulative_margin_per_customer")
-    earned = cumulative - F.lag(cumulative, 1, 0.0).over(Window.partitionBy(*COHORT).orderBy("age_months"))
-    return (
-        cohort_value_curve(customers, orders, as_of)
-        .withColumn("margin", earned * F.col("customers"))
-        .where(F.col("age_months") < horizon_months)
-        .groupBy("channel_id", "age_months")
-        .agg(ratio(F.sum("margin"), F.sum("customers")).alias("margin"))
-        .groupBy("channel_id")
-        .agg(F.sum("margin").alias("lifetime_margin"))
-    )
+    rates = margin_rates(materialize(cohort_triangle(customers, orders, as_of)))
+    return rates.groupBy("channel_id").agg(F.sum("rate").alias("lifetime_margin"))
 
 
 def seasonal_demand(cells: DataFrame) -> DataFrame:
@@ -123,12 +116,11 @@ def budget_reallocation(
     budgets: DataFrame,
     as_of: date,
     max_shift: float = 0.5,
-    horizon_months: int = 24,
-    untested_caused_share: float = 0.6,
+    untested_caused_share: float = UNTESTED_CAUSED_SHARE,
 ) -> DataFrame:
     """Planned and recommended spend for each month of the year after ``as_of`` and each funded channel.
 
-    A customer is worth its margin over the horizon, times the share of customers that the spend really
+    A customer is worth its lifetime margin, times the share of customers that the spend really
     causes. For direct mail the holdouts measure that share, and also credit it with the margin that it
     draws from existing customers. Other channels are taken at ``untested_caused_share``. No budget moves
     by more than ``max_shift``, since the curves are not known far from past spend.
@@ -139,7 +131,7 @@ def budget_reallocation(
     past_months = months.where(F.col("month_end") <= as_of)
     summaries = [
         lambda: materialize(spend_and_customers(customers, past_months, channels, monthly_spend)),
-        lambda: materialize(lifetime_margins(customers, orders, as_of, horizon_months)),
+        lambda: materialize(lifetime_margins(customers, orders, as_of)),
         lambda: _mail_evidence(assignments.where(F.col("drop_date") <= as_of), orders),
     ]
     cells, margins, (mail_caused_share, retained_margin) = run_together(spark, summaries)

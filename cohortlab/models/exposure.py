@@ -1,5 +1,9 @@
 """From monthly invoices to the daily pressure that each channel puts on sales."""
 
+from itertools import accumulate
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,14 +12,13 @@ from cohortlab.operators import facts
 from cohortlab.relational.grids import on_each_date
 from cohortlab.relational.lookups import stack
 from cohortlab.settings import DIRECT_MAIL, PAID_SOCIAL
+from cohortlab.sources.schemas import DOUBLE, layout
 
 CURVE = ["channel_id", "half_life_days", "saturation"]
 # The response shapes among which the fit chooses: how fast an effect fades, and at what multiple of
 # the channel's mean pressure it reaches half of its ceiling.
 HALF_LIVES = (2, 7, 14)
 SATURATIONS = (1.0, 4.0, 16.0)
-# An effect is followed until it has halved this many times.
-HALVINGS = 5
 
 
 def daily_spend(
@@ -56,16 +59,18 @@ def response_curves(spend: DataFrame) -> DataFrame:
     Spend carries over with geometric decay and then saturates. A curve is scaled to add up to the
     channel's spend, so its regression coefficient is the channel's revenue per unit of spend.
     """
-    lags = F.sequence(F.lit(0), F.col("half_life_days") * HALVINGS)
-    pressure = (
-        spend.withColumn("half_life_days", F.explode(F.lit(list(HALF_LIVES))))
-        .withColumn("lag", F.explode(lags))
-        .groupBy("channel_id", "half_life_days", F.date_add("day", "lag").alias("day"))
-        .agg(
-            F.expr("sum(spend * pow(0.5, lag / half_life_days)) AS pressure"),
-            F.expr("max(spend) FILTER (WHERE lag = 0) AS spend"),
-        )
-        .where(F.isnotnull("spend"))
+
+    def carry_over(channel: pd.DataFrame) -> pd.DataFrame:
+        """One channel's days, which the calendar bounds, each with all earlier spend as far as it has faded."""
+        channel = channel.sort_values("day")
+        gaps = np.diff([day.toordinal() for day in channel.day], prepend=0)
+        steps = zip(0.5 ** (gaps / channel.half_life_days), channel.spend)
+        levels = accumulate(steps, lambda level, step: level * step[0] + step[1], initial=0.0)
+        return channel.assign(pressure=list(levels)[1:])
+
+    shapes = spend.select("channel_id", "day", "spend", F.explode(F.lit(list(HALF_LIVES))).alias("half_life_days"))
+    pressure = shapes.groupBy("channel_id", "half_life_days").applyInPandas(
+        carry_over, layout(shapes.schema, pressure=DOUBLE)
     )
     channel, curve = Window.partitionBy("channel_id", "half_life_days"), Window.partitionBy(*CURVE)
     return (

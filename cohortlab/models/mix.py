@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.dates import month_of
 from cohortlab.functions.money import total
+from cohortlab.functions.orders import is_sale
 from cohortlab.models import calibration, exposure
+from cohortlab.models.convergence import passes
 from cohortlab.models.exposure import CURVE
 from cohortlab.operators import facts
 from cohortlab.relational.grids import every_day
@@ -24,7 +26,8 @@ from cohortlab.sources.schemas import DATE, DOUBLE, INT, LONG, layout
 from cohortlab.sources.scratch import materialize
 
 SEASON_HARMONICS = 6
-MOST_SWEEPS = 200
+# Each yearly wave is held back as if so many days had shown none. That matters only with under a year of data.
+SEASON_PRIOR_DAYS = 7
 # Without a usable holdout test, spend is presumed to return its own amount in revenue.
 UNTESTED_RETURN = 1.0
 
@@ -40,9 +43,10 @@ class Prior(NamedTuple):
 
 
 def daily_revenue(orders: DataFrame, months: DataFrame) -> DataFrame:
-    """Revenue on every day of the calendar from the first purchase to the last."""
+    """Revenue on every day of the calendar from the first sale to the last, anonymous sales included."""
+    sales = orders.where(is_sale() & F.isnotnull("order_date"))
     return (
-        stack([facts.purchases(orders), every_day(facts.purchase_rows(orders), "order_date")])
+        stack([facts.drop_copies(sales, "order_id"), every_day(sales, "order_date")])
         .groupBy(F.col("order_date").alias("day"))
         .agg(total("gross_revenue").alias("revenue"))
         .withColumn("month_start", month_of("day"))
@@ -71,14 +75,20 @@ def _priors(spend: DataFrame, pieces: DataFrame, effects: DataFrame) -> dict[int
     return {row.channel_id: Prior(anchor, max(anchor, UNTESTED_RETURN)) for row in paid} | tested
 
 
-def _controls(series: list[Row]) -> tuple[np.ndarray, np.ndarray]:
-    """Regressors for the baseline, a quadratic trend, and for the season: weekdays and yearly waves."""
+def _controls(series: list[Row]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Regressors for the baseline, a quadratic trend, and for the season: weekdays and yearly waves.
+
+    The third result has both, above rows that state the prior as observations of zero.
+    """
     day = np.array([row.day.toordinal() for row in series])
     progress = (day - day[0]) / max(day[-1] - day[0], 1)
-    yearly = range(1, SEASON_HARMONICS + 1) if day[-1] - day[0] >= 364 else []
-    angles = 2 * np.pi * np.outer(day, [k / 7 for k in (1, 2, 3)] + [k / 365.25 for k in yearly])
-    waves = np.hstack([np.sin(angles), np.cos(angles)])
-    return np.vander(progress, 3), waves - waves.mean(axis=0)
+    weekly, yearly = [k / 7 for k in (1, 2, 3)], [k / 365.25 for k in range(1, SEASON_HARMONICS + 1)]
+    angles = 2 * np.pi * np.outer(day, weekly + yearly)
+    trend, waves = np.vander(progress, 3), np.hstack([np.sin(angles), np.cos(angles)])
+    waves -= waves.mean(axis=0)
+    penalties = [0] * trend.shape[1] + 2 * ([0] * len(weekly) + [SEASON_PRIOR_DAYS] * len(yearly))
+    penalised = np.vstack([np.hstack([trend, waves]), np.diag(np.sqrt(penalties))])
+    return trend, waves, penalised
 
 
 def _noise_variance(residual: np.ndarray) -> float:
@@ -95,12 +105,17 @@ def fit_returns(
 
     The controls are projected out, and the channels then take turns explaining what the others leave.
     """
-    inverse = np.linalg.pinv(controls)
-    residual = revenue - controls @ (inverse @ revenue)
-    curves = {channel: shapes - controls @ (inverse @ shapes) for channel, shapes in curves.items()}
+    n_days, inverse = len(revenue), np.linalg.pinv(controls)
+
+    def unexplained(values: np.ndarray) -> np.ndarray:
+        left = -controls @ (inverse[:, :n_days] @ values)
+        left[:n_days] += values
+        return left
+
+    residual, curves = unexplained(revenue), {channel: unexplained(shapes) for channel, shapes in curves.items()}
     fits = dict.fromkeys(sorted(curves), (0, 0.0))
-    for _ in range(MOST_SWEEPS):
-        before, noise = residual, _noise_variance(residual)
+    for _ in passes("The mix model"):
+        before, noise = residual, _noise_variance(residual[:n_days])
         for channel, (shape, slope) in fits.items():
             shapes, (mean, deviation) = curves[channel], priors[channel]
             residual = residual + slope * shapes[:, shape]
@@ -109,7 +124,7 @@ def fit_returns(
             best = int((precision * slopes**2).argmax())
             fits[channel] = best, float(slopes[best])
             residual = residual - slopes[best] * shapes[:, best]
-        if np.allclose(residual, before, rtol=0, atol=1e-6):
+        if np.allclose(residual, before, rtol=0, atol=1e-9 * max(np.abs(revenue).max(), 1)):
             break
     return fits
 
@@ -127,11 +142,10 @@ def _decompose(days: DataFrame, curves: DataFrame, priors: dict[int, Prior]) ->
     shapes = {channel: np.array([curve.exposure for curve in rows]).T for channel, rows in candidates.items()}
 
     revenue = np.array([float(row.revenue) for row in series])
-    trend, waves = _controls(series)
-    controls = np.hstack([trend, waves])
+    trend, waves, controls = _controls(series)
     fits = fit_returns(revenue, controls, shapes, priors)
     unpaid = revenue - sum(slope * shapes[channel][:, shape] for channel, (shape, slope) in fits.items())
-    trend_weights, wave_weights = np.split(np.linalg.pinv(controls) @ unpaid, [trend.shape[1]])
+    trend_weights, wave_weights = np.split(np.linalg.pinv(controls)[:, : len(series)] @ unpaid, [trend.shape[1]])
     baseline, season = trend @ trend_weights, waves @ wave_weights
 
     effects = [(*candidates[channel][shape][: len(CURVE)], slope) for channel, (shape, slope) in fits.items()]

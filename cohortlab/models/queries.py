@@ -5,7 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.functions.money import as_doubles
-from cohortlab.models import budget, chains, elasticity, forecast, mix, propensity, repeat_purchase, segments, uplift
+from cohortlab.models import (
+    budget,
+    chains,
+    elasticity,
+    forecast,
+    mix,
+    propensity,
+    repeat_purchase,
+    segments,
+    selection,
+    uplift,
+)
 from cohortlab.settings import AS_OF, SEED
 from cohortlab.sources.warehouse import Warehouse
 
@@ -43,6 +54,12 @@ def mail_uplift_scores(spark: SparkSession, data_dir: str, year: int = AS_OF.yea
     return uplift.mail_uplift_scores(wh.assignments, wh.orders, wh.customers, date(year, 1, 1))
 
 
+def mail_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to mail in each planned drop: uplift times margin against the catalog's cost, one per household."""
+    wh = Warehouse(spark, data_dir)
+    return selection.mail_selection(wh.drops, wh.drop_costs, wh.assignments, wh.customers, wh.orders, wh.contacts)
+
+
 def buyer_segments(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, count: int = 6, seed: int = SEED
 ) -> DataFrame:
@@ -70,9 +87,13 @@ def marketing_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def budget_reallocation(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, max_shift: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    max_shift: float = 0.5,
+    untested_caused_share: float = budget.UNTESTED_CAUSED_SHARE,
 ) -> DataFrame:
     """Next year's monthly channel budgets, rearranged to earn the most at the same total."""
     wh = Warehouse(spark, data_dir)
     tables = wh.customers, wh.orders, wh.assignments, wh.months, wh.channels, wh.monthly_spend, wh.budgets
-    return budget.budget_reallocation(*tables, as_of, max_shift)
+    return budget.budget_reallocation(*tables, as_of, max_shift, untested_caused_share)

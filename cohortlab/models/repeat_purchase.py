@@ -13,13 +13,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.models.convergence import passes
 from cohortlab.operators import facts
 from cohortlab.relational.lookups import collect_summary
 from cohortlab.sources.scratch import materialize
 
 PARAMETERS = ["fit_r", "fit_alpha", "fit_a", "fit_b"]
 HISTORY = ["repeat_days", "span_weeks", "age_weeks"]
-MOST_PASSES = 100
 # The fit ends when a further step promises less than this share of the log-likelihood.
 TOLERANCE = 1e-7
 
@@ -91,7 +91,7 @@ def _maximise(function: LogLikelihood, starts: np.ndarray) -> np.ndarray:
     """Newton's method from the best start, with steps that shrink when they overshoot."""
     point, reach = starts[function(starts).argmax()], 1.0
     value, gradient, hessian = _local_shape(function, point)
-    for _ in range(MOST_PASSES):
+    for _ in passes("The repeat-purchase model"):
         scale = max(abs(value), 1.0)
         curvatures, axes = np.linalg.eigh(hessian)
         step = axes @ (axes.T @ gradient / np.maximum(np.abs(curvatures), 1e-9 * scale))

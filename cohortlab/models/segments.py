@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.money import ratio
+from cohortlab.models.convergence import passes
 from cohortlab.operators import facts
 from cohortlab.relational.lookups import collect_summary
 from cohortlab.settings import SEED
@@ -20,7 +21,6 @@ from cohortlab.sources.scratch import materialize
 AXES = {"z_recency": "recency_days", "z_purchases": "purchases", "z_revenue": "revenue"}
 BINS_PER_AXIS = 40
 STARTS = 12
-MOST_PASSES = 50
 # Centres have settled when none moves further than this, in standard deviations.
 SETTLED = 0.005
 # Means are rounded to this many decimals, below which they depend on the order of summation.
@@ -60,7 +60,7 @@ def _starting_centres(points: DataFrame, segments: int, seed: int) -> np.ndarray
         while len(centres) < segments:
             pull = weights * distances(centres).min(axis=1)
             centres = np.vstack([centres, places[random.choice(len(places), p=pull / pull.sum())]])
-        for _ in range(MOST_PASSES):
+        for _ in passes("The starting centres"):
             shares = np.eye(segments)[distances(centres).argmin(axis=1)].T * weights
             sizes = shares.sum(axis=1, keepdims=True)
             centres, earlier = np.where(sizes > 0, shares @ places / np.maximum(sizes, 1), centres), centres
@@ -86,7 +86,7 @@ def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
 def _settle(points: DataFrame, centres: np.ndarray, segments: int) -> tuple[np.ndarray, list[int]]:
     """Run Lloyd's passes. Returns the centres, and the numbers of those in use by rising mean revenue."""
     mean_revenue = ratio(F.sum("revenue"), F.count("*")).alias("mean_revenue")
-    for _ in range(MOST_PASSES):
+    for _ in passes("The segments"):
         tried, assigned = centres, _assigned(points, centres)
         groups = sorted(collect_summary(assigned.groupBy("centre_no").agg(_mean_point(), mean_revenue)))
         centres = np.array([group.point for group in groups])

@@ -1,8 +1,4 @@
--- The revenue of each calendar month that has purchases.
-WITH purchases AS (
-    SELECT DISTINCT *, coalesce(gross_revenue, 0) AS amount, coalesce(gross_revenue - cogs, 0) AS profit
-    FROM shop_orders
-    WHERE is_size_exchange = 0 AND customer_id IS NOT NULL AND order_date IS NOT NULL
-)
-SELECT month_start, sum(amount)::DOUBLE AS revenue
-FROM purchases JOIN calendar_months ON order_date BETWEEN month_start AND month_end GROUP BY ALL
+-- The revenue of each calendar month that has sales, with or without a known buyer.
+SELECT month_start, coalesce(sum(gross_revenue), 0)::DOUBLE AS revenue
+FROM (SELECT DISTINCT * FROM shop_orders WHERE is_size_exchange = 0)
+JOIN calendar_months ON order_date BETWEEN month_start AND month_end GROUP BY ALL

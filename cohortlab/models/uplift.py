@@ -1,5 +1,6 @@
 """Whom a catalog persuades, as opposed to who would have bought anyway."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -23,19 +24,18 @@ def _coarse_log(value: Column) -> Column:
     return F.round(F.log1p(or_zero(value)) * 4) / 4
 
 
-def member_histories(assignments: DataFrame, orders: DataFrame, customers: DataFrame, window_days: int) -> DataFrame:
-    """Each buyer-file member with its outcome, and with features from strictly before the drop.
+def with_histories(people: DataFrame, orders: DataFrame, customers: DataFrame, window_days: int) -> DataFrame:
+    """Each person of a drop with its outcome, and with features from strictly before the drop.
 
     Drops and purchase days share one timeline per customer, so no drop is joined to a whole history.
     """
-    drops = members(assignments.where(F.col("audience_type") == BUYER_FILE))
     timeline = Window.partitionBy("customer_id").orderBy(F.unix_date(F.coalesce("drop_date", "order_date")))
     before, after = timeline.rangeBetween(Window.unboundedPreceding, -1), timeline.rangeBetween(0, window_days)
     earlier_days = F.count("order_date").over(before)
     return (
-        stack([drops, facts.purchase_days(orders)])
+        stack([people, facts.purchase_days(orders)])
         .select(
-            *MEMBER,
+            *people.columns,
             (F.count("order_date").over(after) > 0).cast("int").alias("converted"),
             F.least(earlier_days, F.lit(2)).cast("string").alias("history"),
             _coarse_log(F.datediff("drop_date", F.max("order_date").over(before)) / 30).alias("log_recency"),
@@ -45,30 +45,36 @@ def member_histories(assignments: DataFrame, orders: DataFrame, customers: DataF
         .where(F.isnotnull("drop_id"))
         .join(facts.cohort_members(customers), "customer_id", "left")
         .withColumn("channel", F.coalesce(F.col("channel_id").cast("string"), F.lit("unknown")))
-        .select(*MEMBER, "converted", *FEATURES)
+        .select(*people.columns, "converted", *FEATURES)
     )
 
 
-def mail_uplift_scores(
-    assignments: DataFrame,
-    orders: DataFrame,
-    customers: DataFrame,
-    score_from: date,
-    window_days: int = RESPONSE_DAYS,
-) -> DataFrame:
-    """For members of drops from ``score_from`` on: how much mailing raises their chance of buying.
+def predict_uplift(past: DataFrame, upcoming: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``uplift`` to the upcoming rows.
 
-    One model learns from the mailed arms of earlier drops and one from their holdouts. The uplift is the
-    difference between the two, and 0 if the earlier drops lack an arm.
+    One model learns from the mailed arms of past drops and one from their holdouts. The uplift is the
+    difference between the two, and 0 if the past drops lack an arm.
     """
-    histories = materialize(member_histories(assignments, orders, customers, window_days))
-    past, upcoming = (histories.where((F.col("drop_date") < score_from) == is_past) for is_past in (True, False))
     fits = [
-        partial(ProbabilityModel.fit, past.where(F.col("is_mailed") == arm), "converted", FEATURES)
+        partial(ProbabilityModel.fit, past.where(F.col("is_mailed") == arm), "converted", features)
         for arm in (MAILED, HOLDOUT)
     ]
-    if_mailed, if_held_out = run_together(orders.sparkSession, fits)
+    if_mailed, if_held_out = run_together(past.sparkSession, fits)
     scored = if_held_out.predict(if_mailed.predict(upcoming, "if_mailed"), "if_held_out")
     has_evidence = if_mailed.examples > 0 and if_held_out.examples > 0
     uplift = F.col("if_mailed") - F.col("if_held_out") if has_evidence else F.lit(0.0)
-    return scored.select(*MEMBER, "converted", uplift.alias("uplift"))
+    return scored.select(*upcoming.columns, uplift.alias("uplift"))
+
+
+def mail_uplift_scores(
+    assignments: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    score_from: date,
+    window_days: int = RESPONSE_DAYS,
+) -> DataFrame:
+    """For buyer-file members of drops from ``score_from`` on: how much mailing raises their chance of buying."""
+    buyers = members(assignments.where(F.col("audience_type") == BUYER_FILE)).select(MEMBER)
+    histories = materialize(with_histories(buyers, orders, customers, window_days))
+    past, upcoming = (histories.where((F.col("drop_date") < score_from) == is_past) for is_past in (True, False))
+    return predict_uplift(past, upcoming, FEATURES).select(*MEMBER, "converted", "uplift")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.functions.money import as_doubles
-from cohortlab.operators.cohorts import acquisition, rebuy, value
+from cohortlab.operators.cohorts import acquisition, projection, rebuy, value
 from cohortlab.settings import AS_OF
 from cohortlab.sources.warehouse import Warehouse
 
@@ -77,3 +77,9 @@ def rebuy_survival_curve(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     """How long each channel's customers take to buy again, as a survival curve."""
     wh = Warehouse(spark, data_dir)
     return rebuy.rebuy_survival_curve(wh.customers, wh.orders, as_of)
+
+
+def cohort_margin_projection(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each cohort's margin per customer, projected to the age of the oldest cohort."""
+    wh = Warehouse(spark, data_dir)
+    return projection.cohort_margin_projection(wh.customers, wh.orders, as_of)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.functions.money import as_doubles
-from cohortlab.operators.economics import attribution, margin, social, spend
+from cohortlab.operators.economics import attribution, incrementality, margin, social, spend
 from cohortlab.settings import AS_OF
 from cohortlab.sources.warehouse import Warehouse
 
@@ -89,3 +89,11 @@ def social_spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return as_doubles(
         social.social_spend_reconciliation(wh.social_spend, wh.monthly_spend, wh.orders, wh.months, wh.channels)
     )
+
+
+def channel_incrementality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many new customers each tested channel really causes, and what share would have come anyway."""
+    wh = Warehouse(spark, data_dir)
+    return incrementality.channel_incrementality(
+        wh.channel_tests, wh.test_assignments, wh.assignments, wh.orders, wh.channels
+    )

@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType, StructField
 from cohortlab.functions.money import or_zero, total, zero_filled
 from cohortlab.operators import facts
 from cohortlab.relational.lookups import local_table, stack
-from cohortlab.sources.schemas import BOOLEAN, DATE, INT, TEXT, layout
+from cohortlab.sources.schemas import BOOLEAN, DATE, DOUBLE, INT, TEXT, layout
 
 _COLUMNS = layout(column_id=INT, table_name=TEXT, column_name=TEXT, column_position=INT, is_text=BOOLEAN)
 
@@ -25,14 +25,20 @@ def _as_integer(field: StructField) -> Column:
     return column.cast("long")
 
 
+def _as_text(field: StructField) -> Column:
+    """A text, or a double as text that is equal only for equal values. Adding zero turns -0.0 into 0.0."""
+    column = F.col(field.name)
+    return (column + 0.0).cast("string") if field.dataType == DOUBLE else column
+
+
 def _value_counts(tables: Mapping[str, DataFrame], of_text: bool) -> DataFrame:
-    """How often each value occurs in each text column, or in each other column."""
+    """How often each value occurs in each column that is compared as text, or in each other column."""
     column_ids, unpivoted = count(), []
     for rows in tables.values():
         values = [
-            (F.col(field.name) if of_text else _as_integer(field)).alias(str(column_id))
+            (_as_text(field) if of_text else _as_integer(field)).alias(str(column_id))
             for field, column_id in zip(rows.schema, column_ids)
-            if (field.dataType == TEXT) == of_text
+            if (field.dataType in (TEXT, DOUBLE)) == of_text
         ]
         if values:
             unpivoted.append(rows.unpivot([], values, "column_id", "value"))

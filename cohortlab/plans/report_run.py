@@ -1,7 +1,7 @@
 """The main job: take a copy of the warehouse and produce the twelve standard reports from it."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 from uuid import uuid4
 
@@ -13,16 +13,18 @@ from cohortlab.operators.cohorts import queries as cohorts
 from cohortlab.operators.economics import queries as economics
 from cohortlab.operators.mail import queries as mail
 from cohortlab.operators.quality import queries as quality
-from cohortlab.operators.quality.profile import table_size
+from cohortlab.operators.quality.profile import column_profile, table_size
 from cohortlab.relational.lookups import stack
 from cohortlab.session import cached, run_together
 from cohortlab.settings import SHOP_PROSPECT_FLOOR
 from cohortlab.sources import folders
-from cohortlab.sources.schemas import CORE_TABLES
+from cohortlab.sources.schemas import CORE_TABLES, SHORT_NAMES
 from cohortlab.sources.warehouse import Warehouse, table_path
 
 
-def standard_reports(prospect_floor: int) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def standard_reports(
+    prospect_floor: int, display_headings: bool = False
+) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {
         "channel_cohort_ltv": cohorts.channel_cohort_ltv,
         "buyer_file_health": cohorts.buyer_file_health,
@@ -35,7 +37,7 @@ def standard_reports(prospect_floor: int) -> dict[str, Callable[[SparkSession, s
         "channel_margin": economics.channel_margin,
         "monthly_spend": economics.monthly_spend,
         "paid_monthly_spend": economics.paid_monthly_spend,
-        "acquisition_economics": economics.acquisition_economics,
+        "acquisition_economics": partial(economics.acquisition_economics, display_headings=display_headings),
     }
 
 
@@ -58,12 +60,38 @@ def _store_once(target: Warehouse, builders: dict[str, Callable[[], DataFrame]],
     return run_together(spark, [partial(store, name) for name in builders])
 
 
+def store_and_report(
+    tables: Mapping[str, DataFrame],
+    target: Warehouse,
+    run_id: str | None = None,
+    prospect_floor: int = SHOP_PROSPECT_FLOOR,
+    display_headings: bool = False,
+) -> dict[str, DataFrame]:
+    """Store the core tables below ``warehouse``, and the reports made from that one state below ``reports``."""
+    run_id = run_id or uuid4().hex
+    if not re.fullmatch(r"[\w.-]+", run_id):
+        raise ValueError("A run id may hold only letters, digits, points, hyphens and underscores.")
+    copy, queries = target.below("warehouse"), standard_reports(prospect_floor, display_headings)
+    _store_once(copy, {name: partial(tables.get, name) for name in tables}, run_id)
+    reports = {name: partial(query, copy.spark, copy.folder) for name, query in queries.items()}
+    # Four reports start from each customer's order totals; Spark finds the cached plan within theirs.
+    with cached(facts.order_totals(copy.orders)):
+        return dict(zip(reports, _store_once(target.below("reports"), reports, run_id)))
+
+
+def _checked_tables(source: Warehouse, target: Warehouse) -> dict[str, DataFrame]:
+    source.require()
+    source.require_apart_from(target.below("warehouse"))
+    return {name: source.table(name) for name in CORE_TABLES}
+
+
 def warehouse_report_run(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     run_id: str | None = None,
     prospect_floor: int = SHOP_PROSPECT_FLOOR,
+    display_headings: bool = False,
 ) -> DataFrame:
     """Rebuild the stored warehouse, write the twelve standard reports, and list their sizes.
 
@@ -71,20 +99,26 @@ def warehouse_report_run(
     reported; errors are raised. Repeating a ``run_id`` resumes that run where it stopped. Any other
     id, or none, replaces everything.
     """
-    run_id = run_id or uuid4().hex
-    if not re.fullmatch(r"[\w.-]+", run_id):
-        raise ValueError("A run id may hold only letters, digits, points, hyphens and underscores.")
     source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, out_dir, "report-run")
-    copy = target.below("warehouse")
-    source.require()
-    source.require_apart_from(copy)
-
-    _store_once(copy, {name: partial(source.table, name) for name in CORE_TABLES}, run_id)
-    reports = {name: partial(query, spark, copy.folder) for name, query in standard_reports(prospect_floor).items()}
-    # Four reports start from each customer's order totals; Spark finds the cached plan within theirs.
-    with cached(facts.order_totals(copy.orders)):
-        written = _store_once(target.below("reports"), reports, run_id)
+    reports = store_and_report(_checked_tables(source, target), target, run_id, prospect_floor, display_headings)
     return stack(
         table_size(rows).select(F.lit(name).alias("report_name"), F.lit(number).alias("report_no"), "*")
-        for number, (name, rows) in enumerate(zip(reports, written), start=1)
+        for number, (name, rows) in enumerate(reports.items(), start=1)
     )
+
+
+def warehouse_sql_publish(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, prospect_floor: int = SHOP_PROSPECT_FLOOR
+) -> DataFrame:
+    """Store the tables and the twelve reports, name them for this session's SQL, and profile what each name gives.
+
+    Tables go by their short names and reports by their query names, with display headings.
+    """
+    source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, out_dir, "published")
+    reports = store_and_report(_checked_tables(source, target), target, None, prospect_floor, display_headings=True)
+    target.below("warehouse").create_views()
+    for name, rows in reports.items():
+        rows.createOrReplaceTempView(name)
+    names = [SHORT_NAMES[name][0] if name in SHORT_NAMES else name for name in (*CORE_TABLES, *reports)]
+    profile = column_profile(spark, {name: spark.table(name) for name in names})
+    return profile.withColumnRenamed("table_name", "relation_name").drop("text_length")

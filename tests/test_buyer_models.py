@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlab import Warehouse
 from cohortlab.models import forecast, propensity, queries, segments, uplift
+from cohortlab.operators.mail.windows import member_outcomes
 from cohortlab.settings import AS_OF
 from tests.support import assert_same_rows, exact_rows, rows_of
 
@@ -174,3 +175,25 @@ def test_fewer_distinct_buyers_than_segments(table):
     orders = table("shop_orders", [(n, n, "2026-01-01", amount, 0, 0) for n, amount in enumerate([9000, 5, 5, "5.01"])])
     segmented = segments.buyer_segments(orders, AS_OF).orderBy("customer_id")
     assert rows_of(segmented, "segment_no") == [(3,), (1,), (1,), (2,)]
+
+
+def test_mail_selection_is_calibrated_on_past_tests_and_finds_the_persuadable(spark, medium_dir):
+    shop = Warehouse(spark, medium_dir)
+    past = member_outcomes(shop.assignments, shop.orders, 45).toPandas()
+    chosen = queries.mail_selection(spark, medium_dir).join(shop.drops, "drop_id").toPandas()
+
+    def lift(people):
+        rates = people.groupby("is_mailed").converted.mean()
+        return rates[1] - rates[0]
+
+    assert set(chosen.drop_id) == {row.drop_id for row in shop.drops.collect()} - set(past.drop_id)
+    assert chosen.is_selected.any() and chosen.groupby(["drop_id", "household_id"]).is_selected.sum().max() == 1
+    for (_, audience_type), people in chosen.groupby(["drop_id", "audience_type"]):
+        tested = past[past.audience_type == audience_type]
+        assert abs(people.uplift.mean() - lift(tested)) <= 0.03
+        assert 0.5 <= people.expected_margin.median() / tested[tested.converted == 1].margin.astype(float).median() <= 2
+        if audience_type == "buyer_file":
+            best = people.sort_values(["uplift", "customer_id"], ascending=[False, True])[: len(people) // 4]
+            tested = tested[tested.customer_id.isin(people.customer_id)]
+            is_best = tested.customer_id.isin(best.customer_id)
+            assert lift(tested[is_best]) >= lift(tested[~is_best]) + 0.05

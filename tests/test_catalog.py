@@ -1,9 +1,10 @@
-"""Every query against its plain SQL, on ordinary, awkward and empty tables, and the shape of its plan."""
+"""Every query against its plain SQL, on ordinary, awkward and empty tables, and the plans that it runs."""
 
 import pytest
 
 from cohortlab import catalog
 from tests.support import assert_matches_sql, physical_plan
+from tests.work import recorded
 
 QUERIES = catalog.queries()
 EXACT = [name for name, query in QUERIES.items() if catalog.plain_sql(query)]
@@ -19,8 +20,10 @@ ADAPTIVE = [
     "order_files_load",
     "order_version_history",
     "orphan_orders",
+    "paid_social_audit",
     "prospect_households",
     "quality_quarantine_publish",
+    "reactivation_audience",
     "revenue_concentration",
     "rfm_scores",
     "stream_holdout_conversions",
@@ -29,10 +32,10 @@ ADAPTIVE = [
 
 @pytest.mark.parametrize("name", EXACT)
 def test_matches_plain_sql_without_products_or_row_wise_python(spark, small_dir, name):
-    result = QUERIES[name](spark, small_dir)
-    assert_matches_sql(result, name, small_dir)
-    plan = physical_plan(result)
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+    with recorded(spark) as work:
+        assert_matches_sql(QUERIES[name](spark, small_dir), name, small_dir)
+    assert work.nodes
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if work.nodes_like(node)]
 
 
 @pytest.mark.parametrize("name", EXACT)
@@ -47,7 +50,7 @@ def test_methods_for_large_data_give_the_same_rows(spark, awkward_dir, large_dat
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "warehouse_load"])
 def test_accepts_empty_tables(spark, empty_dir, name):
-    always = {"data_quality_report": 6, "default_channels": 5, "warehouse_report_run": 12}
+    always = {"data_quality_report": 6, "default_channels": 5, "warehouse_report_run": 12, "warehouse_sql_publish": 108}
     assert len(QUERIES[name](spark, empty_dir).collect()) == always.get(name, 0)
 
 

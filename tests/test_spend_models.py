@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 
 from cohortlab import Warehouse
-from cohortlab.models import budget, calibration, queries
+from cohortlab.models import budget, calibration, convergence, exposure, queries
 from tests.awkward import CHANNELS, calendar
-from tests.support import exact_rows, write_warehouse
+from tests.support import exact_rows, rows_of, write_warehouse
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -80,3 +80,48 @@ def test_no_split_on_a_fine_grid_beats_the_allocation():
 def test_without_any_return_the_plan_stands():
     planned = np.array([10.01, 30.0])
     assert budget.allocate(planned, np.zeros(2), np.full(2, 0.5), max_shift=0.5) == pytest.approx(planned)
+
+
+def test_margin_earned_after_two_years_moves_the_budget(spark, tmp_path):
+    def recommended(folder, late_orders):
+        data_dir = write_warehouse(
+            tmp_path / folder,
+            calendar_months=calendar(2024, 2026),
+            marketing_channels=CHANNELS,
+            channel_budgets=[("paid_social", 100), ("affiliate", 100)],
+            channel_monthly_spend=[(1, "", channel, "", "", 100) for channel in (1, 3)],
+            shop_customers=[(channel, "2024-01-05", channel, 1) for channel in (1, 3)],
+            shop_orders=[(channel, channel, "2024-01-05", 50, 0, 0) for channel in (1, 3)] + late_orders,
+        )
+        plan = queries.budget_reallocation(spark, data_dir).where("month(month_start) = 6")
+        return dict(rows_of(plan, "channel_code", "recommended_spend"))
+
+    even, tilted = recommended("even", []), recommended("tilted", [(9, 3, "2026-08-01", 500, 0, 0)])
+    assert even["affiliate"] == pytest.approx(even["paid_social"], abs=0.011)
+    assert tilted == pytest.approx({"affiliate": 150, "paid_social": 50}, abs=0.011)
+
+
+def test_spend_carries_over_to_the_end_of_the_series(spark):
+    days = spark.range(41).selectExpr("1L channel_id", "DATE '2026-01-01' + int(id) day", "if(id = 0, 8D, 0D) spend")
+    curve = exposure.response_curves(days).where("half_life_days = 2 AND saturation = 1").orderBy("day")
+    faded = [row.exposure for row in curve.collect()]
+    assert faded[40] == pytest.approx(faded[38] / 2, rel=1e-3) and faded[40] > 0
+
+
+def test_half_a_year_of_anonymous_sales_still_has_a_yearly_season(spark, tmp_path):
+    """Revenue is made up for the test: 1,000 a day, with a wave that repeats four times a year."""
+    days = [date(2026, 1, 1) + timedelta(n) for n in range(181)]
+    waves = [round(400 * np.sin(8 * np.pi * n / 365.25), 2) for n in range(181)]
+    orders = [(n, None, day, round(1000 + wave, 2), 0, 0) for n, (day, wave) in enumerate(zip(days, waves))]
+    data_dir = write_warehouse(tmp_path, calendar_months=calendar(2026, 2026), shop_orders=orders)
+    january = queries.marketing_mix_model(spark, data_dir).where("month(month_start) = 1")
+    parts = dict(rows_of(january, "component", "revenue"))
+    assert sum(parts.values()) == pytest.approx(31_000 + sum(waves[:31]), abs=0.1)
+    assert parts["season"] == pytest.approx(sum(waves[:31]), rel=0.25)
+
+
+@pytest.mark.parametrize("model", [queries.buyer_segments, queries.repeat_purchase_model, queries.marketing_mix_model])
+def test_a_fit_that_has_not_settled_raises(spark, small_dir, monkeypatch, model):
+    monkeypatch.setattr(convergence, "MOST_PASSES", 1)
+    with pytest.raises(convergence.NotSettled):
+        model(spark, small_dir)
