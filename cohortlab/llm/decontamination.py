@@ -23,9 +23,9 @@ from cohortlab.llm.arrays import (
     scramble,
 )
 from cohortlab.llm.corpus import ROW_KEY, Columns, annotate, keyed_rows, map_texts, row_key, working_tables
-from cohortlab.llm.crowds import hot_keys
 from cohortlab.llm.texts import Texts, Words, byte_class
 from cohortlab.relational.lookups import broadcast_if_small
+from cohortlab.relational.skew import join_lookup
 from cohortlab.sources.scratch import materialize
 
 # Digits, a to z and everything beyond ASCII.
@@ -62,7 +62,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int, percent: int)
         scanned = scratch.store(_scan(docs, windows, window))
         occurrences = scratch.store(_extend_hits(scanned, windows))
         items = windows.select("key", "digest", "item_id").distinct()
-        found = _look_up(occurrences, items, "key", "digest").groupBy(*ROW_KEY)
+        found = join_lookup(occurrences, items, "key", also_on=["digest"]).groupBy(*ROW_KEY)
         totals = found.agg(
             _covered_words(F.collect_set(F.struct("start", "end"))).alias("n_hit"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -161,18 +161,10 @@ def _scan(docs: DataFrame, windows: DataFrame, window: int) -> DataFrame:
     return annotate(docs.select(*row_key(), "doc_id", "text"), hits, layout, consume=True)
 
 
-def _look_up(rows: DataFrame, table: DataFrame, key: str, *also_on: str) -> DataFrame:
-    """Join to a table of fixed-width rows: by broadcast if it is small, and else with the hot keys salted."""
-    small = broadcast_if_small(table)
-    if small is not table:
-        return rows.join(small, [key, *also_on])
-    return hot_keys(rows, key).join(rows, table, also_on=also_on)
-
-
 def _extend_hits(scanned: DataFrame, windows: DataFrame) -> DataFrame:
     """The document windows that have the fingerprint and the length of a benchmark window."""
     hits = scanned.select(*ROW_KEY, F.inline("hits"))
-    shared = _look_up(hits, windows.select("fingerprint", "length").distinct(), "fingerprint")
+    shared = join_lookup(hits, windows.select("fingerprint", "length").distinct(), "fingerprint")
     placed = shared.withColumn("words", F.split("context", " ")).withColumn(
         "start", F.explode(F.sequence("first", "last"))
     )

@@ -4,7 +4,7 @@ import re
 
 from cohortlab.llm import queries
 from cohortlab.llm.decontamination import drop_contaminated, find_contamination
-from tests.llm.support import ascii_lower, frame, hex_digest, prose, stored_rows
+from tests.llm.support import ascii_lower, assert_matches_plain_sql, frame, hex_digest, prose, stored_rows
 from tests.support import assert_same_rows
 
 
@@ -32,6 +32,10 @@ def test_the_sample_matches_brute_force(spark, medium_dir):
     assert_same_rows(queries.contamination(spark, medium_dir).collect(), expected_findings(medium_dir))
 
 
+def test_the_sample_matches_plain_sql(spark, small_dir):
+    assert_matches_plain_sql(spark, queries.contamination, small_dir)
+
+
 def test_odd_rows_match_brute_force(spark, odd_corpus, any_scale):
     assert_same_rows(queries.contamination(spark, odd_corpus).collect(), expected_findings(odd_corpus))
 

@@ -10,7 +10,7 @@ from cohortlab.llm.run_length_index import RunLengthIndex
 from cohortlab.llm.substring_dedup import remove_repeated_passages
 from cohortlab.llm.suffix_dedup import remove_repeated_bytes
 from cohortlab.llm.texts import Texts
-from tests.llm.support import frame, hex_digest, prose, repeated_positions, stored_rows, words_of
+from tests.llm.support import assert_matches_plain_sql, frame, hex_digest, prose, repeated_positions, stored_rows, words_of
 from tests.support import assert_same_rows
 
 
@@ -49,6 +49,10 @@ def test_the_sample_matches_brute_force(spark, small_dir, query, expected):
     assert_same_rows(query(spark, small_dir).collect(), expected(stored_rows(small_dir)))
 
 
+def test_passages_match_plain_sql(spark, small_dir):
+    assert_matches_plain_sql(spark, queries.repeated_passages, small_dir)
+
+
 def test_a_tiny_alphabet_is_judged_exactly(spark, any_scale):
     draw = np.random.default_rng(0)
     texts = ["".join(draw.choice(["a ", "b "], draw.integers(0, 120))) for _ in range(60)]
