@@ -20,8 +20,8 @@ from cohortlab.llm.corpus import Columns, PerWorker, annotate
 from cohortlab.llm.merges import Merges
 from cohortlab.llm.tokenizing import ENCODING_BATCH_BYTES, SegmentMemo, has_plain_added_tokens, read_definition
 
-# Texts with each kind of character around a space, on which a tokenizer must prove that it splits there.
-_SPLIT_PROBES = (("A", " b"), ("a", " 1"), ("1", " 2"), (".", " ."), ("é", "  é"), ("a", " \nb"), ("a'", " s"))
+# Neighbouring segments of each kind, on which a tokenizer must show that it splits between them.
+_SPLIT_PROBES = (("A", " b"), ("1", " 2"), (".", " ."), (".", "\nb"), ("é", " \n é"), ("a", ",b"), ("a", ".b"))
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -30,9 +30,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     A special token that the text spells out gets its id. A null text has no ids. Tokenizers that are not byte-level
     BPE, or whose tokens can span words, are refused.
     """
-    definition = read_definition(tokenizer_path)
-    _SegmentEncoder(definition)
-    memo = PerWorker(docs.sparkSession, lambda: SegmentMemo(_SegmentEncoder(definition)))
+    memo = _memo(docs, read_definition(tokenizer_path))
 
     def ids(texts: pa.Array) -> Columns:
         return {"ids": memo.value.encode(texts)}
@@ -50,6 +48,24 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return annotate(encoded, lambda ids: {"decoded": decoder.value(ids)}, "decoded string", column="ids")
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``encode`` and then ``decode``, in one pass that spares the ids a journey through the JVM."""
+    definition = read_definition(tokenizer_path)
+    memo, decoder = _memo(docs, definition), PerWorker(docs.sparkSession, lambda: _Decoder(definition))
+
+    def both(texts: pa.Array) -> Columns:
+        ids = memo.value.encode(texts)
+        return {"ids": ids, "decoded": decoder.value(ids)}
+
+    return annotate(docs, both, "ids array<int>, decoded string", limit=ENCODING_BATCH_BYTES, consume=True)
+
+
+def _memo(docs: DataFrame, definition: str) -> PerWorker[SegmentMemo]:
+    # Building one here refuses an unsupported tokenizer before any task starts.
+    _SegmentEncoder(definition)
+    return PerWorker(docs.sparkSession, lambda: SegmentMemo(_SegmentEncoder(definition)))
+
+
 def _without_model(parts: dict) -> Tokenizer:
     """The library's text steps alone."""
     empty_model = parts["model"] | {"vocab": {}, "merges": []}
@@ -69,7 +85,7 @@ class _SegmentEncoder:
         self._split = steps.pre_tokenizer.pre_tokenize_str
         is_split = all(self._words(one + other) == self._words(one) + self._words(other) for one, other in _SPLIT_PROBES)
         if not is_split or not has_plain_added_tokens(parts):
-            raise ValueError("The tokenizer must end a word at a space, and match its added tokens as they stand.")
+            raise ValueError("The tokenizer must end a word at a space or punctuation, and have plain added tokens.")
 
         self._added = {token["content"]: token["id"] for token in parts["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)

@@ -50,6 +50,12 @@ def keys_at(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, np.ndarray]:
     return {name: batch[name].to_numpy()[rows] for name in ROW_KEY}
 
 
+def drawn_by_id(rows: DataFrame, n: int, n_rows: int) -> DataFrame:
+    """Up to ``n`` of about ``n_rows`` rows, in a fixed random order of ids. Only a shortlist is sorted."""
+    ticket = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / 2**53
+    return rows.where(ticket * n_rows < 2 * n + 100).orderBy(ticket, *rows.columns).limit(n)
+
+
 def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut batches down to ``limit`` bytes or list elements of one column. A longer row is a batch by itself."""
     for batch in batches:

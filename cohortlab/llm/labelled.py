@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.arrays import changes, owners, rolling_hashes, scramble, window_starts
+from cohortlab.llm.corpus import drawn_by_id
 from cohortlab.llm.texts import Words
 
 FEATURE_BITS = 20
@@ -39,12 +40,12 @@ class SampleBound:
         """
         votes = labels.where(F.col(column).isin(0, 1)).groupBy("doc_id").agg(F.avg(column).alias("share"))
         known = votes.where("share <> 0.5").join(docs.select("doc_id"), "doc_id", "left_semi")
-        order = [F.xxhash64("doc_id"), "doc_id"]
-        chosen = known.select("doc_id", F.round("share").cast("int").alias("label")).orderBy(*order).limit(self.rows)
+        chosen = drawn_by_id(known.selectExpr("doc_id", "int(round(share)) AS label"), self.rows, known.count())
+        order = [F.xxhash64("doc_id"), "doc_id", "text"]
         rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
         size = F.octet_length("text")
-        first_rows = rows.where(size <= self.text_bytes).distinct().orderBy(*order, "text").limit(self.rows)
-        bytes_so_far = F.sum(size).over(Window.partitionBy(F.lit(0)).orderBy(*order, "text"))
+        first_rows = rows.where(size <= self.text_bytes).distinct().orderBy(*order).limit(self.rows)
+        bytes_so_far = F.sum(size).over(Window.partitionBy(F.lit(0)).orderBy(*order))
         return first_rows.withColumn("used", bytes_so_far).where(F.col("used") <= self.text_bytes)["label", "text"]
 
 

@@ -4,15 +4,10 @@ The folder has ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``ben
 (page_id, url, html) as Parquet. Long outputs are given as digests, so that two runs are cheap to compare.
 """
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm import bpe, token_store, warc
-from cohortlab.llm.arrays import list_sizes, offsets_of
-from cohortlab.llm.corpus import Columns, annotate
 from cohortlab.llm.decontamination import find_contamination
 from cohortlab.llm.labelled import is_held_out
 from cohortlab.llm.near_duplicates import near_duplicate_groups
@@ -99,16 +94,10 @@ def stored_tokens(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the compressed token store, and give each document's place, length and checksum as read from it."""
-
-    def checksums(lists: pa.ListArray) -> Columns:
-        ids, sizes = lists.flatten().to_numpy().astype("<u4"), list_sizes(lists)
-        bounds = offsets_of(sizes).tolist()
-        return {"n_tokens": sizes, "ids_crc32": [zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:])]}
-
     folder = out_dir or fresh_folder(spark, "tokens")
     token_store.write_store(read_texts(spark, data_dir), folder, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
-    stored = token_store.read_store(spark, folder)
-    return annotate(stored, checksums, "n_tokens long, ids_crc32 long", column="ids", consume=True)
+    stored = token_store.read_store(spark, folder, packed=True)
+    return stored.selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +110,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and give its token count and digests of both."""
     path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    return bpe.decode(bpe.encode(read_texts(spark, data_dir), path), path).select(
+    return bpe.round_trip(read_texts(spark, data_dir), path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _joined_sha256(F.col("ids").cast("array<string>"), " ").alias("ids_sha256"),

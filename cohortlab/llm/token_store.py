@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.arrays import as_lists, changes, distinct_codes, offsets_of
-from cohortlab.llm.corpus import Columns, PerWorker, annotate, bounded, map_tasks, working_tables
+from cohortlab.llm.corpus import Columns, PerWorker, annotate, bounded, drawn_by_id, map_tasks, working_tables
 from cohortlab.llm.dictionaries import train_dictionary
 from cohortlab.llm.files import new_folder, open_input, published, task_file_name
 from cohortlab.llm.texts import Texts
@@ -55,7 +55,7 @@ def write_store(
         return Texts(ids.astype(f"<u{width}").tobytes(), width * offsets)
 
     short = texts.where(F.octet_length("text") <= _SHORT_DOCUMENT_BYTES)
-    sample = short.orderBy(F.xxhash64("doc_id"), "text").limit(sample_documents)
+    sample = drawn_by_id(short, sample_documents, texts.count())
     arrays = annotate(sample, lambda column: {"ids": serialised(column).column()}, "ids binary", consume=True)
     dictionary = train_dictionary(arrays.toArrow()["ids"].to_pylist())
 
@@ -105,10 +105,11 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folders.subpath(folder, _INDEX))
 
 
-def read_store(spark: SparkSession, folder: str, entries: DataFrame | None = None) -> DataFrame:
+def read_store(spark: SparkSession, folder: str, entries: DataFrame | None = None, packed: bool = False) -> DataFrame:
     """``doc_id``, ``start`` and ``ids`` of all documents, or of some ``entries`` of ``read_index``.
 
-    Only the frames that are asked for are read. A wrong dictionary or a damaged frame is an error.
+    The ids are an array, or if ``packed`` the bytes of little-endian 32-bit integers. Only the frames that are asked
+    for are read. A wrong dictionary or a damaged frame is an error.
     """
     folder = folders.qualified(spark, folder)
     with open_input(f"{folder}/{_MANIFEST}") as described, open_input(f"{folder}/{_DICTIONARY}") as trained:
@@ -123,14 +124,15 @@ def read_store(spark: SparkSession, folder: str, entries: DataFrame | None = Non
             with open_input(f"{folder}/{run['file'][0].as_py()}") as stream:
                 frames = Texts(stream.read_at(bounds[-1], run["offset"][0].as_py()), bounds)
             arrays = Texts.joined(list(map(decompress, frames.slices(bounds[:-1], bounds[1:]))))
-            ids = np.frombuffer(arrays.raw, f"<u{manifest['id_bytes']}").astype(np.int32)
-            lists = as_lists(ids, arrays.offsets // manifest["id_bytes"])
+            ids = np.frombuffer(arrays.raw, f"<u{manifest['id_bytes']}").astype("<i4")
+            offsets = arrays.offsets // manifest["id_bytes"]
+            lists = Texts(ids.tobytes(), 4 * offsets).column() if packed else as_lists(ids, offsets)
             yield {"doc_id": run["doc_id"], "start": run["start"], "ids": lists}
 
     entries = read_index(spark, folder) if entries is None else entries
     # An index row stands for a whole document, so the index's own size would give far too few tasks.
     by_file = entries.repartition(shuffle_partitions(spark), "file").sortWithinPartitions("file", "offset")
-    return map_tasks(by_file, read_frames, "doc_id long, start long, ids array<int>")
+    return map_tasks(by_file, read_frames, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
 
 
 def _adjacent_entries(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -1,26 +1,30 @@
 """Encoding many texts while encoding each distinct word only once.
 
-Texts are cut into *segments* before each space that follows a visible character. The tokenizers served here never
-form a token across such a place, so a text's ids are those of its segments in turn. Segments repeat heavily, and a
-bounded memo of them spares nearly all the work.
+Texts are cut into *segments*: before a space or line feed that follows a visible character, and before a comma or
+full stop that follows a letter from a to z. The tokenizers served here never form a token across such a place, so a
+text's ids are those of its segments in turn. Segments repeat heavily, and a bounded memo of them spares most work.
 """
 
 import json
 import os
-from collections.abc import Callable
-from itertools import chain, repeat
+from array import array
+from collections.abc import Callable, Iterable
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cohortlab.llm.arrays import as_lists, distinct_codes, list_sizes, offsets_of, ranges
-from cohortlab.llm.texts import Texts
+from cohortlab.llm.texts import Texts, Words, byte_class
 
 # Larger than for other steps, because a larger batch has a smaller share of distinct segments.
 ENCODING_BATCH_BYTES = 2**21
-_MEMO_SEGMENTS, _MEMO_IDS = 400_000, 2**22
+_MEMO_BYTES, _MEMO_SLOT_BITS = 2**26, 23
+_CUT_BEFORE = byte_class(rb"[ \n,.]")
+_SEGMENTS_PER_CALL = 256
 # The bytes that come last but one in the UTF-8 of the white space characters beyond ASCII.
 _IN_WIDE_SPACES = [0x80, 0x81, 0x9A, 0xC2]
 
@@ -38,53 +42,75 @@ def read_definition(path: str) -> str:
 
 
 def has_plain_added_tokens(definition: dict) -> bool:
-    """Whether the added tokens are matched as they stand, within one segment."""
+    """Whether the added tokens are matched as they stand, and always lie within one segment."""
     options = ("single_word", "lstrip", "rstrip", "normalized")
-    return not any(" " in token["content"] or any(map(token.get, options)) for token in definition["added_tokens"])
+    return not any(
+        any(token["content"].encode().translate(_CUT_BEFORE)) or any(map(token.get, options))
+        for token in definition["added_tokens"]
+    )
 
 
 def _segments(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     data = texts.data
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    before = data[spaces - 1]
-    follows_visible = (before > 0x20) & ((before < 0x80) | ~np.isin(data[spaces - 2], _IN_WIDE_SPACES))
+    places = np.flatnonzero(texts.matches(_CUT_BEFORE)[2:]) + 2
+    before = data[places - 1]
+    follows_visible = (before > 0x20) & ((before < 0x80) | ~np.isin(data[places - 2], _IN_WIDE_SPACES))
+    follows_letter = (before >= ord("a")) & (before <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[follows_visible]] = is_cut[texts.offsets] = True
+    is_cut[places] = follows_letter | (follows_visible & (data[places] <= 0x20))
+    is_cut[texts.offsets] = True
     cuts = np.flatnonzero(is_cut)
     return texts.split_at(cuts), np.searchsorted(cuts, texts.offsets)
 
 
 class SegmentMemo:
-    """Encodes texts through an encoder of segments. It starts afresh when it is full."""
+    """Encodes texts through an encoder of segments. It starts afresh when it is full.
+
+    A segment's hash selects a slot, which names the last segment stored under it; their bytes are then compared.
+    That takes a third of the memory of a dictionary, and no Python object for a segment that is known.
+    """
 
     def __init__(self, encode_segments: Encoder):
         self._encode_segments = encode_segments
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
-        self._ids, self._offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        """All slots name entry 0, an empty segment that matches none."""
+        self._slots = np.zeros(2**_MEMO_SLOT_BITS, np.int32)
+        self._text, self._text_offsets = bytearray(), array("q", [0, 0])
+        self._ids, self._id_offsets = array("i"), array("q", [0, 0])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if len(self._numbers) > _MEMO_SEGMENTS or len(self._ids) > _MEMO_IDS:
+        if len(self._text) + 4 * len(self._ids) + 16 * len(self._id_offsets) > _MEMO_BYTES:
             self._forget()
         segments, text_offsets = _segments(Texts.of(texts))
         codes, distinct = distinct_codes(segments)
-        numbers = self._look_up(distinct.to_numpy(zero_copy_only=False))[codes]
-        starts = self._offsets[numbers]
-        sizes = self._offsets[numbers + 1] - starts
-        return as_lists(self._ids[ranges(starts, sizes)], offsets_of(sizes)[text_offsets])
-
-    def _look_up(self, segments: np.ndarray) -> np.ndarray:
-        numbers = np.fromiter(map(self._numbers.get, segments, repeat(-1)), np.int64, len(segments))
-        unknown = np.flatnonzero(numbers < 0)
+        entries = self._entries(distinct)
+        id_offsets = np.asarray(self._id_offsets)
+        starts = id_offsets[entries]
+        sizes = (id_offsets[entries + 1] - starts)[codes]
+        return as_lists(np.asarray(self._ids)[ranges(starts[codes], sizes)], offsets_of(sizes)[text_offsets])
+
+    def _entries(self, segments: pa.Array) -> np.ndarray:
+        content = Texts.of(segments)
+        hashes = Words(content, content.offsets[:-1], content.offsets[1:], np.arange(len(content) + 1)).hashes()
+        slots = (hashes >> np.uint64(64 - _MEMO_SLOT_BITS)).view(np.int64)
+        entries = self._slots[slots]
+        stored = Texts(self._text, np.asarray(self._text_offsets)).column().take(entries)
+        unknown = np.flatnonzero(pc.not_equal(stored, segments))
         if len(unknown):
-            encoded = self._encode_segments([segment.decode(errors="replace") for segment in segments[unknown]])
-            numbers[unknown] = len(self._numbers) + np.arange(len(unknown))
-            self._numbers.update(zip(segments[unknown], numbers[unknown].tolist()))
-            self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(list_sizes(encoded)))
-            self._ids = np.append(self._ids, encoded.flatten().to_numpy().astype(np.int32))
-        return numbers
+            entries[unknown] = self._slots[slots[unknown]] = self._add(segments.take(unknown))
+        return entries
+
+    def _add(self, segments: pa.Array) -> np.ndarray:
+        content, n_entries = Texts.of(segments), len(self._id_offsets) - 1
+        raw_segments = content.slices(content.offsets[:-1], content.offsets[1:])
+        encoded = self._encode_segments([segment.decode(errors="replace") for segment in raw_segments])
+        self._text_offsets.frombytes((len(self._text) + content.offsets[1:]).tobytes())
+        self._text += content.raw
+        self._id_offsets.frombytes((len(self._ids) + offsets_of(list_sizes(encoded))[1:]).tobytes())
+        self._ids.frombytes(encoded.flatten().to_numpy().astype(np.int32).tobytes())
+        return n_entries + np.arange(len(segments))
 
 
 def library_encoder(definition: str, special_tokens_as_text: bool = False) -> Callable[[pa.Array], pa.ListArray]:
@@ -92,28 +118,41 @@ def library_encoder(definition: str, special_tokens_as_text: bool = False) -> Ca
 
     Byte-level BPE with the usual split pattern goes through a memo. Any other kind is given whole texts.
     """
+    # A task has one core, so the library's own thread pool would only compete with the other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = special_tokens_as_text
-    parts = json.loads(definition)
-    splitter = parts["pre_tokenizer"] or {}
-    splits_at_spaces = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    if splits_at_spaces and not parts["normalizer"] and has_plain_added_tokens(parts):
 
-        def encode_segments(segments: list[str]) -> pa.ListArray:
-            encoded = tokenizer.encode(segments, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(encoded.word_ids, minlength=len(segments))
-            return as_lists(np.array(encoded.ids, np.int32), offsets_of(sizes))
+    def encode(texts: Iterable[str]) -> pa.ListArray:
+        ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    if not _splits_into_segments(json.loads(definition)):
+        return lambda texts: encode(texts.fill_null("").to_pylist())
+
+    # A byte-level token has one character for each byte that it stands for.
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
-        def in_small_calls(segments: list[str], size: int = 1024) -> pa.ListArray:
-            return pa.concat_arrays([encode_segments(segments[at : at + size]) for at in range(0, len(segments), size)])
+    def encode_segments(segments: list[str]) -> pa.ListArray:
+        """A call costs more than a word, so segments that stay apart when joined share one, and are found by length."""
+        stays_apart = np.array([segment[0] in " \n" and not segment[-1].isspace() for segment in segments])
+        order, n_apart = np.argsort(~stays_apart, kind="stable"), stays_apart.sum()
+        ordered = [segments[at] for at in order.tolist()]
+        calls = chain(map("".join, batched(ordered[:n_apart], _SEGMENTS_PER_CALL)), ordered[n_apart:])
+        ids = encode(calls).flatten().to_numpy()
+        bounds = offsets_of(pc.binary_length(pa.array(ordered)).to_numpy())
+        return as_lists(ids, np.searchsorted(offsets_of(token_bytes[ids]), bounds)).take(np.argsort(order))
 
-        return SegmentMemo(in_small_calls).encode
+    return SegmentMemo(encode_segments).encode
 
-    def encode_whole(texts: pa.Array) -> pa.ListArray:
-        ids = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
-        return as_lists(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids))))
 
-    return encode_whole
+def _splits_into_segments(definition: dict) -> bool:
+    splitter = definition["pre_tokenizer"] or {}
+    is_usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    changes_text = splitter.get("add_prefix_space") or definition["normalizer"] or definition["model"].get("dropout")
+    return is_usual and not changes_text and has_plain_added_tokens(definition)
 
 
 def with_end_id(ids: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ from tests.llm.support import frame, hex_digest, prose, stored_rows
 from tests.support import assert_same_rows
 
 BYTE_BPE, WORD_BPE = map(tokenizing.tokenizer_file, (queries.BYTE_TOKENIZER, queries.WORD_TOKENIZER))
-_TRICKY = [*"aAé1.'<\n\t\x1c\x00\x7f\u0085     　́Σİ😀—", " ", " ", " ", "'s", "the"]
+_TRICKY = [*"aAé1,.'<\n\t\x1c\x00\x7f\u0085     　́Σİ😀—", " ", " ", " ", "'s", "the"]
 
 
 def tricky_texts(n):
@@ -50,8 +50,9 @@ def test_rare_spaces_and_special_tokens_encode_as_in_the_library(spark, path):
     assert tokenizing.library_encoder(tokenizing.read_definition(path))(pa.array(texts)).to_pylist() == expected
 
 
-def test_a_full_memo_starts_afresh_without_changing_ids(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_MEMO_SEGMENTS", 30)
+def test_a_full_memo_with_colliding_slots_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 2000)
+    monkeypatch.setattr(tokenizing, "_MEMO_SLOT_BITS", 4)
     encode, library = tokenizing.library_encoder(tokenizing.read_definition(BYTE_BPE)), Tokenizer.from_file(BYTE_BPE)
     for text in (prose(seed, 20) for seed in range(8)):
         assert encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
