@@ -26,7 +26,8 @@ from cohortlab.sources.schemas import DATE, DOUBLE, INT, LONG, layout
 from cohortlab.sources.scratch import materialize
 
 SEASON_HARMONICS = 6
-# Each yearly wave is held back as if so many days had shown none. That matters only with under a year of data.
+# Each yearly wave, and the trend's bend, is held back as if so many days had shown none. That matters only with
+# under a year of data, which cannot tell the two apart.
 SEASON_PRIOR_DAYS = 7
 # Without a usable holdout test, spend is presumed to return its own amount in revenue.
 UNTESTED_RETURN = 1.0
@@ -81,12 +82,12 @@ def _controls(series: list[Row]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     The third result has both, above rows that state the prior as observations of zero.
     """
     day = np.array([row.day.toordinal() for row in series])
-    progress = (day - day[0]) / max(day[-1] - day[0], 1)
+    years = (day - day.mean()) / 365.25
     weekly, yearly = [k / 7 for k in (1, 2, 3)], [k / 365.25 for k in range(1, SEASON_HARMONICS + 1)]
     angles = 2 * np.pi * np.outer(day, weekly + yearly)
-    trend, waves = np.vander(progress, 3), np.hstack([np.sin(angles), np.cos(angles)])
+    trend, waves = np.vander(years, 3), np.hstack([np.sin(angles), np.cos(angles)])
     waves -= waves.mean(axis=0)
-    penalties = [0] * trend.shape[1] + 2 * ([0] * len(weekly) + [SEASON_PRIOR_DAYS] * len(yearly))
+    penalties = [SEASON_PRIOR_DAYS, 0, 0] + 2 * ([0] * len(weekly) + [SEASON_PRIOR_DAYS] * len(yearly))
     penalised = np.vstack([np.hstack([trend, waves]), np.diag(np.sqrt(penalties))])
     return trend, waves, penalised
 
