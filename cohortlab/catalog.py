@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -32,8 +33,7 @@ SUBJECTS = {
 }
 
 
-def _queries_in(module_name: str) -> dict[str, Query]:
-    module = import_module(f"cohortlab.{module_name}")
+def queries_in(module: ModuleType) -> dict[str, Query]:
     return {
         name: member
         for name, member in vars(module).items()
@@ -46,7 +46,8 @@ def _queries_in(module_name: str) -> dict[str, Query]:
 def queries(subject: str | None = None) -> dict[str, Query]:
     """The queries of one subject, or of all."""
     modules = SUBJECTS[subject] if subject else [name for names in SUBJECTS.values() for name in names]
-    return {name: query for module in modules for name, query in _queries_in(module).items()}
+    found = (queries_in(import_module(f"cohortlab.{module}")) for module in modules)
+    return {name: query for own in found for name, query in own.items()}
 
 
 def summary(query: Query) -> str:
@@ -59,6 +60,5 @@ def plain_sql(query: Query, name: str | None = None) -> str | None:
     Estimates and models have none. With ``name``, this gives one of the statements beside them instead,
     which compute the exact figures that they are measured against.
     """
-    package = query.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{name or query.__name__}.sql"
+    statement = resources.files(query.__module__) / "sql" / f"{name or query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

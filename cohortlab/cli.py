@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from cohortlab import catalog
@@ -31,10 +31,11 @@ def _keyword_parameters(query: catalog.Query) -> list[inspect.Parameter]:
     return list(inspect.signature(query).parameters.values())[2:]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cohortlab", description="Marketing measurement on Spark.")
+def build_parser(queries: Mapping[str, catalog.Query] | None = None) -> argparse.ArgumentParser:
+    """For the given queries, or else those of the catalog."""
+    parser = argparse.ArgumentParser(prog="cohortlab", description="Run a query on a folder of tables, with Spark.")
     commands = parser.add_subparsers(title="queries", metavar="QUERY", dest="name", required=True)
-    for name, query in catalog.queries().items():
+    for name, query in (queries or catalog.queries()).items():
         command = commands.add_parser(name, help=catalog.summary(query), description=inspect.getdoc(query))
         command.set_defaults(query=query)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -48,9 +49,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, queries: Mapping[str, catalog.Query] | None = None) -> None:
     """Run one query. Errors are not caught, so a failed job ends with a non-zero status."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(queries).parse_args(arguments)
     keywords = {parameter.name: getattr(options, parameter.name) for parameter in _keyword_parameters(options.query)}
     spark = build_session(options.master)
     if "out_dir" in keywords and not keywords["out_dir"]:
