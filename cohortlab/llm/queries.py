@@ -1,7 +1,6 @@
 """The corpus operators over a folder of tables, each with one summary row per document or page.
 
-The folder has ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text) and ``pages``
-(page_id, url, html) as Parquet. Long outputs are given as digests, so that two runs are cheap to compare.
+Long outputs are given as digests, so that two runs are cheap to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,24 +14,15 @@ from cohortlab.llm.quality_classifier import QualityClassifier
 from cohortlab.llm.quality_rules import STATISTICS, QualityModel, apply_rules
 from cohortlab.llm.substring_dedup import remove_repeated_passages
 from cohortlab.llm.suffix_dedup import remove_repeated_bytes
+from cohortlab.llm.tables import read_table, read_texts, training_labels
+from cohortlab.llm.token_counts import document_lengths
 from cohortlab.llm.tokenizing import tokenizer_file
 from cohortlab.sources.scratch import fresh_folder
-from cohortlab.sources.warehouse import table_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
-
-
-def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
-
-
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "labels").where(~is_held_out())
+# The id of <|endoftext|> in the byte-level tokenizer.
+END_OF_TEXT = 50256
 
 
 def _joined_sha256(values: Column, separator: str) -> Column:
@@ -59,6 +49,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_texts(spark, data_dir))
 
 
+def flat_token_counts(spark: SparkSession, data_dir: str, separator: int = END_OF_TEXT, id_bytes: int = 2) -> DataFrame:
+    """The place and length of every document in a folder of flat ``.bin`` token files."""
+    return document_lengths(spark, data_dir, separator, id_bytes)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts of words, symbols and repetition, and whether the rules and the model keep it."""
     docs = read_texts(spark, data_dir)
