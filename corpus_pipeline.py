@@ -17,8 +17,9 @@ from cohortlab.llm.corpus import on_text
 from cohortlab.llm.decontamination import drop_contaminated
 from cohortlab.llm.near_duplicates import drop_near_duplicates
 from cohortlab.llm.quality_classifier import QualityClassifier
-from cohortlab.llm.queries import WORD_TOKENIZER, read_table, training_labels
+from cohortlab.llm.queries import WORD_TOKENIZER
 from cohortlab.llm.substring_dedup import remove_repeated_passages
+from cohortlab.llm.tables import read_table, training_labels
 from cohortlab.llm.tokenizing import tokenizer_file
 from cohortlab.session import build_session
 from cohortlab.sources.scratch import Scratch, materialize
