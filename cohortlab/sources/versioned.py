@@ -84,7 +84,7 @@ class VersionedTable:
     An upsert writes only the changed rows. They take the place of all earlier rows with their key, or are
     simply added if the table has no key. Writing a version that is already there does nothing.
 
-    Rows are stored in ranges of ``sort_by``, so that a read for some of its values skips the other Parquet pages.
+    Rows are stored in ranges of ``sort_by``, an id or a date, so that a read for some values skips the other pages.
     """
 
     def __init__(
@@ -133,16 +133,16 @@ class VersionedTable:
         return subpath(self.path, _Part(version, -1).name)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table now, or as it was before a version; optionally only the rows with certain integer keys."""
+        """The table now, or as it was before a version; optionally only the rows with certain keys."""
         parts = self._parts_in_use(before)
         if not parts:
             return empty_table(self.spark, self.schema)
         if keys is None:
             return self._newest_rows([self._scan(part) for part in parts])
-        (key,) = self.key
-        is_near = near_keys(keys, key)
+        key, *others = self.key
+        is_near = near_keys(keys, key) if key == self.sort_by else F.lit(True)
         nearby = self._newest_rows([self._scan(part).where(is_near) for part in parts])
-        return join_lookup(nearby, keys.select(key).distinct(), key, "left_semi").select(self.schema.names)
+        return join_lookup(nearby, keys.select(self.key).distinct(), key, "left_semi", others).select(self.schema.names)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one upsert wrote."""
