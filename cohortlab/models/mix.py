@@ -26,7 +26,7 @@ from cohortlab.sources.schemas import DATE, DOUBLE, INT, LONG, layout
 from cohortlab.sources.scratch import materialize
 
 SEASON_HARMONICS = 6
-# Each yearly wave, and the trend's bend, is held back as if so many days had shown none. That matters only with
+# The trend and each yearly wave are held back as if so many days had shown none. That matters only with
 # under a year of data, which cannot tell the two apart.
 SEASON_PRIOR_DAYS = 7
 # Without a usable holdout test, spend is presumed to return its own amount in revenue.
@@ -87,7 +87,7 @@ def _controls(series: list[Row]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     angles = 2 * np.pi * np.outer(day, weekly + yearly)
     trend, waves = np.vander(years, 3), np.hstack([np.sin(angles), np.cos(angles)])
     waves -= waves.mean(axis=0)
-    penalties = [SEASON_PRIOR_DAYS, 0, 0] + 2 * ([0] * len(weekly) + [SEASON_PRIOR_DAYS] * len(yearly))
+    penalties = [SEASON_PRIOR_DAYS, SEASON_PRIOR_DAYS, 0] + 2 * ([0] * len(weekly) + [SEASON_PRIOR_DAYS] * len(yearly))
     penalised = np.vstack([np.hstack([trend, waves]), np.diag(np.sqrt(penalties))])
     return trend, waves, penalised
 
