@@ -48,9 +48,10 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's ``doc_id``, ``ids`` and ``n_tokens``."""
-    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer_file(WORD_TOKENIZER))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Every document's ``ids`` and ``n_tokens``, and a digest of the text that they decode to."""
+    encoded = bpe.round_trip(docs.select("doc_id", "text"), tokenizer_file(WORD_TOKENIZER))
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
