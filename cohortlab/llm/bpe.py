@@ -83,7 +83,7 @@ class _SegmentEncoder:
         steps = _without_model(parts)
         self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
-        is_split = all(self._words(one + other) == self._words(one) + self._words(other) for one, other in _SPLIT_PROBES)
+        is_split = all(self._words(a + b) == self._words(a) + self._words(b) for a, b in _SPLIT_PROBES)
         if not is_split or not has_plain_added_tokens(parts):
             raise ValueError("The tokenizer must end a word at a space or punctuation, and have plain added tokens.")
 

@@ -10,7 +10,15 @@ from cohortlab.llm.run_length_index import RunLengthIndex
 from cohortlab.llm.substring_dedup import remove_repeated_passages
 from cohortlab.llm.suffix_dedup import remove_repeated_bytes
 from cohortlab.llm.texts import Texts
-from tests.llm.support import assert_matches_plain_sql, frame, hex_digest, prose, repeated_positions, stored_rows, words_of
+from tests.llm.support import (
+    assert_matches_plain_sql,
+    frame,
+    hex_digest,
+    prose,
+    repeated_positions,
+    stored_rows,
+    words_of,
+)
 from tests.support import assert_same_rows
 
 

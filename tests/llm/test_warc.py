@@ -103,4 +103,5 @@ def test_a_file_that_is_cut_short_is_an_error(spark, tmp_path):
 def test_chunked_framing():
     assert chunked(b"x" * 17, 16) == b"10\r\n" + b"x" * 16 + b"\r\n1\r\nx\r\n0\r\n\r\n"
     assert http_payload(b"HTTP/1.1 200 OK\r\n\r\n1\r\nx\r\n") == b"1\r\nx\r\n"
-    assert [http_payload(CHUNKED_HEAD + body) for body in (b"1\r\nx\r\n", b"2\r\nx\r\n0\r\n\r\n", b"z\r\n")] == [None] * 3
+    for broken in (b"1\r\nx\r\n", b"2\r\nx\r\n0\r\n\r\n", b"z\r\n"):
+        assert http_payload(CHUNKED_HEAD + broken) is None
