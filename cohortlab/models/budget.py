@@ -27,8 +27,9 @@ from cohortlab.sources.scratch import materialize
 PRIOR_ELASTICITY = 0.5
 PRIOR_VARIANCE = 0.2**2
 ELASTICITY_RANGE = (0.05, 0.95)
-# The share of its customers that a channel's spend is assumed to cause, where the mail holdouts do not tell.
+# The share of its customers that a channel's spend is assumed to cause until a test says otherwise.
 UNTESTED_CAUSED_SHARE = 0.6
+CAUSED_SHARE_VARIANCE = 0.25**2
 
 _ALLOCATION = layout(month_start=DATE, channel_id=LONG, recommended_spend=DOUBLE)
 
@@ -85,6 +86,13 @@ def _mail_evidence(assignments: DataFrame, orders: DataFrame) -> tuple[float, fl
     return 1.0 if caused_share is None else max(caused_share, 0.0), max(retained_margin or 0.0, 0.0)
 
 
+def caused_shares(incrementality: DataFrame, untested: float) -> DataFrame:
+    """Each tested channel's ``caused_share``, drawn towards the untested one as far as its tests are imprecise."""
+    trust = CAUSED_SHARE_VARIANCE / (CAUSED_SHARE_VARIANCE + ratio("standard_error", "exposed_won") ** 2)
+    blended = untested + or_zero(trust * (F.col("caused_share") - untested))
+    return incrementality.select("channel_id", F.greatest(blended, F.lit(0.0)).alias("caused_share"))
+
+
 def allocate(planned: np.ndarray, worth: np.ndarray, elasticity: np.ndarray, max_shift: float) -> np.ndarray:
     """The spend that maximises the sum of ``worth * spend ** elasticity`` at the planned total, in whole cents.
 
@@ -114,6 +122,7 @@ def budget_reallocation(
     channels: DataFrame,
     monthly_spend: DataFrame,
     budgets: DataFrame,
+    incrementality: DataFrame | None,
     as_of: date,
     max_shift: float = 0.5,
     untested_caused_share: float = UNTESTED_CAUSED_SHARE,
@@ -122,8 +131,9 @@ def budget_reallocation(
 
     A customer is worth its lifetime margin, times the share of customers that the spend really
     causes. For direct mail the holdouts measure that share, and also credit it with the margin that it
-    draws from existing customers. Other channels are taken at ``untested_caused_share``. No budget moves
-    by more than ``max_shift``, since the curves are not known far from past spend.
+    draws from existing customers. Other channels go by their ``incrementality``, or without a test by
+    ``untested_caused_share``. No budget moves by more than ``max_shift``, since the curves are not known far from
+    past spend.
     """
     if not 0 <= max_shift <= 1:
         raise ValueError(f"max_shift is a fraction from 0 to 1, not {max_shift}")
@@ -136,9 +146,13 @@ def budget_reallocation(
     ]
     cells, margins, (mail_caused_share, retained_margin) = run_together(spark, summaries)
 
+    if incrementality is not None:
+        margins = margins.join(materialize(caused_shares(incrementality, untested_caused_share)), "channel_id", "left")
+    measured_share = F.lit(None) if incrementality is None else F.col("caused_share")
+    caused_share = F.coalesce(measured_share, F.lit(untested_caused_share))
     is_mail, margin = F.col("channel_code") == DIRECT_MAIL, or_zero("lifetime_margin")
     retained = or_zero(ratio(F.lit(retained_margin), cells.where(is_mail).agg(F.sum("customers")).scalar()))
-    value = F.when(is_mail, margin * mail_caused_share + retained).otherwise(margin * untested_caused_share)
+    value = F.when(is_mail, margin * mail_caused_share + retained).otherwise(margin * caused_share)
     demand = seasonal_demand(cells)
     next_year = month_dimension(spark, date(as_of.year + 1, 1, 1), date(as_of.year + 1, 12, 31))
     options = materialize(

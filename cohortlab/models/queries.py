@@ -17,6 +17,7 @@ from cohortlab.models import (
     selection,
     uplift,
 )
+from cohortlab.operators.economics.queries import channel_incrementality
 from cohortlab.settings import AS_OF, SEED
 from cohortlab.sources.warehouse import Warehouse
 
@@ -96,4 +97,5 @@ def budget_reallocation(
     """Next year's monthly channel budgets, rearranged to earn the most at the same total."""
     wh = Warehouse(spark, data_dir)
     tables = wh.customers, wh.orders, wh.assignments, wh.months, wh.channels, wh.monthly_spend, wh.budgets
-    return budget.budget_reallocation(*tables, as_of, max_shift, untested_caused_share)
+    tested = channel_incrementality(spark, data_dir) if wh.has("channel_tests") else None
+    return budget.budget_reallocation(*tables, tested, as_of, max_shift, untested_caused_share)

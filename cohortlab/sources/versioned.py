@@ -175,7 +175,8 @@ class VersionedTable:
     def _parts(self) -> list[_Part]:
         """By version, and within one from the narrowest to the widest."""
         marks = folders.matching(self.spark, subpath(self.path, "*-{snapshot,changes,since*}", _COMPLETE))
-        return sorted((_Part.parse(mark.split("/")[-2]) for mark in marks), key=lambda part: (part.version, -part.first))
+        parts = (_Part.parse(mark.split("/")[-2]) for mark in marks)
+        return sorted(parts, key=lambda part: (part.version, -part.first))
 
     def _parts_in_use(self, before: int | None = None) -> list[_Part]:
         """The fewest folders that make up the table, oldest first."""

@@ -170,6 +170,6 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "social_spend": dirtied([(day(), pick(SUBTYPES), pick(TAGS), money(), maybe(3)) for _ in range(70)]),
         "landed_lines": [(line_id, *line) for line_id, line in enumerate(lines)],
         "mail_drop_costs": [("", "0.40", "0.35"), ("autumn", "0", "0")],
-        "channel_tests": [(n, pick([1, 2, 99]), start := day(), start + timedelta(pick([0, 45, 400]))) for n in range(6)],
+        "channel_tests": [(n, pick([1, 2, 99]), d := day(), d + timedelta(pick([0, 45, 400]))) for n in range(6)],
         "channel_test_assignments": dirtied([(rng.randint(0, 6), person(), pick([1, 1, 0, None])) for _ in range(150)]),
     }

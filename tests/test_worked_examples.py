@@ -12,7 +12,10 @@ from tests.support import assert_same_rows, rows_of, write_warehouse
 
 @pytest.fixture
 def run(spark, tmp_path):
-    return lambda name, *options, **tables: catalog.queries()[name](spark, write_warehouse(tmp_path, **tables), *options)
+    def on_tables(name, *options, **tables):
+        return catalog.queries()[name](spark, write_warehouse(tmp_path, **tables), *options)
+
+    return on_tables
 
 
 def drop(drop_id, day, mailed=(), held_out=(), audience="buyer_file"):
@@ -57,14 +60,15 @@ def test_mail_fatigue_compares_arms_with_equally_many_earlier_catalogs(run):
 
 
 def test_a_channel_causes_the_first_purchases_beyond_its_holdouts_rate(run):
-    bought = {1: "2026-01-01", 2: "2026-01-31", 3: "2025-12-31", 5: "2026-01-15", 6: "2026-02-01"}
+    bought = [(1, "2026-01-01"), (2, "2026-01-31"), (3, "2025-12-31"), (3, "2026-01-05")]
+    bought += [(5, "2026-01-15"), (6, "2026-02-01")]
     measured = run(
         "channel_incrementality",
         marketing_channels=CHANNELS,
         channel_tests=[(1, 3, "2026-01-01", "2026-01-31")],
-        channel_test_assignments=[(1, person, int(person <= 4)) for person in (1, 1, 2, 3, 4, 5, 6, 7, 8)] + [(9, 1, 1)],
+        channel_test_assignments=[(1, person, int(person <= 4)) for person in (1, *range(1, 9))] + [(9, 1, 1)],
         mail_assignments=drop("no_holdout", "2026-01-01", [1], audience="prospect"),
-        shop_orders=[(person, person, day, 10, 0, 0) for person, day in bought.items()] + [(9, 3, "2026-01-05", 1, 0, 0)],
+        shop_orders=[(number, person, day, 10, 0, 0) for number, (person, day) in enumerate(bought)],
     )
     assert_same_rows(measured.collect(), [(3, 1, 4, 4, 2, 1.0, 1.75**0.5, 0.5)])
 
