@@ -71,7 +71,9 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Itera
 
 def _conformed(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def typed(values, kind: pa.DataType) -> pa.Array:
-        return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+        if not isinstance(values, pa.Array):
+            return pa.array(values, kind)
+        return values if values.type == kind else values.cast(kind)
 
     return pa.RecordBatch.from_arrays([typed(columns[field.name], field.type) for field in schema], schema=schema)
 

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cohortlab import catalog, cli
 from cohortlab.llm import bpe, queries
+from cohortlab.llm.files import list_files, published
 from cohortlab.llm.quality_rules import QualityModel, apply_rules
 from cohortlab.llm.suffix_dedup import remove_repeated_bytes
 from cohortlab.llm.tokenizing import tokenizer_file
-from tests.llm.support import frame, prose, write_corpus
+from tests.llm.support import frame, odd_documents, prose, write_corpus
 from tests.support import assert_same_rows
 
 QUERIES = [
@@ -71,6 +73,38 @@ def test_result_columns_replace_those_of_the_same_name(spark):
         assert_same_rows(operator(with_clashing_columns(docs)).select(plain.columns).collect(), plain.collect())
 
 
+def test_columns_of_any_type_are_carried_along(spark):
+    docs = frame(spark, [(1, prose(1, 60)), (None, None)]).selectExpr(
+        "CAST(doc_id AS int) AS doc_id",
+        "text",
+        "TIMESTAMP '2026-01-01 10:00:00' AS seen",
+        "map('k', array(1.50, NULL)) AS tags",
+        "if(doc_id = 1, named_struct('a', X'00FF'), NULL) AS extra",
+        "NULL AS nothing",
+    )
+    model = QualityModel.fit(docs, frame(spark, [], "labels"))
+    others = docs.drop("text")
+    for result in (remove_repeated_bytes(docs), apply_rules(docs, model)):
+        assert_same_rows(result.select(others.columns).collect(), others.collect())
+
+
+def test_the_command_line_runs_a_query(spark, odd_corpus, tmp_path):
+    cli.main(["token_round_trip", odd_corpus, "--save", str(tmp_path)], catalog.queries_in(queries))
+    assert spark.read.parquet(str(tmp_path / "token_round_trip.parquet")).count() == len(odd_documents())
+
+
+def test_a_file_that_a_lost_task_left_unfinished_is_not_seen(spark, tmp_path):
+    path = f"file:{tmp_path}/part.bin"
+    with pytest.raises(ConnectionError), published(path) as stream:
+        stream.write(b"half")
+        raise ConnectionError
+    assert list_files(spark, str(tmp_path), "*").collect() == []
+    for _ in range(2):
+        with published(path) as stream:
+            stream.write(b"whole")
+    assert list_files(spark, str(tmp_path), "*").collect() == [(path, 5)]
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
