@@ -22,6 +22,8 @@ CROWD_ROWS = Limit("spark.cohortlab.crowdRows", 512)
 _PROBE_HITS = 16
 _SHARES_AT_LIMIT = 4
 
+Expansion = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Crowds:
@@ -30,15 +32,17 @@ class Crowds:
     keys: np.ndarray
     shares: np.ndarray
 
+    def contains(self, keys: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.keys, keys) < np.searchsorted(self.keys, keys, "right")
+
     def salts(self, keys: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """0 for an ordinary key. For a crowded one, the share from 1 up that the row's draw selects."""
-        if not len(self.keys):
-            return np.zeros(len(keys), np.int64)
-        nearest = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[nearest] == keys, draws % self.shares[nearest] + 1, 0)
+        salts, is_crowded = np.zeros(len(keys), np.int64), self.contains(keys)
+        salts[is_crowded] = draws[is_crowded] % self.shares[np.searchsorted(self.keys, keys[is_crowded])] + 1
+        return salts
 
 
-def find_crowds(rows: DataFrame, key: str, expand: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Crowds:
+def find_crowds(rows: DataFrame, key: str, expand: Expansion = lambda rows: rows) -> Crowds:
     """Probe a column of the rows, or of what ``expand`` makes from them."""
     limit = CROWD_ROWS.get(rows.sparkSession)
     hits = min(_PROBE_HITS, limit)
@@ -48,9 +52,9 @@ def find_crowds(rows: DataFrame, key: str, expand: Callable[[DataFrame], DataFra
     return Crowds(found[:, 0], np.minimum(_SHARES_AT_LIMIT * found[:, 1] // hits, most_shares))
 
 
-def hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """The crowded values of a column, in the form that salts joins."""
-    crowds = find_crowds(rows.select(key), key)
+def hot_keys(rows: DataFrame, key: str, expand: Expansion = lambda rows: rows) -> HotKeys:
+    """The same keys, in the form that salts joins."""
+    crowds = find_crowds(rows, key, expand)
     if not len(crowds.keys):
         return HotKeys(key, None)
     salts = zip(crowds.keys.tolist(), crowds.shares.tolist())

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from cohortlab.llm.arrays import as_lists, offsets_of, scramble
 from cohortlab.llm.corpus import ROW_KEY, Columns, annotate, keyed_rows, keyed_texts, row_key, working_tables
 from cohortlab.llm.crowds import hot_keys
-from cohortlab.llm.shingle_sets import Similarity, complete, merge_verified
-from cohortlab.sources.scratch import Scratch, materialize
+from cohortlab.llm.shingle_sets import Groups, Similarity, complete, verified
+from cohortlab.relational.skew import HotKeys, join_lookup
+from cohortlab.sources.scratch import materialize
 
 _MINHASHES_PER_HALF = 2
 
@@ -55,21 +56,24 @@ def _grouped(docs: DataFrame, similarity: Similarity, half_keys: int) -> DataFra
         sets = scratch.store(
             distinct.agg(F.min(itself).alias("first")).withColumn("node", F.monotonically_increasing_id())
         )
-        members = _bucket_members(sets, scratch)
+        keys = _table_keys(scratch.store(_recurring_halves(sets)))
+        hot = hot_keys(keys, "bucket")
+        members = scratch.store(_bucket_members(keys, hot))
         in_buckets = sets.join(members.select("node").distinct(), "node").select("node", "n_shingles", "first.*")
         nodes = scratch.store(keyed_texts(docs).join(in_buckets, ROW_KEY).dropDuplicates(ROW_KEY))
 
-        apart = nodes.select("node", F.col("node").alias("component"))
-        labels = scratch.store(merge_verified(apart, _best_leaders(members), nodes, similarity))
-        labels = complete(labels, _in_mixed_buckets(members, labels, scratch), nodes, similarity, scratch)
+        groups = Groups(verified(_best_leaders(members), nodes, similarity))
+        doubtful = scratch.store(nodes.join(_in_mixed_buckets(members, groups, hot), "node"))
+        groups = complete(groups, doubtful, similarity, scratch)
 
-        labelled = sets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        labelled = scratch.store(labelled.select("digest", "component", "first"))
-        firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
-        of_set = hot_keys(labelled, "component").join(labelled.drop("first"), firsts).select("digest.*", "first")
+        grouped = groups.label(nodes.select("node", itself.alias("first")))
+        firsts = grouped.groupBy("component").agg(F.min("first").alias("group_first"))
+        of_node = join_lookup(grouped, firsts, "component").select("node", "group_first")
+        of_set = sets.join(of_node, "node", "left").select("digest.*", "group_first", "first")
         rows = sketches.select(*ROW_KEY, "doc_id", "n_shingles", "digest.*")
         joined = hot_keys(rows, "high").join(rows, of_set, "left", also_on=["low"])
-        return materialize(joined.select("doc_id", "n_shingles", F.coalesce("first", itself).alias("first")))
+        first = F.coalesce("group_first", "first", itself).alias("first")
+        return materialize(joined.select("doc_id", "n_shingles", first))
 
 
 def _sketches(docs: DataFrame, similarity: Similarity, half_keys: int) -> DataFrame:
@@ -96,25 +100,31 @@ def _sketches(docs: DataFrame, similarity: Similarity, half_keys: int) -> DataFr
     return annotate(docs.select(*row_key(), "doc_id", "text"), sketch, layout, consume=True)
 
 
-def _bucket_members(sets: DataFrame, scratch: Scratch) -> DataFrame:
+def _recurring_halves(sets: DataFrame) -> DataFrame:
+    """Each set's half keys that others have too. Only they can form a shared table key, and most sets have none."""
+    halves = sets.select("node", "n_shingles", F.explode("halves").alias("half"))
+    shared = hot_keys(halves, "half").join(halves, halves.groupBy("half").count().where("count > 1"), "left_semi")
+    of_set = shared.groupBy("node", "n_shingles").agg(F.sort_array(F.collect_list("half")).alias("halves"))
+    return of_set.where(F.size("halves") > 1)
+
+
+def _table_keys(sets: DataFrame) -> DataFrame:
+    """A set's ``bucket`` in the table of each two of its half keys."""
+    return (
+        sets.select("*", F.posexplode("halves").alias("position", "half"))
+        .withColumn("later_half", F.explode(F.slice("halves", F.col("position") + 2, F.size("halves"))))
+        .select(F.xxhash64("half", "later_half").alias("bucket"), "node", "n_shingles")
+    )
+
+
+def _bucket_members(keys: DataFrame, hot: HotKeys) -> DataFrame:
     """``bucket``, ``node`` and ``leader`` for the buckets with several sets.
 
     The leader is the smallest set: among documents that are mostly one template, it is the nearest to all.
     """
-    # Only half keys that recur can form a table key that does, which spares most documents their table rows.
-    halves = sets.select("node", "n_shingles", F.explode("halves").alias("half"))
-    recurring = halves.groupBy("half").count().where("count > 1")
-    shared = hot_keys(halves, "half").join(halves, recurring, "left_semi")
-    of_node = scratch.store(shared.groupBy("node", "n_shingles").agg(F.sort_array(F.collect_list("half")).alias("all")))
-    keys = (
-        of_node.select("*", F.posexplode("all").alias("position", "half"))
-        .withColumn("later_half", F.explode(F.slice("all", F.col("position") + 2, F.size("all"))))
-        .select(F.xxhash64("half", "later_half").alias("bucket"), "node", "n_shingles")
-    )
     rank = F.shiftleft("n_shingles", 32) + F.hash("node")
     leaders = keys.groupBy("bucket").agg(F.min_by("node", rank).alias("leader"), F.count("*").alias("size"))
-    members = hot_keys(keys, "bucket").join(keys.drop("n_shingles"), leaders.where("size > 1"))
-    return scratch.store(members.select("bucket", "node", "leader"))
+    return hot.join(keys.drop("n_shingles"), leaders.where("size > 1")).drop("size")
 
 
 def _best_leaders(members: DataFrame) -> DataFrame:
@@ -123,8 +133,8 @@ def _best_leaders(members: DataFrame) -> DataFrame:
     return meetings.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("other"))
 
 
-def _in_mixed_buckets(members: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+def _in_mixed_buckets(members: DataFrame, groups: Groups, hot: HotKeys) -> DataFrame:
     """The sets that share a bucket with a set of another group."""
-    buckets = members.join(labels, "node").groupBy("bucket")
+    buckets = groups.label(members).groupBy("bucket")
     mixed = buckets.agg((F.min("component") < F.max("component")).alias("is_mixed")).where("is_mixed")
-    return scratch.store(hot_keys(members, "bucket").join(members, mixed, "left_semi").select("node").distinct())
+    return hot.join(members.drop("leader"), mixed, "left_semi").select("node").distinct()

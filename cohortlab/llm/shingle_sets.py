@@ -1,20 +1,24 @@
 """Exact work on shingle sets: verifying candidates, and finding the links that are left between known groups.
 
-``nodes`` has a ``node`` number, ``n_shingles`` and a ``text`` for every set, and ``labels`` its ``component``.
+``nodes`` has a ``node`` number, ``n_shingles`` and a ``text`` for every set.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.llm.arrays import as_lists, changes, distinct_codes, offsets_of, rolling_hashes
-from cohortlab.llm.corpus import BATCH_BYTES, Columns, annotate, bounded, map_tasks
+from cohortlab.llm.arrays import changes, distinct_codes, rolling_hashes
+from cohortlab.llm.corpus import BATCH_BYTES, Columns, bounded, map_tasks, map_texts
 from cohortlab.llm.crowds import hot_keys
 from cohortlab.llm.texts import Texts
 from cohortlab.relational.components import connected_components
+from cohortlab.relational.lookups import broadcast_if_small
+from cohortlab.relational.skew import HotKeys
 from cohortlab.sources.scratch import Scratch
 
 # A pass of ``complete`` aims at so many comparisons per prefix entry, or at so many times the last pass's share.
@@ -59,86 +63,91 @@ class Similarity:
         return F.floor(most_shared * (100 + self.percent) / self.percent) - size
 
 
-def merge_verified(labels: DataFrame, candidates: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The labels after joining the groups of those candidate pairs (``node``, ``other``) that are really linked."""
+class Groups:
+    """The connected groups of some ``links`` between a ``node`` and an ``other``."""
+
+    def __init__(self, links: DataFrame):
+        self._labels = connected_components(links, "node", "other")
+        self._lookup = broadcast_if_small(self._labels)
+
+    def merged_by(self, links: DataFrame) -> "Groups":
+        return Groups(links.unionByName(self._labels.withColumnRenamed("component", "other")))
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add the ``component`` of each row's node. A node without links is its own."""
+        return rows.join(self._lookup, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def verified(candidates: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of a ``node`` and an ``other`` that are linked on their full sets."""
 
     def links(batch: pa.RecordBatch) -> Columns:
         (codes, texts), (other_codes, other_texts) = distinct_codes(batch["text"]), distinct_codes(batch["other_text"])
         sets, other_sets = similarity.sets(texts), similarity.sets(other_texts)
         holds = [similarity.holds(sets[one], other_sets[other]) for one, other in zip(codes, other_codes)]
-        return {name: batch[name].filter(pa.array(holds)) for name in ("component", "other_component")}
+        return {name: batch[name].filter(pa.array(holds)) for name in ("node", "other")}
 
-    def verify(batches):
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return map(links, bounded(bounded(batches, "text", BATCH_BYTES), "other_text", BATCH_BYTES))
 
-    with Scratch(labels.sparkSession) as scratch:
-        candidates = scratch.store(candidates)
-        ones = nodes.join(labels, "node").select("node", "component", "text")
-        others = ones.toDF("other", "other_component", "other_text")
-        pairs = hot_keys(candidates, "other").join(hot_keys(candidates, "node").join(candidates, ones), others)
-        verified = map_tasks(pairs, verify, "component long, other_component long")
-        merged = connected_components(verified, "component", "other_component").toDF("component", "merged")
-    joined = hot_keys(labels, "component").join(labels, merged, "left")
-    return joined.select("node", F.coalesce("merged", "component").alias("component"))
+    # Both joins have plain shuffles for inputs, so adaptive execution splits a node that has very many partners.
+    texts = nodes.select("node", "text")
+    pairs = candidates.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
+    return map_tasks(pairs, verify, "node long, other long")
 
 
-def complete(
-    labels: DataFrame, doubtful: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """The labels once every link among the doubtful nodes is accounted for.
+def complete(groups: Groups, doubtful: DataFrame, similarity: Similarity, scratch: Scratch) -> Groups:
+    """The groups once every link among the doubtful nodes is accounted for.
 
     With shingles ordered from the rarest, linked sets must share an early one (Xiao et al., "Efficient similarity
     joins for near duplicate detection", 2008). Sets that share only boilerplate fail this test without being paired.
     Of the rest, only those outside a shingle's largest group look for partners. If they are many, a few go first, as
     their links usually merge the groups and spare the others. The last pass always takes all that remain.
     """
-    entries = _prefix_entries(nodes.join(doubtful, "node"), similarity, scratch)
+    shingles = partial(_shingles, similarity=similarity)
+    hot = hot_keys(doubtful, "shingle", shingles)
+    entries = scratch.store(_prefix_entries(shingles(doubtful), hot, similarity))
     share = 0.0
     while share < 1:
-        contested = scratch.store(_contested(entries, labels))
+        contested = scratch.store(_contested(groups.label(entries), hot))
         n_entries, comparisons = contested.agg(F.count("*"), F.sum(F.when(F.col("is_outsider"), F.col("size")))).first()
         if not comparisons:
             break
         share = max(_GROWTH * share, _COMPARISONS_PER_ENTRY * n_entries / comparisons)
         goes_now = F.pmod(F.xxhash64("node", F.lit(share)), 2**32) < share * 2**32
         seekers = contested.where(F.col("is_outsider") & goes_now).select("shingle", F.struct("*").alias("seeker"))
-        pairs = hot_keys(contested, "shingle").join(contested, seekers)
-        possible = pairs.where(
+        possible = hot.join(contested, seekers).where(
             "component <> seeker.component AND n_shingles <= seeker.reach AND seeker.n_shingles <= reach"
         )
         ends = F.greatest("node", "seeker.node").alias("node"), F.least("node", "seeker.node").alias("other")
-        labels = scratch.store(merge_verified(labels, possible.select(*ends).distinct(), nodes, similarity))
+        groups = groups.merged_by(verified(possible.select(*ends).distinct(), doubtful, similarity))
         scratch.release(contested)
-    return labels
+    return groups
 
 
-def _prefix_entries(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The shingles that can be the rarest which a set shares with a partner, and the size that one may ``reach``."""
+def _shingles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    def one_row_each(batch: pa.RecordBatch) -> Columns:
+        sizes = batch["n_shingles"].to_numpy()
+        shingles = np.concatenate(similarity.sets(batch["text"])).view(np.int64)
+        return {"node": batch["node"].to_numpy().repeat(sizes), "n_shingles": sizes.repeat(sizes), "shingle": shingles}
 
-    def shingle_lists(texts: pa.Array) -> Columns:
-        sets = similarity.sets(texts)
-        return {"shingles": as_lists(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))}
+    layout = "node long, n_shingles long, shingle long"
+    return map_texts(nodes.select("node", "n_shingles", "text"), one_row_each, layout)
 
-    listed = annotate(nodes.select("node", "n_shingles", "text"), shingle_lists, "shingles array<long>", consume=True)
-    sets = scratch.store(listed)
-    shingles = sets.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
+
+def _prefix_entries(shingles: DataFrame, hot: HotKeys, similarity: Similarity) -> DataFrame:
+    """The shingles that can be the rarest which a set shares with a partner, and the size that one may ``reach``."""
     recurring = shingles.groupBy("shingle").count().where("count > 1")
-    shared = hot_keys(shingles, "shingle").join(shingles, recurring)
-    commonest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)["shingle"]
-    ranked = shared.groupBy("node", "n_shingles").agg(commonest_first.alias("shingles"))
-    entries = ranked.select("node", "n_shingles", F.posexplode("shingles").alias("n_commoner", "shingle"))
-    size, most_shared = F.col("n_shingles"), F.col("n_commoner").cast("long") + 1
-    prefixes = entries.where(100 * most_shared >= similarity.percent * size)
-    reach = similarity.largest_partner(size, most_shared)
-    stored = scratch.store(prefixes.select("shingle", "node", "n_shingles", reach.alias("reach")))
-    scratch.release(sets)
-    return stored
-
-
-def _contested(entries: DataFrame, labels: DataFrame) -> DataFrame:
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    ranked = hot.join(shingles, recurring).withColumn("most_shared", F.row_number().over(commonest_first).cast("long"))
+    size, most_shared = F.col("n_shingles"), F.col("most_shared")
+    prefixes = ranked.where(100 * most_shared >= similarity.percent * size)
+    return prefixes.select("shingle", "node", size, similarity.largest_partner(size, most_shared).alias("reach"))
+
+
+def _contested(entries: DataFrame, hot: HotKeys) -> DataFrame:
     """The entries of shingles that several groups have, as far as their sizes allow any partner."""
-    labelled = entries.join(labels, "node")
-    groups = labelled.groupBy("shingle", "component").agg(
+    groups = entries.groupBy("shingle", "component").agg(
         F.count("*").alias("size"), F.min("n_shingles").alias("smallest"), F.max("reach").alias("furthest")
     )
     shingles = groups.groupBy("shingle").agg(
@@ -148,8 +157,5 @@ def _contested(entries: DataFrame, labels: DataFrame) -> DataFrame:
         F.max("furthest").alias("furthest"),
         F.max_by("component", F.struct("size", "component")).alias("largest_group"),
     )
-    joined = hot_keys(entries, "shingle").join(labelled, shingles.where("n_groups > 1"))
-    is_outsider = F.col("component") != F.col("largest_group")
-    return joined.where("reach >= smallest AND n_shingles <= furthest").select(
-        *labelled.columns, "size", is_outsider.alias("is_outsider")
-    )
+    joined = hot.join(entries, shingles.where("n_groups > 1")).where("reach >= smallest AND n_shingles <= furthest")
+    return joined.select(*entries.columns, "size", (F.col("component") != F.col("largest_group")).alias("is_outsider"))
