@@ -42,7 +42,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), half_keys: int = 20) -> DataFrame:
     """Exactly one row of every group, that with the least id, with all its columns."""
     firsts = _grouped(docs, similarity, half_keys).select(*(f"first.{name}" for name in ROW_KEY)).distinct()
-    return keyed_rows(docs).join(firsts, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY).select("row.*")
+    return keyed_rows(docs).dropDuplicates(ROW_KEY).join(firsts, ROW_KEY, "left_semi").select("row.*")
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, half_keys: int) -> DataFrame:
