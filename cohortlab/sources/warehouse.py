@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,6 +58,11 @@ def _with_bookkeeping(rows: DataFrame, name: str) -> DataFrame:
     return rows.select("*", *(F.lit(None).alias(column) for column in extra))
 
 
+def _file_in_table(name: str) -> Column:
+    """A row's file as a path below its table, which stays the same if the warehouse is moved."""
+    return F.substring_index("_metadata.file_path", f"/{name}.parquet", -1)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Typed, lazy access to the tables in a folder. A table need exist only if it is used."""
@@ -203,18 +208,18 @@ class Warehouse:
     def _with_new_keys(self, name: str, rows: DataFrame) -> DataFrame:
         versions, table = self._versions(name), _UPDATABLE[name]
         if table.has_unique_key:
-            rows = rows.distinct()
+            rows = rows.dropDuplicates([table.key])
         if versions.latest_version() is not None:
             rows = join_lookup(rows, versions.read().select(table.key).distinct(), table.key, "left_anti")
         return _with_bookkeeping(rows, name)
 
     def _plain_files(self, name: str) -> DataFrame | None:
-        """The ``file`` name and ``length`` of what lies in the plain table now."""
+        """Each ``file``, with its ``length``, that lies in the plain table now."""
         path = table_path(self.folder, name)
         if not folders.exists(self.spark, path):
             return None
         listed = self.spark.read.format("binaryFile").load(path)
-        return listed.select(F.col("_metadata.file_name").alias("file"), "length")
+        return listed.select(_file_in_table(name).alias("file"), "length")
 
     def _note_files_taken(self, name: str, files: DataFrame | None) -> None:
         """Note the files under the next version's number. The note counts once that version is complete."""
@@ -235,9 +240,7 @@ class Warehouse:
             new_files = collect_summary(files.join(taken, "file", "left").where("length IS DISTINCT FROM taken_length"))
             if any(file.taken_length is not None for file in new_files):
                 raise InputError(f"A file of {name} in {self.folder} was rewritten after upserts had been based on it")
-        else:
-            new_files = collect_summary(files)
-        if not new_files:
-            return None
-        rows = rows.where(F.col("_metadata.file_name").isin([file.file for file in new_files]))
+            if not new_files:
+                return None
+            rows = rows.where(_file_in_table(name).isin([file.file for file in new_files]))
         return self._with_new_keys(name, rows) if _UPDATABLE[name].has_unique_key else _with_bookkeeping(rows, name)

@@ -14,8 +14,9 @@ _MARK = layout(fingerprint=TEXT)
 
 def _fingerprint(rows: DataFrame) -> str:
     """Equal for equal rows in any order. It costs one scan and no shuffle of them."""
-    as_text = F.to_json(F.struct("*"))
-    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(F.xxhash64(as_text).cast("decimal(20,0)"))).first())
+    # Spark's hashes skip nulls, so a value that moved to a neighbouring column would go unseen without the flags.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))).first())
 
 
 class InputWatch:
