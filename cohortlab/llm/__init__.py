@@ -7,6 +7,8 @@ The operators take a DataFrame of documents with an integer ``doc_id`` and a ``t
 - Every input row is a document, also if its id is null or it repeats another row.
 - Other columns are never read. One that has the name of a result column is replaced by it.
 - An empty table gives an empty result with the usual columns.
+
+The deduplicators and the models read their input several times, so store one that is costly to compute.
 """
 
 import sys
