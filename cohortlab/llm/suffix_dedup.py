@@ -15,21 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.llm.arrays import (
-    Spans,
-    changes,
-    counts,
-    flagged_spans,
-    list_sizes,
-    minimiser_spans,
-    offsets_of,
-    owners,
-    ranges,
-    rolling_hashes,
-    window_starts,
-)
-from cohortlab.llm.corpus import ROW_KEY, ROW_KEY_LAYOUT, Columns, keyed_texts, keys_at, map_texts, working_tables
-from cohortlab.llm.crowds import find_crowds
+from cohortlab.llm.anchors import anchored_stretches
+from cohortlab.llm.arrays import Spans, changes, counts, flagged_spans, list_sizes, owners, window_starts
+from cohortlab.llm.corpus import ROW_KEY, Columns, keyed_texts, map_texts, working_tables
 from cohortlab.llm.repeats import (
     PIECE_LAYOUT,
     SPANS_LAYOUT,
@@ -39,7 +27,6 @@ from cohortlab.llm.repeats import (
     covered_units,
     limit_length,
     piece_rows,
-    place_draws,
     repeated_stretches,
     span_lists,
     without_bytes,
@@ -48,9 +35,6 @@ from cohortlab.llm.run_length_index import RunLengthIndex
 from cohortlab.llm.texts import Texts
 
 _HOME_BYTES = 2048
-# Anchoring makes several 8-byte arrays per byte of text, so it takes smaller batches than the steps on words.
-_ANCHOR_BATCH_BYTES = 2**17
-_ANCHOR_LAYOUT = f"anchor long, salt int, {ROW_KEY_LAYOUT}, start int, end int, recurs boolean"
 
 
 def remove_repeated_bytes(docs: DataFrame, min_length: int = 200) -> DataFrame:
@@ -74,7 +58,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 200) -> DataFrame:
         return piece_rows(batch, spans, content.slices(origin + spans.start, origin + spans.end), homes, salts, packer)
 
     with working_tables(docs.sparkSession):
-        routed = texts.join(_routes(_anchors(texts, min_length)), ROW_KEY)
+        routed = texts.join(_routes(anchored_stretches(texts, min_length)), ROW_KEY)
         pieces = map_texts(routed, packed_pieces, PIECE_LAYOUT)
         stretches = repeated_stretches(pieces, _long_matches, min_length, packer)
     layout = f"text binary, n_bytes long, n_removed long, removed_spans {SPANS_LAYOUT}"
@@ -82,38 +66,6 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 200) -> DataFrame:
     return cut.withColumnRenamed("text", "kept_bytes")
 
 
-def _anchors(texts: DataFrame, window: int) -> DataFrame:
-    """One row per stretch of windows with the same anchor. Crowded anchors have a salt above 0."""
-    gram = (window + 1) // 2
-
-    def stretches(batch: pa.RecordBatch) -> tuple[Spans, np.ndarray, np.ndarray]:
-        content = Texts.of(batch["text"])
-        hashes = rolling_hashes(content.data, gram)
-        spans, anchors = minimiser_spans(hashes, content.offsets, window, gram)
-        # In periodic text, a further occurrence of the anchor enters a later window of the same stretch.
-        n_later = spans.end - spans.start - window
-        entering = hashes[ranges(content.offsets[spans.owner] + spans.start + window - gram + 1, n_later)]
-        return spans, anchors, counts(entering.view(np.int64) == np.repeat(anchors, n_later), offsets_of(n_later)) > 0
-
-    def anchors_only(batch: pa.RecordBatch) -> Columns:
-        return {"anchor": stretches(batch)[1]}
-
-    crowds = find_crowds(texts, "anchor", lambda probe: map_texts(probe, anchors_only, "anchor long"))
-
-    def anchored(batch: pa.RecordBatch) -> Columns:
-        spans, anchors, recurs = stretches(batch)
-        return {
-            "anchor": anchors,
-            "salt": crowds.salts(anchors, place_draws(batch, spans)),
-            **keys_at(batch, spans.owner),
-            "start": spans.start,
-            "end": spans.end,
-            "recurs": recurs,
-        }
-
-    return map_texts(texts, anchored, _ANCHOR_LAYOUT, limit=_ANCHOR_BATCH_BYTES)
-
-
 def _routes(anchors: DataFrame) -> DataFrame:
     """Per document, the stretches that may repeat, in order, each with its home."""
     occurrences = Window.partitionBy("anchor", "salt")
