@@ -62,7 +62,7 @@ def _grouped(docs: DataFrame, similarity: Similarity, half_keys: int) -> DataFra
         in_buckets = sets.join(members.select("node").distinct(), "node").select("node", "n_shingles", "first.*")
         nodes = scratch.store(keyed_texts(docs).join(in_buckets, ROW_KEY).dropDuplicates(ROW_KEY))
 
-        groups = Groups(verified(_best_leaders(members), nodes, similarity))
+        groups = Groups(verified(scratch.store(_best_leaders(members)), nodes, similarity))
         doubtful = scratch.store(nodes.join(_in_mixed_buckets(members, groups, hot), "node"))
         groups = complete(groups, doubtful, similarity, scratch)
 

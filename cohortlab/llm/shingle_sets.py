@@ -79,7 +79,11 @@ class Groups:
 
 
 def verified(candidates: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a ``node`` and an ``other`` that are linked on their full sets."""
+    """The pairs of a ``node`` and an ``other`` that are linked on their full sets.
+
+    The pairs of a set with very many partners are spread over tasks. Finding these sets reads the candidates again, so
+    they should be a stored table.
+    """
 
     def links(batch: pa.RecordBatch) -> Columns:
         (codes, texts), (other_codes, other_texts) = distinct_codes(batch["text"]), distinct_codes(batch["other_text"])
@@ -90,9 +94,9 @@ def verified(candidates: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return map(links, bounded(bounded(batches, "text", BATCH_BYTES), "other_text", BATCH_BYTES))
 
-    # Both joins have plain shuffles for inputs, so adaptive execution splits a node that has very many partners.
     texts = nodes.select("node", "text")
-    pairs = candidates.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
+    with_own_text = hot_keys(candidates, "node").join(candidates, texts)
+    pairs = hot_keys(candidates, "other").join(with_own_text, texts.toDF("other", "other_text"))
     return map_tasks(pairs, verify, "node long, other long")
 
 
@@ -120,8 +124,9 @@ def complete(groups: Groups, doubtful: DataFrame, similarity: Similarity, scratc
             "component <> seeker.component AND n_shingles <= seeker.reach AND seeker.n_shingles <= reach"
         )
         ends = F.greatest("node", "seeker.node").alias("node"), F.least("node", "seeker.node").alias("other")
-        groups = groups.merged_by(verified(possible.select(*ends).distinct(), doubtful, similarity))
-        scratch.release(contested)
+        candidates = scratch.store(possible.select(*ends).distinct())
+        groups = groups.merged_by(verified(candidates, doubtful, similarity))
+        scratch.release(contested, candidates)
     return groups
 
 

@@ -3,10 +3,16 @@
 import random
 from itertools import combinations
 
+import pytest
+from pyspark.sql import functions as F
+
 from cohortlab.llm import queries
 from cohortlab.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from cohortlab.llm.shingle_sets import Similarity, verified
+from cohortlab.sources.scratch import Scratch
 from tests.llm.support import ascii_lower, frame, prose, stored_rows, words_of
 from tests.support import assert_same_rows
+from tests.work import recorded
 
 
 def expected_groups(docs):
@@ -63,3 +69,15 @@ def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
     docs = [(5, text), (5, text), (7, f"{text} more"), (None, text), (8, None), (9, None), (9, prose(2, 9))]
     assert_same_rows(drop_near_duplicates(frame(spark, docs)).collect(), [docs[0], *docs[4:]])
+
+
+@pytest.mark.parametrize("ends", [("node", "other"), ("other", "node")])
+def test_the_partners_of_one_set_are_verified_in_many_tasks(spark, salted, ends):
+    texts = F.when(F.col("id") % 2 == 0, prose(1, 30)).otherwise(prose(2, 30))
+    nodes = spark.range(601).select(F.col("id").alias("node"), texts.alias("text"))
+    with Scratch(spark) as scratch:
+        candidates = scratch.store(spark.range(1, 601).selectExpr("id", "0L").toDF(*ends))
+        links = verified(candidates, nodes, Similarity())
+        with recorded(spark) as work:
+            assert_same_rows(links.select(*ends).collect(), [(partner, 0) for partner in range(2, 601, 2)])
+    assert work.most_rows_in_a_task < 600
