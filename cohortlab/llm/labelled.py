@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortlab.llm.arrays import changes, owners, rolling_hashes, scramble, window_starts
 from cohortlab.llm.corpus import drawn_by_id
 from cohortlab.llm.texts import Words
+from cohortlab.sources.scratch import materialize
 
 FEATURE_BITS = 20
 
@@ -41,12 +42,17 @@ class SampleBound:
         votes = labels.where(F.col(column).isin(0, 1)).groupBy("doc_id").agg(F.avg(column).alias("share"))
         known = votes.where("share <> 0.5").join(docs.select("doc_id"), "doc_id", "left_semi")
         chosen = drawn_by_id(known.selectExpr("doc_id", "int(round(share)) AS label"), self.rows, known.count())
-        order = [F.xxhash64("doc_id"), "doc_id", "text"]
         rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-        size = F.octet_length("text")
-        first_rows = rows.where(size <= self.text_bytes).distinct().orderBy(*order).limit(self.rows)
-        bytes_so_far = F.sum(size).over(Window.partitionBy(F.lit(0)).orderBy(*order))
-        return first_rows.withColumn("used", bytes_so_far).where(F.col("used") <= self.text_bytes)["label", "text"]
+        rows = materialize(rows.withColumns({"text_key": F.xxhash64("text"), "size": F.octet_length("text")}))
+
+        # The bounds are applied to the sizes alone, so that no task ever holds more text than they allow.
+        key = ["doc_id", "text_key"]
+        order = [F.xxhash64("doc_id"), *key]
+        sizes = rows.where(F.col("size") <= self.text_bytes).select(*key, "size").distinct()
+        bytes_so_far = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy(*order))
+        first_rows = sizes.orderBy(*order).limit(self.rows).withColumn("used", bytes_so_far)
+        fitting = F.broadcast(first_rows.where(F.col("used") <= self.text_bytes))
+        return rows.join(fitting, key, "left_semi").distinct().orderBy(*order)["label", "text"]
 
 
 def slots(hashes: np.ndarray) -> np.ndarray:

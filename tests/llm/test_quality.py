@@ -11,6 +11,7 @@ from cohortlab.llm.quality_classifier import QualityClassifier, dual_coordinate_
 from cohortlab.llm.quality_rules import STATISTICS, QualityModel, apply_rules, platt_scaling
 from tests.llm.support import frame, prose, repeated_positions, stored_rows, words_of, write_corpus
 from tests.support import assert_same_rows
+from tests.work import recorded
 
 
 def held_out(spark, result, data_dir):
@@ -68,6 +69,15 @@ def test_the_sample_keeps_to_its_bounds_and_resolves_conflicts(spark):
     assert SampleBound(text_bytes=11).draw(docs, labels, "quality").count() == 1
 
 
+def test_texts_beyond_the_byte_bound_are_never_gathered(spark):
+    docs = frame(spark, [(n, f"{n:0>1000}") for n in range(200)])
+    labels = frame(spark, [(n, n % 2) for n in range(200)], "labels")
+    with recorded(spark) as work:
+        drawn = SampleBound(text_bytes=5500).draw(docs, labels, "quality").collect()
+    assert drawn == SampleBound().draw(docs, labels, "quality").collect()[:5]
+    assert not work.nodes_like("TakeOrderedAndProject", "text#")
+
+
 @pytest.mark.parametrize("corpus", ["odd_corpus", "small_dir"])
 def test_counts_match_plain_python(spark, request, corpus):
     data_dir = request.getfixturevalue(corpus)
