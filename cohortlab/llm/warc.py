@@ -48,13 +48,15 @@ def write_archives(
     chunk_bytes: int = 2**12,
     gzip_level: int = 3,
     captured_at: datetime | None = None,
+    file_bytes: int = 2**27,
 ) -> DataFrame:
     """Write a record for every row of ``page_id``, ``url`` and ``html`` to a new or empty folder.
 
     The payload is the HTML in UTF-8, and empty for null. Of the rows with equal payloads of at least
     ``min_revisit_bytes``, one with the least id is the response, and the others, repeated rows too, revisit it. A null
     id counts as the greatest, and a null URL is written as ``about:blank``. Bodies are sent in chunks of
-    ``chunk_bytes``, and no record's block is longer than ``segment_bytes``.
+    ``chunk_bytes``, and no record's block is longer than ``segment_bytes``. A file ends with the record that takes it
+    to ``file_bytes``, even between two segments, which bounds the work of the task that reads it.
 
     Returns each ``file`` with its ``n_records``.
     """
@@ -77,23 +79,33 @@ def write_archives(
             return Record(fields | {"WARC-Profile": _SAME_PAYLOAD_PROFILE, "WARC-Refers-To": shared_id}, _HTTP_HEAD)
         return Record(fields, _HTTP_HEAD + chunked(page["payload"], chunk_bytes))
 
-    def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        if (first := next(batches, None)) is None:
-            return
-        path, n_records = f"{folder}/{task_file_name('.warc.gz')}", 0
-        with published(path) as stream:
-            for page in _rows(bounded(chain([first], batches), "payload", BATCH_BYTES)):
-                for segment in page_record(page, f"{path}/{n_records}").segments(segment_bytes):
-                    stream.write(segment.gzipped(gzip_level))
-                    n_records += 1
-        yield {"file": [path], "n_records": [n_records]}
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        stem, own_pages = f"{folder}/{task_file_name('')}", _rows(bounded(batches, "payload", BATCH_BYTES))
+        records = (page_record(page, f"{stem}/{number}") for number, page in enumerate(own_pages))
+        members = (segment.gzipped(gzip_level) for record in records for segment in record.segments(segment_bytes))
+        return _fill_files(members, stem, file_bytes)
 
     with working_tables(spark):
-        return materialize(map_tasks(_planned(pages, min_revisit_bytes), write_file, "file string, n_records long"))
+        return materialize(map_tasks(_planned(pages, min_revisit_bytes), write_files, "file string, n_records long"))
+
+
+def _fill_files(members: Iterator[bytes], stem: str, file_bytes: int) -> Iterator[Columns]:
+    """Write gzip members to numbered files, each until it has reached the size."""
+    for number, first in enumerate(members):
+        path, n_records, n_bytes = f"{stem}-{number:05d}.warc.gz", 0, 0
+        with published(path) as stream:
+            for member in chain([first], members):
+                n_records, n_bytes = n_records + 1, n_bytes + stream.write(member)
+                if n_bytes >= file_bytes:
+                    break
+        yield {"file": [path], "n_records": [n_records]}
 
 
 def _planned(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """One row per record. A revisit has no payload: it names its response by the content, and so needs no join."""
+    """One row per record. A revisit has no payload: it names its response by the content, and so needs no join.
+
+    Each task's rows are sorted, so that a retry puts every record in the same file as the attempt that it replaces.
+    """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
     # Colliding SHA-1 values can be made, so payloads count as equal only if their SHA-256 values are.
@@ -112,7 +124,8 @@ def _planned(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     revisits = repeat_rows(repeated.select("content", "sha1", "page.*", n_revisits.alias("count")), "count")
 
     others = revisits.unionByName(rows.where(~is_shared), allowMissingColumns=True)
-    return originals.withColumn("is_original", F.lit(True)).unionByName(others, allowMissingColumns=True)
+    originals = originals.sortWithinPartitions("content").withColumn("is_original", F.lit(True))
+    return originals.unionByName(others.sortWithinPartitions("content", "page_id", "url"), allowMissingColumns=True)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +202,7 @@ def _reassembled(segments: DataFrame) -> DataFrame:
     records = segments.groupBy("origin").agg(
         F.first("fields", ignorenulls=True).alias("fields"),
         F.max("total").alias("total"),
-        F.array_distinct(F.sort_array(F.collect_list(F.struct("number", "block")))).alias("parts"),
+        F.array_distinct(F.sort_array(F.collect_set(F.struct("number", "block")))).alias("parts"),
     )
     numbers, n_segments = F.col("parts.number"), F.size("parts")
     joined = records.withColumn("block", F.array_join(F.col("parts.block").cast("array<string>"), "").cast("binary"))

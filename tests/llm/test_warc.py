@@ -66,6 +66,15 @@ def test_small_payloads_are_all_responses_and_no_block_exceeds_a_segment(spark,
     assert max(int(line.split()[1]) for line in lines if line.startswith(b"Content-Length")) == 31
 
 
+def test_a_long_page_continues_in_further_files_of_bounded_size(spark, tmp_path):
+    pages = [(1, "u", prose(1, 20_000)), (2, "u", prose(2, 10))]
+    written = warc.write_archives(frame(spark, pages, "pages"), str(tmp_path), segment_bytes=1000, file_bytes=8000)
+    sizes = [path.stat().st_size for path in tmp_path.glob("*.gz")]
+    assert written.count() == len(sizes) > 5 and max(sizes) < 9000
+    read = warc.read_archives(spark, str(tmp_path)).select("page_id", "payload").collect()
+    assert_same_rows(read, [(page_id, html.encode()) for page_id, _, html in pages])
+
+
 def test_scattered_segments_are_reassembled_and_faults_are_named(spark, tmp_path):
     parts, total = [MESSAGE[at : at + 8] for at in range(0, len(MESSAGE), 8)], len(MESSAGE)
     sound = [segment("<ok>", n, part, total if n == len(parts) else None) for n, part in enumerate(parts, 1)]
