@@ -36,6 +36,8 @@ _DICTIONARY, _INDEX, _MANIFEST = "dictionary.zstd", "index", "manifest.json"
 # Only documents up to this size teach the dictionary. It is for them, and this bounds the sample's bytes.
 _SHORT_DOCUMENT_BYTES = 2**14
 _IDS_PER_READ = 2**20
+# Files are dealt to the reading tasks in stretches of 4 MB, so that a large file does not fall to one of them.
+_STRETCH_BITS = 22
 
 
 def write_store(
@@ -131,8 +133,9 @@ def read_store(spark: SparkSession, folder: str, entries: DataFrame | None = Non
 
     entries = read_index(spark, folder) if entries is None else entries
     # An index row stands for a whole document, so the index's own size would give far too few tasks.
-    by_file = entries.repartition(shuffle_partitions(spark), "file").sortWithinPartitions("file", "offset")
-    return map_tasks(by_file, read_frames, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
+    dealt = entries.repartition(shuffle_partitions(spark), "file", F.shiftright("offset", _STRETCH_BITS))
+    layout = f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
+    return map_tasks(dealt.sortWithinPartitions("file", "offset"), read_frames, layout)
 
 
 def _adjacent_entries(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

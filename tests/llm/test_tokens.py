@@ -112,6 +112,15 @@ def test_the_store_returns_the_library_ids_in_order(spark, request, salted, corp
     assert_same_rows(queries.stored_tokens(spark, data_dir).collect(), expected)
 
 
+def test_one_file_of_the_store_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "_STRETCH_BITS", 10)
+    texts, library = [prose(seed, 40) for seed in range(200)], Tokenizer.from_file(BYTE_BPE)
+    token_store.write_store(frame(spark, enumerate(texts)), str(tmp_path), BYTE_BPE)
+    read = token_store.read_store(spark, str(tmp_path)).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len(list(tmp_path.glob("*.ids"))) == 1 < len({row.task for row in read})
+    assert [row.ids for row in sorted(read)] == [[*library.encode(text).ids, 0] for text in texts]
+
+
 def test_single_documents_are_read_by_offset_and_damage_is_noticed(spark, tmp_path):
     texts, folder = [prose(seed, 40) for seed in range(400)], str(tmp_path / "a store+1")
     token_store.write_store(frame(spark, enumerate(texts)), folder, BYTE_BPE, end_id=70_000)
