@@ -1,13 +1,15 @@
 """Lossless CSV exchange, in the RFC 4180 dialect that other warehouses and dashboards read."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cohortlab.functions.csv_records import header_line, parse_value
+from cohortlab.functions.csv_records import header_line, is_record, parse_value, split_record, unquote
 from cohortlab.functions.text import non_empty
+from cohortlab.relational.lookups import broadcast_if_small
 from cohortlab.sources.folders import subpath
 from cohortlab.sources.schemas import TEXT, layout
+from cohortlab.sources.scratch import materialize
 from cohortlab.sources.warehouse import InputError
 
 # Spark's own defaults escape with backslashes and trim white space on writing.
@@ -36,22 +38,73 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     """Read CSV with a declared schema, and change no value to make it fit.
 
     A different header or an unclosed quote fails at once. The scan fails on a malformed row or value, such as an
-    amount with a comma or a third decimal. Files are split among tasks unless a field holds a line break.
+    amount with a comma or a third decimal. Files are split among tasks, also if a field holds a line break.
     """
-    reader = spark.read.schema(layout(**dict.fromkeys(schema.names, TEXT))).options(
-        **_DIALECT,
-        multiLine=_check_lines(spark, path, schema),
-        mode="FAILFAST",
-        enforceSchema=False,
-        unescapedQuoteHandling="RAISE_ERROR",
+    read_fields = _fields_across_lines if _check_lines(spark, path, schema) else _fields_of_lines
+    return read_fields(spark, path, schema).select(*map(_strictly_typed, schema))
+
+
+def _fields_of_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    reader = spark.read.schema(layout(**dict.fromkeys(schema.names, TEXT))).options(**_DIALECT)
+    return reader.csv(path, mode="FAILFAST", enforceSchema=False, unescapedQuoteHandling="RAISE_ERROR")
+
+
+def _fields_across_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """For records that may span lines, of which Spark's own reader would give each whole file to one task.
+
+    Such a record runs from one line with an odd number of quotes to the next.
+    """
+    is_header = F.regexp_replace("value", r'"|\r\z', "") == header_line(schema)
+    misplaced = F.raise_error(F.concat(F.lit("The header does not conform, or is not the first line, in "), "file"))
+    is_data = F.when(~F.col("is_first"), True).when(is_header, False).otherwise(misplaced)
+    lines = _counted_lines(spark, path).where(is_data)
+
+    is_part = F.col("is_odd") | (F.col("odd_so_far") % 2 == 1)
+    parts = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
+    of_record = lines.where(is_part).groupBy("file", F.expr("(odd_so_far + 1) div 2"))
+    stitched = of_record.agg(F.array_join(parts, "\n").alias("value")).select("value")
+    records = lines.where(~is_part).select("value").union(stitched).where(~F.col("value").isin("", "\r"))
+
+    record = F.col("record")
+    malformed = F.raise_error(F.concat(F.lit("MALFORMED record: "), record))
+    fields = F.when(is_record(record, len(schema)), split_record(record)).otherwise(malformed)
+    return (
+        records.select(F.regexp_replace("value", r"\r\z", "").alias("record"))
+        .select(fields.alias("fields"))
+        .select(*(unquote(F.col("fields")[at]).alias(name) for at, name in enumerate(schema.names)))
     )
-    return reader.csv(path).select(*map(_strictly_typed, schema))
+
+
+def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line, with whether it ``is_first`` in its file, and the lines with odd quotes there up to and with it.
+
+    Each split counts its own, and adds the total of the splits before it. The lines are stored first, because a second
+    scan need not cut the files at the same places.
+    """
+    text = spark.read.text(path, lineSep="\n")
+    placed = text.selectExpr("value", "_metadata.file_path AS file", "_metadata.file_block_start AS split")
+    marks = {"line": F.monotonically_increasing_id(), "is_odd": _has_odd_quotes("value")}
+    lines = materialize(placed.withColumns(marks))
+    totals = lines.groupBy("file", "split").agg(F.count_if("is_odd").alias("n_odd"))
+    earlier = F.sum("n_odd").over(Window.partitionBy("file").orderBy("split")) - F.col("n_odd")
+    carried = broadcast_if_small(totals.select("file", "split", earlier.alias("odd_before")))
+    in_split = Window.partitionBy("file", "split").orderBy("line")
+    return lines.join(carried, ["file", "split"]).withColumns(
+        {
+            "odd_so_far": F.col("odd_before") + F.count_if("is_odd").over(in_split),
+            "is_first": (F.col("split") == 0) & (F.row_number().over(in_split) == 1),
+        }
+    )
+
+
+def _has_odd_quotes(line: str) -> Column:
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1
 
 
 def _check_lines(spark: SparkSession, path: str, schema: StructType) -> bool:
     """Catch what Spark's parser lets pass, without parsing. Returns whether any record spans lines."""
     unquoted = F.replace("value", F.lit('"'), F.lit(""))
-    has_open_quote = (F.octet_length("value") - F.octet_length(unquoted)) % 2 == 1
+    has_open_quote = _has_odd_quotes("value")
     files = (
         spark.read.text(path)
         .groupBy(F.col("_metadata.file_path").alias("file"))

@@ -1,12 +1,14 @@
 """How many rows jobs and streams really read, shuffle and write."""
 
+import csv
+
 from cohortlab import Warehouse, catalog
 from cohortlab.functions.csv_records import header_line
 from cohortlab.session import overridden
 from cohortlab.settings import HOT_KEY_ROWS
 from cohortlab.sources import versioned
 from cohortlab.sources.csv_tables import read_csv_table
-from cohortlab.sources.schemas import ASSIGNMENTS, LONG, layout
+from cohortlab.sources.schemas import ASSIGNMENTS, LONG, TEXT, layout
 from cohortlab.sources.versioned import VersionedTable
 from cohortlab.streaming.buyers import CustomerValue
 from cohortlab.streaming.conversions import HoldoutConversions
@@ -68,6 +70,19 @@ def test_one_large_csv_file_with_text_is_parsed_by_many_tasks(spark, tmp_path):
     assert work.most_rows_in_a_task < 4000 and len(work.nodes_like("FileScan csv")) == 1
 
 
+def test_one_large_csv_file_with_line_breaks_in_fields_is_parsed_by_many_tasks(spark, tmp_path):
+    texts = ["plain", "a\nb", 'say "a\r\n\r\nb", twice', "\n", "cr\r", None, '"', "id,tag,note\n1,x,y\n", " é\\"]
+    rows = [(n, texts[n % 9], texts[n // 9 % 9]) for n in range(8000)] + [(8000, "across splits\n" * 1500, None)]
+    with (tmp_path / "a.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("id", "tag", "note"), *rows, ()])
+    n_lines = (tmp_path / "a.csv").read_bytes().count(b"\n")
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with overridden(spark, small_tasks), recorded(spark) as work:
+        read = read_csv_table(spark, str(tmp_path / "a.csv"), layout(id=LONG, tag=TEXT, note=TEXT))
+        assert sorted(read.collect()) == rows
+    assert work.most_rows_in_a_task < 0.7 * n_lines and not work.nodes_like("FileScan csv")
+
+
 def test_the_social_audit_shuffles_sales_once_and_the_largest_account_by_day(spark, medium_dir):
     n_sales = Warehouse(spark, medium_dir).orders.where("is_size_exchange = 0").count()
     with overridden(spark, LARGE_JOINS):

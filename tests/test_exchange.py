@@ -8,7 +8,8 @@ import pytest
 from cohortlab import Warehouse
 from cohortlab.functions.csv_records import header_line
 from cohortlab.plans.exchange import warehouse_csv_export, warehouse_load
-from cohortlab.sources.schemas import CORE_TABLES, CUSTOMERS, TEXT
+from cohortlab.sources.csv_tables import read_csv_table
+from cohortlab.sources.schemas import CORE_TABLES, CUSTOMERS, LONG, TEXT, layout
 from tests.support import assert_same_rows, duck, rows_of
 
 ORDER_HEADER = header_line(CORE_TABLES["shop_orders"])
@@ -104,3 +105,20 @@ def test_bad_input_fails_before_any_table_is_written(spark, tmp_path, orders, co
     with pytest.raises(Exception, match=complaint):
         warehouse_load(spark, write_inputs(tmp_path / "in", shop_orders=orders), str(tmp_path / "out"))
     assert not any(Warehouse(spark, str(tmp_path / "out")).has(name) for name in CORE_TABLES)
+
+
+# The damaged files are made up for this test.
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ('1,"a\nb"\nid,tag\n', "header does not conform"),
+        ('id,tag\n1,"a\nb",c\n', "MALFORMED record"),
+        ('id,tag\n1,5" nail\n2,6" nail\n', "MALFORMED record"),
+        ('id,tag\n"1\n",a\n', "MALFORMED id"),
+    ],
+    ids=["late header", "long row", "stray quotes", "number"],
+)
+def test_damage_is_noticed_in_records_that_span_lines(spark, tmp_path, text, complaint):
+    (tmp_path / "a.csv").write_text(text)
+    with pytest.raises(Exception, match=complaint):
+        read_csv_table(spark, str(tmp_path / "a.csv"), layout(id=LONG, tag=TEXT)).collect()
