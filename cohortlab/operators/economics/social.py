@@ -10,7 +10,7 @@ from cohortlab.functions.money import amount_sum, percent, ratio, rounded_ratio,
 from cohortlab.functions.orders import is_sale
 from cohortlab.functions.text import clean_key
 from cohortlab.operators import facts
-from cohortlab.relational.grids import days_covered
+from cohortlab.relational.grids import daily_spine, date_range
 from cohortlab.relational.lookups import stack
 from cohortlab.relational.skew import HotKeys
 from cohortlab.settings import PAID_SOCIAL, SOCIAL_SUBTYPES
@@ -29,7 +29,7 @@ def daily_spend_spine(social_spend: DataFrame) -> DataFrame:
         F.count("*").alias("source_rows"), *(F.sum(name).alias(name) for name in measures)
     )
     types = social_spend.select("campaign_type").dropna().distinct()
-    grid = types.withColumn("spend_date", F.explode(days_covered(social_spend, "spend_date")))
+    grid = daily_spine(types, *date_range(social_spend, "spend_date"), "spend_date")
     return zero_filled(grid.join(reported, cell, "left"), "source_rows", *measures)
 
 

@@ -7,7 +7,7 @@ from cohortlab.functions.dates import month_of
 from cohortlab.functions.money import percent, total
 from cohortlab.functions.orders import is_exchange
 from cohortlab.operators import facts
-from cohortlab.relational.grids import days_covered, every_day
+from cohortlab.relational.grids import daily_spine, date_range, every_day
 from cohortlab.relational.lookups import stack, with_known_flag
 
 
@@ -32,7 +32,7 @@ def _daily_series(orders: DataFrame, channels: DataFrame) -> DataFrame:
     counted = with_known_flag(counts, "order_channel_id", channels, "channel_id", "is_known").select(
         F.explode(series).alias("channel_id"), "order_date", "count"
     )
-    channel_days = channels.select("channel_id", F.explode(days_covered(dated, "order_date")).alias("order_date"))
+    channel_days = daily_spine(channels.select("channel_id"), *date_range(dated, "order_date"), "order_date")
     filled = stack([counted, channel_days, every_day(dated, "order_date")])
     return filled.groupBy("channel_id", "order_date").agg(total("count").alias("orders"))
 

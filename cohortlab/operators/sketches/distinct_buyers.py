@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.dates import month_of
 from cohortlab.functions.money import total
 from cohortlab.operators import facts
-from cohortlab.relational.grids import days_covered, every_day
+from cohortlab.relational.grids import date_range, every_day
 from cohortlab.relational.lookups import stack
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
@@ -53,11 +53,11 @@ def rolling_buyers(orders: DataFrame, windows: Sequence[int] = (30, 90, 365)) ->
     start of the next, and both are running unions. That takes three merges per day and window, where
     merging each window's days afresh would take hundreds.
     """
-    days = days_covered(facts.purchase_rows(orders), "order_date")
+    first_day, last_day = date_range(facts.purchase_rows(orders), "order_date")
     calendar = every_day(facts.purchase_rows(orders), "order_date")
     daily = stack([facts.purchases(orders), calendar]).groupBy("order_date").agg(*_summary())
     day, length = F.col("order_date"), F.col("window_days")
-    block_start = F.date_sub(day, F.datediff(day, F.array_min(days)) % length)
+    block_start = F.date_sub(day, F.datediff(day, first_day) % length)
     block = Window.partitionBy(length, "block_start")
 
     def part(as_of: Column, direction: Column) -> Column:
@@ -72,7 +72,7 @@ def rolling_buyers(orders: DataFrame, windows: Sequence[int] = (30, 90, 365)) ->
         .withColumn("block_start", block_start)
         .select(length, F.array(part(day, day.asc()), part(reach, day.desc())).alias("parts"))
         .select(length, F.inline("parts"))
-        .where(F.col("as_of_date") <= F.array_max(days))
+        .where(F.col("as_of_date") <= last_day)
         .groupBy("as_of_date", length)
         .agg(*_merged())
     )

@@ -10,25 +10,36 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.dates import span
 
+# Days are made in blocks. No array is then longer than this, even if a mistyped year stretches them to 9999.
+_BLOCK_DAYS = 2048
+
 
 def on_each_date(rows: DataFrame, schedule: DataFrame, column: str) -> DataFrame:
     """Repeat every row for each distinct date in a column of the schedule."""
     return rows.withColumn(column, F.explode(schedule.agg(F.collect_set(column)).scalar()))
 
 
-def days_covered(rows: DataFrame, column: str) -> Column:
-    """Every day from the earliest to the latest date in a column, as an array."""
-    return rows.agg(F.sequence(F.min(column), F.max(column))).scalar()
+def date_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """The earliest and the latest date in a column, as values that the rows of any table can use."""
+    bounds = rows.agg(F.struct(F.min(column).alias("first"), F.max(column).alias("last"))).scalar()
+    return bounds["first"], bounds["last"]
 
 
 def every_day(rows: DataFrame, column: str) -> DataFrame:
-    """The same days as a table, with one row each."""
-    return rows.agg(F.sequence(F.min(column), F.max(column)).alias("days")).select(F.explode("days").alias(column))
+    """One row for each day from the earliest to the latest date in a column."""
+    bounds = rows.agg(F.min(column).alias("first"), F.max(column).alias("last"))
+    return daily_spine(bounds, F.col("first"), F.col("last"), column).select(column)
 
 
-def daily_spine(keys: DataFrame, start: date, end: date, column: str = "day") -> DataFrame:
+def daily_spine(keys: DataFrame, start: date | Column, end: date | Column, column: str = "day") -> DataFrame:
     """Repeat every row for each day from start to end, both included."""
-    return keys.withColumn(column, F.explode(span(F.lit(start), F.lit(end))))
+    first, last = F.unix_date(F.lit(start)), F.unix_date(F.lit(end))
+    return (
+        keys.withColumn("_block", F.explode(span(first, last, F.lit(_BLOCK_DAYS))))
+        .withColumn("_day", F.explode(F.sequence("_block", F.least(F.col("_block") + _BLOCK_DAYS - 1, last))))
+        .withColumn(column, F.date_from_unix_date("_day"))
+        .drop("_block", "_day")
+    )
 
 
 def month_channel_grid(months: DataFrame, channels: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """The skew-proof building blocks give the answers of their naive forms, and do spread the load."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.relational.components import connected_components
+from cohortlab.relational.grids import every_day
 from cohortlab.relational.lookups import broadcast_if_small
 from cohortlab.relational.sequences import Running, first_per_group, numbered
 from cohortlab.relational.skew import HotKeys, repeat_rows
@@ -78,6 +80,14 @@ def test_counted_rows_are_repeated_in_chunks(spark, large_data_paths):
     assert largest_task_share(repeated) < 0.5
 
 
+def test_a_mistyped_year_still_gives_each_day_once(spark):
+    first, last = date(2026, 1, 1), date(2926, 1, 1)
+    days = every_day(spark.createDataFrame([(last,), (None,), (first,)], "day date"), "day")
+    n_days = (last - first).days + 1
+    summary = days.agg(F.min("day"), F.max("day"), F.count("*"), F.count_distinct("day"))
+    assert summary.first() == (first, last, n_days, n_days)
+
+
 def lowest_reachable(links):
     labels = {node: node for link in links for node in link}
     while any(labels[one] != labels[other] for one, other in links):
