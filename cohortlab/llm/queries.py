@@ -40,7 +40,7 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Archive the pages as WARC, and list what reading the archives gives for each."""
     folder = out_dir or fresh_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
-    pages = warc.resolve_revisits(warc.read_archives(spark, folder))
+    pages = warc.resolve_revisits(warc.list_records(spark, folder))
     return pages["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_segments", "status"]
 
 

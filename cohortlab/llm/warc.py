@@ -17,6 +17,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlab.llm.corpus import BATCH_BYTES, Columns, bounded, map_tasks, working_tables
 from cohortlab.llm.crowds import hot_keys
@@ -138,33 +139,24 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     ``wrong_length``, ``broken_framing`` or ``wrong_digest``. Exact copies of a segment count once. A file that is not
     WARC is an error. A task holds a bounded batch of records, or one whole record.
     """
-    files = list_files(spark, folder, "*.{warc,warc.gz}").select("path")
-
-    def whole(record: Record) -> dict | None:
-        return None if "warc-segment-number" in record.fields else _described(record.fields, record.block, 1)
-
-    def segment(record: Record) -> dict | None:
-        fields = record.fields
-        if "warc-segment-number" not in fields:
-            return None
-        number = _integer(fields["warc-segment-number"])
-        return {
-            "origin": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
-            "number": number,
-            "total": _integer(fields.get("warc-segment-total-length")),
-            "fields": fields if number == 1 else None,
-            "block": record.block,
-        }
+    files = _archive_files(spark, folder)
+    segments = _scan(files, _segment, _SEGMENT_LAYOUT, "block")
+    return _scan(files, _whole, _RECORD_LAYOUT, "payload").union(_decoded(_reassembled(segments)))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        def described(row: dict) -> dict:
-            fields = dict(row["fields"] or {"warc-record-id": row["origin"]})
-            return _described(fields, row["block"], row["n_segments"], row["fault"])
 
-        return _batches(map(described, _rows(bounded(batches, "block", BATCH_BYTES))), "payload")
+def list_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``read_archives`` without ``payload``, which is still decoded and verified.
+
+    Each file is parsed once rather than twice: with no payloads to hand on, the first pass is small enough to store.
+    """
+
+    def segment_or_summary(record: Record) -> dict:
+        return _segment(record) or _whole(record) | {"payload": None}
 
-    reassembled = _reassembled(_scan(files, segment, _SEGMENT_LAYOUT, "block"))
-    return _scan(files, whole, _RECORD_LAYOUT, "payload").union(map_tasks(reassembled, decode, _RECORD_LAYOUT))
+    layout = f"{_RECORD_LAYOUT}, {_SEGMENT_LAYOUT}"
+    found = materialize(_scan(_archive_files(spark, folder), segment_or_summary, layout, "block"))
+    decoded = _decoded(_reassembled(found.where("block IS NOT NULL"))).drop("payload")
+    return found.where("block IS NULL").select(decoded.columns).union(decoded)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -182,8 +174,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True).drop("key")
 
 
+def _archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    return list_files(spark, folder, "*.{warc,warc.gz}").select("path")
+
+
 def _scan(files: DataFrame, convert: Callable[[Record], dict | None], layout: str, large_column: str) -> DataFrame:
     """Stream each file, and make a row of the records that ``convert`` takes."""
+    names = StructType.fromDDL(layout).names
 
     def records(path: str) -> Iterator[Record]:
         with open_input(path) as raw:
@@ -192,11 +189,31 @@ def _scan(files: DataFrame, convert: Callable[[Record], dict | None], layout: st
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (convert(record) for file in _rows(batches) for record in records(file["path"]))
-        return _batches(filter(None, rows), large_column)
+        return _batches(filter(None, rows), names, large_column)
 
     return map_tasks(files, scan, layout)
 
 
+def _whole(record: Record) -> dict | None:
+    """A row of ``_RECORD_LAYOUT``, if the record is in one piece."""
+    return None if "warc-segment-number" in record.fields else _described(record.fields, record.block, 1)
+
+
+def _segment(record: Record) -> dict | None:
+    """A row of ``_SEGMENT_LAYOUT``, if the record is a segment."""
+    fields = record.fields
+    if "warc-segment-number" not in fields:
+        return None
+    number = _integer(fields["warc-segment-number"])
+    return {
+        "origin": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
+        "number": number,
+        "total": _integer(fields.get("warc-segment-total-length")),
+        "fields": fields if number == 1 else None,
+        "block": record.block,
+    }
+
+
 def _reassembled(segments: DataFrame) -> DataFrame:
     """Per origin, the first segment's fields, the whole block, and any ``fault`` in the segments."""
     records = segments.groupBy("origin").agg(
@@ -214,6 +231,20 @@ def _reassembled(segments: DataFrame) -> DataFrame:
     return joined.select("origin", "fields", "block", n_segments.alias("n_segments"), fault.alias("fault"))
 
 
+def _decoded(reassembled: DataFrame) -> DataFrame:
+    """Reassembled records as rows of ``_RECORD_LAYOUT``."""
+    names = StructType.fromDDL(_RECORD_LAYOUT).names
+
+    def described(row: dict) -> dict:
+        fields = dict(row["fields"] or {"warc-record-id": row["origin"]})
+        return _described(fields, row["block"], row["n_segments"], row["fault"])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return _batches(map(described, _rows(bounded(batches, "block", BATCH_BYTES))), names, "payload")
+
+    return map_tasks(reassembled, decode, _RECORD_LAYOUT)
+
+
 def _described(fields: Mapping[str, str], block: bytes, n_segments: int, fault: str | None = None) -> dict:
     """A row of ``_RECORD_LAYOUT``."""
     algorithm, _, declared = fields.get("warc-payload-digest", "").partition(":")
@@ -247,13 +278,13 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return chain.from_iterable(batch.to_pylist() for batch in batches)
 
 
-def _batches(rows: Iterable[dict], large_column: str) -> Iterator[Columns]:
-    """Gather rows into batches of bounded size."""
+def _batches(rows: Iterable[dict], names: list[str], large_column: str) -> Iterator[Columns]:
+    """Gather rows into batches of bounded size. A column that a row lacks is null."""
     held, held_bytes = [], 0
     for row in chain(rows, [None]):
         if held and (row is None or held_bytes >= 4 * BATCH_BYTES or len(held) == _ROWS_PER_BATCH):
-            yield {name: [earlier[name] for earlier in held] for name in held[0]}
+            yield {name: [earlier.get(name) for earlier in held] for name in names}
             held, held_bytes = [], 0
         if row is not None:
             held.append(row)
-            held_bytes += len(row[large_column] or b"")
+            held_bytes += len(row.get(large_column) or b"")

@@ -11,6 +11,7 @@ from cohortlab.llm import queries, warc
 from cohortlab.llm.warc_records import chunked, http_payload
 from tests.llm.support import frame, prose, stored_rows, write_corpus
 from tests.support import assert_same_rows
+from tests.work import recorded
 
 CHUNKED_HEAD = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
 MESSAGE = CHUNKED_HEAD + b"4;note=x\r\nab\xff\x00\r\nA\r\n\r\n0\r\n\r\n123\r\n0\r\nTrailer: 1\r\n\r\n"
@@ -101,6 +102,16 @@ def test_scattered_segments_are_reassembled_and_faults_are_named(spark, tmp_path
         "<frame>": ("broken_framing", None),
         "<sum>": ("wrong_digest", None),
     }
+    assert_same_rows(warc.list_records(spark, str(tmp_path)).collect(), [row[:-1] for row in read])
+
+
+def test_listing_records_scans_the_archives_once(spark, tmp_path):
+    pages = [(1, "u", prose(1, 2000)), (2, "u", "short"), (3, "u", "short"), (None, None, None)]
+    warc.write_archives(frame(spark, pages, "pages"), str(tmp_path), segment_bytes=1000)
+    with recorded(spark) as work:
+        listed = warc.list_records(spark, str(tmp_path)).collect()
+    assert len(work.nodes_like("FileScan binaryFile")) == 1
+    assert_same_rows(listed, warc.read_archives(spark, str(tmp_path)).drop("payload").collect())
 
 
 def test_a_file_that_is_cut_short_is_an_error(spark, tmp_path):
