@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cohortlab.functions.money import or_zero, percent, total
 from cohortlab.operators import facts
 from cohortlab.relational.lookups import broadcast_if_small, missing_keys, stack, with_known_flag
-from cohortlab.relational.skew import HotKeys
+from cohortlab.relational.partitions import task_count
+from cohortlab.relational.skew import HotKeys, reduce_per_key
 from cohortlab.settings import DEFAULT_PROSPECT_FLOOR
 
 
@@ -103,10 +104,10 @@ def duplicate_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return joined.select(*repeated.columns, surplus.alias("surplus_revenue"))
 
 
-def with_customer_flag(rows: DataFrame, customers: DataFrame, hot: HotKeys) -> DataFrame:
+def with_customer_flag(rows: DataFrame, customers: DataFrame, hot: HotKeys, tasks: int | None = None) -> DataFrame:
     """Add ``has_customer``: whether any customer row has the row's customer id."""
     known = customers.select("customer_id").distinct().withColumn("has_customer", F.lit(True))
-    named = hot.join(rows.where(F.isnotnull("customer_id")), known, "left")
+    named = hot.join(rows.where(F.isnotnull("customer_id")), known, "left", tasks=tasks)
     # Anonymous rows would all hash to one task, and can match nothing.
     return stack([named, rows.where(F.isnull("customer_id"))]).fillna({"has_customer": False})
 
@@ -115,11 +116,12 @@ def orphan_orders(
     orders: DataFrame, customers: DataFrame, prospect_floor: int = DEFAULT_PROSPECT_FLOOR
 ) -> DataFrame:
     """Orders without a customer row. Only the kind ``orphan`` is an error; the other two are expected."""
-    listed = facts.count_copies(orders.select("order_id", "customer_id", "order_date", "gross_revenue"))
+    details = orders.select("order_id", "customer_id", "order_date", "gross_revenue")
+    listed = reduce_per_key(details, "order_id", facts.count_copies)
     buyer = F.col("customer_id")
     kind = F.when(buyer.isNull(), "anonymous").when(buyer >= prospect_floor, "prospect").otherwise("orphan")
     return (
-        with_customer_flag(listed, customers, HotKeys.find(orders, "customer_id"))
+        with_customer_flag(listed, customers, HotKeys.find(orders, "customer_id"), task_count(orders, customers))
         .where("NOT has_customer")
         .select(*listed.columns, kind.alias("orphan_kind"))
     )

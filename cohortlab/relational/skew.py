@@ -4,7 +4,7 @@ Most operators aggregate before they join and so never meet a hot key. These hel
 that must keep every row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.relational.lookups import is_small, local_table
+from cohortlab.relational.partitions import in_tasks, join_in_tasks, task_count
 from cohortlab.session import shuffle_partitions
 from cohortlab.settings import CHUNK_ROWS, HOT_KEY_ROWS
 from cohortlab.sources.schemas import INT, layout
@@ -57,22 +58,45 @@ class HotKeys:
         return rows.join(self.salts, self.key, "left_anti"), rows.join(self.salts, self.key, "left_semi")
 
     def join(
-        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        how: str = "inner",
+        also_on: Sequence[str] = (),
+        tasks: int | None = None,
     ) -> DataFrame:
         """An inner, left, semi or anti join that scatters hot rows and repeats their lookup rows to match.
 
         The salt is a hash of the row, so a retried task sends it to the same place. Exact copies share
-        a salt and should be collapsed first.
+        a salt and should be collapsed first. With ``tasks``, the join is a ``join_in_tasks``.
         """
         on = [self.key, *also_on]
         if not self:
-            return rows.join(lookup, on, how)
+            return join_in_tasks(rows, lookup, on, how, tasks)
         salts = F.coalesce("_salts", F.lit(1))
         own_salt = F.pmod(F.hash(*rows.columns), salts)
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         scattered = rows.join(self.salts, self.key, "left").withColumn("_salt", own_salt).drop("_salts")
         repeated = lookup.join(self.salts, self.key, "left").withColumn("_salt", every_salt).drop("_salts")
-        return scattered.join(repeated, [*on, "_salt"], how).drop("_salt")
+        return join_in_tasks(scattered, repeated, [*on, "_salt"], how, tasks).drop("_salt")
+
+
+def reduce_per_key(
+    table: DataFrame, key: str, reduction: Callable[[DataFrame], DataFrame], tasks: int | None = None
+) -> DataFrame:
+    """Run an aggregation with nearly as many groups as rows, none of which spans two keys, in tasks of bounded size.
+
+    A map-side combine would hold a whole file split and shrink it very little, so ordinary keys are partitioned
+    first. Hot keys keep the combine, and never reach one task whole. Null keys must be rare, or be filtered out
+    by the reduction.
+    """
+    tasks = tasks or task_count(table)
+    if not tasks:
+        return reduction(table)
+    hot = HotKeys.find(table, key)
+    ordinary, heavy = (part.select(table.columns) for part in hot.split(table))
+    reduced = reduction(in_tasks(ordinary, [key], tasks))
+    return reduced.unionByName(reduction(heavy)) if hot else reduced
 
 
 def join_lookup(

@@ -44,3 +44,5 @@ BROADCAST_ROWS = Limit("spark.cohortlab.broadcastRows", 500_000)
 HOT_KEY_ROWS = Limit("spark.cohortlab.hotKeyRows", 100_000)
 # The most rows that one task holds in memory, or generates from a single row.
 CHUNK_ROWS = Limit("spark.cohortlab.chunkRows", 1_000_000)
+# The rows of a large table that one task is given to group, sort or join.
+TASK_ROWS = Limit("spark.cohortlab.taskRows", 250_000)

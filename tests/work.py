@@ -18,14 +18,19 @@ class Work:
     rows_shuffled: int = 0
     rows_written: int = 0
     most_rows_in_a_task: int = 0
+    most_rows_fetched: int = 0
+    most_rows_broadcast: int = 0
 
     def nodes_like(self, *fragments: str) -> list[str]:
         return [node for node in self.nodes if all(fragment in node for fragment in fragments)]
 
-    def add_plan(self, plan: dict) -> None:
+    def add_plan(self, plan: dict, values: dict[int, int]) -> None:
         self.nodes.append(plan["simpleString"])
+        for metric in plan["metrics"]:
+            if (plan["nodeName"], metric["name"]) == ("BroadcastExchange", "number of output rows"):
+                self.most_rows_broadcast = max(self.most_rows_broadcast, values.get(metric["accumulatorId"], 0))
         for child in plan["children"]:
-            self.add_plan(child)
+            self.add_plan(child, values)
 
     def add_task(self, metrics: dict) -> None:
         read, fetched = metrics["Input Metrics"]["Records Read"], metrics["Shuffle Read Metrics"]["Total Records Read"]
@@ -33,6 +38,7 @@ class Work:
         self.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
         self.rows_written += metrics["Output Metrics"]["Records Written"]
         self.most_rows_in_a_task = max(self.most_rows_in_a_task, read + fetched)
+        self.most_rows_fetched = max(self.most_rows_fetched, fetched)
 
 
 @contextmanager
@@ -54,11 +60,13 @@ def recorded(spark: SparkSession) -> Iterator[Work]:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
-    final_plans = {}
+    final_plans, values = {}, {}
     for event in map(json.loads, (folder / "work").read_bytes().splitlines()):
         if "sparkPlanInfo" in event:
             final_plans[event["executionId"]] = event["sparkPlanInfo"]
+        elif "accumUpdates" in event:
+            values.update(event["accumUpdates"])
         elif event.get("Task Metrics"):
             work.add_task(event["Task Metrics"])
     for plan in final_plans.values():
-        work.add_plan(plan)
+        work.add_plan(plan, values)
