@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cohortlab.operators import facts
 from cohortlab.operators.quality.checks import with_customer_flag
 from cohortlab.relational.lookups import broadcast_if_small, with_known_flag
-from cohortlab.relational.skew import HotKeys, repeat_rows
+from cohortlab.relational.partitions import task_count
+from cohortlab.relational.skew import HotKeys, reduce_per_key, repeat_rows
 from cohortlab.settings import DEFAULT_PROSPECT_FLOOR
 
 PUBLISHED = "published"
@@ -18,9 +19,10 @@ CONFLICT = "conflict"
 
 def assess_customers(customers: DataFrame, channels: DataFrame, months: DataFrame) -> DataFrame:
     """Distinct customer rows with the first verdict that applies: conflict, bad_channel, bad_month, published."""
-    distinct = facts.count_copies(customers)
+    tasks = task_count(customers)
+    distinct = reduce_per_key(customers, "customer_id", facts.count_copies, tasks)
     conflicts = distinct.groupBy("customer_id").agg(F.count("*").alias("variants")).where("variants > 1")
-    rows = HotKeys.find(customers, "customer_id").join(distinct, conflicts, "left")
+    rows = HotKeys.find(customers, "customer_id").join(distinct, conflicts, "left", tasks=tasks)
     rows = with_known_flag(rows, "acquisition_channel_id", broadcast_if_small(channels), "channel_id", "has_channel")
     rows = with_known_flag(rows, "acquisition_month_id", broadcast_if_small(months), "month_id", "has_month")
     verdict = (
@@ -36,8 +38,8 @@ def assess_orders(
     orders: DataFrame, customers: DataFrame, channels: DataFrame, prospect_floor: int = DEFAULT_PROSPECT_FLOOR
 ) -> DataFrame:
     """Distinct order rows with the first verdict that applies: orphan, bad_channel, published."""
-    distinct = facts.count_copies(orders)
-    rows = with_customer_flag(distinct, customers, HotKeys.find(orders, "customer_id"))
+    distinct = reduce_per_key(orders, "order_id", facts.count_copies)
+    rows = with_customer_flag(distinct, customers, HotKeys.find(orders, "customer_id"), task_count(orders, customers))
     rows = with_known_flag(rows, "order_channel_id", broadcast_if_small(channels), "channel_id", "has_channel")
     verdict = (
         F.when(~F.col("has_customer") & (F.col("customer_id") < prospect_floor), "orphan")

@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.money import total
+from cohortlab.functions.money import or_zero
 from cohortlab.operators.quality import verdicts
 from cohortlab.relational.lookups import stack
+from cohortlab.relational.skew import reduce_per_key
 from cohortlab.session import run_together
 from cohortlab.settings import SHOP_PROSPECT_FLOOR
 from cohortlab.sources.scratch import materialized
@@ -22,13 +23,15 @@ def _publish(assessed: DataFrame, target: Warehouse, name: str, record_id: str,
             partial(target.below("quarantine").save, name, verdicts.rejected_rows(rows)),
         ]
         clean, quarantined = run_together(target.spark, writes)
+    stored = stack([clean.withColumn("verdict", F.lit(verdicts.PUBLISHED)), quarantined])
+    per_id = [F.count("*").alias("row_count"), F.sum(revenue).alias("revenue")]
     return (
-        stack([clean.withColumn("verdict", F.lit(verdicts.PUBLISHED)), quarantined])
+        reduce_per_key(stored, record_id, lambda part: part.groupBy(record_id, "verdict").agg(*per_id))
         .groupBy(F.lit(name).alias("table_name"), "verdict")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(record_id).alias("distinct_ids"),
-            revenue.cast("double").alias("revenue"),
+            F.sum("row_count").alias("row_count"),
+            F.count(record_id).alias("distinct_ids"),
+            F.sum("revenue").cast("double").alias("revenue"),
         )
     )
 
@@ -50,6 +53,6 @@ def quality_quarantine_publish(
 
     def publish_orders() -> DataFrame:
         assessed = verdicts.assess_orders(source.orders, source.customers, source.channels, prospect_floor)
-        return _publish(assessed, target, "shop_orders", "order_id", total("gross_revenue"))
+        return _publish(assessed, target, "shop_orders", "order_id", or_zero("gross_revenue"))
 
     return stack(run_together(spark, [publish_customers, publish_orders]))

@@ -64,3 +64,10 @@ def test_a_large_group_of_copies_shrinks_before_it_is_shuffled(spark):
 def test_orphans_are_found_without_broadcasting_the_customers(spark, shop_dir, hot_key_rows):
     work = checked_work(spark, "orphan_orders", shop_dir, LIMITS | {HOT_KEY_ROWS.conf_key: hot_key_rows})
     assert work.most_rows_broadcast < 1000
+
+
+@pytest.mark.parametrize("hot_key_rows", [400, ORDERS])
+def test_verdicts_are_given_without_broadcasting_the_customers(spark, shop_dir, hot_key_rows):
+    work = checked_work(spark, "quality_quarantine_publish", shop_dir, LIMITS | {HOT_KEY_ROWS.conf_key: hot_key_rows})
+    assert work.most_rows_broadcast < 1000
+    assert work.most_rows_fetched < ORDERS / 2
