@@ -10,6 +10,8 @@ from cohortlab.operators.mail import audiences
 from cohortlab.operators.mail.households import prospect_households
 from cohortlab.operators.mail.windows import member_outcomes, members
 from cohortlab.relational.lookups import broadcast_if_small, stack
+from cohortlab.relational.partitions import join_in_tasks, task_count
+from cohortlab.relational.skew import reduce_per_key
 from cohortlab.session import run_together
 from cohortlab.settings import BUYER_FILE, PROSPECT, RESPONSE_DAYS
 from cohortlab.sources.scratch import materialize
@@ -26,11 +28,12 @@ def _uplifts(
     customers: DataFrame,
     contacts: DataFrame,
     window_days: int,
+    tasks: int | None,
 ) -> DataFrame:
     """Each candidate's ``uplift``, learned from the earlier tests on its own type of audience."""
     lists = contacts.groupBy("customer_id").agg(F.min("list_name").alias("list_name"))
-    people = uplift.with_histories(stack([members(assignments), candidates]), orders, customers, window_days)
-    people = materialize(people.join(lists, "customer_id", "left").fillna({"list_name": ""}))
+    people = uplift.with_histories(stack([members(assignments), candidates]), orders, customers, window_days, tasks)
+    people = materialize(join_in_tasks(people, lists, ["customer_id"], "left", tasks).fillna({"list_name": ""}))
 
     def scored(audience_type: str) -> DataFrame:
         own = people.where(F.col("audience_type") == audience_type)
@@ -39,7 +42,9 @@ def _uplifts(
     return stack(map(scored, FEATURES)).select("drop_id", "audience_type", "customer_id", "uplift")
 
 
-def _with_expected_margin(people: DataFrame, assignments: DataFrame, orders: DataFrame, window_days: int) -> DataFrame:
+def _with_expected_margin(
+    people: DataFrame, assignments: DataFrame, orders: DataFrame, window_days: int, tasks: int | None
+) -> DataFrame:
     """Add the median margin of the audience's past converters, scaled by how the person's purchases compare.
 
     Medians keep the wholesale accounts from lifting everyone's figure.
@@ -51,7 +56,7 @@ def _with_expected_margin(people: DataFrame, assignments: DataFrame, orders: Dat
     typical = F.lit(buyers.agg(or_zero(F.median(F.round(ratio("margin", "purchases"), 2)))).first()[0])
     own = (or_zero("margin") + PRIOR_PURCHASES * typical) / (or_zero("purchases") + PRIOR_PURCHASES)
     expected = F.greatest(own * F.coalesce(ratio("usual_response", typical), F.lit(1.0)), F.lit(0.0))
-    joined = people.join(buyers, "customer_id", "left")
+    joined = join_in_tasks(people, buyers, ["customer_id"], "left", tasks)
     joined = joined.join(broadcast_if_small(materialize(usual)), "audience_type", "left")
     return joined.select(*people.columns, expected.alias("expected_margin"))
 
@@ -59,9 +64,14 @@ def _with_expected_margin(people: DataFrame, assignments: DataFrame, orders: Dat
 def choose_one_per_household(options: DataFrame) -> DataFrame:
     """Add ``is_selected``: the highest positive ``expected_profit`` of a drop's household, and then the lowest id."""
     rank = F.struct(-F.col("expected_profit"), "customer_id")
-    homes = options.where("expected_profit > 0").groupBy("drop_id", "household_id")
-    chosen = homes.agg(F.min(rank)["customer_id"].alias("customer_id"), F.lit(True).alias("is_selected"))
-    return options.join(chosen.drop("household_id"), ["drop_id", "customer_id"], "left").fillna({"is_selected": False})
+
+    def best_of(rows: DataFrame) -> DataFrame:
+        homes = rows.where("expected_profit > 0").groupBy("drop_id", "household_id")
+        return homes.agg(F.min(rank)["customer_id"].alias("customer_id"), F.lit(True).alias("is_selected"))
+
+    tasks = task_count(options)
+    chosen = reduce_per_key(options, "household_id", best_of, tasks).drop("household_id")
+    return join_in_tasks(options, chosen, ["drop_id", "customer_id"], "left", tasks).fillna({"is_selected": False})
 
 
 def mail_selection(
@@ -78,16 +88,18 @@ def mail_selection(
     That is the uplift times the margin of a response, less the catalog. Nobody is chosen for a drop without costs.
     """
     planned = materialize(drops.join(assignments.select("drop_id").distinct(), "drop_id", "left_anti"))
-    candidates = audiences.audience(audiences.mailable_people(customers, contacts), planned).drop("tenure_days")
+    audience = audiences.audience(audiences.mailable_people(customers, contacts), planned)
+    candidates = materialize(audience.drop("tenure_days"))
+    tasks = task_count(candidates, assignments, orders, customers, contacts)
     steps = [
-        lambda: _uplifts(candidates, assignments, orders, customers, contacts, window_days),
+        lambda: _uplifts(candidates, assignments, orders, customers, contacts, window_days, tasks),
         lambda: prospect_households(contacts),
     ]
     swayed, households = run_together(orders.sparkSession, steps)
     catalog_cost = (F.col("print_cost") + F.col("postage_cost")).cast("double")
+    valued = _with_expected_margin(swayed, assignments, orders, window_days, tasks)
     options = (
-        _with_expected_margin(swayed, assignments, orders, window_days)
-        .join(households, "customer_id", "left")
+        join_in_tasks(valued, households, ["customer_id"], "left", tasks)
         .join(broadcast_if_small(costs), "drop_id", "left")
         .select(
             "drop_id",

@@ -12,6 +12,7 @@ from cohortlab.models.classifier import ProbabilityModel
 from cohortlab.operators import facts
 from cohortlab.operators.mail.windows import HOLDOUT, MAILED, members
 from cohortlab.relational.lookups import stack
+from cohortlab.relational.partitions import in_tasks, join_in_tasks, task_count
 from cohortlab.session import run_together
 from cohortlab.settings import BUYER_FILE, RESPONSE_DAYS
 from cohortlab.sources.scratch import materialize
@@ -24,7 +25,9 @@ def _coarse_log(value: Column) -> Column:
     return F.round(F.log1p(or_zero(value)) * 4) / 4
 
 
-def with_histories(people: DataFrame, orders: DataFrame, customers: DataFrame, window_days: int) -> DataFrame:
+def with_histories(
+    people: DataFrame, orders: DataFrame, customers: DataFrame, window_days: int, tasks: int | None = None
+) -> DataFrame:
     """Each person of a drop with its outcome, and with features from strictly before the drop.
 
     Drops and purchase days share one timeline per customer, so no drop is joined to a whole history.
@@ -32,8 +35,8 @@ def with_histories(people: DataFrame, orders: DataFrame, customers: DataFrame, w
     timeline = Window.partitionBy("customer_id").orderBy(F.unix_date(F.coalesce("drop_date", "order_date")))
     before, after = timeline.rangeBetween(Window.unboundedPreceding, -1), timeline.rangeBetween(0, window_days)
     earlier_days = F.count("order_date").over(before)
-    return (
-        stack([people, facts.purchase_days(orders)])
+    histories = (
+        in_tasks(stack([people, facts.purchase_days(orders)]), ["customer_id"], tasks)
         .select(
             *people.columns,
             (F.count("order_date").over(after) > 0).cast("int").alias("converted"),
@@ -43,7 +46,9 @@ def with_histories(people: DataFrame, orders: DataFrame, customers: DataFrame, w
             _coarse_log(earlier_days).alias("log_frequency"),
         )
         .where(F.isnotnull("drop_id"))
-        .join(facts.cohort_members(customers), "customer_id", "left")
+    )
+    return (
+        join_in_tasks(histories, facts.cohort_members(customers), ["customer_id"], "left", tasks)
         .withColumn("channel", F.coalesce(F.col("channel_id").cast("string"), F.lit("unknown")))
         .select(*people.columns, "converted", *FEATURES)
     )
@@ -75,6 +80,7 @@ def mail_uplift_scores(
 ) -> DataFrame:
     """For buyer-file members of drops from ``score_from`` on: how much mailing raises their chance of buying."""
     buyers = members(assignments.where(F.col("audience_type") == BUYER_FILE)).select(MEMBER)
-    histories = materialize(with_histories(buyers, orders, customers, window_days))
+    tasks = task_count(assignments, orders, customers)
+    histories = materialize(with_histories(buyers, orders, customers, window_days, tasks))
     past, upcoming = (histories.where((F.col("drop_date") < score_from) == is_past) for is_past in (True, False))
     return predict_uplift(past, upcoming, FEATURES).select(*MEMBER, "converted", "uplift")

@@ -1,10 +1,11 @@
 """The reductions of orders, customers and spend that the analyses share.
 
-Each is an aggregation with a map-side combine, so a customer or a group of copies that holds much of
-a table shrinks to one row per task before anything is shuffled. Catalyst prunes the measures that a
-caller does not use.
+A customer or a group of copies that holds much of a table goes through a map-side combine, and shrinks
+to one row per group and task before anything is shuffled. Catalyst prunes the measures that a caller
+does not use.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.dates import month_of
 from cohortlab.functions.money import amount_sum
 from cohortlab.functions.orders import if_sale, is_purchase, is_sale, is_traceable, margin, revenue
+from cohortlab.relational.skew import reduce_per_key
 
 COHORT = ["cohort_month", "channel_id"]
 
@@ -36,34 +38,45 @@ def purchase_rows(orders: DataFrame, through: date | None = None) -> DataFrame:
     return rows if through is None else rows.where(F.col("order_date") <= through)
 
 
+def per_buyer(orders: DataFrame, summarise: Callable[[DataFrame], DataFrame], through: date | None = None) -> DataFrame:
+    """Summarise the purchases, each once, in groups that never span two buyers.
+
+    In a large table an ordinary buyer's orders are shuffled once, for the copies and the summary together.
+    """
+
+    def reduction(rows: DataFrame) -> DataFrame:
+        return summarise(drop_copies(purchase_rows(rows, through), "order_id", "customer_id"))
+
+    return reduce_per_key(orders, "customer_id", reduction)
+
+
 def purchases(orders: DataFrame, through: date | None = None) -> DataFrame:
     """Sales with a buyer and a date, each once."""
-    return drop_copies(purchase_rows(orders, through), "order_id", "customer_id")
+    return per_buyer(orders, lambda rows: rows, through)
 
 
 def purchase_days(orders: DataFrame, through: date | None = None) -> DataFrame:
     """The distinct days on which each buyer purchased."""
-    return purchase_rows(orders, through).select("customer_id", "order_date").distinct()
+    days = purchase_rows(orders, through).select("customer_id", "order_date")
+    return reduce_per_key(days, "customer_id", lambda rows: rows.distinct())
 
 
 def buyer_months(orders: DataFrame) -> DataFrame:
     """Revenue and margin per buyer and ``order_month``."""
-    by_month = purchases(orders).groupBy("customer_id", month_of("order_date").alias("order_month"))
-    return by_month.agg(amount_sum(revenue()).alias("revenue"), amount_sum(margin()).alias("margin"))
+    month = month_of("order_date").alias("order_month")
+    amounts = [amount_sum(revenue()).alias("revenue"), amount_sum(margin()).alias("margin")]
+    return per_buyer(orders, lambda rows: rows.groupBy("customer_id", month).agg(*amounts))
 
 
 def buyer_totals(orders: DataFrame, through: date | None = None) -> DataFrame:
     """Per buyer: the number, revenue and margin of its purchases, and the date of the last."""
-    return (
-        purchases(orders, through)
-        .groupBy("customer_id")
-        .agg(
-            F.max("order_date").alias("last_purchase_date"),
-            F.count("*").alias("purchases"),
-            amount_sum(revenue()).alias("revenue"),
-            amount_sum(margin()).alias("margin"),
-        )
-    )
+    totals = [
+        F.max("order_date").alias("last_purchase_date"),
+        F.count("*").alias("purchases"),
+        amount_sum(revenue()).alias("revenue"),
+        amount_sum(margin()).alias("margin"),
+    ]
+    return per_buyer(orders, lambda rows: rows.groupBy("customer_id").agg(*totals), through)
 
 
 def buyer_rfm(orders: DataFrame, as_of: date) -> DataFrame:

@@ -10,6 +10,7 @@ from cohortlab.functions.money import total
 from cohortlab.operators import facts
 from cohortlab.relational.grids import on_each_date
 from cohortlab.relational.lookups import broadcast_if_small
+from cohortlab.relational.partitions import join_in_tasks, task_count
 from cohortlab.relational.sequences import first_per_group
 from cohortlab.settings import BUYER_FILE, MAILED_SHARE, MIN_TENURE_DAYS, PROSPECT, SAMPLE_SIZE, SEED
 from cohortlab.sources.schemas import ASSIGNMENTS
@@ -44,8 +45,8 @@ def buyer_file(customers: DataFrame) -> DataFrame:
 
 def prospect_file(contacts: DataFrame, customers: DataFrame) -> DataFrame:
     """Each rented contact once, with its first order date if it has become a customer."""
-    people = contacts.select("customer_id").distinct()
-    dated = people.join(facts.first_order_dates(customers), "customer_id", "left")
+    people, tasks = contacts.select("customer_id").distinct(), task_count(contacts, customers)
+    dated = join_in_tasks(people, facts.first_order_dates(customers), ["customer_id"], "left", tasks)
     return dated.withColumn("audience_type", F.lit(PROSPECT))
 
 

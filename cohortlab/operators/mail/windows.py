@@ -5,6 +5,8 @@ largest accounts in one task. Instead each order looks up the drop dates that it
 outside all windows are gone before any shuffle, and what is left joins on equal keys.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from cohortlab.functions.money import amount_sum, zero_filled
 from cohortlab.functions.orders import margin, revenue
 from cohortlab.operators import facts
 from cohortlab.relational.lookups import local_table
+from cohortlab.relational.partitions import join_in_tasks, task_count
+from cohortlab.relational.skew import reduce_per_key
 from cohortlab.settings import BROADCAST_ROWS
 
 TEST = ["drop_id", "drop_date", "audience_type"]
@@ -27,7 +31,8 @@ def in_arm(arm: int, value: Column | str = "is_mailed") -> Column:
 
 def members(assignments: DataFrame) -> DataFrame:
     """The distinct assignments that name an arm. Someone who is in both arms counts in both."""
-    return assignments.where(F.col("is_mailed").isin(MAILED, HOLDOUT)).distinct()
+    has_arm = F.col("is_mailed").isin(MAILED, HOLDOUT)
+    return reduce_per_key(assignments, "customer_id", lambda rows: rows.where(has_arm).distinct())
 
 
 def window_calendar(assignments: DataFrame, last_day: int, first_day: int = 0) -> DataFrame:
@@ -43,9 +48,12 @@ def window_calendar(assignments: DataFrame, last_day: int, first_day: int = 0) -
     return F.broadcast(calendar) if is_small else calendar
 
 
-def purchases_in_windows(orders: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each distinct purchase once for every drop date whose window it falls in."""
-    return facts.purchases(orders.join(calendar, "order_date", "left_semi")).join(calendar, "order_date")
+def purchases_in_windows(
+    orders: DataFrame, calendar: DataFrame, summarise: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Each distinct purchase once for every drop date whose window it falls in, or a summary of them per buyer."""
+    nearby = orders.join(calendar, "order_date", "left_semi")
+    return facts.per_buyer(nearby, lambda purchases: summarise(purchases.join(calendar, "order_date")))
 
 
 def responses(assignments: DataFrame, orders: DataFrame, window_days: int) -> DataFrame:
@@ -61,15 +69,13 @@ def responses(assignments: DataFrame, orders: DataFrame, window_days: int) -> Da
 def member_outcomes(assignments: DataFrame, orders: DataFrame, window_days: int, prior_days: int = 0) -> DataFrame:
     """Each member with what its distinct purchases came to after the drop, and in the days before it."""
     is_after = F.col("days_after_drop") >= 0
-    outcomes = (
-        purchases_in_windows(orders, window_calendar(assignments, window_days, -prior_days))
-        .groupBy(*EXPOSURE)
-        .agg(
-            F.max(is_after.cast("int")).alias("converted"),
-            amount_sum(F.when(is_after, F.col("gross_revenue"))).alias("revenue"),
-            amount_sum(F.when(is_after, margin())).alias("margin"),
-            amount_sum(F.when(~is_after, F.col("gross_revenue"))).alias("prior_revenue"),
-        )
-    )
-    joined = members(assignments).join(outcomes, EXPOSURE, "left")
+    measures = [
+        F.max(is_after.cast("int")).alias("converted"),
+        amount_sum(F.when(is_after, F.col("gross_revenue"))).alias("revenue"),
+        amount_sum(F.when(is_after, margin())).alias("margin"),
+        amount_sum(F.when(~is_after, F.col("gross_revenue"))).alias("prior_revenue"),
+    ]
+    calendar = window_calendar(assignments, window_days, -prior_days)
+    outcomes = purchases_in_windows(orders, calendar, lambda rows: rows.groupBy(*EXPOSURE).agg(*measures))
+    joined = join_in_tasks(members(assignments), outcomes, EXPOSURE, "left", task_count(assignments, orders))
     return zero_filled(joined, "converted", "revenue", "margin", "prior_revenue")

@@ -8,7 +8,7 @@ from cohortlab import catalog
 from cohortlab.relational import skew
 from cohortlab.session import overridden
 from cohortlab.settings import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_ROWS
-from tests.support import assert_matches_sql, write_warehouse
+from tests.support import assert_matches_sql, assert_same_rows, write_warehouse
 from tests.work import Work, recorded
 
 CUSTOMERS, ORDERS = 6000, 24_000
@@ -71,3 +71,20 @@ def test_verdicts_are_given_without_broadcasting_the_customers(spark, shop_dir,
     work = checked_work(spark, "quality_quarantine_publish", shop_dir, LIMITS | {HOT_KEY_ROWS.conf_key: hot_key_rows})
     assert work.most_rows_broadcast < 1000
     assert work.most_rows_fetched < ORDERS / 2
+
+
+def test_hot_and_ordinary_totals_join_correctly_when_both_have_as_many_partitions(spark):
+    rows = spark.range(ORDERS).selectExpr("greatest(id, 20000) AS key")
+    alike = {"spark.sql.shuffle.partitions": ORDERS // 1000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with overridden(spark, LIMITS | alike):
+        counts = skew.reduce_per_key(rows, "key", lambda part: part.groupBy("key").count())
+        assert sum(row["count"] for row in counts.join(rows.distinct(), "key").collect()) == ORDERS
+
+
+def test_a_large_mailing_is_chosen_in_small_tasks_with_the_same_result(spark, shop_dir):
+    select = catalog.queries()["mail_selection"]
+    with overridden(spark, LIMITS), recorded(spark) as work:
+        chosen = select(spark, shop_dir).collect()
+    assert work.most_rows_fetched < CUSTOMERS + MOST_ROWS_FETCHED and work.most_rows_broadcast < 1000
+    assert len(chosen) == CUSTOMERS + 200 and any(row.is_selected for row in chosen)
+    assert_same_rows(chosen, select(spark, shop_dir).collect())
