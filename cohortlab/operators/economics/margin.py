@@ -12,6 +12,7 @@ from cohortlab.operators import facts
 from cohortlab.operators.cohorts.acquisition import with_acquisition_channel
 from cohortlab.operators.facts import COHORT
 from cohortlab.relational.grids import month_channel_grid
+from cohortlab.relational.partitions import in_tasks, join_in_tasks, task_count
 
 DISPLAY_HEADINGS = {"loss_at_acquisition_per_customer": "Loss at Acquisition per Customer"}
 
@@ -128,16 +129,16 @@ def margin_cube(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """
     dimensions = ["order_month", "acquisition_channel_id", "order_channel_id"]
     origins = facts.cohort_members(customers).selectExpr("customer_id", "channel_id AS acquisition_channel_id")
-    buyer_cells = (
-        facts.purchases(orders)
-        .groupBy("customer_id", month_of("order_date").alias("order_month"), "order_channel_id")
-        .agg(
+
+    def cells_of(purchases: DataFrame) -> DataFrame:
+        return purchases.groupBy("customer_id", month_of("order_date").alias("order_month"), "order_channel_id").agg(
             F.count("*").alias("purchases"),
             amount_sum(revenue()).alias("revenue"),
             amount_sum(margin()).alias("margin"),
         )
-        .join(origins, "customer_id", "left")
-    )
+
+    tasks = task_count(orders, customers)
+    buyer_cells = in_tasks(facts.per_buyer(orders, cells_of), ["customer_id"], tasks)
 
     def is_first_of(*scope: str) -> Column:
         cells = Window.partitionBy("customer_id", *scope).orderBy("order_month", "order_channel_id")
@@ -158,7 +159,7 @@ def margin_cube(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .otherwise(F.sum("in_cell"))
     )
     return (
-        buyer_cells.withColumns(marks)
+        join_in_tasks(buyer_cells.withColumns(marks), origins, ["customer_id"], "left", tasks)
         .groupBy(*dimensions)
         .agg(*sums)
         .cube(*dimensions)

@@ -16,6 +16,7 @@ ADAPTIVE = [
     "first_customers_per_channel",
     "holdout_adjusted_lift",
     "mail_matchback",
+    "margin_cube",
     "missing_dimension_keys",
     "order_files_load",
     "order_version_history",

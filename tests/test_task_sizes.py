@@ -88,3 +88,8 @@ def test_a_large_mailing_is_chosen_in_small_tasks_with_the_same_result(spark, sh
     assert work.most_rows_fetched < CUSTOMERS + MOST_ROWS_FETCHED and work.most_rows_broadcast < 1000
     assert len(chosen) == CUSTOMERS + 200 and any(row.is_selected for row in chosen)
     assert_same_rows(chosen, select(spark, shop_dir).collect())
+
+
+def test_the_margin_cube_marks_buyers_in_small_tasks(spark, shop_dir):
+    work = checked_work(spark, "margin_cube", shop_dir)
+    assert work.most_rows_fetched < CUSTOMERS + MOST_ROWS_FETCHED and work.most_rows_broadcast < 1000
