@@ -149,14 +149,16 @@ def double_submitted_orders(orders: DataFrame) -> DataFrame:
     of its orders. Only purchases with a known amount are compared.
     """
     details = ["customer_id", "order_date", "order_channel_id", "gross_revenue", "cogs"]
-    return (
-        facts.purchases(orders.where(F.isnotnull("gross_revenue")))
-        .groupBy(*details)
-        .agg(
+
+    def alike(purchases: DataFrame) -> DataFrame:
+        return purchases.groupBy(*details).agg(
             F.min("order_id").alias("first_order_id"),
             F.max("order_id").alias("last_order_id"),
             F.count("*").alias("orders"),
         )
+
+    return (
+        facts.per_buyer(orders.where(F.isnotnull("gross_revenue")), alike)
         .where(F.col("orders") > 1)
         .select("first_order_id", "last_order_id", *details[:3], "orders", "gross_revenue")
         .withColumn("surplus_revenue", (F.col("orders") - 1) * F.col("gross_revenue"))

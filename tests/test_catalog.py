@@ -13,6 +13,7 @@ ADAPTIVE = [
     "attribution_comparison",
     "customer_files_upsert",
     "customer_order_sequence",
+    "double_submitted_orders",
     "first_customers_per_channel",
     "holdout_adjusted_lift",
     "mail_matchback",

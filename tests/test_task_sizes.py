@@ -93,3 +93,8 @@ def test_a_large_mailing_is_chosen_in_small_tasks_with_the_same_result(spark, sh
 def test_the_margin_cube_marks_buyers_in_small_tasks(spark, shop_dir):
     work = checked_work(spark, "margin_cube", shop_dir)
     assert work.most_rows_fetched < CUSTOMERS + MOST_ROWS_FETCHED and work.most_rows_broadcast < 1000
+
+
+def test_orders_sent_twice_are_found_in_small_tasks_after_one_shuffle(spark, shop_dir):
+    work = checked_work(spark, "double_submitted_orders", shop_dir)
+    assert work.most_rows_fetched < MOST_ROWS_FETCHED and work.rows_shuffled < 1.3 * ORDERS
