@@ -98,3 +98,9 @@ def test_the_margin_cube_marks_buyers_in_small_tasks(spark, shop_dir):
 def test_orders_sent_twice_are_found_in_small_tasks_after_one_shuffle(spark, shop_dir):
     work = checked_work(spark, "double_submitted_orders", shop_dir)
     assert work.most_rows_fetched < MOST_ROWS_FETCHED and work.rows_shuffled < 1.3 * ORDERS
+
+
+@pytest.mark.parametrize("name", ["holdout_adjusted_lift", "holdout_significance"])
+def test_members_meet_their_purchases_in_small_tasks(spark, shop_dir, name):
+    work = checked_work(spark, name, shop_dir)
+    assert work.most_rows_fetched < MOST_ROWS_FETCHED and work.most_rows_broadcast < 1000
