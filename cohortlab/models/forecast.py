@@ -18,7 +18,7 @@ HALF_LIVES = (45, 90)
 SETTLING_DAYS = 90
 
 
-def _histories(orders: DataFrame, cutoff: date) -> DataFrame:
+def _histories(purchases: DataFrame, cutoff: date) -> DataFrame:
     """Each buyer as it looked on the cutoff, and a year before that, with the year that followed each."""
     day = F.col("order_date")
 
@@ -31,8 +31,7 @@ def _histories(orders: DataFrame, cutoff: date) -> DataFrame:
     is_past = day <= anniversary(0)
     days_ago = F.when(is_past, F.datediff(anniversary(0), day))
     return (
-        facts.purchases(orders)
-        .withColumn("years_back", F.explode(F.lit([0, 1])))
+        purchases.withColumn("years_back", F.explode(F.lit([0, 1])))
         .groupBy("customer_id", "years_back")
         .agg(
             F.count_if(is_past).alias("past_purchases"),
@@ -76,7 +75,7 @@ def customer_value_forecast(orders: DataFrame, cutoff: date) -> DataFrame:
 
     The model learns how the buyers of a year earlier went on to spend, so it sees no order after the cutoff.
     """
-    histories = materialize(_histories(orders, cutoff))
+    histories = materialize(facts.per_buyer(orders, lambda purchases: _histories(purchases, cutoff)))
     forecast = F.greatest(_fit(histories.where("years_back = 1")), F.lit(0.0))
     return histories.where("years_back = 0").select(
         "customer_id", "past_purchases", "prior_year_revenue", "actual_revenue", forecast.alias("predicted_revenue")

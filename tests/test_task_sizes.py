@@ -104,3 +104,11 @@ def test_orders_sent_twice_are_found_in_small_tasks_after_one_shuffle(spark, sho
 def test_members_meet_their_purchases_in_small_tasks(spark, shop_dir, name):
     work = checked_work(spark, name, shop_dir)
     assert work.most_rows_fetched < MOST_ROWS_FETCHED and work.most_rows_broadcast < 1000
+
+
+def test_buyer_histories_are_summed_in_small_tasks_with_the_same_forecast(spark, shop_dir):
+    forecast = catalog.queries()["customer_value_forecast"]
+    with overridden(spark, LIMITS), recorded(spark) as work:
+        buyers = forecast(spark, shop_dir).collect()
+    assert work.most_rows_fetched < MOST_ROWS_FETCHED and work.rows_shuffled < 1.3 * ORDERS
+    assert_same_rows(buyers, forecast(spark, shop_dir).collect())
