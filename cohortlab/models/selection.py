@@ -10,7 +10,7 @@ from cohortlab.operators.mail import audiences
 from cohortlab.operators.mail.households import prospect_households
 from cohortlab.operators.mail.windows import member_outcomes, members
 from cohortlab.relational.lookups import broadcast_if_small, stack
-from cohortlab.relational.partitions import join_in_tasks, task_count
+from cohortlab.relational.partitions import join_in_tasks, materialize_in_tasks, task_count
 from cohortlab.relational.skew import reduce_per_key
 from cohortlab.session import run_together
 from cohortlab.settings import BUYER_FILE, PROSPECT, RESPONSE_DAYS
@@ -57,7 +57,7 @@ def _with_expected_margin(
     own = (or_zero("margin") + PRIOR_PURCHASES * typical) / (or_zero("purchases") + PRIOR_PURCHASES)
     expected = F.greatest(own * F.coalesce(ratio("usual_response", typical), F.lit(1.0)), F.lit(0.0))
     joined = join_in_tasks(people, buyers, ["customer_id"], "left", tasks)
-    joined = joined.join(broadcast_if_small(materialize(usual)), "audience_type", "left")
+    joined = joined.join(broadcast_if_small(materialize_in_tasks(usual, tasks)), "audience_type", "left")
     return joined.select(*people.columns, expected.alias("expected_margin"))
 
 

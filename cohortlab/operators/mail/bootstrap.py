@@ -16,9 +16,9 @@ from cohortlab.functions.draws import lottery_number
 from cohortlab.functions.money import ratio
 from cohortlab.operators.mail.windows import HOLDOUT, MAILED, TEST, in_arm, member_outcomes
 from cohortlab.relational.lookups import broadcast_if_small
+from cohortlab.relational.partitions import materialize_in_tasks, task_count
 from cohortlab.settings import RESPONSE_DAYS, SEED
 from cohortlab.sources.schemas import LONG, layout
-from cohortlab.sources.scratch import materialize
 
 ARM = [*TEST, "is_mailed"]
 VALUES_PER_BLOCK = 2048
@@ -26,10 +26,10 @@ VALUES_PER_BLOCK = 2048
 _OBSERVED = 0
 
 
-def _blocks(outcomes: DataFrame, values_per_block: int) -> DataFrame:
+def _blocks(outcomes: DataFrame, values_per_block: int, tasks: int | None) -> DataFrame:
     """Each arm's revenue histogram, with every value in a ``block``."""
     cents = (F.col("revenue") * 100).cast("double").alias("cents")
-    histogram = materialize(outcomes.groupBy(*ARM, cents).agg(F.count("*").alias("members")))
+    histogram = materialize_in_tasks(outcomes.groupBy(*ARM, cents).agg(F.count("*").alias("members")), tasks)
     block_counts = histogram.groupBy(*ARM).agg(F.ceil(F.count("*") / values_per_block).alias("blocks"))
     block = F.pmod(F.xxhash64("cents"), "blocks")
     return histogram.join(broadcast_if_small(block_counts), ARM).withColumn("block", block)
@@ -81,7 +81,8 @@ def holdout_bootstrap_interval(
     values_per_block: int = VALUES_PER_BLOCK,
 ) -> DataFrame:
     """Per drop with both arms: the revenue lift, its bootstrap standard error and its 95% percentile interval."""
-    samples = _resample(_blocks(member_outcomes(assignments, orders, window_days), values_per_block), resamples, seed)
+    outcomes = member_outcomes(assignments, orders, window_days)
+    samples = _resample(_blocks(outcomes, values_per_block, task_count(assignments, orders)), resamples, seed)
     mailed, holdout = (
         ratio(F.sum(in_arm(arm, "cents")), 100 * F.sum(in_arm(arm, "drawn"))) for arm in (MAILED, HOLDOUT)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.money import ratio, zero_filled
 from cohortlab.operators import facts
 from cohortlab.operators.mail.windows import HOLDOUT, MAILED, TEST, in_arm, member_outcomes
+from cohortlab.relational.partitions import materialize_in_tasks, task_count
 from cohortlab.settings import DIRECT_MAIL, RESPONSE_DAYS
 
 Z_95 = 1.96
@@ -34,23 +35,29 @@ def lift_variance(measure: str) -> Column:
     return mailed + holdout
 
 
+def _per_test(
+    measures: list[Column], assignments: DataFrame, orders: DataFrame, window_days: int, prior_days: int = 0
+) -> DataFrame:
+    """Aggregates of each test's ``member_outcomes``. Those of large tables are computed at once, in small tasks."""
+    tests = member_outcomes(assignments, orders, window_days, prior_days).groupBy(*TEST).agg(*measures)
+    tasks = task_count(assignments, orders)
+    return materialize_in_tasks(tests, tasks) if tasks else tests
+
+
 def holdout_significance(
     assignments: DataFrame, orders: DataFrame, window_days: int = RESPONSE_DAYS
 ) -> DataFrame:
     """Per drop: the conversion lift with a 95% interval and z score, and the revenue lift with Welch's t."""
-    tests = (
-        member_outcomes(assignments, orders, window_days)
-        .groupBy(*TEST)
-        .agg(
-            F.count(in_arm(MAILED)).alias("mailed"),
-            F.count(in_arm(HOLDOUT)).alias("holdout"),
-            arm_mean(MAILED, "converted").alias("mailed_cvr"),
-            arm_mean(HOLDOUT, "converted").alias("holdout_cvr"),
-            F.avg("converted").alias("pooled_cvr"),
-            lift("revenue").alias("revenue_lift"),
-            lift_variance("revenue").alias("revenue_variance"),
-        )
-    )
+    measures = [
+        F.count(in_arm(MAILED)).alias("mailed"),
+        F.count(in_arm(HOLDOUT)).alias("holdout"),
+        arm_mean(MAILED, "converted").alias("mailed_cvr"),
+        arm_mean(HOLDOUT, "converted").alias("holdout_cvr"),
+        F.avg("converted").alias("pooled_cvr"),
+        lift("revenue").alias("revenue_lift"),
+        lift_variance("revenue").alias("revenue_variance"),
+    ]
+    tests = _per_test(measures, assignments, orders, window_days)
 
     def standard_error(mailed_rate: str, holdout_rate: str) -> Column:
         mailed, holdout = F.col(mailed_rate), F.col(holdout_rate)
@@ -83,16 +90,15 @@ def holdout_adjusted_lift(
     both_vary = _varies(before) & _varies(after)
     slope = ratio(F.covar_pop(before, after), F.var_pop(before))
     explained = ratio(slope * F.covar_pop(before, after), F.var_pop(after))
+    measures = [
+        F.count("*").alias("members"),
+        lift(after).alias("raw_lift"),
+        lift(before).alias("prior_gap"),
+        F.when(both_vary, slope).otherwise(0.0).alias("theta"),
+        F.when(both_vary, explained).otherwise(0.0).alias("variance_reduction"),
+    ]
     return (
-        member_outcomes(assignments, orders, window_days, prior_days)
-        .groupBy(*TEST)
-        .agg(
-            F.count("*").alias("members"),
-            lift(after).alias("raw_lift"),
-            lift(before).alias("prior_gap"),
-            F.when(both_vary, slope).otherwise(0.0).alias("theta"),
-            F.when(both_vary, explained).otherwise(0.0).alias("variance_reduction"),
-        )
+        _per_test(measures, assignments, orders, window_days, prior_days)
         .where(F.isnotnull("raw_lift"))
         .withColumn("adjusted_lift", F.expr("raw_lift - theta * prior_gap"))
         .select(*TEST, "members", "raw_lift", "prior_gap", "theta", "adjusted_lift", "variance_reduction")
@@ -102,20 +108,16 @@ def holdout_adjusted_lift(
 def incremental_totals(assignments: DataFrame, orders: DataFrame, window_days: int = RESPONSE_DAYS) -> DataFrame:
     """Per drop with both arms: what the mailed arm brought, and how much of that the mailing caused."""
     mailed = F.count(in_arm(MAILED))
-    return (
-        member_outcomes(assignments, orders, window_days)
-        .groupBy(*TEST)
-        .agg(
-            mailed.alias("mailed"),
-            F.sum(in_arm(MAILED, "converted")).alias("mailed_converters"),
-            F.sum(in_arm(MAILED, "margin")).alias("mailed_margin"),
-            (lift("converted") * mailed).alias("incremental_converters"),
-            (lift("margin") * mailed).alias("incremental_margin"),
-            (lift("revenue") * mailed).alias("incremental_revenue"),
-            (lift_variance("revenue") * mailed * mailed).alias("incremental_revenue_variance"),
-        )
-        .where(F.isnotnull("incremental_converters"))
-    )
+    measures = [
+        mailed.alias("mailed"),
+        F.sum(in_arm(MAILED, "converted")).alias("mailed_converters"),
+        F.sum(in_arm(MAILED, "margin")).alias("mailed_margin"),
+        (lift("converted") * mailed).alias("incremental_converters"),
+        (lift("margin") * mailed).alias("incremental_margin"),
+        (lift("revenue") * mailed).alias("incremental_revenue"),
+        (lift_variance("revenue") * mailed * mailed).alias("incremental_revenue_variance"),
+    ]
+    return _per_test(measures, assignments, orders, window_days).where(F.isnotnull("incremental_converters"))
 
 
 def yearly_mail_spend(monthly_spend: DataFrame, months: DataFrame, channels: DataFrame) -> DataFrame:

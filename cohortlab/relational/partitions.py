@@ -6,10 +6,16 @@ Left to itself, it gives one task millions of such rows, and broadcasts a list o
 
 from collections.abc import Sequence
 from math import ceil
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from cohortlab.session import overridden
 from cohortlab.settings import BROADCAST_ROWS, TASK_ROWS
+from cohortlab.sources.scratch import materialize
+
+# Settings belong to the whole session, so two threads that overlapped would put back each other's values.
+_RESIZING = Lock()
 
 
 def task_count(*tables: DataFrame) -> int | None:
@@ -33,3 +39,20 @@ def join_in_tasks(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str
     if tasks:
         rows, other = in_tasks(rows, on, tasks), in_tasks(other, on, tasks).hint("merge")
     return rows.join(other, list(on), how)
+
+
+def materialize_in_tasks(rows: DataFrame, tasks: int | None) -> DataFrame:
+    """``materialize``, with the scans and with Spark's own shuffles cut into so many tasks. With None, Spark chooses.
+
+    A task that feeds a wide shuffle buffers all that it scans. A lazy plan cannot carry the size of its scans,
+    so the rows are computed here. Scans are cut no finer than a Parquet row group.
+    """
+    if not tasks:
+        return materialize(rows)
+    sizes = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with _RESIZING, overridden(rows.sparkSession, sizes):
+        return materialize(rows)

@@ -1,18 +1,23 @@
 """Large tables are never broadcast, and no task receives much of one. Low limits make a small shop count as large."""
 
 from datetime import date, timedelta
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from cohortlab import catalog
 from cohortlab.relational import skew
-from cohortlab.session import overridden
+from cohortlab.relational.partitions import materialize_in_tasks
+from cohortlab.session import overridden, run_together
 from cohortlab.settings import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_ROWS
-from tests.support import assert_matches_sql, assert_same_rows, write_warehouse
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, write_warehouse
 from tests.work import Work, recorded
 
 CUSTOMERS, ORDERS = 6000, 24_000
 LIMITS = {BROADCAST_ROWS.conf_key: 1000, TASK_ROWS.conf_key: 1000, HOT_KEY_ROWS.conf_key: 400}
+# Files this small may be split too, and the probe for hot keys stays smaller than a task.
+SPLIT_LIMITS = LIMITS | {"spark.sql.files.openCostInBytes": 1, HOT_KEY_ROWS.conf_key: 2000}
 MOST_ROWS_FETCHED = 4000
 DROPS = [("spring", "2025-03-01", "buyer_file"), ("summer", "2025-06-01", "buyer_file")]
 
@@ -46,6 +51,21 @@ def shop_dir(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def busy_spring_dir(tmp_path_factory):
+    """A made-up shop in small row groups. All its orders are near one drop, and a quarter are one account's."""
+    orders = [
+        (n, 1 if n % 4 == 0 else n % CUSTOMERS, date(2025, 2, 1) + timedelta(n % 61), 20 + n % 3, 10, 0, 1)
+        for n in range(ORDERS)
+    ]
+    assignments = [(*DROPS[0], n, int(n % 5 > 0)) for n in range(ORDERS)]
+    folder = write_warehouse(tmp_path_factory.mktemp("busy_spring"))
+    for name, rows in {"shop_orders": orders, "mail_assignments": assignments}.items():
+        with_copies = arrow_table(name, [*rows, *rows[:60]])
+        pq.write_table(with_copies, f"{folder}/{name}.parquet/spring.parquet", row_group_size=250)
+    return folder
+
+
 def checked_work(spark, name: str, shop_dir: str, limits=LIMITS) -> Work:
     with overridden(spark, limits), recorded(spark) as work:
         assert_matches_sql(catalog.queries()[name](spark, shop_dir), name, shop_dir)
@@ -106,6 +126,27 @@ def test_members_meet_their_purchases_in_small_tasks(spark, shop_dir, name):
     assert work.most_rows_fetched < MOST_ROWS_FETCHED and work.most_rows_broadcast < 1000
 
 
+@pytest.mark.parametrize("name", ["holdout_adjusted_lift", "holdout_significance", "mail_incremental_return"])
+def test_scans_and_large_accounts_are_cut_by_rows_too(spark, busy_spring_dir, name):
+    work = checked_work(spark, name, busy_spring_dir, SPLIT_LIMITS)
+    assert work.most_rows_sent < 2000 and work.most_rows_fetched < 2000
+
+
+def test_a_large_mailing_is_resampled_in_small_tasks_with_the_same_interval(spark, busy_spring_dir):
+    bootstrap = catalog.queries()["holdout_bootstrap_interval"]
+    with overridden(spark, SPLIT_LIMITS), recorded(spark) as work:
+        intervals = bootstrap(spark, busy_spring_dir).collect()
+    assert work.most_rows_sent < 2000 and work.most_rows_fetched < MOST_ROWS_FETCHED
+    assert len(intervals) == 1
+    assert_same_rows(intervals, bootstrap(spark, busy_spring_dir).collect())
+
+
+def test_sizing_tasks_from_several_threads_leaves_the_settings_as_they_were(spark):
+    settings = spark.conf.getAll
+    stored = run_together(spark, [partial(materialize_in_tasks, spark.range(n), n) for n in range(2, 8)])
+    assert [rows.count() for rows in stored] == list(range(2, 8)) and spark.conf.getAll == settings
+
+
 def test_buyer_histories_are_summed_in_small_tasks_with_the_same_forecast(spark, shop_dir):
     forecast = catalog.queries()["customer_value_forecast"]
     with overridden(spark, LIMITS), recorded(spark) as work:

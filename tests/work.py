@@ -19,6 +19,7 @@ class Work:
     rows_written: int = 0
     most_rows_in_a_task: int = 0
     most_rows_fetched: int = 0
+    most_rows_sent: int = 0
     most_rows_broadcast: int = 0
 
     def nodes_like(self, *fragments: str) -> list[str]:
@@ -34,11 +35,13 @@ class Work:
 
     def add_task(self, metrics: dict) -> None:
         read, fetched = metrics["Input Metrics"]["Records Read"], metrics["Shuffle Read Metrics"]["Total Records Read"]
+        sent = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
         self.rows_read += read
-        self.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+        self.rows_shuffled += sent
         self.rows_written += metrics["Output Metrics"]["Records Written"]
         self.most_rows_in_a_task = max(self.most_rows_in_a_task, read + fetched)
         self.most_rows_fetched = max(self.most_rows_fetched, fetched)
+        self.most_rows_sent = max(self.most_rows_sent, sent)
 
 
 @contextmanager
